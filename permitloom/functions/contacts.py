@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from permitloom.functions.text import clean, or_empty, trim
+from permitloom.functions.text import clean, trim
 
 PHONE_KEY_DIGITS = 10
 
@@ -41,4 +41,5 @@ def phone_key(text: Column) -> Column:
 
 def architect_text(name: Column, address: Column, email: Column) -> Column:
     """The architect's cleaned details on one line; ``''`` if there are none."""
-    return F.trim(F.concat_ws(" ", *(or_empty(clean(part)) for part in (name, address, email))))
+    parts = F.transform(F.array(name, address, email), clean)
+    return F.trim(F.array_join(parts, " ", null_replacement=""))

@@ -1,9 +1,11 @@
 """The first and last name that the CRM demands of every lead."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from permitloom.functions.text import contains_any, is_blank, single_spaced, trim
+from permitloom.functions.text import is_blank, single_spaced, trim
 
 MAX_FIRST_NAME = 40
 # Parts of a long name that mark it as a firm's.
@@ -20,22 +22,21 @@ def lead_name(applicant: Column, owner: Column) -> Column:
     the sales owner (``owner``).
     """
     name = trim(applicant)
-    too_long = F.length(name) > MAX_FIRST_NAME
-    is_firm = too_long & contains_any(F.upper(name), FIRM_MARKERS)
+    is_firm = F.upper(name).rlike("|".join(map(re.escape, FIRM_MARKERS)))
     owner_name = F.when(is_blank(owner), PLACEHOLDER_NAME).otherwise(trim(owner))
     shortened = _name("cut", F.substring(name, 1, MAX_FIRST_NAME), F.lit(PLACEHOLDER_NAME))
     return (
-        F.when(is_blank(applicant) | is_firm, _split_after_first_word("owner", owner_name))
-        .when(too_long, shortened)
-        .otherwise(_split_after_first_word("applicant", name))
+        F.when(F.length(name).between(1, MAX_FIRST_NAME), _split_in_two("applicant", name))
+        .when((name != "") & ~is_firm, shortened)
+        .otherwise(_split_in_two("owner", owner_name))
     )
 
 
-def _split_after_first_word(source: str, name: Column) -> Column:
+def _split_in_two(source: str, name: Column) -> Column:
     halves = F.split(single_spaced(name), " ", 2)
     first_word = F.substring(F.get(halves, 0), 1, MAX_FIRST_NAME)
     return F.when(F.size(halves) == 2, _name(source, first_word, F.get(halves, 1))).otherwise(
-        _name(source, name, F.lit(PLACEHOLDER_NAME))
+        _name(source, F.get(halves, 0), F.lit(PLACEHOLDER_NAME))
     )
 
 

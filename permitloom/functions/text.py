@@ -32,18 +32,24 @@ def or_empty(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether the text is null, empty or only white space. Never null."""
-    return or_empty(trim(text)) == ""
+    return or_empty(F.ltrim(text, F.lit(WHITE_SPACE))) == ""
 
 
 def blank_to_null(text: Column) -> Column:
     """The text unchanged, or null if it is blank."""
-    return F.when(trim(text) != "", text)
+    return F.when(~is_blank(text), text)
+
+
+def is_null_word(trimmed: Column) -> Column:
+    """Whether the text is a null word. Longer texts are spared the lower-casing."""
+    short = F.octet_length(trimmed) <= max(map(len, NULL_WORDS))
+    return short & F.lower(trimmed).isin(*NULL_WORDS)
 
 
 def clean(text: Column) -> Column:
     """The trimmed text, or null if it is blank or a null word."""
     trimmed = trim(text)
-    return F.when(~F.lower(trimmed).isin("", *NULL_WORDS), trimmed)
+    return F.when((trimmed != "") & ~is_null_word(trimmed), trimmed)
 
 
 def single_spaced(text: Column) -> Column:

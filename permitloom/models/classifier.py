@@ -6,6 +6,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from permitloom.sources.outputs import materialize
+
 HASHED_FEATURES = 2**15
 SCORE_DECIMALS = 5
 
@@ -13,7 +15,7 @@ SCORE_DECIMALS = 5
 def train(rows: DataFrame, features: Column, label: Column) -> LogisticRegressionModel:
     """Fit the boolean ``label`` on ``features``, an array of strings.
 
-    Equal examples become one weighted row first, so the iterations pass over patterns and not
+    Equal examples are stored as one weighted row first, so the fit passes over patterns and not
     over permits. One featureless example of each class keeps the fit defined on any input.
     """
     patterns = rows.groupBy(features.alias("names"), label.cast("double").alias("label")).count()
@@ -21,7 +23,7 @@ def train(rows: DataFrame, features: Column, label: Column) -> LogisticRegressio
     learner = LogisticRegression(
         family="binomial", weightCol="count", regParam=0.001, maxIter=50, tol=1e-4
     )
-    return learner.fit(_hasher(HASHED_FEATURES).transform(patterns.union(prior)))
+    return learner.fit(_hasher(HASHED_FEATURES).transform(materialize(patterns.union(prior))))
 
 
 def with_probability(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from permitloom.functions.numbers import MAX_PLAUSIBLE_UNITS, first_number
 from permitloom.models.features import folded, word_set
+from permitloom.sources.outputs import materialize
 
 # Few enough for the exact solver, which needs a single pass over the rows.
 HASHED_WORDS = 1024
@@ -25,7 +26,7 @@ def train(permits: DataFrame, units: Column) -> LinearRegressionModel:
         F.array(), *(F.lit(0.0) for _ in _SIZES), F.lit(0.0), F.lit(1)
     )
     learner = LinearRegression(weightCol="count", regParam=0.001, solver="normal")
-    return learner.fit(_vectorized(patterns.union(one_unit)))
+    return learner.fit(_vectorized(materialize(patterns.union(one_unit))))
 
 
 def with_estimate(permits: DataFrame, model: LinearRegressionModel) -> DataFrame:

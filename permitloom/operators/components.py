@@ -47,8 +47,10 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _links_between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    led = links
     for end in ("a", "b"):
-        links = lookup_join(links, leaders.toDF(end, f"leader_{end}"), [end], row_id=["a", "b"])
+        of_end = leaders.toDF(end, f"leader_{end}")
+        led = lookup_join(led, of_end, [end], row_id=["a", "b"], keys_from=links)
     ends = ("leader_a", "leader_b")
-    between = links.where(F.col("leader_a") != F.col("leader_b"))
+    between = led.where(F.col("leader_a") != F.col("leader_b"))
     return between.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()

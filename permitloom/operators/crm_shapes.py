@@ -149,9 +149,11 @@ def permit_records(
 def lead_records(assigned: DataFrame, owner_ids: DataFrame) -> DataFrame:
     """The lead of each assigned permit, with null for every blank field.
 
-    The permits need ``architect_mobile_absent`` of ``uploads.upload_facts``. A lead whose owner
-    has no CRM user id goes out without an owner.
+    A lead whose owner has no CRM user id goes out without an owner. Permits joined to their
+    ``uploads.upload_facts`` say so if their sheet had no column for the architect's phone.
     """
+    if "architect_mobile_absent" not in assigned.columns:
+        assigned = assigned.withColumn("architect_mobile_absent", F.lit(False))
     architect_phone = F.when(F.col("architect_mobile_absent"), NO_ARCHITECT_PHONE)
     fields = {
         "owner": blank_to_null(F.col("owner_id")),

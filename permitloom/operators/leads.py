@@ -122,8 +122,12 @@ def compare_owners(created: DataFrame, assigned: DataFrame, lead_details: DataFr
     lookups = flat_lookups(lead_details).select("lead_id", "owner_name", *LOOKUP_ORDER)
     latest = latest_per_key(lookups, ["lead_id"], LOOKUP_ORDER)
     owners = assigned.select("record_id", F.col("owner").alias("assigned_owner"))
-    item = ["call_id", "pos"]
-    looked_up = lookup_join(created, latest, ["lead_id"], row_id=item)
+    # Counting by permit and shown owner leaves no hot key for the join to the assignments.
+    shown = (
+        lookup_join(created, latest, ["lead_id"], row_id=["call_id", "pos"])
+        .groupBy("record_id", or_empty(F.lower(trim(F.col("owner_name")))).alias("crm_owner"))
+        .count()
+    )
     crm_owner = F.col("crm_owner")
     verdict = (
         F.when(crm_owner == "", "unknown")
@@ -131,19 +135,19 @@ def compare_owners(created: DataFrame, assigned: DataFrame, lead_details: DataFr
         .otherwise("different")
     )
     return (
-        lookup_join(looked_up, owners, ["record_id"], row_id=item, how="inner")
-        .groupBy("assigned_owner", or_empty(F.lower(trim(F.col("owner_name")))).alias("crm_owner"))
-        .agg(F.count("*").alias("leads"))
+        shown.join(owners, "record_id")
+        .groupBy("assigned_owner", "crm_owner")
+        .agg(F.sum("count").alias("leads"))
         .select("assigned_owner", "crm_owner", verdict.alias("verdict"), "leads")
     )
 
 
-def duplicated_permits(creations: DataFrame, permits: DataFrame) -> DataFrame:
-    """The permit numbers with several leads among ``lead_creations``, and the lead to keep."""
+def duplicated_permits(created: DataFrame, permits: DataFrame) -> DataFrame:
+    """The permit numbers with several leads among ``created_leads``, and the lead to keep."""
     numbers = permits.select(
         "record_id", "upload_id", permit_key(F.col("permission_no")).alias("permit_key")
     ).where(F.isnotnull("permit_key"))
-    named = creations.where(F.col("lead_id") != UNKNOWN)
+    named = created.where(F.col("lead_id") != UNKNOWN)
     return (
         lookup_join(named, numbers, ["record_id"], row_id=["call_id", "pos"], how="inner")
         .groupBy("permit_key")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitloom.functions.dates import utc_month
-from permitloom.functions.text import NULL_WORDS, trim
+from permitloom.functions.text import is_null_word, trim
 from permitloom.operators.segments import KEYWORDS, has_dwelling
 from permitloom.sources.schemas import SHEET_COLUMNS, with_all_sheet_columns
 
@@ -54,15 +54,13 @@ def _only_inside_words(text: Column, word: str) -> Column:
 def monthly_completeness(permits: DataFrame) -> DataFrame:
     """Class every cell as null, blank, a null word or filled, and count by month and column."""
     cell, trimmed = F.col("cell"), F.col("trimmed")
-    null_word = F.col("null_word")
+    null_word = is_null_word(trimmed)
     filled = (trimmed != "") & ~null_word
-    short = F.octet_length(trimmed) <= max(map(len, NULL_WORDS))
     return (
         with_all_sheet_columns(permits)
         .withColumn("month", utc_month(F.col("loaded_at")))
         .unpivot("month", list(SHEET_COLUMNS), "column_name", "cell")
         .withColumn("trimmed", trim(cell))
-        .withColumn("null_word", short & F.lower(trimmed).isin(*NULL_WORDS))
         .groupBy("month", "column_name")
         .agg(
             F.count_if(cell.isNull()).alias("nulls"),

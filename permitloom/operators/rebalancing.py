@@ -1,42 +1,50 @@
-"""Evening out the sales people's loads by handing over as few areas as possible."""
+"""Evening out the sales people's loads by handing over few areas."""
 
-from pyspark.sql import DataFrame, Row
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from permitloom.operators.territories import SEPARATOR, people
 from permitloom.sources.outputs import materialize
 
-_HANDOVER_SCHEMA = (
-    "move_no int, area_key string, from_owner string, to_owner string, "
-    "from_load_before double, to_load_before double"
-)
+# Areas whose leads differ by less than this factor count as the same size.
+SIZE_STEP = 1.1
+OFFERS_PER_SIZE = 5
+
+
+class _Move(NamedTuple):
+    move_no: int
+    area_key: str
+    from_owner: str
+    to_owner: str
+    from_load_before: float
+    to_load_before: float
+
+
+_MOVE_SCHEMA = pa.schema(zip(_Move._fields, [pa.int32(), *[pa.string()] * 3, *[pa.float64()] * 2]))
 
 
 def propose_moves(matched: DataFrame, tolerance: float) -> DataFrame:
     """Moves, in order, after which every load is within ``tolerance`` of the mean, if possible.
 
     A move hands one person's part of an area to somebody who has no part in it yet; the people
-    of a shared area carry equal parts of its leads. An area moves at most once and each move
-    narrows the gap between its two people, so the list can be cut off anywhere.
+    of a shared area carry equal parts of its leads. Each move is the one that most lowers the sum
+    of squared loads, so the list is short and can be cut off anywhere. No area moves twice.
 
-    Each pass lets Spark find the most evening area for every giver and taker. Only those choices
-    and one load per person are collected, and the size of the sales team bounds both.
+    Spark weighs the areas and offers a few of every size from each territory. Only those offers
+    are collected, so the team's size and not the map's bounds them, and Spark is asked again
+    whenever a size runs out.
     """
     parts = materialize(_parts_of_areas(matched))
-    loads = dict(parts.groupBy("from_owner").agg(F.sum("leads")).collect())
-    mean = sum(loads.values()) / max(len(loads), 1)
-    handovers = []
-    while uneven := [who for who, load in loads.items() if abs(load - mean) > tolerance * float(mean)]:
-        unmoved = parts.where(~F.col("area_key").isin([handover[1] for handover in handovers]))
-        moves = _without_overlap(_best_moves(unmoved, loads, uneven))
-        if not moves:
-            break
-        for move in moves:
-            before = float(loads[move.from_owner]), float(loads[move.to_owner])
-            handovers.append((len(handovers) + 1, move.area_key, move.from_owner, move.to_owner, *before))
-            loads[move.from_owner] -= move.leads
-            loads[move.to_owner] += move.leads
-    return _describe(parts, matched.sparkSession.createDataFrame(handovers, _HANDOVER_SCHEMA))
+    totals = parts.groupBy("from_owner").agg(F.sum("leads").cast("double")).collect()
+    loads = dict(sorted(totals))
+    moves: list[_Move] = []
+    while _take_offers(_offers(parts, moves), loads, tolerance, moves):
+        pass
+    chosen = pa.Table.from_pylist([move._asdict() for move in moves], _MOVE_SCHEMA)
+    return _describe(parts, matched.sparkSession.createDataFrame(chosen)).orderBy("move_no")
 
 
 def _parts_of_areas(matched: DataFrame) -> DataFrame:
@@ -45,48 +53,59 @@ def _parts_of_areas(matched: DataFrame) -> DataFrame:
     own_seats = seats - F.array_size(F.array_remove("people", F.col("from_owner")))
     return (
         matched.groupBy("area_key", "territory")
-        .count()
+        .agg(F.count("record_id").alias("permits"))
         .withColumn("people", people(F.col("territory")))
         .withColumn("from_owner", F.explode(F.array_distinct("people")))
-        .withColumn("leads", (F.col("count") * own_seats / seats).cast("decimal(24,4)"))
-        .drop("count")
+        .withColumn("leads", (F.col("permits") * own_seats / seats).cast("decimal(24,4)"))
+        .drop("permits")
     )
 
 
-def _best_moves(parts: DataFrame, loads: dict, uneven: list[str]) -> list[Row]:
-    """For each giver and taker, the area that most lowers the sum of squared loads; best first."""
-    load_of = F.map_from_arrays(F.lit(list(loads)), F.lit(list(loads.values())))
-    gap = load_of[F.col("from_owner")] - F.col("to_load")
-    gain = F.col("leads") * (gap - F.col("leads"))
-    best = (
-        parts.select("*", F.explode(load_of).alias("to_owner", "to_load"))
-        .where(F.col("from_owner").isin(uneven) | F.col("to_owner").isin(uneven))
-        .where(~F.array_contains("people", F.col("to_owner")) & (gain > 0))
-        .groupBy("from_owner", "to_owner")
-        .agg(F.max(F.struct(gain.alias("gain"), "area_key", "leads")).alias("best"))
-        .select("best.*", "from_owner", "to_owner")
+def _offers(parts: DataFrame, moves: list[_Move]) -> list[Row]:
+    """The largest few unmoved areas of each size that each person has in each territory."""
+    size = F.floor(F.log(SIZE_STEP, "leads"))
+    alike = Window.partitionBy("from_owner", "territory", size).orderBy(F.desc("leads"), "area_key")
+    return (
+        parts.where((F.col("leads") > 0) & ~F.col("area_key").isin([m.area_key for m in moves]))
+        .withColumn("place", F.row_number().over(alike))
+        .where(F.col("place") <= OFFERS_PER_SIZE)
+        .withColumn("leads", F.col("leads").cast("double"))
+        .select("area_key", "from_owner", "people", "leads", "place")
+        .collect()
     )
-    return sorted(best.collect(), reverse=True)
 
 
-def _without_overlap(moves: list[Row]) -> list[Row]:
-    """The leading moves that share no person or area. Much weaker ones wait for a later pass."""
-    chosen, busy_people, moved_areas = [], set(), set()
-    for move in moves:
-        pair = {move.from_owner, move.to_owner}
-        if 2 * move.gain >= moves[0].gain and not pair & busy_people and move.area_key not in moved_areas:
-            chosen.append(move)
-            busy_people |= pair
-            moved_areas.add(move.area_key)
-    return chosen
+def _take_offers(
+    offers: list[Row], loads: dict[str, float], tolerance: float, moves: list[_Move]
+) -> bool:
+    """Add the best moves one by one and update the loads. True if fresh offers are needed."""
+    mean = sum(loads.values()) / max(len(loads), 1)
+    while True:
+        uneven = {person for person, load in loads.items() if abs(load - mean) > tolerance * mean}
+        options = (
+            (leads * (loads[giver] - loads[taker] - leads), -place, area_key, giver, taker, leads)
+            for area_key, giver, holders, leads, place in offers
+            for taker in (loads if giver in uneven else uneven)
+            if taker not in holders and leads < loads[giver] - loads[taker]
+        )
+        best = max(options, default=None)
+        if best is None:
+            return False
+        _, minus_place, area_key, giver, taker, leads = best
+        moves.append(_Move(len(moves) + 1, area_key, giver, taker, loads[giver], loads[taker]))
+        loads[giver] -= leads
+        loads[taker] += leads
+        if -minus_place == OFFERS_PER_SIZE:
+            return True
+        offers = [offer for offer in offers if offer.area_key != area_key]
 
 
-def _describe(parts: DataFrame, handovers: DataFrame) -> DataFrame:
+def _describe(parts: DataFrame, moves: DataFrame) -> DataFrame:
     new_people = F.transform(
         "people", lambda who: F.when(who == F.col("from_owner"), F.col("to_owner")).otherwise(who)
     )
     leads = F.col("leads").cast("double")
-    return parts.join(handovers, ["area_key", "from_owner"]).select(
+    return parts.join(moves, ["area_key", "from_owner"]).select(
         "move_no",
         "area_key",
         "from_owner",

@@ -27,11 +27,13 @@ def lookup_join(
     *,
     row_id: Sequence[str],
     how: str = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows to a lookup with one row per key, keeping or dropping rows by ``how``.
 
     A small lookup is broadcast. Otherwise the rows of each hot key are dealt out over several
     tasks by the columns ``row_id``, and only those keys' lookup rows are copied to meet them.
+    Hot keys are counted in the rows, or in ``keys_from`` if that has the same keys more cheaply.
     """
     keys = list(keys)
     if is_small(lookup):
@@ -39,7 +41,7 @@ def lookup_join(
     if rows.isStreaming or is_small(rows):
         return rows.join(lookup, keys, how)
 
-    salts = F.broadcast(_salts_of_hot_keys(rows, keys))
+    salts = F.broadcast(_salts_of_hot_keys(rows if keys_from is None else keys_from, keys))
     salt_count = F.coalesce("salt_count", F.lit(1))
     row_hash = F.xxhash64(*row_id)
     # Rows with a null key match nothing, so they may go to any task.

@@ -55,7 +55,8 @@ def map_entries(territories: DataFrame) -> DataFrame:
 
 def area_lookup(territories: DataFrame) -> DataFrame:
     """One entry per non-empty ``area_key``: of several, the one listed first."""
-    entries = map_entries(territories).where(F.col("area_key") != "")
+    # Spark would copy a test for '' across joins, and so compute every permit's key twice.
+    entries = map_entries(territories).replace("", None, "area_key").dropna(subset="area_key")
     return earliest_per_key(entries, ["area_key"], ["priority"])
 
 

@@ -108,8 +108,8 @@ def unsent_permits(spark: SparkSession, input_dir: str, output_dir: str | None =
 def duplicate_leads(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the permits for which repeated rows or calls created more than one lead."""
     inputs = Inputs(spark, input_dir)
-    creations = leads.lead_creations(inputs.read("lead_responses"))
-    return leads.duplicated_permits(creations, inputs.read("permits"))
+    created = leads.created_leads(inputs.read("lead_responses"))
+    return leads.duplicated_permits(created, inputs.read("permits"))
 
 
 def applicant_groups(spark: SparkSession, input_dir: str) -> DataFrame:

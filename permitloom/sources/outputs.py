@@ -24,6 +24,7 @@ from permitloom.sources.sizes import input_bytes, is_small
 Schema = StructType | str
 
 _PART_NAME = re.compile(r"(\d+)-(\d+)-(full|more)")
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "ignoreNullFields": True}
 
 
 class _Part(NamedTuple):
@@ -57,6 +58,7 @@ class Table:
         self.file_format = file_format
         self.schema = schema
         self.partition_by = list(partition_by)
+        self._stored_schema: StructType | None = None
 
     def replace(self, rows: DataFrame, step: int | None = None) -> DataFrame:
         """Store the rows as the table's whole content, and return them as stored."""
@@ -94,21 +96,19 @@ class Table:
         step = self.next_step() if step is None else step
         last_try = max((part.try_no for part in self._all_parts() if part.step == step), default=0)
         part = _Part(step, last_try + 1, kind)
-        (
-            rows.write.format(self.file_format)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .option("ignoreNullFields", "true")
-            .partitionBy(self.partition_by)
-            .save(f"{self.path}/{part}")
-        )
-        self.schema = self.schema or rows.schema
+        folder = f"{self.path}/{part}"
+        rows.write.save(folder, self.file_format, partitionBy=self.partition_by, **_WRITE_OPTIONS)
+        self._stored_schema = rows.schema
+        if self.partition_by and not any("=" in name for name in files.list_names(self.spark, folder)):
+            # A partitioned write of no rows leaves no file that tells a later run the schema.
+            rows.limit(0).write.save(folder, self.file_format, mode="append")
         return self._load([part])
 
     def _load(self, parts: Sequence[_Part]) -> DataFrame:
         # The option lets several folders, each partitioned alike, be read in one scan.
-        return self.spark.read.option("ignoreInvalidPartitionPaths", "true").load(
-            [f"{self.path}/{part}" for part in parts], format=self.file_format, schema=self.schema
-        )
+        reader = self.spark.read.option("ignoreInvalidPartitionPaths", "true")
+        folders = [f"{self.path}/{part}" for part in parts]
+        return reader.load(folders, self.file_format, self.schema or self._stored_schema)
 
     def _all_parts(self) -> list[_Part]:
         names = map(_PART_NAME.fullmatch, files.list_names(self.spark, self.path))
@@ -143,7 +143,7 @@ class KeyedTable(Table):
 
     def merge(self, changes: DataFrame, step: int | None = None) -> None:
         """Insert the new keys and combine the others with their stored rows."""
-        self.schema = changes.schema
+        self._stored_schema = changes.schema
         parts = self._live_parts(before=step)
         if not parts:
             self.replace(self.combine(changes), step)

@@ -101,9 +101,9 @@ def _cell_text(cell: ElementTree.Element, shared: list[str], day_zero: datetime
     if kind != "n":
         return value
     number = float(value)
-    if day_zero:
+    if day_zero and 0 <= number <= (datetime.max - day_zero).days:
         return str(day_zero + timedelta(seconds=round(number * 86400)))
-    if value.isdigit():
+    if value.removeprefix("-").isdigit():
         return value
     return str(int(number)) if number.is_integer() else str(number)
 

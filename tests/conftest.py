@@ -34,6 +34,12 @@ def supplied_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def larger_dir() -> str:
+    """Realistic tables with 80,000 permits."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     """Small tables full of odd cells, ties, copies and hot keys."""

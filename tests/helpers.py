@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from permitloom import settings
+from permitloom.sources.outputs import Outputs
 from permitloom.sources.schemas import SHEET_HEADERS, TABLE_SCHEMAS
 
 # Makes a few hundred rows take the paths meant for large, skewed data, far from UTC.
@@ -94,6 +96,22 @@ def territory_rows(*entries: tuple[str, str]) -> list[dict]:
     ]
 
 
+def answer(call_id: int, sent_at: str, *items: dict, http_status: int | None = 201, **about) -> dict:
+    """A logged answer of the CRM with these result items."""
+    row = {"call_id": call_id, "sent_at": at(sent_at), "http_status": http_status}
+    return row | {"body": json.dumps({"data": items})} | about
+
+
+def created(crm_id: str) -> dict:
+    """The result item for an entry that the CRM has created."""
+    return {"status": "success", "details": {"id": crm_id}}
+
+
+def stored(spark: SparkSession, folder: str | Path, table: str, **options) -> DataFrame:
+    """A table in an output folder, as a later run would read it."""
+    return Outputs(spark, folder).table(table, **options).read()
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as connection:
