@@ -99,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--input", dest="input_dir", required=True, help="folder of tables")
-        command.add_argument("--output", dest="output_dir", required=True, help="folder to write to")
+        command.add_argument("--output", dest="output_dir", required=True, help="folder for output")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.annotation is Crm:
                 _add_crm_options(command)

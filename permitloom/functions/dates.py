@@ -1,7 +1,7 @@
 """Date cells in the CRM's formats, and UTC calendar periods.
 
 Nothing here depends on the session's time zone. A cell is converted only if it matches a form
-wholly and names a real date; everything else is passed on for the CRM to judge.
+wholly and names a real date; everything else is passed on for the CRM to check.
 """
 
 from pyspark.sql import Column

@@ -22,7 +22,9 @@ MIN_CLUSTERED_LENGTH = 5
 _DIGEST_LENGTH = 64
 
 
-def closest_listed_keys(keys: DataFrame, lookup: DataFrame, threshold: float = EXACT_MATCH):
+def closest_listed_keys(
+    keys: DataFrame, lookup: DataFrame, threshold: float = EXACT_MATCH
+) -> DataFrame:
     """Add to each distinct ``area_key`` the most similar listed key, if one reaches the threshold.
 
     The ``similarity`` of two keys is 100 * (1 - edit ``distance`` / the longer length). Of equally
@@ -30,7 +32,8 @@ def closest_listed_keys(keys: DataFrame, lookup: DataFrame, threshold: float = E
     """
     if not 0 < threshold <= EXACT_MATCH:
         raise ValueError(f"The threshold must be above 0 and at most 100, not {threshold}")
-    pieces = _surviving_pieces(lookup, Fraction(str(threshold)) / 100)
+    # There are many pieces per listed key; stored, it is their own size that is checked.
+    pieces = materialize(_surviving_pieces(lookup, Fraction(str(threshold)) / 100))
     places = pieces.select("length", "start", "width").distinct()
     longer = F.greatest("length", F.length("matched_key"))
     match = ["matched_key", "territory", "distance", "similarity"]
@@ -95,7 +98,8 @@ def listed_keys_in_address(permits: DataFrame, lookup: DataFrame) -> DataFrame:
         .select("record_id", F.when(found, choice).alias("choice"))
         .groupBy("record_id")
         .agg(F.count("choice").cast("int").alias("candidates"), F.min("choice").alias("best"))
-        .select("record_id", "candidates", F.col("best.area_key").alias("matched_key"), "best.territory")
+        .select("record_id", "candidates", "best.area_key", "best.territory")
+        .withColumnRenamed("area_key", "matched_key")
     )
 
 
@@ -107,7 +111,7 @@ def _spaced(words: Column) -> Column:
 def _keys_by_rarest_word(lookup: DataFrame) -> DataFrame:
     words = key_words(F.col("area_key"))
     key_and_word = lookup.select(
-        "area_key", "priority", "territory", _spaced(words).alias("phrase"), F.explode(words).alias("word")
+        "*", _spaced(words).alias("phrase"), F.explode(words).alias("word")
     )
     counts = key_and_word.groupBy("word").count()
     counted = lookup_join(key_and_word, counts, ["word"], row_id=["area_key"])
@@ -125,7 +129,8 @@ def spelling_clusters(permits: DataFrame, lookup: DataFrame) -> DataFrame:
         used.unionByName(lookup, allowMissingColumns=True)
         .where(F.col("area_key") != "")
         .groupBy("area_key")
-        .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("permits"), F.max("territory").alias("territory"))
+        .agg(F.sum("count").alias("permits"), F.max("territory").alias("territory"))
+        .fillna(0)
         .withColumn("node", _short_form(F.col("area_key")))
     )
     components = connected_components(_one_letter_links(keys))

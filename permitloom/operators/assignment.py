@@ -4,12 +4,14 @@
 that has the columns needed: finding a territory takes no shuffle, finding the owner takes one.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitloom.functions.numbers import int_div
 from permitloom.operators import queues
-from permitloom.operators.ordering import HotGroups, find_hot_groups, slice_all_rows
+from permitloom.operators.ordering import find_hot_groups, slice_all_rows
 from permitloom.operators.segments import eligible_permits
 from permitloom.operators.skew import broadcast_if_small
 from permitloom.operators.territories import match_areas, person_in_seat, seat_count
@@ -32,15 +34,14 @@ def unmatched_permits(permits: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def assign_owners(permits: DataFrame, lookup: DataFrame) -> DataFrame:
     """All eligible permits with the columns of ``split_per_upload``."""
-    return split_per_upload(looked_up_permits(permits, lookup), find_hot_uploads(permits))
+    return split_per_upload(permits, lambda rows: looked_up_permits(rows, lookup))
 
 
 def assigned_permits(
     permits: DataFrame, lookup: DataFrame, upload_facts: DataFrame | None = None
 ) -> DataFrame:
     """Only the permits that get an owner, with the columns of ``split_per_upload``."""
-    matched = matched_permits(permits, lookup)
-    return split_per_upload(matched, find_hot_uploads(permits), upload_facts)
+    return split_per_upload(permits, lambda rows: matched_permits(rows, lookup), upload_facts)
 
 
 def backlog_by_territory(permits: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -58,27 +59,27 @@ def _number_backlog(permits: DataFrame, lookup: DataFrame, sheet: list[str]) ->
     return queues.number_in_slices(matched_permits(permits, lookup), sheet, slice_no)
 
 
-def find_hot_uploads(permits: DataFrame) -> HotGroups | None:
-    """The uploads too large for one task. Cheapest on permits as they are stored."""
-    return find_hot_groups(permits, "upload_id", [F.col("record_id")])
-
-
 def split_per_upload(
-    matched: DataFrame, hot: HotGroups | None, upload_facts: DataFrame | None = None
+    permits: DataFrame,
+    match: Callable[[DataFrame], DataFrame],
+    upload_facts: DataFrame | None = None,
 ) -> DataFrame:
     """Share out each upload's permits of each territory evenly among the territory's people.
 
+    ``match`` chooses the permits and gives them their ``territory``. It is applied after the
+    uploads too large for one task have been told from the others, which needs only their ids.
     Adds ``seat`` and ``owner``, null without a territory, and the numbering of ``queues``.
     ``upload_facts``, with one row per ``upload_id``, is joined on while the rows are already
     grouped by upload, which saves shuffling them again.
     """
-    ordinary = queues.number_whole_sheets(matched.where(~hot.is_hot) if hot else matched)
+    hot = find_hot_groups(permits, "upload_id", [F.col("record_id")])
+    ordinary = queues.number_whole_sheets(match(permits.where(~hot.is_hot) if hot else permits))
     if upload_facts is not None:
         ordinary = ordinary.join(broadcast_if_small(upload_facts), "upload_id", "left")
     if not hot:
         return _with_owner(ordinary)
 
-    large = queues.number_in_slices(matched.where(hot.is_hot), ["upload_id"], hot.slice_no)
+    large = queues.number_in_slices(match(permits.where(hot.is_hot)), ["upload_id"], hot.slice_no)
     if upload_facts is not None:
         # There are no more hot uploads than shuffle partitions.
         large = large.join(F.broadcast(upload_facts.where(hot.is_hot)), "upload_id", "left")

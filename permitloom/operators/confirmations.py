@@ -24,15 +24,16 @@ def lead_events(lead_responses: DataFrame, lead_details: DataFrame) -> DataFrame
     )
 
 
-def of_same_leads(events: DataFrame, others: DataFrame) -> DataFrame:
-    """The events about a lead that the others are about too."""
-    leads = others.select("lead_id").distinct()
-    row_id = ["call_id", "pos", "fetch_id"]
-    return lookup_join(events.distinct(), leads, ["lead_id"], row_id=row_id, how="left_semi")
+def with_earlier_events(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The new events and the earlier ones about the same leads, each once."""
+    leads = new.select("lead_id").distinct()
+    event_id = ["call_id", "pos", "fetch_id"]
+    related = lookup_join(earlier, leads, ["lead_id"], row_id=event_id, how="left_semi")
+    return new.unionByName(related).distinct()
 
 
 def pair_events(events: DataFrame) -> DataFrame:
-    """For each creation, the number of ``lookups`` in its window and when the first one came.
+    """For each creation among distinct events: its window's ``lookups`` and the first one's time.
 
     Time is cut into window-long slots, so a window is the rest of its own slot and the next slot
     up to the same offset. Two running totals then answer for all creations of a lead and slot at
@@ -48,8 +49,7 @@ def pair_events(events: DataFrame) -> DataFrame:
     lookups = F.count(in_own_slot).over(from_here) + F.count(in_next_slot).over(up_to_here)
     first = F.coalesce(F.min(in_own_slot).over(from_here), F.min(in_next_slot).over(up_to_here))
     return (
-        events.distinct()
-        .withColumn("slots_ahead", F.explode(slots_ahead))
+        events.withColumn("slots_ahead", F.explode(slots_ahead))
         .withColumn("slot", floor_div(micros, length) - F.col("slots_ahead"))
         .withColumn("offset", F.pmod(micros, F.lit(length)))
         .withColumns({"lookups": lookups, "confirmed_at": first})

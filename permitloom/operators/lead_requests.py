@@ -22,7 +22,7 @@ REQUEST_SCHEMA = f"struct<leads: array<struct<{_LEAD_SCHEMA}>>>"
 LEAD_KEY = ["request_id", "pos"]
 
 
-def judge_requests(lead_requests: DataFrame) -> DataFrame:
+def check_requests(lead_requests: DataFrame) -> DataFrame:
     """Each request once, with its ``leads``, ``outcome``, ``lead_count`` and the answer to it."""
     leads, outcome = F.col("document.leads"), F.col("outcome")
     first_fault = (
@@ -48,15 +48,15 @@ def judge_requests(lead_requests: DataFrame) -> DataFrame:
     )
 
 
-def rejected_requests(judged: DataFrame) -> DataFrame:
+def rejected_requests(checked: DataFrame) -> DataFrame:
     """The requests that hold no list of leads, with their raw body and the reason."""
-    return judged.where(F.col("outcome") != "valid").drop("leads", "lead_count")
+    return checked.where(F.col("outcome") != "valid").drop("leads", "lead_count")
 
 
-def posted_leads(judged: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+def posted_leads(checked: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """One row per element of each request's list; one that is no object has null fields."""
     # An inner explode would add a filter on the list, which parses every body again.
-    elements = judged.select("*", F.posexplode_outer("leads").alias("pos", "lead"))
+    elements = checked.select("*", F.posexplode_outer("leads").alias("pos", "lead"))
     return elements.where(F.isnotnull("pos")).select(
         *LEAD_KEY,
         batch_number(F.col("pos"), batch_size).alias("batch_no"),

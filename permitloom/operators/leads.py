@@ -75,7 +75,7 @@ def creation_totals(uploads: DataFrame, matched: DataFrame, lead_responses: Data
 
 
 def latest_verdicts(lead_responses: DataFrame) -> DataFrame:
-    """Whether each ``record_id`` was ``rejected``, by the first item of its last itemised answer."""
+    """Whether each ``record_id`` was ``rejected``, by the first item of its last list of items."""
     items = with_document(lead_responses, ANSWER_SCHEMA).select(
         "record_id", "sent_at", "call_id", F.posexplode_outer("document.data").alias("pos", "item")
     )

@@ -67,4 +67,5 @@ def _payload(data: Column, triggers: Sequence[str]) -> Column:
 
 
 def _filled_count(columns: Iterable[str]) -> Column:
-    return sum((F.isnotnull(column).cast("int") for column in columns), F.lit(0))
+    values = F.array(*(F.col(column).cast("string") for column in columns))
+    return F.array_size(F.array_compact(values))

@@ -13,7 +13,7 @@ from permitloom.sources.schemas import SHEET_COLUMNS, with_all_sheet_columns
 
 
 def keyword_effects(permits: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
-    """Count for each keyword the permits that it hits, decides, decides alone or hits by accident."""
+    """Count the permits that each keyword hits, decides, decides alone or hits by accident."""
     # Per keyword: null without a hit, else whether it is only ever found inside other words.
     hits = F.array(*(_only_inside_words(F.col("text"), word.lower()) for word in keywords))
     patterns = (

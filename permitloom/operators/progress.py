@@ -19,9 +19,9 @@ def routing_counts(routed: DataFrame) -> DataFrame:
 
 
 def run_summary(
-    judged: DataFrame, counts: DataFrame, pushes: DataFrame, leads: DataFrame
+    checked: DataFrame, counts: DataFrame, pushes: DataFrame, leads: DataFrame
 ) -> DataFrame:
-    """One result for each judged upload, from its routing counts, push totals and lead totals.
+    """One result for each checked upload, from its routing counts, push totals and lead totals.
 
     An upload is ``ok`` as soon as the CRM accepted one of its records; the counts tell the rest.
     """
@@ -46,7 +46,7 @@ def run_summary(
     )
     figures = [*counts.drop("upload_id").columns, "succeeded", "failed", "leads_created"]
     return (
-        judged.join(counts, "upload_id", "left")
+        checked.join(counts, "upload_id", "left")
         .join(pushes, "upload_id", "left")
         .join(leads, "upload_id", "left")
         .fillna(0, figures)

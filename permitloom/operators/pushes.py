@@ -71,7 +71,7 @@ def with_record_outcome(positions: DataFrame, push_responses: DataFrame) -> Data
     answers = batch_answers(push_responses).select(*BATCH_KEY, "good", "items")
     # The batch size bounds the rows of a key, so this join has no hot key.
     return (
-        positions.join(broadcast_if_small(answers), BATCH_KEY, "left")
+        positions.join(answers, BATCH_KEY, "left")
         .withColumn("outcome", outcome)
         .withColumn("crm_id", F.when(F.col("outcome") == "accepted", item["details"]["id"]))
         .withColumn("error_message", F.when(F.col("outcome") == "rejected", message))

@@ -31,7 +31,9 @@ def number_in_slices(matched: DataFrame, sheet: list[str], slice_no: Column) ->
     """
     queued = _with_queue(matched).withColumn("slice_no", slice_no)
     run = [*sheet, "queue", "slice_no"]
-    runs = queued.groupBy(run).agg(F.min("record_id").alias("record_id"), F.count("*").alias("size"))
+    runs = queued.groupBy(run).agg(
+        F.min("record_id").alias("record_id"), F.count("*").alias("size")
+    )
     starts = _with_places(runs, sheet, size=F.col("size")).drop("record_id", "size")
     in_run = F.row_number().over(Window.partitionBy(run).orderBy("record_id")) - 1
     return (

@@ -26,7 +26,7 @@ class _Move(NamedTuple):
 _MOVE_SCHEMA = pa.schema(zip(_Move._fields, [pa.int32(), *[pa.string()] * 3, *[pa.float64()] * 2]))
 
 
-def propose_moves(matched: DataFrame, tolerance: float) -> DataFrame:
+def propose_moves(matched: DataFrame, lookup: DataFrame, tolerance: float) -> DataFrame:
     """Moves, in order, after which every load is within ``tolerance`` of the mean, if possible.
 
     A move hands one person's part of an area to somebody who has no part in it yet; the people
@@ -37,7 +37,7 @@ def propose_moves(matched: DataFrame, tolerance: float) -> DataFrame:
     are collected, so the team's size and not the map's bounds them, and Spark is asked again
     whenever a size runs out.
     """
-    parts = materialize(_parts_of_areas(matched))
+    parts = materialize(_parts_of_areas(matched, lookup))
     totals = parts.groupBy("from_owner").agg(F.sum("leads").cast("double")).collect()
     loads = dict(sorted(totals))
     moves: list[_Move] = []
@@ -47,17 +47,18 @@ def propose_moves(matched: DataFrame, tolerance: float) -> DataFrame:
     return _describe(parts, matched.sparkSession.createDataFrame(chosen)).orderBy("move_no")
 
 
-def _parts_of_areas(matched: DataFrame) -> DataFrame:
+def _parts_of_areas(matched: DataFrame, lookup: DataFrame) -> DataFrame:
     """Each person's ``leads`` from each area, as decimals so that sums do not depend on order."""
     seats = F.array_size("people")
     own_seats = seats - F.array_size(F.array_remove("people", F.col("from_owner")))
     return (
-        matched.groupBy("area_key", "territory")
-        .agg(F.count("record_id").alias("permits"))
+        lookup.join(matched.groupBy("area_key").count(), "area_key", "left")
+        .fillna(0, "count")
         .withColumn("people", people(F.col("territory")))
         .withColumn("from_owner", F.explode(F.array_distinct("people")))
-        .withColumn("leads", (F.col("permits") * own_seats / seats).cast("decimal(24,4)"))
-        .drop("permits")
+        .where(F.col("from_owner") != "")
+        .withColumn("leads", (F.col("count") * own_seats / seats).cast("decimal(24,4)"))
+        .select("area_key", "territory", "people", "from_owner", "leads")
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from permitloom.operators.assignment import find_hot_uploads, split_per_upload
+from permitloom.operators.assignment import split_per_upload
 from permitloom.operators.batches import BATCH_SIZE, with_batch_position
 from permitloom.operators.segments import with_segment
 from permitloom.operators.territories import match_areas
@@ -18,10 +18,12 @@ def route_permits(
     ``unmatched`` and ``assigned``. Only assigned rows have ``territory``, ``owner``, ``batch_no``
     and ``pos``, and their owner replaces the sheet's own ``sales_person``.
     """
-    matched = match_areas(with_segment(permits), lookup).withColumn(
-        "territory", F.when(F.col("eligible"), F.col("territory"))
-    )
-    split = split_per_upload(matched, find_hot_uploads(permits), upload_facts)
+
+    def match_eligible(rows: DataFrame) -> DataFrame:
+        matched = match_areas(with_segment(rows), lookup)
+        return matched.withColumn("territory", F.when(F.col("eligible"), F.col("territory")))
+
+    split = split_per_upload(permits, match_eligible, upload_facts)
     disposition = (
         F.when(~F.col("upload_valid").eqNullSafe(True), "rejected")
         .when(~F.col("eligible"), "ineligible")

@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitloom import settings
@@ -63,7 +63,9 @@ def _salts_of_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     return hottest.select(*keys, salt_count.alias("salt_count"))
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals):
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
+) -> DataFrame:
     """Each key's last row by the ``order`` columns, plus the named aggregates over all its rows.
 
     An aggregate replaces a column of its name. Unlike a ranking window this reduces the rows
@@ -72,7 +74,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     return _one_row_per_key(rows, keys, order, F.max_by, totals)
 
 
-def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals):
+def earliest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
+) -> DataFrame:
     """Each key's first row by the ``order`` columns; otherwise as ``latest_per_key``."""
     return _one_row_per_key(rows, keys, order, F.min_by, totals)
 

@@ -56,8 +56,8 @@ def map_entries(territories: DataFrame) -> DataFrame:
 def area_lookup(territories: DataFrame) -> DataFrame:
     """One entry per non-empty ``area_key``: of several, the one listed first."""
     # Spark would copy a test for '' across joins, and so compute every permit's key twice.
-    entries = map_entries(territories).replace("", None, "area_key").dropna(subset="area_key")
-    return earliest_per_key(entries, ["area_key"], ["priority"])
+    entries = map_entries(territories).withColumn("area_key", F.nullif("area_key", F.lit("")))
+    return earliest_per_key(entries.where(F.isnotnull("area_key")), ["area_key"], ["priority"])
 
 
 def match_areas(permits: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
@@ -69,7 +69,7 @@ def match_areas(permits: DataFrame, lookup: DataFrame, how: str = "left") -> Dat
 
 
 def audit_entries(territories: DataFrame, lookup: DataFrame, permits: DataFrame) -> DataFrame:
-    """Judge every map entry against its key's winner, and count the permits that winners catch."""
+    """Check every map entry against its key's winner, and count the permits that winners catch."""
     winners = lookup.select(
         "area_key",
         F.col("priority").alias("winning_priority"),

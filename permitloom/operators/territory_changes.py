@@ -33,7 +33,10 @@ def starting_entries(lookup: DataFrame) -> DataFrame:
 def deciding_entries(entries: DataFrame) -> DataFrame:
     """The latest entry of each area. Removals stay, so that a late older edit cannot undo them."""
     return latest_per_key(
-        entries, ["area_key"], ["edited_at", "edit_id"], starting_territory=F.max("starting_territory")
+        entries,
+        ["area_key"],
+        ["edited_at", "edit_id"],
+        starting_territory=F.max("starting_territory"),
     )
 
 

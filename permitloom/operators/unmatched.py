@@ -70,12 +70,14 @@ def frequent_keys(unmatched: DataFrame, share: float, tolerance: float) -> DataF
     """
     if not 0 < tolerance < share <= 1:
         raise ValueError("The tolerance must lie between 0 and the share, which is at most 1")
-    most_keys = math.ceil(1 / (share - tolerance))
+    # Empty keys are counted beside the sketch as null, which may take one place in its report.
+    key = F.nullif("area_key", F.lit(""))
+    most_keys = math.ceil(1 / (share - tolerance)) + 1
     counters = max(most_keys, math.ceil(_COUNTER_ERROR / (tolerance / 2)))
-    commonest = F.call_function("approx_top_k", F.col("area_key"), F.lit(most_keys), F.lit(counters))
+    commonest = F.call_function("approx_top_k", key, F.lit(most_keys), F.lit(counters))
+    frequent = F.col("estimated_rows") >= F.col("total_rows") * (share - tolerance / 2)
     return (
-        unmatched.where(F.col("area_key") != "")
-        .agg(commonest.alias("commonest"), F.count("*").alias("total_rows"))
+        unmatched.agg(commonest.alias("commonest"), F.count(key).alias("total_rows"))
         .select(F.inline("commonest").alias("area_key", "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") >= F.col("total_rows") * (share - tolerance / 2))
+        .where(F.isnotnull("area_key") & frequent)
     )

@@ -21,7 +21,7 @@ def status_code(accepted: Column) -> Column:
 
 
 def with_verdict(uploads: DataFrame) -> DataFrame:
-    """Add ``outcome``, the first fault or valid; ``missing_column``; ``status_code``; ``message``."""
+    """Add ``outcome``, which is the first fault or valid, and the details of the answer."""
     outcome, headers = F.col("outcome"), F.col("headers")
     first_fault = (
         F.when(F.isnull("file_bytes"), "no_file")
@@ -46,20 +46,20 @@ def with_verdict(uploads: DataFrame) -> DataFrame:
     )
 
 
-def rejected_uploads(judged: DataFrame) -> DataFrame:
+def rejected_uploads(checked: DataFrame) -> DataFrame:
     """The rows of ``with_verdict`` that must not be imported."""
-    return judged.where(F.col("outcome") != "valid")
+    return checked.where(F.col("outcome") != "valid")
 
 
-def valid_uploads(judged: DataFrame) -> DataFrame:
+def valid_uploads(checked: DataFrame) -> DataFrame:
     """The rows of ``with_verdict`` that can be imported."""
-    return judged.where(F.col("outcome") == "valid")
+    return checked.where(F.col("outcome") == "valid")
 
 
-def upload_facts(judged: DataFrame) -> DataFrame:
+def upload_facts(checked: DataFrame) -> DataFrame:
     """What permits need of ``with_verdict``: ``upload_valid`` and ``architect_mobile_absent``."""
     position = F.array_position("headers", SHEET_HEADERS["architect_mobile"])
-    return judged.select(
+    return checked.select(
         "upload_id",
         (F.col("outcome") == "valid").alias("upload_valid"),
         (position == 0).alias("architect_mobile_absent"),
@@ -69,7 +69,7 @@ def upload_facts(judged: DataFrame) -> DataFrame:
 def header_issues(uploads: DataFrame) -> DataFrame:
     """One row for each missing, unknown or repeated header of each readable upload."""
     expected = list(SHEET_HEADERS.values())
-    by_loose_spelling = F.map_from_arrays(F.lit([name.lower() for name in expected]), F.lit(expected))
+    by_loose_spelling = F.map_from_arrays(F.lit(list(map(str.lower, expected))), F.lit(expected))
     header, occurrences = F.col("header"), F.col("occurrences")
     issue = (
         F.when(~header.isin(expected), "unknown")

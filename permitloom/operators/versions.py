@@ -1,9 +1,8 @@
-"""Rows that arrive more than once: corrected permits, repeated look-ups and replayed deliveries."""
+"""Things that arrive in several versions: corrected permits and leads looked up again."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from permitloom.functions.dates import MICROS_PER_SECOND
 from permitloom.functions.text import permit_key
 from permitloom.operators.leads import LOOKUP_ORDER, flat_lookups
 from permitloom.operators.ordering import find_hot_groups
@@ -20,24 +19,6 @@ def with_permit_key(permits: DataFrame) -> DataFrame:
     return complete.withColumn("permit_key", permit_key(F.col("permission_no")))
 
 
-def near_in_time(history: DataFrame, rows: DataFrame, time: str, seconds: int = 0) -> DataFrame:
-    """The history from ``seconds`` before the rows' first ``time`` to as long after their last.
-
-    The bounds are constants, so the scan skips the stored files outside them.
-    """
-    first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    if first is None:
-        return history.where(F.lit(False))
-    margin = seconds * MICROS_PER_SECOND
-    span = (F.timestamp_micros(F.lit(bound)) for bound in (first - margin, last + margin))
-    return history.where(F.col(time).between(*span))
-
-
-def unseen(rows: DataFrame, seen: DataFrame, key: str, time: str) -> DataFrame:
-    """The rows whose ``key`` is not among those seen. A repeat has the ``time`` of its original."""
-    return rows.join(near_in_time(seen, rows, time).select(key), key, "left_anti")
-
-
 def permit_entries(keyed: DataFrame) -> DataFrame:
     """Permits with a key as entries of the table of current permits, each its own only version."""
     return keyed.withColumns(

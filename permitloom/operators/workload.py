@@ -19,7 +19,7 @@ PERCENTILE_ACCURACY = 1000
 
 
 def seat_loads(matched: DataFrame) -> DataFrame:
-    """The ``leads`` that each ``seat`` of each territory gets, from counts alone, without sorting."""
+    """The ``leads`` of each ``seat`` of each territory, from counts alone, without sorting."""
     territory, seat, seats = F.col("territory"), F.col("seat"), F.col("seats")
     return (
         matched.groupBy("upload_id", "territory")
@@ -64,7 +64,9 @@ def split_fairness(matched: DataFrame) -> DataFrame:
     )
 
 
-def people_without_id(territories: DataFrame, owner_ids: DataFrame, matched: DataFrame) -> DataFrame:
+def people_without_id(
+    territories: DataFrame, owner_ids: DataFrame, matched: DataFrame
+) -> DataFrame:
     """The people in the map who have no CRM user id, with their map entries and leads."""
     named = territories.select(F.explode(F.array_distinct(people(F.col("owner")))).alias("owner"))
     ids = owner_ids.select("owner", or_empty(F.col("owner_id")).alias("owner_id"))
@@ -130,15 +132,14 @@ def largest_projects(assigned: DataFrame, per_month: int) -> DataFrame:
     )
     # Spark applies the limit before the shuffle too, so no task receives an owner's whole month.
     return (
-        sized.where(F.isnotnull("units"))
-        .withColumn("place", F.row_number().over(largest_first))
-        .where(F.col("place") <= per_month)
+        sized.withColumn("place", F.row_number().over(largest_first))
+        .where((F.col("place") <= per_month) & F.isnotnull("units"))
         .select("owner", "month", "place", "record_id", "units", "applicant_name", "area_name")
     )
 
 
 def size_percentiles(assigned: DataFrame) -> DataFrame:
-    """Approximate percentiles of the stated dwelling units and floor areas of each owner's leads."""
+    """Approximate percentiles of the dwelling units and floor areas of each owner's leads."""
     sizes = assigned.select(
         "owner",
         first_number(F.col("dwelling_info")).alias("units"),

@@ -90,7 +90,8 @@ def document(body: str) -> str:
 
 def elements(json: str, member: str) -> str:
     """The elements of an array member; an empty list if there is no such array."""
-    return f"if(json_type({json}, '$.{member}') = 'ARRAY', json_extract({json}, '$.{member}[*]'), [])"
+    is_array = f"json_type({json}, '$.{member}') = 'ARRAY'"
+    return f"if({is_array}, json_extract({json}, '$.{member}[*]'), [])"
 
 
 def without_nulls(json: str) -> str:

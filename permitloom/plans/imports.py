@@ -37,17 +37,17 @@ def permit_import_run(
     how the CRM took the requests is read from its logs.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    judged = with_verdict(inputs.read("uploads"))
+    checked = with_verdict(inputs.read("uploads"))
     permits = inputs.read("permits", required=REQUIRED_COLUMNS)
-    routed = export_sheets(judged, permits, inputs, outputs, batch_size, run_stamp)
+    routed = export_sheets(checked, permits, inputs, outputs, batch_size, run_stamp)
 
     assigned = having_disposition(routed, "assigned")
     outcomes = batch_outcomes(batch_sizes(assigned, batch_size), inputs.read("push_responses"))
     summary = progress.run_summary(
-        judged,
+        checked,
         progress.routing_counts(routed),
-        push_totals(judged, outcomes),
-        creation_totals(judged, assigned, inputs.read("lead_responses")),
+        push_totals(checked, outcomes),
+        creation_totals(checked, assigned, inputs.read("lead_responses")),
     )
     return outputs.write("run_summary", summary)
 
@@ -79,9 +79,9 @@ def sheet_file_import(
 
     as_upload = {"file_id": "upload_id", "file_name": "file_path", "row_no": "record_id"}
     verdicts = sheet_files.file_verdicts(mapped)
-    judged = verdicts.withColumnsRenamed(as_upload)
+    checked = verdicts.withColumnsRenamed(as_upload)
     permits = sheet_files.data_rows(mapped).withColumnsRenamed(as_upload)
-    routed = export_sheets(judged, permits, inputs, outputs, batch_size, run_stamp)
+    routed = export_sheets(checked, permits, inputs, outputs, batch_size, run_stamp)
     counts = progress.routing_counts(routed).withColumnRenamed("upload_id", "file_id")
     summary = verdicts.drop("headers").join(counts, "file_id", "left").fillna(0)
     return outputs.write("file_summary", summary)
@@ -101,27 +101,27 @@ def import_notices(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def export_sheets(
-    judged: DataFrame,
+    checked: DataFrame,
     permits: DataFrame,
     inputs: Inputs,
     outputs: Outputs,
     batch_size: int,
     run_stamp: str,
 ) -> DataFrame:
-    """Route the permits of the valid among the judged uploads, and return them as stored.
+    """Route the permits of the valid among the checked uploads, and return them as stored.
 
     They are read once and stored as ``routed_permits``, in folders by segment and disposition.
     From there come ``record_batches``, ``lead_payloads``, ``segment_report`` and
     ``unmatched_alerts``. The other uploads go to ``rejected_uploads``.
     """
-    routed = route_permits(permits, upload_facts(judged), read_lookup(inputs), batch_size)
+    routed = route_permits(permits, upload_facts(checked), read_lookup(inputs), batch_size)
     accepted = routed.where(F.col("disposition") != "rejected")
     stored, _ = side_by_side(
         outputs.spark,
         lambda: outputs.write("routed_permits", accepted, partition_by=["segment", "disposition"]),
-        lambda: outputs.write("rejected_uploads", rejected_uploads(judged)),
+        lambda: outputs.write("rejected_uploads", rejected_uploads(checked)),
     )
-    valid = valid_uploads(judged)
+    valid = valid_uploads(checked)
     assigned = having_disposition(stored, "assigned")
     eligible = having_disposition(stored, "assigned", "unmatched")
     side_by_side(

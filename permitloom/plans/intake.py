@@ -16,13 +16,13 @@ from permitloom.sources.sheet_files import NULL_TOKENS
 def validate_uploads(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Judge each upload by its file, the CRM connection and its required columns.
+    """Check each upload by its file, the CRM connection and its required columns.
 
     Stores ``rejected_uploads`` with each one's first fault.
     """
-    judged = uploads.with_verdict(Inputs(spark, input_dir).read("uploads"))
-    Outputs(spark, output_dir).write("rejected_uploads", uploads.rejected_uploads(judged))
-    return judged.select("upload_id", "outcome", "missing_column", "status_code", "message")
+    checked = uploads.with_verdict(Inputs(spark, input_dir).read("uploads"))
+    Outputs(spark, output_dir).write("rejected_uploads", uploads.rejected_uploads(checked))
+    return checked.select("upload_id", "outcome", "missing_column", "status_code", "message")
 
 
 def header_drift(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -72,8 +72,7 @@ def reprocess_unmatched(
         stored.start(_assignments(inputs))
     waiting = stored.unmatched().drop("area_key", "territory", "owner", "status")
     lookup = edited_lookup(read_lookup(inputs), inputs.read("territory_edits"))
-    hot = assignment.find_hot_uploads(waiting)
-    retried = assignment.split_per_upload(match_areas(waiting, lookup), hot)
+    retried = assignment.split_per_upload(waiting, lambda rows: match_areas(rows, lookup))
     return stored.settle(retried).select(*_RESULT_COLUMNS)
 
 
@@ -85,7 +84,7 @@ def manual_assignment_merge(
     Stores the automatic assignments as ``permit_owners`` and merges the decisions into them.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    table = outputs.keyed_table("permit_owners", manual_decisions.deciding_entries)
+    table = outputs.merged_table("permit_owners", manual_decisions.deciding_entries)
     automatic = table.replace(manual_decisions.automatic_entries(_assignments(inputs)))
     table.merge(manual_decisions.decision_entries(inputs.read("manual_assignments"), automatic))
     return manual_decisions.current_owners(table.read())

@@ -18,11 +18,17 @@ def lead_request_validation(
 ) -> DataFrame:
     """Check that each request holds a non-empty list of leads, and give the answer to it.
 
-    Stores ``rejected_requests`` with their raw body and reason.
+    Stores ``request_verdicts``, and ``rejected_requests`` with their raw body and reason.
     """
-    judged = _judged_requests(Inputs(spark, input_dir))
-    Outputs(spark, output_dir).write("rejected_requests", lead_requests.rejected_requests(judged))
-    return judged.select("request_id", "outcome", "lead_count", "status_code", "message")
+    outputs = Outputs(spark, output_dir)
+    with cached(_checked_requests(Inputs(spark, input_dir))) as checked:
+        verdicts = checked.select("request_id", "outcome", "lead_count", "status_code", "message")
+        stored, _ = side_by_side(
+            spark,
+            lambda: outputs.write("request_verdicts", verdicts),
+            lambda: outputs.write("rejected_requests", lead_requests.rejected_requests(checked)),
+        )
+    return stored
 
 
 def lead_request_ingest(
@@ -37,11 +43,11 @@ def lead_request_ingest(
     Stores ``posted_leads`` and ``rejected_requests``.
     """
     outputs = Outputs(spark, output_dir)
-    with cached(_judged_requests(Inputs(spark, input_dir))) as judged:
+    with cached(_checked_requests(Inputs(spark, input_dir))) as checked:
         leads, _ = side_by_side(
             spark,
-            lambda: outputs.write("posted_leads", lead_requests.posted_leads(judged, batch_size)),
-            lambda: outputs.write("rejected_requests", lead_requests.rejected_requests(judged)),
+            lambda: outputs.write("posted_leads", lead_requests.posted_leads(checked, batch_size)),
+            lambda: outputs.write("rejected_requests", lead_requests.rejected_requests(checked)),
         )
     return leads
 
@@ -57,7 +63,7 @@ def lead_request_batches(
 
     Stores them as the JSON lines ``request_batches``.
     """
-    leads = lead_requests.posted_leads(_judged_requests(Inputs(spark, input_dir)), batch_size)
+    leads = lead_requests.posted_leads(_checked_requests(Inputs(spark, input_dir)), batch_size)
     batches = leads.groupBy("request_id", "batch_no").agg(
         F.count("*").alias("leads"), batch_payload(lead_requests.POSTED_FIELDS, LEAD_TRIGGERS)
     )
@@ -69,9 +75,9 @@ def lead_request_batches(
 def request_permit_match(spark: SparkSession, input_dir: str) -> DataFrame:
     """Link posted leads to known applicants by mail or phone, so that they reach the same owner."""
     inputs = Inputs(spark, input_dir)
-    leads = lead_requests.posted_leads(_judged_requests(inputs))
+    leads = lead_requests.posted_leads(_checked_requests(inputs))
     return lead_requests.match_applicants(leads, inputs.read("permits"), read_assigned(inputs))
 
 
-def _judged_requests(inputs: Inputs) -> DataFrame:
-    return lead_requests.judge_requests(inputs.read("lead_requests"))
+def _checked_requests(inputs: Inputs) -> DataFrame:
+    return lead_requests.check_requests(inputs.read("lead_requests"))

@@ -71,8 +71,8 @@ def lead_rejection_risk(
 
     later = described.where(~_loaded_before(split_day))
     risks = classifier.with_probability(later, model, F.col("traits"), "risk")
-    judged = risks.join(verdicts, "record_id", "left").select("record_id", "rejected", "risk")
-    stored = outputs.write("rejection_risks", judged)
+    checked = risks.join(verdicts, "record_id", "left").select("record_id", "rejected", "risk")
+    stored = outputs.write("rejection_risks", checked)
     outputs.write("rejection_quality", classifier.area_under_curve(stored, "risk", "rejected"))
     return stored
 

@@ -7,8 +7,9 @@ from permitloom.functions.dates import utc_midnight
 from permitloom.operators import leads, versions
 from permitloom.operators.applicants import group_by_contact
 from permitloom.plans.common import read_assigned
+from permitloom.sources.history import History
 from permitloom.sources.inputs import Inputs
-from permitloom.sources.outputs import KeyedTable, Outputs, side_by_side
+from permitloom.sources.outputs import MergedTable, Outputs, side_by_side
 
 
 class CurrentPermits:
@@ -20,20 +21,17 @@ class CurrentPermits:
     """
 
     def __init__(self, outputs: Outputs):
-        self.table = outputs.keyed_table("current_permits", versions.current_permits)
+        self.table = outputs.merged_table("current_permits", versions.current_permits)
         self._unkeyed = outputs.table("unkeyed_permits")
-        self._merged = outputs.table("merged_rows")
+        self._merged = History(outputs, "merged_rows", "loaded_at")
 
     def upsert(self, delivery: DataFrame) -> None:
         """Merge permits in any order; rows that were merged before are skipped."""
         step = self.table.next_step()
-        if step:
-            merged = self._merged.read(before=step)
-            delivery = versions.unseen(delivery, merged, "record_id", "loaded_at")
-        keyed = versions.with_permit_key(delivery)
+        keyed = versions.with_permit_key(self._merged.unseen(delivery, "record_id", step))
         side_by_side(
             delivery.sparkSession,
-            lambda: self._merged.append(delivery.select("record_id", "loaded_at"), step),
+            lambda: self._merged.add(keyed.select("record_id", "loaded_at"), step),
             lambda: self._unkeyed.append(keyed.where(F.isnull("permit_key")), step),
         )
         self.table.merge(versions.permit_entries(keyed.where(F.isnotnull("permit_key"))), step)
@@ -43,9 +41,9 @@ class CurrentPermits:
         return self._unkeyed.read(before=self.table.next_step()).drop("permit_key")
 
 
-def current_leads_table(outputs: Outputs) -> KeyedTable:
+def current_leads_table(outputs: Outputs) -> MergedTable:
     """The table ``current_leads``, into which ``versions.lookup_entries`` are merged."""
-    return outputs.keyed_table("current_leads", versions.current_leads)
+    return outputs.merged_table("current_leads", versions.current_leads)
 
 
 def permit_upsert(

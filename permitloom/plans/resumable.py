@@ -45,7 +45,7 @@ class ResumableExport:
             self.finished.append(claimed)
 
     def claim(self, uploads: DataFrame) -> DataFrame | None:
-        """Begin an ``attempt``: judge and note the unfinished uploads. None if there are none."""
+        """Begin an ``attempt``: check and note the unfinished uploads. None if there are none."""
         if self.finished.exists():
             uploads = uploads.join(self.finished.read(), "upload_id", "left_anti")
             if uploads.isEmpty():

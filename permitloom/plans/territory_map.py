@@ -33,7 +33,7 @@ def territory_merge(
     Keeps the table ``territory_map``, which starts from ``territories`` on the first run.
     """
     inputs = Inputs(spark, input_dir)
-    table = Outputs(spark, output_dir).keyed_table("territory_map", changes.deciding_entries)
+    table = Outputs(spark, output_dir).merged_table("territory_map", changes.deciding_entries)
     if not table.exists():
         table.replace(changes.starting_entries(read_lookup(inputs)))
     table.merge(changes.edit_entries(inputs.read("territory_edits")))
@@ -64,7 +64,8 @@ def territory_rebalance(
     spark: SparkSession, input_dir: str, *, tolerance: float = 0.05
 ) -> DataFrame:
     """Propose a few handovers of areas that bring all loads within ``tolerance`` of their mean."""
-    return propose_moves(matched_permits(*permits_and_lookup(Inputs(spark, input_dir))), tolerance)
+    permits, lookup = permits_and_lookup(Inputs(spark, input_dir))
+    return propose_moves(matched_permits(permits, lookup), lookup, tolerance)
 
 
 def _periods(inputs: Inputs) -> DataFrame:

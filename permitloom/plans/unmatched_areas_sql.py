@@ -20,7 +20,8 @@ FROM ({UNMATCHED_PERMITS}) GROUP BY ALL
 
 AREA_FROM_ADDRESS = f"""
 WITH addresses AS (
-    SELECT record_id, regexp_replace(' ' || {area_key("site_address")} || ' ', ' +', ' ', 'g') AS text
+    SELECT record_id,
+        regexp_replace(' ' || {area_key("site_address")} || ' ', ' +', ' ', 'g') AS text
     FROM ({UNMATCHED_PERMITS})
 ),
 phrases AS (

@@ -17,6 +17,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def partition_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the ``column=value`` folders that a partitioned write made in a folder."""
+    return [name for name in list_names(spark, folder) if "=" in name]
+
+
 def publish(spark: SparkSession, staged: str, target: str) -> None:
     """Make a fully written folder appear at a path that is still free, in one step."""
     file_system, source = _resolve(spark, staged)

@@ -10,7 +10,7 @@ from permitloom.sources import files
 from permitloom.sources.schemas import SHEET_HEADERS, TABLE_SCHEMAS, require_columns
 
 FORMATS = ("parquet", "orc", "json", "csv")
-_CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"'}
+_CSV_OPTIONS = {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"'}
 
 
 class Inputs:

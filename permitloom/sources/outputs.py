@@ -11,6 +11,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -24,7 +25,10 @@ from permitloom.sources.sizes import input_bytes, is_small
 Schema = StructType | str
 
 _PART_NAME = re.compile(r"(\d+)-(\d+)-(full|more)")
-_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "ignoreNullFields": True}
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    "ignoreNullFields": True,
+}
 
 
 class _Part(NamedTuple):
@@ -70,23 +74,19 @@ class Table:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's content, now or as it was before a step."""
-        parts = self._live_parts(before)
-        if not parts:
-            raise FileNotFoundError(f"Nothing has been stored in {self.path}")
-        return self._load(parts)
+        return self._load(self._live_parts(before))
 
     def read_last_step(self) -> DataFrame:
         """Only the rows that the latest write stored."""
-        return self._load(self._live_parts()[-1:])
+        return self._load(list(islice(self._newest_first(), 1)))
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any write has completed, at all or before a step."""
-        return bool(self._live_parts(before))
+        return any(self._newest_first(before))
 
     def next_step(self) -> int:
         """The step after the last completed one, from 0."""
-        parts = self._live_parts()
-        return parts[-1].step + 1 if parts else 0
+        return next((part.step + 1 for part in self._newest_first()), 0)
 
     def folders(self) -> list[str]:
         """The folders that hold the content, for readers that do not use this class."""
@@ -99,12 +99,14 @@ class Table:
         folder = f"{self.path}/{part}"
         rows.write.save(folder, self.file_format, partitionBy=self.partition_by, **_WRITE_OPTIONS)
         self._stored_schema = rows.schema
-        if self.partition_by and not any("=" in name for name in files.list_names(self.spark, folder)):
+        if self.partition_by and not files.partition_names(self.spark, folder):
             # A partitioned write of no rows leaves no file that tells a later run the schema.
             rows.limit(0).write.save(folder, self.file_format, mode="append")
         return self._load([part])
 
     def _load(self, parts: Sequence[_Part]) -> DataFrame:
+        if not parts:
+            raise FileNotFoundError(f"Nothing has been stored in {self.path}")
         # The option lets several folders, each partitioned alike, be read in one scan.
         reader = self.spark.read.option("ignoreInvalidPartitionPaths", "true")
         folders = [f"{self.path}/{part}" for part in parts]
@@ -115,26 +117,29 @@ class Table:
         return sorted(_Part(int(name[1]), int(name[2]), name[3]) for name in names if name)
 
     def _live_parts(self, before: int | None = None) -> list[_Part]:
-        live = []
+        return sorted(self._newest_first(before))
+
+    def _newest_first(self, before: int | None = None) -> Iterator[_Part]:
+        """The last complete try at each step, back to the latest full part."""
         for part in reversed(self._all_parts()):
             wanted = before is None or part.step < before
             if wanted and files.exists(self.spark, f"{self.path}/{part}/_SUCCESS"):
-                live.append(part)
-                before = part.step
+                yield part
                 if part.kind == "full":
-                    break
-        return live[::-1]
+                    return
+                before = part.step
 
 
-class KeyedTable(Table):
-    """A table with one row per key, into which changes are merged.
+class MergedTable(Table):
+    """A table into which changes are merged.
 
-    ``combine`` reduces any rows of the table's shape to one per key, and must give the same
-    result however they are grouped. That lets a small change to a large table be stored beside
-    it and folded in on reading; the table is rewritten only once enough changes have piled up.
+    ``combine`` turns any rows of the table's shape into what should be stored of them, such as
+    the latest per key, and must give the same result however they are grouped. That lets a small
+    change to a large table be stored beside it and folded in on reading; the table is rewritten
+    only once enough changes have piled up.
     """
 
-    MAX_PENDING_PARTS = 32
+    MAX_PENDING_PARTS = 100
     MAX_PENDING_SHARE = 0.25
 
     def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame]):
@@ -142,7 +147,7 @@ class KeyedTable(Table):
         self.combine = combine
 
     def merge(self, changes: DataFrame, step: int | None = None) -> None:
-        """Insert the new keys and combine the others with their stored rows."""
+        """Combine the changes with the stored rows."""
         self._stored_schema = changes.schema
         parts = self._live_parts(before=step)
         if not parts:
@@ -153,7 +158,7 @@ class KeyedTable(Table):
             self.append(self.combine(changes), step)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """One row per key, with all pending changes folded in."""
+        """The table's content with all pending changes folded in."""
         rows = super().read(before)
         return self.combine(rows) if len(self._live_parts(before)) > 1 else rows
 
@@ -176,9 +181,9 @@ class Outputs:
         """The table of that name; the options are those of ``Table``."""
         return Table(self.spark, f"{self.folder}/{name}", **options)
 
-    def keyed_table(self, name: str, combine: Callable[[DataFrame], DataFrame]) -> KeyedTable:
+    def merged_table(self, name: str, combine: Callable[[DataFrame], DataFrame]) -> MergedTable:
         """The table of that name, for merging changes into."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", combine)
+        return MergedTable(self.spark, f"{self.folder}/{name}", combine)
 
     def write(self, name: str, rows: DataFrame, **options) -> DataFrame:
         """Replace the table's content, and return the rows as stored."""

@@ -63,7 +63,7 @@ TABLE_SCHEMAS = {
 
 
 class MissingColumnError(ValueError):
-    """A table lacks a column without which its rows would be misjudged."""
+    """A table lacks a column without which its rows would be mischecked."""
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str]) -> None:

@@ -2,7 +2,7 @@
 
 Both formats are first read into *grid rows*: ``file_id``, ``file_name``, ``row_no`` from 1,
 ``cells``, the file's ``headers`` and, if it cannot be read, its ``fault``. Every file has a row 1,
-so that it can be judged even if it is empty.
+so that it can be checked even if it is empty.
 """
 
 import itertools
@@ -63,17 +63,11 @@ def workbook_grid(workbooks: DataFrame, sheet_name: str | None = None) -> DataFr
 
     def grid_rows(file_id: int, file_name: str, content: bytes) -> Iterator[tuple]:
         try:
-            sheet, fault = xlsx.read_sheet(content, sheet_name), None
+            sheet, fault = xlsx.read_sheet(content, sheet_name) or [[]], None
         except xlsx.READ_ERRORS as error:
-            sheet, fault = {}, f"The workbook cannot be read: {error}"
-
-        def cells(row_no: int) -> list[str | None]:
-            row = sheet.get(row_no, {})
-            return [row.get(column) for column in range(max(row, default=-1) + 1)]
-
-        headers = cells(1)
-        for row_no in range(1, max(sheet, default=1) + 1):
-            yield file_id, file_name, row_no, cells(row_no), headers, fault
+            sheet, fault = [[]], f"The workbook cannot be read: {error}"
+        for row_no, cells in enumerate(sheet, start=1):
+            yield file_id, file_name, row_no, cells, sheet[0], fault
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for file in batch.to_pylist() for row in grid_rows(**file))
@@ -122,7 +116,8 @@ def csv_grid(exports: DataFrame) -> DataFrame:
 def _csv_cells(record: Column) -> Column:
     def unquote(field: Column) -> Column:
         quoted = F.regexp_extract(field, rf"\A{_QUOTED}", 0)
-        inside = F.replace(F.substr(quoted, F.lit(2), F.length(quoted) - 2), F.lit('""'), F.lit('"'))
+        between_quotes = F.substr(quoted, F.lit(2), F.length(quoted) - 2)
+        inside = F.replace(between_quotes, F.lit('""'), F.lit('"'))
         behind = F.substr(field, F.length(quoted) + 1)
         return F.when(field.startswith('"'), F.concat(inside, behind)).otherwise(field)
 
@@ -130,14 +125,17 @@ def _csv_cells(record: Column) -> Column:
 
 
 def map_to_sheet_columns(grid: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
-    """Put the cells of grid rows under the sheet columns that their headers name, and judge files.
+    """Put the cells of grid rows under the sheet columns that their headers name, and check files.
 
     Of a repeated header the leftmost counts. A usable file keeps all its rows, and any other only
-    row 1. That row has the file's ``outcome``: valid, unreadable or missing_column, and ``message``.
+    row 1. That row has the file's ``outcome`` (valid, unreadable or missing_column), its
+    ``message`` and its ``headers``.
     """
     headers, outcome = F.col("headers"), F.col("outcome")
     missing = first_missing_header(headers)
-    first_fault = F.when(F.isnotnull("fault"), "unreadable").when(missing.isNotNull(), "missing_column")
+    first_fault = F.when(F.isnotnull("fault"), "unreadable").when(
+        missing.isNotNull(), "missing_column"
+    )
     message = F.when(outcome == "missing_column", missing_header_message(missing, headers))
 
     def cell_under(header: Column) -> Column:

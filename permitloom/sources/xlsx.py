@@ -5,22 +5,24 @@ the cell texts out; headers, null tokens and checks are left to ``sheet_files``.
 """
 
 import io
+import lzma
 import posixpath
 import re
-import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
-from xml.etree import ElementTree
+from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
+from zipfile import BadZipFile, ZipFile
 
-# The format's own limits.
+# The format's own limits, which bound what one task holds of a sheet.
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 # What a damaged archive, or one that is no workbook, raises on the way.
 READ_ERRORS = (
-    zipfile.BadZipFile,
+    BadZipFile,
+    ParseError,
+    lzma.LZMAError,
     zlib.error,
-    ElementTree.ParseError,
     ArithmeticError,
     EOFError,
     LookupError,
@@ -34,29 +36,35 @@ _LITERALS_IN_FORMAT = re.compile(r'"[^"]*"|\[[^]]*]|\\.')
 _ESCAPED_CHARACTER = re.compile("_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
 
-def read_sheet(content: bytes, sheet_name: str | None = None) -> dict[int, dict[int, str]]:
-    """The non-empty cells of the named or first sheet, by row from 1 and column from 0."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        workbook = ElementTree.fromstring(archive.read("xl/workbook.xml"))
+def read_sheet(content: bytes, sheet_name: str | None = None) -> list[list[str | None]]:
+    """The rows of the named or first sheet. Each, like the sheet, ends at its last filled cell."""
+    with ZipFile(io.BytesIO(content)) as archive:
+        workbook = fromstring(archive.read("xl/workbook.xml"))
         parts = _part_paths(archive)
         shared = [_text(item) for item in _elements(archive, parts.get("sharedStrings"), "si")]
-        date_styles = _date_styles(archive, parts.get("styles"))
-        from_1904 = any(node.get("date1904") in ("1", "true") for node in workbook)
-        day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
+        day_zero = dict.fromkeys(_date_styles(archive, parts.get("styles")), _day_zero(workbook))
 
-        rows, row_no = {}, 0
+        rows, row_no = [], 0
         for row in _elements(archive, parts[_sheet_id(workbook, sheet_name)], "row"):
-            row_no, column = int(row.get("r", row_no + 1)), -1
+            row_no, column, cells = int(row.get("r", row_no + 1)), 0, []
             for cell in row:
                 column = _column(cell.attrib["r"]) if "r" in cell.attrib else column + 1
-                if not (0 < row_no <= MAX_ROWS and 0 <= column < MAX_COLUMNS):
-                    raise ValueError(f"a cell in row {row_no} lies outside the sheet")
-                if text := _cell_text(cell, shared, day_zero if cell.get("s") in date_styles else None):
-                    rows.setdefault(row_no, {})[column] = text
+                if text := _cell_text(cell, shared, day_zero.get(cell.get("s"))):
+                    _put(cells, column, text, gap=None, limit=MAX_COLUMNS)
+            if cells:
+                _put(rows, row_no, cells, gap=[], limit=MAX_ROWS)
         return rows
 
 
-def _part_paths(archive: zipfile.ZipFile) -> dict[str, str]:
+def _put(items: list, number: int, item, gap, limit: int) -> None:
+    """Set an item by its number from 1, filling the places that the file leaves out."""
+    if not 1 <= number <= limit:
+        raise ValueError("a cell lies outside the sheet")
+    items += [gap] * (number - len(items))
+    items[number - 1] = item
+
+
+def _part_paths(archive: ZipFile) -> dict[str, str]:
     """The workbook's parts, both by relationship id and by kind."""
     paths = {}
     for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
@@ -65,14 +73,20 @@ def _part_paths(archive: zipfile.ZipFile) -> dict[str, str]:
     return paths
 
 
-def _sheet_id(workbook: ElementTree.Element, sheet_name: str | None) -> str:
+def _sheet_id(workbook: Element, name: str | None) -> str:
     for sheet in workbook.iterfind("{*}sheets/{*}sheet"):
-        if sheet_name in (None, sheet.get("name")):
-            return {_local(name): value for name, value in sheet.items()}["id"]
-    raise LookupError(f"there is no sheet named '{sheet_name}'" if sheet_name else "there is no sheet")
+        if name in (None, sheet.get("name")):
+            return {_local(key): value for key, value in sheet.items()}["id"]
+    raise LookupError(f"there is no sheet named '{name}'" if name else "there is no sheet")
+
+
+def _day_zero(workbook: Element) -> datetime:
+    """The day from which the workbook counts its dates."""
+    from_1904 = any(node.get("date1904") in ("1", "true") for node in workbook)
+    return datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
 
 
-def _date_styles(archive: zipfile.ZipFile, path: str | None) -> set[str]:
+def _date_styles(archive: ZipFile, path: str | None) -> set[str]:
     """The styles that show a number as a date, which is all that marks a date cell."""
     formats = _BUILT_IN_DATE_FORMATS | {
         custom.get("numFmtId")
@@ -87,19 +101,21 @@ def _date_styles(archive: zipfile.ZipFile, path: str | None) -> set[str]:
     }
 
 
-def _cell_text(cell: ElementTree.Element, shared: list[str], day_zero: datetime | None) -> str:
+def _cell_text(cell: Element, shared: list[str], day_zero: datetime | None) -> str:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
         return "".join(map(_text, cell.iterfind("{*}is")))
-    value = cell.findtext(cell.tag[:-1] + "v")
+    value = cell.findtext(cell.tag.removesuffix("c") + "v")
     if not value:
         return ""
     if kind == "s":
         return shared[int(value)]
     if kind == "b":
         return str(value == "1")
-    if kind != "n":
-        return value
+    return _number_text(value, day_zero) if kind == "n" else value
+
+
+def _number_text(value: str, day_zero: datetime | None) -> str:
     number = float(value)
     if day_zero and 0 <= number <= (datetime.max - day_zero).days:
         return str(day_zero + timedelta(seconds=round(number * 86400)))
@@ -108,7 +124,7 @@ def _cell_text(cell: ElementTree.Element, shared: list[str], day_zero: datetime
     return str(int(number)) if number.is_integer() else str(number)
 
 
-def _text(item: ElementTree.Element) -> str:
+def _text(item: Element) -> str:
     """A string with its formatted runs joined and its pronunciation hints left out."""
     runs = [item, *(child for child in item if _local(child.tag) == "r")]
     text = "".join(node.text or "" for run in runs for node in run if _local(node.tag) == "t")
@@ -119,19 +135,19 @@ def _column(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789"):
         number = number * 26 + ord(letter) - ord("A") + 1
-    return number - 1
+    return number
 
 
 def _local(name: str) -> str:
     return name.rpartition("}")[2]
 
 
-def _elements(archive: zipfile.ZipFile, path: str | None, name: str) -> Iterator[ElementTree.Element]:
+def _elements(archive: ZipFile, path: str | None, name: str) -> Iterator[Element]:
     """Stream a part's elements of one name without keeping its whole tree."""
     if path is None:
         return
     with archive.open(path) as part:
-        for _, element in ElementTree.iterparse(part):
+        for _, element in iterparse(part):
             if _local(element.tag) == name:
                 yield element
                 element.clear()

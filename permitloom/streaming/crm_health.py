@@ -37,7 +37,7 @@ def stream_push_health(
         F.col("succeeded").alias("items_succeeded"),
         F.col("failed").alias("items_failed"),
     )
-    hourly = outputs.keyed_table("hourly_health", hourly_totals)
+    hourly = outputs.merged_table("hourly_health", hourly_totals)
     run_stream(counts, hourly.merge, outputs, "hourly_health", poll_interval)
     return hourly.read()
 
@@ -66,7 +66,7 @@ def stream_crm_outages(
         (F.col("channel") == "record").cast("bigint").alias("batch_calls"),
         (F.col("channel") == "lead").cast("bigint").alias("lead_calls"),
     )
-    outages = outputs.keyed_table("outages", join_outages)
+    outages = outputs.merged_table("outages", join_outages)
     run_stream(moments, outages.merge, outputs, "outages", poll_interval)
     return outages.read()
 

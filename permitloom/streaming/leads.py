@@ -1,11 +1,9 @@
 """Streaming jobs on single leads: those that the CRM creates and those that are posted."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from permitloom.operators import confirmations, lead_requests
-from permitloom.operators.confirmations import WINDOW_SECONDS
-from permitloom.operators.versions import near_in_time, unseen
+from permitloom.sources.history import History
 from permitloom.sources.inputs import Inputs
 from permitloom.sources.outputs import Outputs, cached, side_by_side
 from permitloom.streaming.runner import run_stream, summed
@@ -26,15 +24,18 @@ def stream_lead_confirmation(
     paired with the stored events of its own leads and its own stretch of time.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    history = outputs.table("lead_events")
-    confirmed = outputs.keyed_table("lead_confirmations", confirmations.fullest_pairings)
+    history = History(outputs, "lead_events", "at")
+    confirmed = outputs.merged_table("lead_confirmations", confirmations.fullest_pairings)
 
     def pair_new_events(arrived: DataFrame, step: int) -> None:
-        events = history.append(arrived, step)
-        if history.exists(before=step):
-            near = near_in_time(history.read(before=step), events, "at", WINDOW_SECONDS)
-            events = events.unionByName(confirmations.of_same_leads(near, events))
-        confirmed.merge(confirmations.pair_events(events), step)
+        with cached(arrived.distinct()) as new:
+            near = history.near(new, step, confirmations.WINDOW_SECONDS)
+            events = new if near is None else confirmations.with_earlier_events(new, near)
+            side_by_side(
+                spark,
+                lambda: history.add(new, step),
+                lambda: confirmed.merge(confirmations.pair_events(events), step),
+            )
 
     stream = confirmations.lead_events(
         inputs.stream("lead_responses", max_files_per_batch),
@@ -54,24 +55,23 @@ def stream_lead_requests(
 ) -> DataFrame:
     """Take in posted lead lists as they arrive, and keep ``daily_leads`` by UTC day and source.
 
-    Leads are added to ``accepted_leads`` and bad requests to ``quarantined_requests``. Between
-    them these hold every request so far, which is how a repeat is recognised.
+    Leads are added to ``accepted_leads`` and bad requests to ``quarantined_requests``. Repeats
+    are recognised by the ids in ``seen_requests``.
     """
     outputs = Outputs(spark, output_dir)
+    seen = History(outputs, "seen_requests", "received_at")
     accepted = outputs.table("accepted_leads")
     quarantined = outputs.table("quarantined_requests")
-    daily = outputs.keyed_table("daily_leads", daily_totals)
+    daily = outputs.merged_table("daily_leads", daily_totals)
 
     def take_in(requests: DataFrame, step: int) -> None:
-        if accepted.exists(before=step):
-            first_leads = accepted.read(before=step).where(F.col("pos") == 0)
-            seen = first_leads.unionByName(quarantined.read(before=step), allowMissingColumns=True)
-            requests = unseen(requests.distinct(), seen, "request_id", "received_at")
-        with cached(lead_requests.judge_requests(requests)) as judged:
-            leads, _ = side_by_side(
+        new = seen.unseen(lead_requests.check_requests(requests), "request_id", step)
+        with cached(new):
+            leads, *_ = side_by_side(
                 spark,
-                lambda: accepted.append(lead_requests.posted_leads(judged), step),
-                lambda: quarantined.append(lead_requests.rejected_requests(judged), step),
+                lambda: accepted.append(lead_requests.posted_leads(new), step),
+                lambda: quarantined.append(lead_requests.rejected_requests(new), step),
+                lambda: seen.add(new.select("request_id", "received_at"), step),
             )
         daily.merge(lead_requests.daily_counts(leads), step)
 

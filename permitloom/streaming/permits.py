@@ -63,7 +63,7 @@ def stream_permit_import(
         staged.replace(Inputs(spark, input_dir).read("permits").withColumn("delivery", delivery))
 
     [staging], landing = staged.folders(), f"{outputs.folder}/landing"
-    waiting = [name for name in files.list_names(spark, staging) if name.startswith("delivery=")]
+    waiting = files.partition_names(spark, staging)
     for number, name in enumerate(waiting, start=1):
         files.publish(spark, f"{staging}/{name}", f"{landing}/{name.replace('=', '-')}")
         if number < len(waiting):
@@ -92,7 +92,7 @@ def stream_unmatched_areas(
             F.max_by("area_name", F.struct("loaded_at", "record_id")).alias("latest_spelling"),
         )
     )
-    work_list = outputs.keyed_table("unmatched_work_list", newest_totals)
+    work_list = outputs.merged_table("unmatched_work_list", newest_totals)
     run_stream(areas, work_list.merge, outputs, "unmatched_work_list", poll_interval)
     return work_list.read()
 

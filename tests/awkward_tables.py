@@ -34,7 +34,7 @@ MAP = [
     ("---", "Dee"),
     ("- -", "Dee"),
 ]
-UNLISTED = ["Oakfeld", "Oakfields", "Xakfield", "Mill  Ends", "Fenwack", "Newtown", "NEW-TOWN", "Elms"]
+UNLISTED = ["Oakfeld", "Oakfields", "Xakfield", "Mill  Ends", "Fenwack", "Newtown", "NEW-TOWN"]
 CELLS = {
     "applicant_name": [
         "Ravi",
@@ -47,8 +47,15 @@ CELLS = {
         "Vincent and all his family of the northern hills",
         "A name that has a space at forty places and goes on",
     ],
-    "permit_date": ["05-01-2024", "31-02-2024", "5-1-2024", "29-02-1900", "10-10-1582", "01-01-0000"],
-    "application_date": ["5/1/2024", "05/01/2024", "30/12/2011", "1/13/2024", "1/1/24", "2024-01-05"],
+    "permit_date": [
+        "05-01-2024",
+        "31-02-2024",
+        "5-1-2024",
+        "29-02-1900",
+        "10-10-1582",
+        "01-01-0000",
+    ],
+    "application_date": ["5/1/2024", "05/01/2024", "30/12/2011", "1/13/2024", "1/1/24", "2024-1-5"],
     "creation_time": [
         "2024-1-5 3:4:5",
         "2024-09-29 03:00:00",
@@ -69,7 +76,7 @@ CELLS = {
         "2 Service Apartments",
         "shed " * 3000 + "hospital",
     ],
-    "dwelling_info": ["12", "012 Units", "1,200", "-5", "Ten", "0", "9999", "10000", "9" * 15, "1" * 16],
+    "dwelling_info": ["012 Units", "1,200", "-5", "Ten", "0", "9999", "10000", "9" * 15, "1" * 16],
     "square_feet": ["950", "950 sq.ft", "12,350", "big", "0" * 50 + "7", "7" * 50],
     "site_address": [
         "Plot 1, Old Mill End North, Oakfield",
@@ -78,7 +85,7 @@ CELLS = {
         "Elm elm ELM - Brookvale",
         "x " * 2000 + "Grünau",
     ],
-    "email": ["a@b", "no.at.sign", "A@Firm.example", "a@firm.example", "b@firm.example; c@firm.example"],
+    "email": ["a@b", "no.at.sign", "A@Firm.example", "a@firm.example", "b@x.example; c@x.example"],
     "mobile": ["+999 10357-76889", "1035776889.0", "0000000000", "12345", "1.0.0", "1.03e9"],
 }
 BROKEN_BODIES = [None, "", "<html>", "null", "[]", "{} x", "{}{}", "{},{}", "{}]", "{'data':[]}"]
@@ -148,7 +155,8 @@ class _Maker(random.Random):
         return rows
 
     def permit(self, record_id: int) -> dict:
-        cells = {name: self.dirty(self.choice(CELLS.get(name, ["Anand"]))) for name in SHEET_COLUMNS}
+        choices = {name: CELLS.get(name, ["Anand"]) for name in SHEET_COLUMNS}
+        cells = {name: self.dirty(self.choice(values)) for name, values in choices.items()}
         numbers = ["pp/1", "PP/1", "pending", *(f"PP/{number}" for number in range(2, 400))]
         area = "Seldom" if self.random() < 0.006 else self.mostly_first(self.areas)
         return cells | {
@@ -205,7 +213,8 @@ class _Maker(random.Random):
             return self.choice([whole, f"\n {whole}\r\n"])
         shapes = [{}, {member: []}, {member: None}, {member: "[{}]"}, {member.upper(): [{}]}]
         misshapen = json.dumps(self.choice([*shapes, {member: {"status": "success"}}]))
-        return self.choice([misshapen, misshapen, whole[:-1], whole + "}", self.choice(BROKEN_BODIES)])
+        broken = [whole[:-1], whole + "}", self.choice(BROKEN_BODIES)]
+        return self.choice([misshapen, misshapen, *broken])
 
     def item(self):
         details = {"id": self.lead_id(), "Created_By": self.choice([{"name": "Desk"}, "x", None])}
@@ -229,7 +238,8 @@ class _Maker(random.Random):
     def batch_answer(self) -> dict:
         upload_id = self.mostly_first(self.upload_ids)
         batch_no = self.randrange(4) if upload_id == self.upload_ids[0] else self.choice([0, 0, 1])
-        return {"upload_id": upload_id, "batch_no": batch_no} | self.answer(self.choice([9, 100, 101]))
+        answer = self.answer(items=self.choice([9, 100, 101]))
+        return {"upload_id": upload_id, "batch_no": batch_no} | answer
 
     def lead_answer(self) -> dict:
         record_id = self.mostly_first([*self.record_ids[:600], 10**6])

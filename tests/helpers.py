@@ -96,7 +96,7 @@ def territory_rows(*entries: tuple[str, str]) -> list[dict]:
     ]
 
 
-def answer(call_id: int, sent_at: str, *items: dict, http_status: int | None = 201, **about) -> dict:
+def answer(call_id: int, sent_at: str, *items: dict, http_status: int = 201, **about) -> dict:
     """A logged answer of the CRM with these result items."""
     row = {"call_id": call_id, "sent_at": at(sent_at), "http_status": http_status}
     return row | {"body": json.dumps({"data": items})} | about
@@ -147,7 +147,8 @@ def evaluate(spark: SparkSession, function, arguments: Iterable) -> list:
     rows = [row if isinstance(row, tuple) else (row,) for row in arguments]
     table = pa.table({f"argument_{i}": values for i, values in enumerate(zip(*rows))})
     value: Column = function(*map(F.col, table.schema.names))
-    return [row["value"] for row in records(spark.createDataFrame(table).select(value.alias("value")))]
+    values = spark.createDataFrame(table).select(value.alias("value"))
+    return [row["value"] for row in records(values)]
 
 
 def _normalised(result: DataFrame | pa.Table) -> pa.Table:

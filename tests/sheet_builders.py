@@ -46,7 +46,8 @@ def workbook_from_xml(rows_by_sheet: dict[str, str], **other_parts: str) -> byte
     listing = ""
     for number, (name, rows) in enumerate(rows_by_sheet.items()):
         target = f"worksheets/sheet{len(rows_by_sheet) - number}.xml"
-        parts[f"xl/{target}"] = f'<worksheet xmlns="{_MAIN}"><sheetData>{rows}</sheetData></worksheet>'
+        cells = f"<sheetData>{rows}</sheetData>"
+        parts[f"xl/{target}"] = f'<worksheet xmlns="{_MAIN}">{cells}</worksheet>'
         links.append((f"rId{number}", "worksheet", target))
         listing += f'<sheet name={quoteattr(name)} r:id="rId{number}"/>'
     parts["xl/workbook.xml"] = (

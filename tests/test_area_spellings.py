@@ -22,7 +22,8 @@ def near_misses_dir(tmp_path_factory):
     for area in chance.choices(listed, k=350):
         for _ in range(chance.randint(0, 4)):
             place = chance.randint(0, len(area))
-            area = area[:place] + chance.choice(["", *letters]) + area[place + chance.randint(0, 1) :]
+            rest = area[place + chance.randint(0, 1) :]
+            area = area[:place] + chance.choice(["", *letters]) + rest
         areas.append(area)
     return add_rows(
         tmp_path_factory.mktemp("near_misses"),
@@ -47,7 +48,7 @@ def closest_by_brute_force(folder: str, threshold: float) -> list[tuple]:
 
 
 def clusters_by_brute_force(folder: str) -> list[tuple]:
-    used = f"SELECT {area_key('area_name')} AS key, count(*) FROM permits WHERE key <> '' GROUP BY 1"
+    used = f"SELECT {area_key('area_name')} AS k, count(*) FROM permits WHERE k <> '' GROUP BY k"
     permits = Counter(dict(tuples(run_sql(folder, used))))
     listed = dict(tuples(run_sql(folder, AREA_LOOKUP), "area_key", "territory"))
     keys = sorted({*permits, *listed})
@@ -76,7 +77,8 @@ def test_a_low_threshold_works_on_keys_shorter_than_their_edits(spark, tmp_path)
         permits=[permit(number, area_name=area) for number, area in enumerate(areas)],
         territories=territory_rows(("a", "Ann"), ("bc", "Bo")),
     )
-    assert tuples(fuzzy_area_match(spark, folder, threshold=20)) == closest_by_brute_force(folder, 20)
+    found = fuzzy_area_match(spark, folder, threshold=20)
+    assert tuples(found) == closest_by_brute_force(folder, 20)
 
 
 @pytest.mark.parametrize("tables", ["supplied_dir", "awkward_dir", "empty_dir"])

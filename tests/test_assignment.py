@@ -36,7 +36,7 @@ def test_blocks_are_contiguous_and_the_first_are_longer(spark, at_either_size):
     assert tuples(assigned, "record_id", "owner") == expected
 
 
-def test_one_person_territories_are_sent_first_then_shared_ones_as_they_appear(spark, at_either_size):
+def test_one_person_territories_go_first_then_shared_ones_as_they_appear(spark, at_either_size):
     lookup = lookup_of(spark, ("z", "Y/Z"), ("a", "A/B"), ("one", "Cy"), ("two", "Dee"))
     areas = ["z", "one", "a", "nowhere", "z", "two", "a", "one"]
     permits = frame(spark, "permits", [permit(i, area_name=area) for i, area in enumerate(areas)])
@@ -49,7 +49,8 @@ def test_both_segments_are_stored_with_all_columns(spark, tmp_path):
     segmentation.segment_permits(spark, folder, folder)
     [stored] = Outputs(spark, folder).table("segmented_permits").folders()
     eligible = spark.read.parquet(f"{stored}/segment=eligible")
-    assert tuples(eligible, "record_id", "brand") == [(1, "Acme"), (2, None), (3, "Zenith"), (4, None)]
+    brands = tuples(eligible, "record_id", "brand")
+    assert brands == [(1, "Acme"), (2, None), (3, "Zenith"), (4, None)]
     assert tuples(spark.read.parquet(f"{stored}/segment=ineligible"), "nature") == [("shed",)]
 
 

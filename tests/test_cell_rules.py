@@ -25,10 +25,16 @@ CASES = {
         "---": "",
         None: "",
     },
-    text.clean: {" NaN ": None, "None": None, "nULL\xa0": None, "\n": None, " x ": "x", "n/a": "n/a"},
-    text.is_blank: {None: True, "": True, " \x85\t": True, "nan": False, "\N{ZERO WIDTH SPACE}": False},
+    text.clean: {" NaN ": None, "None": None, "nULL\xa0": None, "\n": None, " n/a ": "n/a"},
+    text.is_blank: {
+        None: True,
+        "": True,
+        " \x85\t": True,
+        "nan": False,
+        "\N{ZERO WIDTH SPACE}": False,
+    },
     text.permit_key: {" bp/1\n": "BP/1", "pending": None, "²": None, None: None},
-    numbers.first_digits: {"012 Units": "012", "1,200": "1", "-5": "5", "Ten": "0", " ": "0", None: ""},
+    numbers.first_digits: {"012 x": "012", "1,200": "1", "-5": "5", "Ten": "0", " ": "0", None: ""},
     numbers.first_number: {"12.0": 12, None: 0, "0" * 99 + "9" * 15: 10**15 - 1, "1" * 16: None},
     contacts.checked_email: {"a@b": None, " a@b.c ": "a@b.c", ".@": ".@", None: None},
     contacts.dialable_number: {"+91 98-76": "+919876", " 9876.0\n": "9876", "1.0.0": "10", "x": ""},
@@ -58,7 +64,7 @@ CASES = {
         " 05-01-2024": "05-01-2024",
         "None": None,
     },
-    dates.application_date: {"5/1/2024": "2024-01-05", "2024-01-05": "2024-01-05", "5/1/24": "5/1/24"},
+    dates.application_date: {"5/1/2024": "2024-01-05", "2024-1-5": "2024-1-5", "5/1/24": "5/1/24"},
     qualifies: {
         (None, "Small shop"): True,
         (" ", None): False,

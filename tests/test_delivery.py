@@ -38,7 +38,8 @@ def stand_in_crm(silent_about: str = "nobody", **tuning) -> Crm:
         if payload is None:
             return 200, json.dumps({"data": [{"Owner": {"name": "Ann"}, "First_Name": path}]})
         ids = [f"{entry.get('First_Name')} /" for entry in json.loads(payload)["data"]]
-        return 201, json.dumps({"data": [{"status": "success", "details": {"id": key}} for key in ids]})
+        items = [{"status": "success", "details": {"id": key}} for key in ids]
+        return 201, json.dumps({"data": items})
 
     return Crm(transport, **{"connections": 2, "pause_seconds": 0} | tuning)
 
@@ -67,8 +68,9 @@ def test_a_rerun_makes_only_the_calls_that_failed(spark, folder):
 def test_a_connection_sends_its_batches_in_order_with_pauses(spark, folder):
     crm = stand_in_crm(connections=1, pause_seconds=0.2)
     crm_delivery(spark, folder, folder, crm=crm, batch_size=2)
-    times = [time for _, time in tuples(stored(spark, folder, "push_responses"), "batch_no", "sent_at")]
-    assert [later - earlier >= timedelta(seconds=0.2) for earlier, later in pairwise(times)] == [True] * 2
+    sent = tuples(stored(spark, folder, "push_responses"), "batch_no", "sent_at")
+    pauses = [later - earlier for (_, earlier), (_, later) in pairwise(sent)]
+    assert len(pauses) == 2 and min(pauses) >= timedelta(seconds=0.2)
 
 
 def test_the_http_transport_reports_answers_refusals_and_silence(monkeypatch):

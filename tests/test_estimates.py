@@ -26,7 +26,8 @@ def assert_close_count(estimate: int, names: list) -> None:
 
 def assert_frequent_keys(found: list[tuple], exact: Counter) -> None:
     total = exact.total()
-    assert {key for key, rows in exact.items() if rows >= 0.005 * total} <= {row[0] for row in found}
+    needed = {key for key, rows in exact.items() if rows >= 0.005 * total}
+    assert needed <= {key for key, _, _ in found}
     for key, estimate, total_rows in found:
         assert total_rows == total
         assert exact[key] >= 0.004 * total

@@ -39,12 +39,19 @@ def json_lines(spark, folder, table: str) -> list[dict]:
     ]
 
 
+def bodies_by_batch(spark, folder, table: str) -> dict[int, dict]:
+    lines = json_lines(spark, folder, table)
+    bodies = {line["batch_no"]: line["payload"] for line in lines}
+    assert len(bodies) == len(lines)
+    return bodies
+
+
 def test_batches_have_the_chosen_size_and_a_rerun_replaces_them(spark, tmp_path):
     permits = [permit(number, reference=str(number)) for number in range(5)]
     folder = add_rows(tmp_path, permits=permits, **TEAM)
     exports.record_batch_export(spark, folder, folder)
     exports.record_batch_export(spark, folder, folder, batch_size=2, run_stamp="20240301")
-    batches = {line["batch_no"]: line["payload"] for line in json_lines(spark, folder, "record_batches")}
+    batches = bodies_by_batch(spark, folder, "record_batches")
     sent = {
         number: [(record["Reference"], record["Lead_Owner"]) for record in payload["data"]]
         for number, payload in batches.items()
@@ -94,13 +101,15 @@ def test_sparse_records_restore_every_cell(spark, awkward_dir, tmp_path):
         (line["record_id"], *map(line["record"].get, SHEET_HEADERS.values()))
         for line in json_lines(spark, tmp_path, "sparse_permits")
     ]
-    assert sorted(restored) == tuples(run_sql(awkward_dir, "FROM permits"), "record_id", *SHEET_HEADERS)
+    permits = run_sql(awkward_dir, "FROM permits")
+    assert sorted(restored) == tuples(permits, "record_id", *SHEET_HEADERS)
 
 
 def test_retried_records_are_sent_at_their_new_positions(spark, supplied_dir, tmp_path):
     places = exports.retry_batches(spark, supplied_dir, tmp_path)
-    bodies = {line["batch_no"]: line["payload"] for line in json_lines(spark, tmp_path, "retry_payloads")}
-    expected = {row["record_id"]: row for row in records(run_sql(supplied_dir, exports_sql.PERMIT_RECORDS))}
+    bodies = bodies_by_batch(spark, tmp_path, "retry_payloads")
+    all_records = records(run_sql(supplied_dir, exports_sql.PERMIT_RECORDS))
+    expected = {row["record_id"]: row for row in all_records}
     assert len(bodies) > 1
     for record_id, batch_no, pos in tuples(places, "record_id", "retry_batch_no", "retry_pos"):
         record = {name: expected[record_id][name.lower()] for name in exports_sql.RECORD_MEMBERS}

@@ -56,7 +56,7 @@ def test_a_repeated_run_leaves_every_table_once(spark, awkward_dir, tmp_path):
 
 def test_files_in_a_landing_folder_are_imported_as_they_are(spark, tmp_path, at_either_size):
     header = [*REQUIRED_HEADERS, "Applicant Name"]
-    rows = [[4, "", "Oakfield", "Ravi Rao"], ["", "mall", "oakfield."], ["", "shed"], [2, "", "Elm"]]
+    rows = [[4, "", "Oakfield", "Ravi Rao"], ["", "mall", "oakfield."], ["", "hut"], [2, "", "Elm"]]
     landing = tmp_path / "landing"
     (landing / "desk").mkdir(parents=True)
     (landing / "a.xlsx").write_bytes(workbook(Permits=[header, *rows]))

@@ -7,14 +7,14 @@ from permitloom.operators import manual_decisions, versions
 from permitloom.plans import ownership, ownership_sql, repeats, repeats_sql, territory_map
 from permitloom.plans.territory_map_sql import TERRITORY_MERGE
 from permitloom.sources.inputs import Inputs
-from permitloom.sources.outputs import KeyedTable, Outputs
+from permitloom.sources.outputs import MergedTable, Outputs
 from tests.awkward_tables import awkward_tables
 from tests.helpers import add_rows, assert_same_rows, frame, permit, run_sql, stored, tuples
 
 
 @pytest.fixture(params=["rewritten", "stored beside"])
 def either_way_of_merging(request, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "_worth_rewriting", lambda *_: request.param == "rewritten")
+    monkeypatch.setattr(MergedTable, "_worth_rewriting", lambda *_: request.param == "rewritten")
 
 
 def overlapping_deliveries(rows, key: str):
@@ -43,7 +43,7 @@ def test_a_stopped_merge_has_changed_nothing(spark, tmp_path, monkeypatch):
     current.upsert(frame(spark, "permits", [permit(1, permission_no="P1")]))
     correction = frame(spark, "permits", [permit(2, permission_no=" p1"), permit(3)])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "merge", stop)
+        patch.setattr(MergedTable, "merge", stop)
         current.upsert(correction)
     assert tuples(current.table.read(), "record_id", "versions") == [(1, 1)]
     assert current.unkeyed().isEmpty()
@@ -55,7 +55,8 @@ def test_a_stopped_merge_has_changed_nothing(spark, tmp_path, monkeypatch):
 
 def test_current_leads(spark, awkward_dir, tmp_path, either_way_of_merging):
     table = repeats.current_leads_table(Outputs(spark, tmp_path))
-    for delivery in overlapping_deliveries(Inputs(spark, awkward_dir).read("lead_details"), "fetch_id"):
+    lookups = Inputs(spark, awkward_dir).read("lead_details")
+    for delivery in overlapping_deliveries(lookups, "fetch_id"):
         table.merge(versions.lookup_entries(delivery))
     expected = run_sql(awkward_dir, repeats_sql.LEAD_STATE_UPSERT)
     assert_same_rows(table.read().select(expected.schema.names), expected)
@@ -65,14 +66,16 @@ def test_map_edits_may_arrive_newest_first(spark, awkward_dir, tmp_path):
     tables = awkward_tables(seed=1)
     edits = sorted(tables["territory_edits"], key=lambda edit: edit["edited_at"], reverse=True)
     for number, some in enumerate([edits[:20], edits[20:], edits[10:]]):
-        folder = add_rows(tmp_path / str(number), territories=tables["territories"], territory_edits=some)
+        given = {"territories": tables["territories"], "territory_edits": some}
+        folder = add_rows(tmp_path / str(number), **given)
         merged = territory_map.territory_merge(spark, folder, tmp_path)
     assert_same_rows(merged, run_sql(awkward_dir, TERRITORY_MERGE))
 
 
 def test_replayed_decisions_change_nothing(spark, awkward_dir, tmp_path):
     ownership.manual_assignment_merge(spark, awkward_dir, tmp_path)
-    table = Outputs(spark, tmp_path).keyed_table("permit_owners", manual_decisions.deciding_entries)
+    outputs = Outputs(spark, tmp_path)
+    table = outputs.merged_table("permit_owners", manual_decisions.deciding_entries)
     decisions = Inputs(spark, awkward_dir).read("manual_assignments")
     for delivery in overlapping_deliveries(decisions, "decision_id"):
         table.merge(manual_decisions.decision_entries(delivery, table.read()))

@@ -74,12 +74,12 @@ def test_an_empty_partitioned_table_can_be_read_by_a_later_run(spark, outputs):
     assert (stored.dtypes, stored.count()) == (empty.dtypes, 0)
 
 
-def test_small_changes_are_stored_beside_a_large_table_until_they_pile_up(spark, outputs, as_if_large):
+def test_small_changes_lie_beside_a_large_table_until_they_pile_up(spark, outputs, as_if_large):
     def ones(count):
         keys = spark.range(0, count, 1, 1).select(F.xxhash64("id").alias("key"))
         return materialize(keys.withColumn("total", F.lit(1).cast("bigint")))
 
-    table = outputs.keyed_table("totals", lambda rows: summed(rows, ["key"]))
+    table = outputs.merged_table("totals", lambda rows: summed(rows, ["key"]))
     table.merge(ones(50_000))
     [base] = table.folders()
     table.merge(ones(2), step=1)

@@ -81,9 +81,15 @@ def test_a_lookup_beyond_the_size_check_is_not_broadcast(spark, supplied_dir, as
     assert set(broadcast) == {"TakeOrderedAndProject"}
 
 
-@pytest.mark.parametrize("shape", [crm_shapes.permit_records, crm_shapes.lead_records])
-def test_the_generated_code_of_the_crm_shapes_gets_compiled(spark, inputs, plan_of, shape):
+@pytest.mark.parametrize(
+    ("shape", "wrap"),
+    [
+        (crm_shapes.permit_records, payloads.record_batches),
+        (crm_shapes.lead_records, payloads.lead_payloads),
+    ],
+)
+def test_the_generated_code_of_the_payloads_gets_compiled(spark, inputs, plan_of, shape, wrap):
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
         shaped = shape(read_assigned(inputs, with_uploads=True), inputs.read("owner_ids"))
-        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(shaped, "codegen"))
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(wrap(shaped), "codegen"))
     assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD

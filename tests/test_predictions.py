@@ -73,7 +73,8 @@ def test_rejection_risks(spark, supplied_dir, tmp_path):
         SELECT record_id, loaded_at, last((items[1] ->> '$.status') IS DISTINCT FROM 'success'
             ORDER BY sent_at, call_id) FILTER (len(items) > 0)
         FROM permits LEFT JOIN ({calls("lead_responses")}) USING (record_id) GROUP BY ALL"""
-    later = [(key, label) for key, time, label in tuples(run_sql(supplied_dir, labels)) if time >= SPLIT]
+    labelled = tuples(run_sql(supplied_dir, labels))
+    later = [(key, label) for key, time, label in labelled if time >= SPLIT]
     assert tuples(result, "record_id", "rejected") == later
     area = area_under_curve(tuples(result, "risk", "rejected"))
     assert area >= 0.7
@@ -91,7 +92,12 @@ def test_missing_dwelling_flags(spark, supplied_dir, tmp_path):
     segmented = run_sql(supplied_dir, f"FROM permits NATURAL JOIN ({SEGMENT_PERMITS})")
     permits = {row["record_id"]: row for row in records(segmented)}
     assert tuples(result, "record_id", "role", "has_dwelling", "eligible") == [
-        (key, "train" if row["loaded_at"] < SPLIT else "test", row["reason"] == "dwelling", row["eligible"])
+        (
+            key,
+            "train" if row["loaded_at"] < SPLIT else "test",
+            row["reason"] == "dwelling",
+            row["eligible"],
+        )
         for key, row in sorted(permits.items())
     ]
     area = area_under_curve(tuples(result.where("role = 'test'"), "score", "has_dwelling"))
@@ -159,4 +165,7 @@ def test_without_training_rows(spark, tmp_path, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
     folder = add_rows(tmp_path, **awkward_tables(seed=1))
     [(only_score,)] = tuples(job(spark, folder, split_day="2000-01-01").select(score).distinct())
-    assert only_score is None if job is predictions.owner_suggestion else lowest <= only_score <= highest
+    if job is predictions.owner_suggestion:
+        assert only_score is None
+    else:
+        assert lowest <= only_score <= highest

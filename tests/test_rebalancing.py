@@ -20,7 +20,8 @@ def loads_of(areas: dict[str, tuple[str, int]]) -> Counter:
 
 def apply_moves(spark, folder: str) -> tuple[list[dict], Counter]:
     """The proposal, each move checked against the map as it then is, and the final loads."""
-    counted = run_sql(folder, f"SELECT area_key, territory, count(*) FROM ({ASSIGNED_PERMITS}) GROUP BY ALL")
+    leads_by_area = f"SELECT area_key, territory, count(*) FROM ({ASSIGNED_PERMITS}) GROUP BY ALL"
+    counted = run_sql(folder, leads_by_area)
     areas = {key: (territory, leads) for key, territory, leads in tuples(counted)}
     moves = records(territory_rebalance(spark, folder))
     assert [move["move_no"] for move in moves] == list(range(1, len(moves) + 1))
@@ -48,7 +49,8 @@ def with_areas(tmp_path, **sizes_by_owner: list[int]) -> str:
     ]
     names = [area for area, _, size in areas for _ in range(size)]
     permits = [permit(number, area_name=name) for number, name in enumerate(names)]
-    return add_rows(tmp_path, permits=permits, territories=territory_rows(*(area[:2] for area in areas)))
+    territories = territory_rows(*((area, owner) for area, owner, _ in areas))
+    return add_rows(tmp_path, permits=permits, territories=territories)
 
 
 def test_a_realistic_map_is_evened_out_by_moving_under_a_tenth_of_it(spark, supplied_dir):
@@ -67,6 +69,11 @@ def test_one_fitting_area_is_preferred_to_several_small_ones(spark, tmp_path):
     assert [(move["area_key"], move["to_owner"]) for move in moves] == [("ann 1", "bo")]
 
 
+def test_somebody_whose_areas_bring_nothing_gets_work(spark, tmp_path):
+    _, loads = apply_moves(spark, with_areas(tmp_path, ann=[5, 5], bo=[0]))
+    assert loads == {"ann": 5, "bo": 5}
+
+
 def test_more_equal_areas_than_are_offered_at_once_can_move(spark, tmp_path):
     moves, loads = apply_moves(spark, with_areas(tmp_path, ann=[1] * 25, bo=[1]))
     assert (len(moves), loads) == (12, {"ann": 13, "bo": 13})

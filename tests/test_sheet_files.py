@@ -89,7 +89,7 @@ def test_files_are_read_as_a_second_reader_does(spark, request, tables, job, ext
 def test_headers_null_tokens_and_quarantine(spark, tmp_path, job, kind, extension, write):
     header = ["Area Name", "Unknown", *REQUIRED, "Mobile No."]
     contents = {
-        f"good.{extension}": write([header, [" Elm ", "x", 12, "nan", "later", "-", "surplus"], ["Oak"]]),
+        f"good.{extension}": write([header, [" Elm ", "x", 12, "nan", "y", "-", "more"], ["Oak"]]),
         f"header only.{extension}": write([REQUIRED]),
         f"misspelt.{extension}": write([[*REQUIRED[:2], "area name"], ["1", "mall", "Elm"]]),
         f"damaged.{extension}": b"\xff" + write([REQUIRED, ["1"]])[:-9],
@@ -110,8 +110,10 @@ def test_headers_null_tokens_and_quarantine(spark, tmp_path, job, kind, extensio
 def test_a_named_sheet_keeps_empty_rows_up_to_its_last_filled_one(spark, tmp_path):
     drafts = [REQUIRED, [], ["", None, "Elm"], [None, None, None, "NA"], [""], []]
     contents = {"a.xlsx": workbook(Cover=[["x"]], Drafts=drafts), "b.xlsx": workbook(Cover=drafts)}
-    rows = workbook_ingest(spark, add_rows(tmp_path, sheet_files=landed(contents)), sheet_name="Drafts")
-    assert tuples(rows, "file_id", "row_no", "area_name") == [(0, 2, None), (0, 3, "Elm"), (0, 4, None)]
+    folder = add_rows(tmp_path, sheet_files=landed(contents))
+    rows = workbook_ingest(spark, folder, sheet_name="Drafts")
+    areas = tuples(rows, "file_id", "row_no", "area_name")
+    assert areas == [(0, 2, None), (0, 3, "Elm"), (0, 4, None)]
 
 
 def test_the_cell_kinds_that_spreadsheet_programs_write():
@@ -129,10 +131,11 @@ def test_the_cell_kinds_that_spreadsheet_programs_write():
         '<c t="b"><v>1</v></c>': "True",
         '<c t="e"><v>#N/A</v></c>': "#N/A",
         '<c t="str"><f>A1</f><v>sum</v></c>': "sum",
-        '<c t="inlineStr"><is><r><t>a</t></r><r><t>_x000D_</t></r><rPh><t>z</t></rPh></is></c>': "a\r",
+        '<c t="inlineStr"><is><r><t>a</t></r><r><t>b</t></r><rPh><t>z</t></rPh></is></c>': "ab",
+        '<c t="inlineStr"><is><t>a_x000D_</t></is></c>': "a\r",
     }
     content = workbook_from_xml({"Only": f"<row>{''.join(cells)}</row>"}, styles=styles)
-    assert xlsx.read_sheet(content) == {1: dict(enumerate(cells.values()))}
+    assert xlsx.read_sheet(content) == [list(cells.values())]
 
 
 CELL = st.none() | st.integers(0) | st.text(st.characters(categories=["L", "P", "S", "Z"]))
@@ -141,11 +144,11 @@ CELL = st.none() | st.integers(0) | st.text(st.characters(categories=["L", "P",
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(CELL, max_size=30), max_size=5))
 def test_any_grid_survives_a_workbook(grid):
-    filled = {
-        row_no: {column: str(cell) for column, cell in enumerate(row) if cell not in (None, "")}
-        for row_no, row in enumerate(grid, start=1)
-    }
-    assert xlsx.read_sheet(workbook(Only=grid)) == {no: row for no, row in filled.items() if row}
+    def to_last_filled(items: list) -> list:
+        return items[: max((number for number, item in enumerate(items, 1) if item), default=0)]
+
+    texts = [[None if cell in (None, "") else str(cell) for cell in row] for row in grid]
+    assert xlsx.read_sheet(workbook(Only=grid)) == to_last_filled(list(map(to_last_filled, texts)))
 
 
 def test_no_damaged_byte_raises_an_unexpected_error():

@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from permitloom.operators.assignment import find_hot_uploads, split_per_upload
+from permitloom import settings
+from permitloom.operators.assignment import split_per_upload
 from permitloom.operators.batches import batch_sizes
-from permitloom.operators.ordering import number_all_rows
+from permitloom.operators.ordering import find_hot_groups, number_all_rows
 from permitloom.operators.skew import lookup_join
 from tests.helpers import assert_same_rows, configured, tuples
 
@@ -23,6 +24,14 @@ def largest_share(rows, group) -> float:
     return max(sizes) / sum(sizes)
 
 
+def find_hot_uploads(rows):
+    return find_hot_groups(rows, "upload_id", [F.col("record_id")])
+
+
+def split(rows):
+    return split_per_upload(rows, match=lambda matched: matched)
+
+
 def with_a_hot_upload(spark, record_id="id"):
     return spark.range(ROWS).selectExpr(
         f"{record_id} AS record_id",
@@ -58,13 +67,15 @@ def test_a_hot_upload_is_cut_finely_however_its_ids_lie(spark, as_if_large, layo
     hot = find_hot_uploads(rows)
     assert tuples(rows.where(hot.is_hot).select("upload_id").distinct()) == [(-7,)]
     assert largest_share(rows.where(hot.is_hot), hot.slice_no) < 0.1
-    assert_same_rows(split_per_upload(rows, hot), split_per_upload(rows, None))
+    with configured(spark, {settings.HOT_GROUP_ROWS: str(ROWS)}):
+        in_one_task = split(rows)
+    assert_same_rows(split(rows), in_one_task)
 
 
 def test_no_task_sorts_a_whole_hot_upload(spark, as_if_large):
     rows = with_a_hot_upload(spark)
     with configured(spark, NO_COALESCING):
-        numbered = split_per_upload(rows, find_hot_uploads(rows)).where("send_index >= 0")
+        numbered = split(rows).where("send_index >= 0")
         assert largest_share(numbered, F.spark_partition_id()) < 0.2
 
 

@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from permitloom.plans import exports_sql, posted_leads_sql
 from permitloom.plans.exports import PayloadTables
 from permitloom.plans.intake_sql import VALID_UPLOAD_IDS
-from permitloom.sources.outputs import KeyedTable, Outputs
+from permitloom.sources.outputs import MergedTable, Outputs
 from permitloom.streaming import crm_health, crm_health_sql, leads, leads_sql, permits, permits_sql
 from tests.awkward_tables import awkward_tables
 from tests.helpers import add_rows, answer, assert_same_rows, at, created, run_sql, stored, tuples
@@ -38,7 +38,7 @@ def run_until_stopped_after(monkeypatch, owner: type, method: str, run) -> None:
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_late_repeated_and_replayed_rows_count_once(spark, tmp_path, monkeypatch, at_either_size, job):
+def test_late_and_replayed_rows_count_once(spark, tmp_path, monkeypatch, at_either_size, job):
     logs, sql = STREAMS[job]
     tables = awkward_tables(seed=2)
     folder = add_rows(tmp_path / "in", territories=tables["territories"])
@@ -52,7 +52,7 @@ def test_late_repeated_and_replayed_rows_count_once(spark, tmp_path, monkeypatch
     deliver(0)
     assert_same_rows(run(), run_sql(folder, sql))
     deliver(1)
-    run_until_stopped_after(monkeypatch, KeyedTable, "merge", run)
+    run_until_stopped_after(monkeypatch, MergedTable, "merge", run)
     deliver(2)
     deliver(3)
     for _ in range(2):
@@ -105,7 +105,8 @@ def test_a_lead_is_confirmed_by_lookups_from_its_call_to_ten_minutes_later(spark
             for time in times
         ]
         folder = add_rows(tmp_path, lead_details=lookups, lead_responses=calls)
-        return tuples(leads.stream_lead_confirmation(spark, folder, folder), "confirmed_at", "lookups")
+        confirmations = leads.stream_lead_confirmation(spark, folder, folder)
+        return tuples(confirmations, "confirmed_at", "lookups")
 
     call = answer(1, "2024-03-01T10:04", created("L1"), record_id=1)
     assert confirm("10:03:59.999999") == []
