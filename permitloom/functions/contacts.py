@@ -39,6 +39,11 @@ def phone_key(text: Column) -> Column:
     return F.regexp_substr(last_digits, F.lit(not_all_equal))
 
 
+def contact_keys(email: Column, phone: Column) -> Column:
+    """The mail key and the phone key. They cannot be confused, as only the first has an @."""
+    return F.array(mail_key(email), phone_key(phone))
+
+
 def architect_text(name: Column, address: Column, email: Column) -> Column:
     """The architect's cleaned details on one line; ``''`` if there are none."""
     parts = F.transform(F.array(name, address, email), clean)

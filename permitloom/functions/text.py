@@ -59,8 +59,12 @@ def single_spaced(text: Column) -> Column:
 
 def contains_any(text: Column, parts: Iterable[str]) -> Column:
     """Whether any of the parts occurs in the text, even inside a word. Never null."""
-    found = reduce(operator.or_, (text.contains(part) for part in parts), F.lit(False))
-    return F.coalesce(found, F.lit(False))
+
+    def has_a_part(value: Column) -> Column:
+        return reduce(operator.or_, (value.contains(part) for part in parts), F.lit(False))
+
+    # As an array's element the text is computed once; a filter would redo it for every part.
+    return F.exists(F.array(or_empty(text)), has_a_part)
 
 
 def area_key(area: Column) -> Column:
@@ -70,7 +74,8 @@ def area_key(area: Column) -> Column:
     Null gives ``''``, which no territory lists.
     """
     unpunctuated = F.regexp_replace(F.lower(trim(area)), r"[^\p{L}\p{N}_\p{IsWhite_Space}]+", "")
-    return or_empty(single_spaced(unpunctuated))
+    is_one_plain_word = area.rlike(r"\A[A-Za-z0-9]++\z")
+    return or_empty(F.when(is_one_plain_word, F.lower(area)).otherwise(single_spaced(unpunctuated)))
 
 
 def key_words(key: Column) -> Column:

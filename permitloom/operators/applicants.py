@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from permitloom.functions.contacts import mail_key, phone_key
+from permitloom.functions.contacts import contact_keys
 from permitloom.operators.components import connected_components
-from permitloom.operators.skew import lookup_join
+from permitloom.operators.skew import broadcast_if_small, lookup_join
 from permitloom.sources.outputs import materialize
 
 
@@ -13,36 +13,39 @@ def group_by_contact(permits: DataFrame, assigned: DataFrame) -> DataFrame:
     """Group the permits that any chain of shared mail addresses or phones connects.
 
     Each gets its ``group_id``, the ``group_size`` and the number of the group's ``owners``.
-    The graph has contacts as nodes and each permit as one link, so a contact that millions of
-    permits share makes no pairs of them.
     """
-    contacts = materialize(
-        permits.join(assigned.select("record_id", "owner"), "record_id", "left").select(
-            "record_id",
-            "owner",
-            mail_key(F.col("email")).alias("mail"),
-            phone_key(F.col("mobile")).alias("phone"),
-        )
-    )
-    components = connected_components(contacts.select("mail", "phone").distinct().toDF("a", "b"))
-
-    by_contact = contacts.select("record_id", "owner", F.coalesce("mail", "phone").alias("node"))
-    members = lookup_join(
-        by_contact.where(F.isnotnull("node")), components, ["node"], row_id=["record_id"]
-    )
+    components = connected_components(_links_to_first_user(permits))
     members = materialize(
-        members.select("record_id", "owner", F.coalesce("component", "node").alias("customer"))
+        permits.select("record_id")
+        .join(assigned.select("record_id", "owner"), "record_id", "left")
+        .join(broadcast_if_small(components.toDF("record_id", "component")), "record_id", "left")
     )
-    groups = members.groupBy("customer").agg(
+    linked = members.where(F.isnotnull("component"))
+    groups = linked.groupBy("component").agg(
         F.min("record_id").alias("group_id"),
         F.count("*").alias("group_size"),
         F.count_distinct("owner").alias("owners"),
     )
-    alone = by_contact.where(F.isnull("node")).select(
+    alone = members.where(F.isnull("component")).select(
         "record_id",
         F.col("record_id").alias("group_id"),
         F.lit(1).cast("bigint").alias("group_size"),
         F.isnotnull("owner").cast("bigint").alias("owners"),
     )
-    grouped = lookup_join(members, groups, ["customer"], row_id=["record_id"])
+    grouped = lookup_join(linked, groups, ["component"], row_id=["record_id"])
     return grouped.select(alone.columns).unionByName(alone)
+
+
+def _links_to_first_user(permits: DataFrame) -> DataFrame:
+    """Link each permit to the first one with the same contact, so a common one makes no pairs."""
+    contact = F.explode(contact_keys(F.col("email"), F.col("mobile"))).alias("contact")
+    uses = materialize(permits.select("record_id", contact).dropna())
+    shared = materialize(
+        uses.groupBy("contact")
+        .agg(F.min("record_id").alias("first_user"), F.count("*").alias("count"))
+        .where(F.col("count") > 1)
+    )
+    links = lookup_join(
+        uses, shared, ["contact"], row_id=["record_id"], how="inner", key_counts=shared
+    )
+    return links.select("first_user", "record_id").toDF("a", "b")

@@ -131,7 +131,7 @@ def spelling_clusters(permits: DataFrame, lookup: DataFrame) -> DataFrame:
         .groupBy("area_key")
         .agg(F.sum("count").alias("permits"), F.max("territory").alias("territory"))
         .fillna(0)
-        .withColumn("node", _short_form(F.col("area_key")))
+        .withColumn("node", F.monotonically_increasing_id())
     )
     components = connected_components(_one_letter_links(keys))
     members = materialize(
@@ -164,7 +164,6 @@ def _one_letter_links(keys: DataFrame) -> DataFrame:
         .withColumn("place", F.explode(F.sequence(F.lit(0), 2 * F.length(key))))
         .select(F.col("node").alias("a"), _short_form(pattern).alias("pattern"))
         .select("a", F.min("a").over(Window.partitionBy("pattern")).alias("b"))
-        .where(F.col("a") != F.col("b"))
     )
 
 

@@ -1,8 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-import itertools
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitloom.operators.skew import lookup_join
@@ -10,23 +8,21 @@ from permitloom.sources.outputs import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label each ``node`` of the links ``(a, b)`` with its ``component``, itself one of its nodes.
+    """Label each ``node`` that the links ``(a, b)`` tie to another with its ``component``.
 
-    In each pass every node joins the neighbour with the least hash, and the links are redrawn
-    between these leaders. That removes a constant share of the nodes, so even one long chain takes
-    only logarithmically many passes, each smaller than the last. No pass gathers a node's
-    neighbours, and each is stored, so that a lost executor costs at most one of them.
+    Nodes are whole numbers, and a label is one of the component's nodes. In each pass every node
+    joins its lowest-ranked neighbour, and the links are redrawn between these leaders. With ranks
+    drawn afresh that removes a constant share of the nodes, so even one long chain takes only
+    logarithmically many passes, each smaller than the last. No pass gathers a node's neighbours,
+    and each is stored, so that a lost executor costs at most one of them.
     """
-    links = materialize(links.select("a", "b").dropna())
+    links = materialize(_each_once(links, "a", "b"))
     passes = []
-    for seed in itertools.count():
-        leaders = materialize(_leaders(links, seed))
-        passes.append(leaders)
-        links = materialize(_links_between_leaders(links, leaders))
-        if links.isEmpty():
-            break
-
-    labels = passes.pop().withColumnRenamed("leader", "component")
+    while not links.isEmpty():
+        passes.append(materialize(_leaders(links, pass_no=len(passes))))
+        links = materialize(_links_between_leaders(links, passes[-1]))
+
+    labels = (passes.pop() if passes else links).toDF("node", "component")
     for leaders in reversed(passes):
         of_leader = labels.withColumnRenamed("node", "leader")
         labels = lookup_join(leaders, of_leader, ["leader"], row_id=["node"]).select(
@@ -35,22 +31,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    least_end = F.least(
-        *(
-            F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node"))
-            for end in ("a", "b")
-        )
-    )
-    ends = links.select(least_end.alias("least"), F.explode(F.array("a", "b")).alias("node"))
-    return ends.groupBy("node").agg(F.min("least")["node"].alias("leader"))
+def _rank(node: str, pass_no: int) -> Column:
+    """The first pass ranks by value, which at once folds groups linked to their least node."""
+    return F.xxhash64(F.lit(pass_no), node) if pass_no else F.col(node)
+
+
+def _leaders(links: DataFrame, pass_no: int) -> DataFrame:
+    a_is_lower = _rank("a", pass_no) < _rank("b", pass_no)
+    lower_end = F.when(a_is_lower, F.col("a")).otherwise(F.col("b")).alias("lower_end")
+    ends = links.select(lower_end, F.explode(F.array("a", "b")).alias("node"))
+    leader = F.min_by("lower_end", _rank("lower_end", pass_no))
+    return ends.groupBy("node").agg(leader.alias("leader"))
 
 
 def _links_between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     led = links
     for end in ("a", "b"):
         of_end = leaders.toDF(end, f"leader_{end}")
-        led = lookup_join(led, of_end, [end], row_id=["a", "b"], keys_from=links)
-    ends = ("leader_a", "leader_b")
-    between = led.where(F.col("leader_a") != F.col("leader_b"))
-    return between.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+        degrees = links.groupBy(end).count()
+        led = lookup_join(led, of_end, [end], row_id=["a", "b"], key_counts=degrees)
+    return _each_once(led, "leader_a", "leader_b")
+
+
+def _each_once(links: DataFrame, a: str, b: str) -> DataFrame:
+    proper = links.where(F.col(a) != F.col(b))
+    return proper.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()

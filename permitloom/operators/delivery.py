@@ -22,9 +22,9 @@ LOOKUP_SCHEMA = """struct<data: array<struct<
 >>>"""
 
 _ANSWER_COLUMNS = "sent_at timestamp, http_status int, body string"
-# Spark's row ids take 33 bits plus those of the partition; the run's number goes above them.
-_RUN_SHIFT = 43
-MAX_CONNECTIONS = 2 ** (_RUN_SHIFT - 33)
+# Spark's row ids take 33 bits plus those of the partition; the wave's number goes above them.
+_WAVE_SHIFT = 43
+MAX_CONNECTIONS = 2 ** (_WAVE_SHIFT - 33)
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,8 @@ class Crm:
     """Where and how fast to send.
 
     ``connections`` calls are under way at once. It is set by the CRM's rate limit and not by the
-    cluster's size. Each connection waits ``pause_seconds`` between two batches of records.
+    cluster's size. Each connection waits ``pause_seconds`` between two batches of records. Answers
+    are stored after about ``calls_per_wave`` calls, which bounds what a stop makes a rerun repeat.
     """
 
     transport: Transport
@@ -40,29 +41,32 @@ class Crm:
     lead_module: str = "Leads"
     connections: int = 8
     pause_seconds: float = 1.0
+    calls_per_wave: int = 500_000
 
     def __post_init__(self):
         if not 1 <= self.connections <= MAX_CONNECTIONS:
             raise ValueError(f"The number of connections must be from 1 to {MAX_CONNECTIONS}")
+        if self.calls_per_wave < 1:
+            raise ValueError("A wave must have at least one call")
 
 
-def send_batches(batches: DataFrame, crm: Crm, run_no: int) -> DataFrame:
+def send_batches(batches: DataFrame, crm: Crm, wave_no: int) -> DataFrame:
     """Post each batch's JSON ``payload``; the result has the layout of ``push_responses``."""
     calls = batches.withColumn("path", F.lit(crm.record_module))
-    return _call(calls, ["upload_id", "batch_no"], crm, run_no, crm.pause_seconds)
+    return _call(calls, ["upload_id", "batch_no"], crm, wave_no, crm.pause_seconds)
 
 
-def send_leads(leads: DataFrame, crm: Crm, run_no: int) -> DataFrame:
+def send_leads(leads: DataFrame, crm: Crm, wave_no: int) -> DataFrame:
     """Post each lead's JSON ``payload``; the result has the layout of ``lead_responses``."""
-    return _call(leads.withColumn("path", F.lit(crm.lead_module)), ["record_id"], crm, run_no)
+    return _call(leads.withColumn("path", F.lit(crm.lead_module)), ["record_id"], crm, wave_no)
 
 
-def fetch_leads(lead_ids: DataFrame, crm: Crm, run_no: int) -> DataFrame:
+def fetch_leads(lead_ids: DataFrame, crm: Crm, wave_no: int) -> DataFrame:
     """Look up each ``lead_id`` and give the CRM's raw answer."""
     segment = F.replace(F.url_encode("lead_id"), F.lit("+"), F.lit("%20"))
     path = F.concat(F.lit(f"{crm.lead_module}/"), segment).alias("path")
     calls = lead_ids.select("lead_id", path, F.lit(None).cast("string").alias("payload"))
-    return _call(calls, ["lead_id"], crm, run_no)
+    return _call(calls, ["lead_id"], crm, wave_no)
 
 
 def as_lead_details(fetches: DataFrame) -> DataFrame:
@@ -79,7 +83,7 @@ def as_lead_details(fetches: DataFrame) -> DataFrame:
     )
 
 
-def _call(calls: DataFrame, keys: list[str], crm: Crm, run_no: int, pause: float = 0) -> DataFrame:
+def _call(calls: DataFrame, keys: list[str], crm: Crm, wave_no: int, pause: float = 0) -> DataFrame:
     transport = crm.transport
 
     def call_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +105,7 @@ def _call(calls: DataFrame, keys: list[str], crm: Crm, run_no: int, pause: float
 
     schema = StructType([*calls.select(keys).schema, *StructType.fromDDL(_ANSWER_COLUMNS)])
     call_key = F.sha2(F.concat_ws("/", "path", *keys, "payload"), 256)
-    call_id = F.monotonically_increasing_id() + (run_no << _RUN_SHIFT)
+    call_id = F.monotonically_increasing_id() + (wave_no << _WAVE_SHIFT)
     return (
         calls.repartition(crm.connections, *keys)
         .sortWithinPartitions(keys)

@@ -1,9 +1,9 @@
 """Lists of leads that are posted as JSON rather than uploaded as sheets."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from permitloom.functions.contacts import looks_like_email, mail_key, phone_key
+from permitloom.functions.contacts import contact_keys, looks_like_email
 from permitloom.functions.dates import utc_day
 from permitloom.functions.text import clean, or_empty
 from permitloom.operators.batches import BATCH_SIZE, batch_number
@@ -82,15 +82,13 @@ def match_applicants(leads: DataFrame, permits: DataFrame, assigned: DataFrame)
 
     Permits are reduced to one row per contact first, so a common contact multiplies nothing.
     """
-    contacts = permits.select(
-        "record_id", "loaded_at", F.explode(_contacts("email", "mobile")).alias("contact")
-    ).where(F.isnotnull("contact"))
+    of_permit = F.explode(contact_keys(F.col("email"), F.col("mobile")))
+    contacts = permits.select("record_id", "loaded_at", of_permit.alias("contact")).dropna()
     known = latest_per_key(
         contacts, ["contact"], ["loaded_at", "record_id"], permit_rows=F.count("*")
     )
-    tries = leads.select(
-        *LEAD_KEY, F.posexplode(_contacts("email", "phone")).alias("preference", "contact")
-    )
+    of_lead = F.posexplode(contact_keys(F.col("email"), F.col("phone")))
+    tries = leads.select(*LEAD_KEY, of_lead.alias("preference", "contact"))
     tried = lookup_join(tries, known, ["contact"], row_id=LEAD_KEY).select(
         *LEAD_KEY, F.isnull("record_id").alias("missed"), "preference", "permit_rows", "record_id"
     )
@@ -104,8 +102,3 @@ def match_applicants(leads: DataFrame, permits: DataFrame, assigned: DataFrame)
         "record_id",
         "owner",
     )
-
-
-def _contacts(email: str, phone: str) -> Column:
-    """Both keys in order of preference. They cannot be confused, as only a mail key has an @."""
-    return F.array(mail_key(F.col(email)), phone_key(F.col(phone)))

@@ -1,7 +1,7 @@
 """Joins and reductions that stay balanced when one key holds a large share of the rows."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,13 +27,13 @@ def lookup_join(
     *,
     row_id: Sequence[str],
     how: str = "left",
-    keys_from: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows to a lookup with one row per key, keeping or dropping rows by ``how``.
 
     A small lookup is broadcast. Otherwise the rows of each hot key are dealt out over several
     tasks by the columns ``row_id``, and only those keys' lookup rows are copied to meet them.
-    Hot keys are counted in the rows, or in ``keys_from`` if that has the same keys more cheaply.
+    ``key_counts``, each key's ``count`` of rows, saves counting them here.
     """
     keys = list(keys)
     if is_small(lookup):
@@ -41,7 +41,9 @@ def lookup_join(
     if rows.isStreaming or is_small(rows):
         return rows.join(lookup, keys, how)
 
-    salts = F.broadcast(_salts_of_hot_keys(rows if keys_from is None else keys_from, keys))
+    if key_counts is None:
+        key_counts = rows.groupBy(keys).count()
+    salts = F.broadcast(_salts_of_hot_keys(key_counts, keys))
     salt_count = F.coalesce("salt_count", F.lit(1))
     row_hash = F.xxhash64(*row_id)
     # Rows with a null key match nothing, so they may go to any task.
@@ -53,12 +55,12 @@ def lookup_join(
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 
 
-def _salts_of_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    spark = rows.sparkSession
+def _salts_of_hot_keys(key_counts: DataFrame, keys: list[str]) -> DataFrame:
+    spark = key_counts.sparkSession
     rows_per_salt = settings.hot_group_rows(spark)
     most_salts = F.lit(4 * settings.shuffle_partitions(spark))
     salt_count = F.least(F.ceil(F.col("count") / rows_per_salt), most_salts)
-    hot = rows.groupBy(keys).count().where(F.col("count") > rows_per_salt)
+    hot = key_counts.where(F.col("count") > rows_per_salt)
     hottest = hot.orderBy(F.desc("count"), *keys).limit(MAX_SALTED_KEYS)
     return hottest.select(*keys, salt_count.alias("salt_count"))
 
@@ -81,7 +83,13 @@ def earliest_per_key(
     return _one_row_per_key(rows, keys, order, F.min_by, totals)
 
 
-def _one_row_per_key(rows, keys, order, choose, totals) -> DataFrame:
+def _one_row_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    choose: Callable[[Column, Column], Column],
+    totals: dict[str, Column],
+) -> DataFrame:
     kept = [column for column in rows.columns if column not in keys and column not in totals]
     chosen = choose(F.struct(*kept), F.struct(*order)).alias("chosen")
     named_totals = (total.alias(name) for name, total in totals.items())

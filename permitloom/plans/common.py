@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 
 from permitloom.operators.assignment import assigned_permits
 from permitloom.operators.batches import BATCH_SIZE, with_batch_position
+from permitloom.operators.skew import broadcast_if_small
 from permitloom.operators.territories import area_lookup
 from permitloom.operators.uploads import upload_facts, with_verdict
 from permitloom.sources.inputs import Inputs
+from permitloom.sources.outputs import materialize
 
 
 def read_lookup(inputs: Inputs) -> DataFrame:
@@ -30,3 +32,13 @@ def read_assigned(
     """The permits that get an owner, with their place in a batch and, if asked, upload facts."""
     facts = read_upload_facts(inputs) if with_uploads else None
     return with_batch_position(assigned_permits(*permits_and_lookup(inputs), facts), batch_size)
+
+
+def with_their_cells(chosen: DataFrame, inputs: Inputs) -> DataFrame:
+    """Add the other columns of the permits to a narrow choice of them, made by ``record_id``.
+
+    The choice is stored first, so that its own size decides whether it can be broadcast to the
+    permits instead of shuffling them.
+    """
+    others = inputs.read("permits").drop(*chosen.drop("record_id").columns)
+    return others.join(broadcast_if_small(materialize(chosen)), "record_id")

@@ -1,5 +1,8 @@
 """The job that talks to the live CRM."""
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from permitloom.operators.responses import HTTP_CREATED
 from permitloom.operators.uploads import HTTP_OK, valid_uploads
 from permitloom.plans.resumable import ResumableExport
 from permitloom.sources.inputs import Inputs
-from permitloom.sources.outputs import Outputs, Table
+from permitloom.sources.outputs import Outputs, Table, materialize
 
 
 def crm_delivery(
@@ -38,16 +41,16 @@ def crm_delivery(
 
     push_log = outputs.table("push_responses")
     due = _not_answered(batches, push_log, BATCH_KEY, HTTP_CREATED)
-    push_log.append(delivery.send_batches(due, crm, push_log.next_step()))
+    _call_in_waves(delivery.send_batches, due, crm, push_log)
 
     lead_log = outputs.table("lead_responses")
     due = _not_answered(leads, lead_log, ["record_id"], HTTP_CREATED)
-    lead_log.append(delivery.send_leads(due, crm, lead_log.next_step()))
+    _call_in_waves(delivery.send_leads, due, crm, lead_log)
 
     lookup_log = outputs.table("lookup_responses")
     lead_ids = lead_creations(lead_log.read()).select("lead_id").dropna().distinct()
     due = _not_answered(lead_ids, lookup_log, ["lead_id"], HTTP_OK)
-    lookup_log.append(delivery.fetch_leads(due, crm, lookup_log.next_step()))
+    _call_in_waves(delivery.fetch_leads, due, crm, lookup_log)
     outputs.write("lead_details", delivery.as_lead_details(lookup_log.read()))
 
     uploads = valid_uploads(export.finished.read())
@@ -61,3 +64,17 @@ def _not_answered(calls: DataFrame, log: Table, keys: list[str], http_status: in
     if not log.exists():
         return calls
     return calls.join(log.read().where(F.col("http_status") == http_status), keys, "left_anti")
+
+
+def _call_in_waves(
+    call: Callable[[DataFrame, Crm, int], DataFrame], due: DataFrame, crm: Crm, log: Table
+) -> None:
+    """Make the due calls, adding each wave's answers to the log before the next one starts."""
+    waves = math.ceil(due.count() / crm.calls_per_wave)
+    if waves <= 1:
+        log.append(call(due, crm, log.next_step()))
+        return
+    wave_of_call = F.pmod(F.xxhash64(*due.columns), F.lit(waves))
+    dealt = materialize(due.withColumn("wave", wave_of_call), partition_by=["wave"])
+    for wave in range(waves):
+        log.append(call(dealt.where(F.col("wave") == wave), crm, log.next_step()))

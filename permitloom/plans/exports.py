@@ -9,7 +9,7 @@ from permitloom.operators.batches import BATCH_SIZE, batch_extent, rebatch, with
 from permitloom.operators.crm_shapes import DEFAULT_RUN_STAMP
 from permitloom.operators.pushes import in_failed_batches
 from permitloom.operators.skew import spread_if_small
-from permitloom.plans.common import permits_and_lookup, read_assigned
+from permitloom.plans.common import permits_and_lookup, read_assigned, with_their_cells
 from permitloom.sources.inputs import Inputs
 from permitloom.sources.outputs import Outputs, Table, materialize, side_by_side
 
@@ -148,8 +148,9 @@ def retry_batches(
     """
     inputs = Inputs(spark, input_dir)
     sent = read_assigned(inputs, batch_size, with_uploads=True).where("upload_valid")
-    failed = materialize(in_failed_batches(sent, inputs.read("push_responses")))
-    repacked = rebatch(failed, batch_size)
+    positions = sent.select("record_id", "upload_id", "batch_no", "pos", "owner")
+    failed = materialize(in_failed_batches(positions, inputs.read("push_responses")))
+    repacked = with_their_cells(rebatch(failed, batch_size), inputs)
     records = crm_shapes.permit_records(repacked, inputs.read("owner_ids"), run_stamp)
     table = Outputs(spark, output_dir).table(
         "retry_payloads", file_format="json", schema=RETRY_BATCHES_SCHEMA

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from permitloom.functions.dates import utc_midnight
 from permitloom.operators import leads, versions
 from permitloom.operators.applicants import group_by_contact
-from permitloom.plans.common import read_assigned
+from permitloom.plans.common import read_assigned, with_their_cells
 from permitloom.sources.history import History
 from permitloom.sources.inputs import Inputs
 from permitloom.sources.outputs import MergedTable, Outputs, side_by_side
@@ -99,7 +99,7 @@ def unsent_permits(spark: SparkSession, input_dir: str, output_dir: str | None =
     inputs = Inputs(spark, input_dir)
     permits, calls = inputs.read("permits"), inputs.read("lead_responses")
     chosen = leads.permits_without_lead(permits, read_assigned(inputs), calls)
-    stored = Outputs(spark, output_dir).write("unsent_permits", permits.join(chosen, "record_id"))
+    stored = Outputs(spark, output_dir).write("unsent_permits", with_their_cells(chosen, inputs))
     return stored.select(chosen.columns)
 
 

@@ -15,6 +15,7 @@ from itertools import islice
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -189,7 +190,7 @@ class Outputs:
         """Replace the table's content, and return the rows as stored."""
         return self.table(name, **options).replace(rows)
 
-    def save_model(self, name: str, model) -> None:
+    def save_model(self, name: str, model: MLWritable) -> None:
         """Store an MLlib model beside its earlier versions."""
         versions = files.list_names(self.spark, f"{self.folder}/{name}")
         model.save(f"{self.folder}/{name}/{len(versions):06d}")
@@ -203,11 +204,11 @@ class Outputs:
         raise FileNotFoundError(f"No model has been stored in {self.folder}/{name}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once into the shared checkpoint folder, where they outlive any executor."""
     spark = rows.sparkSession
     path = settings.scratch_folder(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -9,6 +9,7 @@ from itertools import pairwise
 
 import pytest
 
+from permitloom.operators import delivery
 from permitloom.operators.delivery import Crm
 from permitloom.plans.delivery import crm_delivery
 from permitloom.sources.crm_transport import http_transport
@@ -65,6 +66,26 @@ def test_a_rerun_makes_only_the_calls_that_failed(spark, folder):
     assert stored(spark, folder, "lookup_responses").count() == 5
 
 
+def test_a_stopped_run_keeps_the_answers_of_its_finished_waves(spark, folder, monkeypatch):
+    send_leads = delivery.send_leads
+
+    def stop_before_the_last_wave(leads, crm, wave_no):
+        if wave_no == 2:
+            raise InterruptedError
+        return send_leads(leads, crm, wave_no)
+
+    crm = stand_in_crm(calls_per_wave=2)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(delivery, "send_leads", stop_before_the_last_wave)
+        crm_delivery(spark, folder, folder, crm=crm)
+    answered = tuples(stored(spark, folder, "lead_responses"))
+    assert answered
+
+    assert tuples(crm_delivery(spark, folder, folder, crm=crm), "leads_confirmed") == [(5,)]
+    whole_log = tuples(stored(spark, folder, "lead_responses"))
+    assert len(whole_log) == 5 and set(answered) <= set(whole_log)
+
+
 def test_a_connection_sends_its_batches_in_order_with_pauses(spark, folder):
     crm = stand_in_crm(connections=1, pause_seconds=0.2)
     crm_delivery(spark, folder, folder, crm=crm, batch_size=2)
