@@ -1,11 +1,9 @@
 """The first and last name that the CRM demands of every lead."""
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from permitloom.functions.text import is_blank, single_spaced, trim
+from permitloom.functions.text import computed_once, contains_any, is_blank, single_spaced, trim
 
 MAX_FIRST_NAME = 40
 # Parts of a long name that mark it as a firm's.
@@ -21,23 +19,28 @@ def lead_name(applicant: Column, owner: Column) -> Column:
     the CRM is shortened (``cut``). Blank names and long names of firms give way to the name of
     the sales owner (``owner``).
     """
-    name = trim(applicant)
-    is_firm = F.upper(name).rlike("|".join(map(re.escape, FIRM_MARKERS)))
     owner_name = F.when(is_blank(owner), PLACEHOLDER_NAME).otherwise(trim(owner))
-    shortened = _name("cut", F.substring(name, 1, MAX_FIRST_NAME), F.lit(PLACEHOLDER_NAME))
-    return (
-        F.when(F.length(name).between(1, MAX_FIRST_NAME), _split_in_two("applicant", name))
-        .when((name != "") & ~is_firm, shortened)
-        .otherwise(_split_in_two("owner", owner_name))
-    )
+
+    def choose(name: Column) -> Column:
+        is_firm = contains_any(F.upper(name), FIRM_MARKERS)
+        shortened = _name("cut", F.substring(name, 1, MAX_FIRST_NAME), F.lit(PLACEHOLDER_NAME))
+        return (
+            F.when(F.length(name).between(1, MAX_FIRST_NAME), _split_in_two("applicant", name))
+            .when((name != "") & ~is_firm, shortened)
+            .otherwise(_split_in_two("owner", owner_name))
+        )
+
+    return computed_once(trim(applicant), choose)
 
 
 def _split_in_two(source: str, name: Column) -> Column:
-    halves = F.split(single_spaced(name), " ", 2)
-    first_word = F.substring(F.get(halves, 0), 1, MAX_FIRST_NAME)
-    return F.when(F.size(halves) == 2, _name(source, first_word, F.get(halves, 1))).otherwise(
-        _name(source, F.get(halves, 0), F.lit(PLACEHOLDER_NAME))
-    )
+    def named(halves: Column) -> Column:
+        first_word = F.substring(halves[0], 1, MAX_FIRST_NAME)
+        return F.when(F.size(halves) == 2, _name(source, first_word, halves[1])).otherwise(
+            _name(source, halves[0], F.lit(PLACEHOLDER_NAME))
+        )
+
+    return computed_once(F.split(single_spaced(name), " ", 2), named)
 
 
 def _name(source: str, first: Column, last: Column) -> Column:

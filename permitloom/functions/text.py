@@ -4,9 +4,8 @@ Three kinds of empty cell are kept apart: *null*; *blank*, which also covers tex
 white space; and *null words* such as ``nan``, which exports leave where a value was missing.
 """
 
-import operator
-from collections.abc import Iterable
-from functools import reduce
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,10 +18,26 @@ WHITE_SPACE = (
 # Words that stand for a missing value, in any case.
 NULL_WORDS = ("nan", "none", "null")
 
+_SPACE = r"\p{IsWhite_Space}"
+
+
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. Spark would compute the value anew in each branch that mentions it."""
+    return F.transform(F.array(value), use)[0]
+
 
 def trim(text: Column) -> Column:
-    """The text without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without Unicode white space at either end.
+
+    ``btrim`` walks the whole text, so it is spared the many cells with plain ASCII at both ends.
+    """
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_trimmed = _starts_plainly(text) & last_byte.between(b"!", b"~")
+    return F.when(is_trimmed, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+
+
+def _starts_plainly(text: Column) -> Column:
+    return text.between("!", "~")
 
 
 def or_empty(text: Column) -> Column:
@@ -32,7 +47,7 @@ def or_empty(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether the text is null, empty or only white space. Never null."""
-    return or_empty(F.ltrim(text, F.lit(WHITE_SPACE))) == ""
+    return text.isNull() | ~_starts_plainly(text) & (F.ltrim(text, F.lit(WHITE_SPACE)) == "")
 
 
 def blank_to_null(text: Column) -> Column:
@@ -48,23 +63,22 @@ def is_null_word(trimmed: Column) -> Column:
 
 def clean(text: Column) -> Column:
     """The trimmed text, or null if it is blank or a null word."""
-    trimmed = trim(text)
-    return F.when((trimmed != "") & ~is_null_word(trimmed), trimmed)
+    says_nothing = text.rlike(rf"\A{_SPACE}*+(?i:{'|'.join(NULL_WORDS)})?{_SPACE}*+\z")
+    return F.when(~says_nothing, trim(text))
 
 
 def single_spaced(text: Column) -> Column:
     """The text with one space for each run of white space."""
-    return F.regexp_replace(text, r"\p{IsWhite_Space}+", " ")
+    return F.regexp_replace(text, f"{_SPACE}+", " ")
 
 
-def contains_any(text: Column, parts: Iterable[str]) -> Column:
+def contains_any(text: Column, parts: Sequence[str]) -> Column:
     """Whether any of the parts occurs in the text, even inside a word. Never null."""
-
-    def has_a_part(value: Column) -> Column:
-        return reduce(operator.or_, (value.contains(part) for part in parts), F.lit(False))
-
-    # As an array's element the text is computed once; a filter would redo it for every part.
-    return F.exists(F.array(or_empty(text)), has_a_part)
+    if not parts:
+        return F.lit(False)
+    # Most places are ruled out by their first few letters, before any part is tried there.
+    openings = "".join(f"[{re.escape(''.join(sorted(set(letters))))}]" for letters in zip(*parts))
+    return or_empty(text).rlike(f"(?={openings})(?:{'|'.join(map(re.escape, parts))})")
 
 
 def area_key(area: Column) -> Column:
@@ -73,9 +87,9 @@ def area_key(area: Column) -> Column:
     Spaces next to deleted punctuation stay, so ``'Oakfield -'`` does not find ``'Oakfield'``.
     Null gives ``''``, which no territory lists.
     """
-    unpunctuated = F.regexp_replace(F.lower(trim(area)), r"[^\p{L}\p{N}_\p{IsWhite_Space}]+", "")
-    is_one_plain_word = area.rlike(r"\A[A-Za-z0-9]++\z")
-    return or_empty(F.when(is_one_plain_word, F.lower(area)).otherwise(single_spaced(unpunctuated)))
+    unpunctuated = F.regexp_replace(F.lower(trim(area)), rf"[^\p{{L}}\p{{N}}_{_SPACE}]+", "")
+    is_plain = area.rlike(r"\A[A-Za-z0-9]++(?: [A-Za-z0-9]++)*+\z")
+    return or_empty(F.when(is_plain, F.lower(area)).otherwise(single_spaced(unpunctuated)))
 
 
 def key_words(key: Column) -> Column:

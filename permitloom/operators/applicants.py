@@ -44,8 +44,7 @@ def _links_to_first_user(permits: DataFrame) -> DataFrame:
         uses.groupBy("contact")
         .agg(F.min("record_id").alias("first_user"), F.count("*").alias("count"))
         .where(F.col("count") > 1)
+        .drop("count")
     )
-    links = lookup_join(
-        uses, shared, ["contact"], row_id=["record_id"], how="inner", key_counts=shared
-    )
+    links = lookup_join(uses, shared, ["contact"], row_id=["record_id"], how="inner")
     return links.select("first_user", "record_id").toDF("a", "b")

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from permitloom.functions.numbers import int_div
 from permitloom.operators import queues
-from permitloom.operators.ordering import find_hot_groups, slice_all_rows
+from permitloom.operators.ordering import WHOLE_GROUP, find_hot_groups, slice_all_rows
 from permitloom.operators.segments import eligible_permits
 from permitloom.operators.skew import broadcast_if_small
 from permitloom.operators.territories import match_areas, person_in_seat, seat_count
+from permitloom.sources.outputs import materialize
 
 
 def looked_up_permits(permits: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -44,19 +45,21 @@ def assigned_permits(
     return split_per_upload(permits, lambda rows: matched_permits(rows, lookup), upload_facts)
 
 
-def backlog_by_territory(permits: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The matched permits of all uploads, with their ``turn`` in their territory and ``owner``."""
-    return _with_owner(_number_backlog(permits, lookup, ["territory"]))
+def backlog_by_territory(matched: DataFrame) -> DataFrame:
+    """Add each ``turn`` in a territory and its ``owner``, with all uploads taken as one sheet."""
+    return _with_owner(_number_backlog(matched, ["territory"]))
 
 
-def backlog_in_sending_order(permits: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The matched permits with their ``send_index`` when all uploads are taken as one sheet."""
-    return _number_backlog(permits, lookup, [])
+def backlog_in_sending_order(matched: DataFrame) -> DataFrame:
+    """Add the ``send_index`` that permits have when all uploads are taken as one sheet."""
+    return _number_backlog(matched, [])
 
 
-def _number_backlog(permits: DataFrame, lookup: DataFrame, sheet: list[str]) -> DataFrame:
-    slice_no = slice_all_rows(permits, [F.col("record_id")])
-    return queues.number_in_slices(matched_permits(permits, lookup), sheet, slice_no)
+def _number_backlog(matched: DataFrame, sheet: list[str]) -> DataFrame:
+    """The rows are cut, counted and then numbered, so they are matched only once and stored."""
+    stored = materialize(matched)
+    sliced = stored.withColumn("slice_no", slice_all_rows(stored, [F.col("record_id")]))
+    return queues.number_in_slices(sliced, sheet, queues.slice_starts(sliced, sheet))
 
 
 def split_per_upload(
@@ -66,24 +69,26 @@ def split_per_upload(
 ) -> DataFrame:
     """Share out each upload's permits of each territory evenly among the territory's people.
 
-    ``match`` chooses the permits and gives them their ``territory``. It is applied after the
-    uploads too large for one task have been told from the others, which needs only their ids.
-    Adds ``seat`` and ``owner``, null without a territory, and the numbering of ``queues``.
-    ``upload_facts``, with one row per ``upload_id``, is joined on while the rows are already
-    grouped by upload, which saves shuffling them again.
+    ``match`` chooses the permits and gives them their ``territory``. Adds ``seat`` and ``owner``,
+    null without a territory, and the numbering of ``queues``. ``upload_facts``, with one row per
+    ``upload_id``, is joined on while the rows are grouped by upload anyway. So the permits' cells
+    are read once and shuffled once, even if some uploads are too large for one task.
     """
+    sheet = ["upload_id"]
     hot = find_hot_groups(permits, "upload_id", [F.col("record_id")])
-    ordinary = queues.number_whole_sheets(match(permits.where(~hot.is_hot) if hot else permits))
-    if upload_facts is not None:
-        ordinary = ordinary.join(broadcast_if_small(upload_facts), "upload_id", "left")
-    if not hot:
-        return _with_owner(ordinary)
+    if hot is None:
+        numbered = queues.number_queues(match(permits), sheet)
+        if upload_facts is not None:
+            numbered = numbered.join(broadcast_if_small(upload_facts), sheet, "left")
+        return _with_owner(numbered)
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        return match(rows).withColumn("slice_no", hot.slice_no)
 
-    large = queues.number_in_slices(match(permits.where(hot.is_hot)), ["upload_id"], hot.slice_no)
+    starts = queues.slice_starts(sliced(permits.where(hot.is_hot)), sheet)
     if upload_facts is not None:
-        # There are no more hot uploads than shuffle partitions.
-        large = large.join(F.broadcast(upload_facts.where(hot.is_hot)), "upload_id", "left")
-    return _with_owner(ordinary.unionByName(large))
+        starts = starts.join(upload_facts, sheet, "full").fillna(WHOLE_GROUP, "slice_no")
+    return _with_owner(queues.number_in_slices(sliced(permits), sheet, starts))
 
 
 def block_size(seat: Column, rows: Column, seats: Column) -> Column:
@@ -107,5 +112,5 @@ def _with_owner(numbered: DataFrame) -> DataFrame:
         numbered.withColumn("seats", seat_count(territory))
         .withColumn("seat", seat)
         .withColumn("owner", person_in_seat(territory, F.col("seat")))
-        .drop("seats", "queue_rows")
+        .drop("seats", "queue", "queue_rows")
     )

@@ -1,20 +1,29 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from permitloom.operators.skew import lookup_join
 from permitloom.sources.outputs import materialize
 
+# Bounds what a task holds at once: a million links at Spark's default Arrow batch size.
+ARROW_BATCHES_PER_CHUNK = 100
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` that the links ``(a, b)`` tie to another with its ``component``.
 
     Nodes are whole numbers, and a label is one of the component's nodes. In each pass every node
-    joins its lowest-ranked neighbour, and the links are redrawn between these leaders. With ranks
-    drawn afresh that removes a constant share of the nodes, so even one long chain takes only
-    logarithmically many passes, each smaller than the last. No pass gathers a node's neighbours,
-    and each is stored, so that a lost executor costs at most one of them.
+    joins the lowest-ranked node that any one task can reach from it, and the links are redrawn
+    between these leaders. With ranks drawn afresh that removes at least a constant share of the
+    nodes, so even one long chain takes only logarithmically many passes, each smaller than the
+    last. No pass gathers a node's links, and each is stored, so that a lost executor costs at
+    most one of them.
     """
     links = materialize(_each_once(links, "a", "b"))
     passes = []
@@ -31,28 +40,42 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _rank(node: str, pass_no: int) -> Column:
-    """The first pass ranks by value, which at once folds groups linked to their least node."""
-    return F.xxhash64(F.lit(pass_no), node) if pass_no else F.col(node)
+def _leaders(links: DataFrame, pass_no: int) -> DataFrame:
+    def lowest_reachable(ends: np.ndarray) -> np.ndarray:
+        """Union-find over the places 0, 1, ... that the two rows of ``ends`` link."""
+        root = np.arange(ends.max() + 1)
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        return root
 
+    def lead_each_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, ARROW_BATCHES_PER_CHUNK)):
+            a, b, rank_a, rank_b = pa.Table.from_batches(chunk).columns
+            ranks = np.concatenate([rank_a, rank_b])
+            _, firsts, places = np.unique(ranks, return_index=True, return_inverse=True)
+            by_rank = np.concatenate([a, b])[firsts]
+            leaders = by_rank[lowest_reachable(places.reshape(2, -1))]
+            yield pa.record_batch([by_rank, leaders], ["node", "leader"])
 
-def _leaders(links: DataFrame, pass_no: int) -> DataFrame:
-    a_is_lower = _rank("a", pass_no) < _rank("b", pass_no)
-    lower_end = F.when(a_is_lower, F.col("a")).otherwise(F.col("b")).alias("lower_end")
-    ends = links.select(lower_end, F.explode(F.array("a", "b")).alias("node"))
-    leader = F.min_by("lower_end", _rank("lower_end", pass_no))
-    return ends.groupBy("node").agg(leader.alias("leader"))
+    rank = {node: F.xxhash64(F.lit(pass_no), node) for node in ("a", "b", "leader")}
+    return (
+        links.select("a", "b", rank["a"].alias("rank_a"), rank["b"].alias("rank_b"))
+        .mapInArrow(lead_each_chunk, "node bigint, leader bigint")
+        .groupBy("node")
+        .agg(F.min_by("leader", rank["leader"]).alias("leader"))
+    )
 
 
 def _links_between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     led = links
     for end in ("a", "b"):
         of_end = leaders.toDF(end, f"leader_{end}")
-        degrees = links.groupBy(end).count()
-        led = lookup_join(led, of_end, [end], row_id=["a", "b"], key_counts=degrees)
+        led = lookup_join(led, of_end, [end], row_id=["a", "b"], probed=links)
     return _each_once(led, "leader_a", "leader_b")
 
 
 def _each_once(links: DataFrame, a: str, b: str) -> DataFrame:
-    proper = links.where(F.col(a) != F.col(b))
-    return proper.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+    low, high = F.least(a, b).cast("bigint"), F.greatest(a, b).cast("bigint")
+    return links.where(F.col(a) != F.col(b)).select(low.alias("a"), high.alias("b")).distinct()

@@ -16,7 +16,7 @@ from permitloom.functions.numbers import (
     first_digits,
     first_number,
 )
-from permitloom.functions.text import blank_to_null, clean, or_empty, trim
+from permitloom.functions.text import blank_to_null, clean, computed_once, or_empty, trim
 from permitloom.operators.skew import lookup_join
 from permitloom.sources.schemas import with_all_sheet_columns
 
@@ -115,10 +115,10 @@ def permit_records(
     An owner without a CRM user id is given by name.
     """
     applicant, company = F.col("applicant_name"), F.col("company_name")
-    name = F.when(applicant != "", applicant).when(company != "", company)
+    names = F.transform(F.filter(F.array(applicant, company), lambda name: name != ""), trim)
     owner_id = F.col("owner_id")
     fields = {
-        "name": F.coalesce(trim(name), F.lit(f"Record_{run_stamp}")),
+        "name": F.coalesce(F.get(names, 0), F.lit(f"Record_{run_stamp}")),
         "lead_owner": F.when(owner_id != "", owner_id).otherwise(F.col("owner")),
         "email": contacts.checked_email(F.col("email")),
         "mobile_number": contacts.dialable_number(F.col("mobile")),
@@ -167,7 +167,7 @@ def lead_records(assigned: DataFrame, owner_ids: DataFrame) -> DataFrame:
         "area_name": clean(F.col("area_name")),
         "site_address": clean(F.col("site_address")),
         "reference": F.lit(LEAD_REFERENCE),
-        "architect_name": F.nullif(_architect_text(), F.lit("")),
+        "architect_name": computed_once(_architect_text(), blank_to_null),
         "architect_phone": architect_phone.otherwise(blank_to_null(F.col("architect_mobile"))),
         "lead_source": F.lit(LEAD_SOURCE),
         "how_much_square_feet": F.col("estimated_square_feet").cast("string"),

@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from permitloom.functions.text import or_empty, permit_key, trim
-from permitloom.operators.responses import ANSWER_SCHEMA, HTTP_CREATED, is_success, read_answers
+from permitloom.operators.responses import (
+    HTTP_CREATED,
+    ITEM_STATUS,
+    is_success,
+    read_answers,
+    with_answer,
+)
 from permitloom.operators.skew import earliest_per_key, latest_per_key, lookup_join
-from permitloom.sources.json_bodies import with_document
 
 # What is shown where the CRM leaves a value out.
 UNKNOWN = "Unknown"
@@ -14,12 +19,14 @@ NOT_SET = "Not set"
 
 LOOKUP_ORDER = ["fetched_at", "fetch_id"]
 
+_CREATION_ITEM = f"{ITEM_STATUS}, details: struct<id: string, Created_By: struct<name: string>>"
+
 
 def lead_creations(lead_responses: DataFrame) -> DataFrame:
     """One row per successful item of a good call, copies included. Works on streams too."""
-    answers = read_answers(lead_responses.where(F.col("http_status") == HTTP_CREATED))
+    taken = with_answer(lead_responses.where(F.col("http_status") == HTTP_CREATED), _CREATION_ITEM)
     # An inner explode would add a filter on the items, which parses every body again.
-    items = answers.select("*", F.posexplode_outer("items").alias("pos", "item"))
+    items = taken.select("*", F.posexplode_outer("document.data").alias("pos", "item"))
     return items.where(is_success(F.col("item"))).select(
         "call_id",
         "pos",
@@ -76,7 +83,7 @@ def creation_totals(uploads: DataFrame, matched: DataFrame, lead_responses: Data
 
 def latest_verdicts(lead_responses: DataFrame) -> DataFrame:
     """Whether each ``record_id`` was ``rejected``, by the first item of its last list of items."""
-    items = with_document(lead_responses, ANSWER_SCHEMA).select(
+    items = with_answer(lead_responses, ITEM_STATUS).select(
         "record_id", "sent_at", "call_id", F.posexplode_outer("document.data").alias("pos", "item")
     )
     verdicts = items.where(F.col("pos") == 0).select(

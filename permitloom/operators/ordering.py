@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from permitloom import settings
 from permitloom.sources.sizes import is_small
 
-PROBES_PER_PARTITION = 64
+PROBES_PER_PARTITION = 256
 PROBES_PER_SLICE = 8
 MAX_PROBES = 250_000
+# The one slice of a group that is not cut.
+WHOLE_GROUP = -1
 
 
 class HotGroups(NamedTuple):
-    """Which rows belong to a group too large for one task, and the slice of each such row."""
+    """Which rows belong to a group too large for one task, and the slice of each row."""
 
     is_hot: Column
     slice_no: Column
@@ -37,14 +39,18 @@ def find_hot_groups(rows: DataFrame, key: str, order: Sequence[Column]) -> HotGr
     if is_small(rows):
         return None
     spark = rows.sparkSession
+    # With the groups laid end to end, each cut divides only one of them.
+    order = [F.xxhash64(key), *order]
     probes, total = _probe(rows, [F.col(key), *order])
-    limit = max(settings.hot_group_rows(spark), total / settings.shuffle_partitions(spark))
+    most_rows = max(settings.hot_group_rows(spark), total / settings.shuffle_partitions(spark))
+    most_probes = max(PROBES_PER_SLICE, len(probes) * most_rows / max(total, 1))
     seen = Counter(probe[0] for probe in probes if probe[0] is not None)
-    hot = {value for value, count in seen.items() if count / len(probes) * total > limit}
+    hot = {value for value, count in seen.items() if count > most_probes}
     if not hot:
         return None
-    positions = [probe[1:] for probe in probes if probe[0] in hot]
-    return HotGroups(F.col(key).isin(sorted(hot)), _slice_no(order, positions))
+    is_hot = F.col(key).isin(sorted(hot))
+    slice_no = _slice_no(order, [probe[1:] for probe in probes if probe[0] in hot])
+    return HotGroups(is_hot, F.when(is_hot, slice_no).otherwise(WHOLE_GROUP))
 
 
 def slice_all_rows(rows: DataFrame, order: Sequence[Column]) -> Column:

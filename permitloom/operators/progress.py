@@ -94,18 +94,25 @@ def notices(segment_counts: DataFrame, unmatched_alerts: DataFrame) -> DataFrame
     return reports.unionByName(alerts)
 
 
-def monthly_funnel(permits: DataFrame, sent: DataFrame) -> DataFrame:
+def monthly_funnel(segmented: DataFrame, upload_facts: DataFrame, sent: DataFrame) -> DataFrame:
     """Count how many of each month's permits passed each stage.
 
-    ``permits`` are all rows, with ``upload_valid`` and ``eligible``. ``sent`` are the assigned
-    rows of valid uploads, with their record's ``outcome`` and ``has_lead``.
+    ``segmented`` are all permits. ``sent`` are the assigned ones of valid uploads, with their
+    record's ``outcome`` and ``has_lead``.
     """
     month = utc_month(F.col("loaded_at")).alias("month")
     accepted = F.col("outcome") == "accepted"
-    arrived = permits.groupBy(month).agg(
-        F.count("*").alias("received"),
-        F.count_if("upload_valid").alias("validated"),
-        F.count_if(F.col("upload_valid") & F.col("eligible")).alias("eligible"),
+    valid = F.col("upload_valid")
+    arrived = (
+        segmented.groupBy("upload_id", month)
+        .agg(F.count("*").alias("received"), F.count_if("eligible").alias("eligible"))
+        .join(upload_facts, "upload_id", "left")
+        .groupBy("month")
+        .agg(
+            F.sum("received").alias("received"),
+            F.sum(F.when(valid, F.col("received"))).alias("validated"),
+            F.sum(F.when(valid, F.col("eligible"))).alias("eligible"),
+        )
     )
     delivered = sent.groupBy(month).agg(
         F.count("*").alias("assigned"),

@@ -3,16 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from permitloom.operators.responses import is_success, read_answers
+from permitloom.operators.responses import ITEM_STATUS, is_success, read_answers
 from permitloom.operators.skew import broadcast_if_small, latest_per_key
 
 BATCH_KEY = ["upload_id", "batch_no"]
 UNKNOWN_ERROR = "Unknown error"
 
+_RECORD_ITEM = f"{ITEM_STATUS}, message: string, details: struct<id: string>"
 
-def batch_answers(push_responses: DataFrame) -> DataFrame:
-    """The answer that counts for each batch: that to its latest call."""
-    return read_answers(latest_per_key(push_responses, BATCH_KEY, ["sent_at", "call_id"]))
+
+def _latest(answers: DataFrame, *columns: str) -> DataFrame:
+    """The ``call_id`` and these columns of the answer that counts for each batch, its latest."""
+    order = ["sent_at", "call_id"]
+    narrow = answers.select(*BATCH_KEY, *order, *columns)
+    return latest_per_key(narrow, BATCH_KEY, order).drop("sent_at")
 
 
 def _batch_failed() -> Column:
@@ -26,7 +30,8 @@ def batch_outcomes(batches: DataFrame, push_responses: DataFrame) -> DataFrame:
     A batch without a good answer fails as a whole. ``unaccounted`` shows answers with fewer or,
     if negative, more items than records.
     """
-    answered = batches.join(batch_answers(push_responses), BATCH_KEY, "left")
+    answers = _latest(read_answers(push_responses), "http_status", "good", "succeeded", "failed")
+    answered = batches.join(answers, BATCH_KEY, "left")
     return answered.select(
         *BATCH_KEY,
         "records",
@@ -68,19 +73,19 @@ def with_record_outcome(positions: DataFrame, push_responses: DataFrame) -> Data
         .otherwise("rejected")
     )
     message = F.coalesce(item["message"], F.lit(UNKNOWN_ERROR))
-    answers = batch_answers(push_responses).select(*BATCH_KEY, "good", "items")
+    answers = _latest(read_answers(push_responses, _RECORD_ITEM), "good", "items")
     # The batch size bounds the rows of a key, so this join has no hot key.
     return (
         positions.join(answers, BATCH_KEY, "left")
         .withColumn("outcome", outcome)
         .withColumn("crm_id", F.when(F.col("outcome") == "accepted", item["details"]["id"]))
         .withColumn("error_message", F.when(F.col("outcome") == "rejected", message))
-        .drop("good", "items")
+        .drop("call_id", "good", "items")
     )
 
 
 def in_failed_batches(positions: DataFrame, push_responses: DataFrame) -> DataFrame:
     """Only the rows whose batch has no good answer."""
-    good = batch_answers(push_responses).select(*BATCH_KEY, "good")
+    good = _latest(read_answers(push_responses), "good")
     answered = positions.join(broadcast_if_small(good), BATCH_KEY, "left")
-    return answered.where(_batch_failed()).drop("good")
+    return answered.where(_batch_failed()).drop("call_id", "good")

@@ -4,7 +4,8 @@ The permits of each shared territory wait in a *queue* of their own; those of al
 territories share one. A queue is in ``record_id`` order. The one-person queue is sent first, then
 the shared ones in order of their first permit. Numbering adds to each row:
 
-* ``turn``: its place in its queue, from 0;
+* ``queue``: the name of its queue;
+* ``turn``: its place in that queue, from 0;
 * ``queue_rows``: the length of that queue;
 * ``send_index``: its place in the sending order, from 0. Rows without a territory come last.
 """
@@ -18,29 +19,42 @@ _ONE_PERSON = "one person"
 _NOBODY = "nobody"
 
 
-def number_whole_sheets(matched: DataFrame) -> DataFrame:
-    """Number the queues of each upload in one task. The result is partitioned by upload."""
-    queued = _with_queue(matched).repartition("upload_id")
-    return _with_places(queued, ["upload_id"], size=F.lit(1)).drop("queue")
+def number_queues(matched: DataFrame, sheet: list[str]) -> DataFrame:
+    """Number the queues of each sheet in one task. The result is partitioned by ``sheet``."""
+    return _with_places(_with_queue(matched).repartition(*sheet), sheet, size=F.lit(1))
 
 
-def number_in_slices(matched: DataFrame, sheet: list[str], slice_no: Column) -> DataFrame:
-    """Number the queues of sheets of any size, with no task sorting more than one slice.
+def slice_starts(sliced: DataFrame, sheet: list[str]) -> DataFrame:
+    """For each ``slice_no`` of each sheet, ``starts``: the numbers of each queue's first permit.
 
-    ``sheet`` lists the columns that identify a sheet; with none, all rows are one sheet.
+    They follow from counts alone. With no ``sheet`` columns, all rows are one sheet.
     """
-    queued = _with_queue(matched).withColumn("slice_no", slice_no)
-    run = [*sheet, "queue", "slice_no"]
-    runs = queued.groupBy(run).agg(
-        F.min("record_id").alias("record_id"), F.count("*").alias("size")
-    )
-    starts = _with_places(runs, sheet, size=F.col("size")).drop("record_id", "size")
-    in_run = F.row_number().over(Window.partitionBy(run).orderBy("record_id")) - 1
-    return (
-        queued.join(starts, run)
-        .withColumns({"turn": F.col("turn") + in_run, "send_index": F.col("send_index") + in_run})
-        .drop("queue", "slice_no")
+    runs = (
+        _with_queue(sliced)
+        .groupBy(*sheet, "slice_no", "queue")
+        .agg(F.min("record_id").alias("record_id"), F.count("*").alias("size"))
     )
+    start = F.struct("queue", F.struct("turn", "queue_rows", "send_index"))
+    # A slice has no more queues than the map has territories.
+    starts = F.map_from_entries(F.collect_list(start)).alias("starts")
+    return _with_places(runs, sheet, size=F.col("size")).groupBy(*sheet, "slice_no").agg(starts)
+
+
+def number_in_slices(sliced: DataFrame, sheet: list[str], starts: DataFrame) -> DataFrame:
+    """Number the queues of sheets of any size, with one shuffle and no task sorting a whole sheet.
+
+    Each slice is numbered like a sheet of its own, and then shifted to its ``slice_starts``.
+    A sheet that has only one slice needs none.
+    """
+    part = [*sheet, "slice_no"]
+    start, turn = F.try_element_at("starts", "queue"), F.col("turn")
+    shifted = {
+        "turn": F.coalesce(start["turn"] + turn, turn),
+        "queue_rows": F.coalesce(start["queue_rows"], "queue_rows"),
+        "send_index": F.coalesce(start["send_index"] + turn, "send_index"),
+    }
+    numbered = number_queues(sliced, part).join(starts, part, "left")
+    return numbered.withColumns(shifted).drop("slice_no", "starts")
 
 
 def _with_queue(matched: DataFrame) -> DataFrame:

@@ -12,12 +12,14 @@ from permitloom.sources.json_bodies import with_document
 
 HTTP_CREATED = 201
 SUCCESS = "success"
-ANSWER_SCHEMA = """struct<data: array<struct<
-    status: string,
+# The members of a result item. Each one that is read costs time, so most uses declare fewer.
+ITEM_STATUS = "status: string"
+WHOLE_ITEM = f"""
+    {ITEM_STATUS},
     code: string,
     message: string,
     details: struct<id: string, api_name: string, Created_By: struct<name: string>>
->>>"""
+"""
 
 
 def both_channels(push_responses: DataFrame, lead_responses: DataFrame) -> DataFrame:
@@ -28,7 +30,12 @@ def both_channels(push_responses: DataFrame, lead_responses: DataFrame) -> DataF
     )
 
 
-def read_answers(calls: DataFrame) -> DataFrame:
+def with_answer(calls: DataFrame, members: str) -> DataFrame:
+    """Add ``document``: each call's body, with these members of the items in its ``data``."""
+    return with_document(calls, f"struct<data: array<struct<{members}>>>")
+
+
+def read_answers(calls: DataFrame, members: str = ITEM_STATUS) -> DataFrame:
     """Replace each call's body by what it says.
 
     ``good`` tells whether the CRM took the call: status 201 with a readable body. ``items`` are a
@@ -37,7 +44,7 @@ def read_answers(calls: DataFrame) -> DataFrame:
     taken = F.col("http_status").eqNullSafe(HTTP_CREATED)
     succeeded = F.array_size(F.filter("items", is_success))
     return (
-        with_document(calls, ANSWER_SCHEMA)
+        with_answer(calls, members)
         .withColumns(
             {
                 "good": taken & F.isnotnull("document"),
@@ -64,7 +71,7 @@ def result_items(calls: DataFrame) -> DataFrame:
     item, invalid = F.col("item"), F.isnull("document")
     body_kind = F.when(F.isnotnull("pos"), "items").when(F.col("invalid"), "invalid")
     return (
-        with_document(calls, ANSWER_SCHEMA)
+        with_answer(calls, WHOLE_ITEM)
         .withColumns({"invalid": invalid, "invalid_body": F.when(invalid, F.col("body"))})
         .select("*", F.posexplode_outer("document.data").alias("pos", "item"))
         .select(

@@ -37,7 +37,7 @@ def has_dwelling() -> Column:
 
 def has_keyword(nature: Column, keywords: Sequence[str] = KEYWORDS) -> Column:
     """Whether a description contains a keyword, in any case and even inside another word."""
-    return contains_any(F.lower(nature), map(str.lower, keywords))
+    return contains_any(F.lower(nature), [keyword.lower() for keyword in keywords])
 
 
 def qualifies(dwelling_info: Column, nature: Column) -> Column:

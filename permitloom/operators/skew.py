@@ -13,6 +13,8 @@ from permitloom.sources.sizes import is_small
 # Bounds the broadcast list of salted keys. Any further key holds a negligible share of the
 # rows, and is joined whole like every ordinary key.
 MAX_SALTED_KEYS = 10_000
+# How many rows of a barely hot key are counted to recognise it.
+PROBES_PER_SALT = 100
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -27,13 +29,13 @@ def lookup_join(
     *,
     row_id: Sequence[str],
     how: str = "left",
-    key_counts: DataFrame | None = None,
+    probed: DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows to a lookup with one row per key, keeping or dropping rows by ``how``.
 
     A small lookup is broadcast. Otherwise the rows of each hot key are dealt out over several
     tasks by the columns ``row_id``, and only those keys' lookup rows are copied to meet them.
-    ``key_counts``, each key's ``count`` of rows, saves counting them here.
+    Hot keys are looked for in ``probed``, if that has the rows' keys and ids at a lower cost.
     """
     keys = list(keys)
     if is_small(lookup):
@@ -41,11 +43,9 @@ def lookup_join(
     if rows.isStreaming or is_small(rows):
         return rows.join(lookup, keys, how)
 
-    if key_counts is None:
-        key_counts = rows.groupBy(keys).count()
-    salts = F.broadcast(_salts_of_hot_keys(key_counts, keys))
-    salt_count = F.coalesce("salt_count", F.lit(1))
     row_hash = F.xxhash64(*row_id)
+    salts = F.broadcast(_salts_of_hot_keys(rows if probed is None else probed, keys, row_hash))
+    salt_count = F.coalesce("salt_count", F.lit(1))
     # Rows with a null key match nothing, so they may go to any task.
     unkeyed = reduce(operator.or_, map(F.isnull, keys))
     salt = F.when(unkeyed, row_hash).otherwise(F.pmod(row_hash, salt_count))
@@ -55,14 +55,18 @@ def lookup_join(
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 
 
-def _salts_of_hot_keys(key_counts: DataFrame, keys: list[str]) -> DataFrame:
-    spark = key_counts.sparkSession
-    rows_per_salt = settings.hot_group_rows(spark)
-    most_salts = F.lit(4 * settings.shuffle_partitions(spark))
-    salt_count = F.least(F.ceil(F.col("count") / rows_per_salt), most_salts)
-    hot = key_counts.where(F.col("count") > rows_per_salt)
-    hottest = hot.orderBy(F.desc("count"), *keys).limit(MAX_SALTED_KEYS)
-    return hottest.select(*keys, salt_count.alias("salt_count"))
+def _salts_of_hot_keys(rows: DataFrame, keys: list[str], row_hash: Column) -> DataFrame:
+    """Estimate the hot keys' sizes, which only decide where rows go, without shuffling every key.
+
+    The counted rows are picked by hash, so both sides of the join and any repeated task agree.
+    """
+    rows_per_salt = settings.hot_group_rows(rows.sparkSession)
+    most_salts = F.lit(4 * settings.shuffle_partitions(rows.sparkSession))
+    rows_per_probe = max(rows_per_salt // PROBES_PER_SALT, 1)
+    counts = rows.where(row_hash % rows_per_probe == 0).groupBy(keys).count()
+    salts_needed = F.ceil(F.col("count") * rows_per_probe / rows_per_salt)
+    hottest = counts.where(salts_needed > 1).orderBy(F.desc("count"), *keys).limit(MAX_SALTED_KEYS)
+    return hottest.select(*keys, F.least(salts_needed, most_salts).alias("salt_count"))
 
 
 def latest_per_key(

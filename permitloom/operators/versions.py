@@ -55,7 +55,7 @@ def revisions(permits: DataFrame) -> DataFrame:
     rows = keyed.where(F.isnotnull("permit_key")).select("permit_key", *VERSION_ORDER, content)
     hot = find_hot_groups(keyed, "permit_key", [F.unix_micros("loaded_at"), F.col("record_id")])
     if hot:
-        chained = _chain_in_slices(rows.withColumn("slice_no", F.when(hot.is_hot, hot.slice_no)))
+        chained = _chain_in_slices(rows.withColumn("slice_no", hot.slice_no), hot.is_hot)
     else:
         chained = _chain(rows, ["permit_key"])
 
@@ -87,12 +87,12 @@ def _chain(rows: DataFrame, group: list[str]) -> DataFrame:
     )
 
 
-def _chain_in_slices(rows: DataFrame) -> DataFrame:
+def _chain_in_slices(rows: DataFrame, is_hot: Column) -> DataFrame:
     """Chain each slice of a hot key alone, then hook it to the end of the slice before it."""
     group = ["permit_key", "slice_no"]
     in_time = Window.partitionBy("permit_key").orderBy("slice_no")
     hooks = (
-        rows.where(F.isnotnull("slice_no"))
+        rows.where(is_hot)
         .groupBy(group)
         .agg(F.count("*").alias("rows"), F.max_by("current", F.struct(VERSION_ORDER)).alias("last"))
         .select(

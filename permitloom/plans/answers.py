@@ -7,8 +7,7 @@ from permitloom.operators import leads, progress, pushes, responses
 from permitloom.operators.assignment import matched_permits
 from permitloom.operators.batches import BATCH_SIZE, batch_sizes
 from permitloom.operators.segments import with_segment
-from permitloom.operators.skew import lookup_join
-from permitloom.plans.common import permits_and_lookup, read_assigned, read_upload_facts
+from permitloom.plans.common import permits_and_lookup, read_assigned, read_log, read_upload_facts
 from permitloom.sources.inputs import Inputs
 from permitloom.sources.outputs import Outputs
 
@@ -39,7 +38,7 @@ def push_batch_outcomes(
     """Count the accepted and failed records of every batch, by the latest answer to it."""
     inputs = Inputs(spark, input_dir)
     batches = batch_sizes(matched_permits(*permits_and_lookup(inputs)), batch_size)
-    return pushes.batch_outcomes(batches, inputs.read("push_responses"))
+    return pushes.batch_outcomes(batches, read_log(inputs, "push_responses"))
 
 
 def push_summary(spark: SparkSession, input_dir: str, *, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -70,20 +69,21 @@ def lead_creation_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count for each upload how many of its leads the CRM created and confirmed."""
     inputs = Inputs(spark, input_dir)
     matched = matched_permits(*permits_and_lookup(inputs))
-    return leads.creation_totals(inputs.read("uploads"), matched, inputs.read("lead_responses"))
+    calls = read_log(inputs, "lead_responses")
+    return leads.creation_totals(inputs.read("uploads"), matched, calls)
 
 
 def created_lead_details(spark: SparkSession, input_dir: str) -> DataFrame:
     """List every created lead with its creator and what its first look-up showed."""
     inputs = Inputs(spark, input_dir)
-    created = leads.created_leads(inputs.read("lead_responses"))
+    created = leads.created_leads(read_log(inputs, "lead_responses"))
     return leads.first_seen_details(created, inputs.read("lead_details"))
 
 
 def owner_mismatch(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare the owner that each lead was assigned with the one that the CRM now shows."""
     inputs = Inputs(spark, input_dir)
-    created = leads.created_leads(inputs.read("lead_responses"))
+    created = leads.created_leads(read_log(inputs, "lead_responses"))
     return leads.compare_owners(created, read_assigned(inputs), inputs.read("lead_details"))
 
 
@@ -92,7 +92,7 @@ def record_lead_gaps(
 ) -> DataFrame:
     """Find the permits that reached the CRM as a record without a lead, or the reverse."""
     inputs = Inputs(spark, input_dir)
-    permits = leads.with_lead_calls(inputs.read("permits"), inputs.read("lead_responses"))
+    permits = leads.with_lead_calls(inputs.read("permits"), read_log(inputs, "lead_responses"))
     outcomes = _with_outcomes(read_assigned(inputs, batch_size), inputs)
     return progress.one_sided_permits(permits, outcomes)
 
@@ -103,15 +103,16 @@ def import_funnel(
     """Follow each month's permits from arrival to accepted records and created leads."""
     inputs = Inputs(spark, input_dir)
     segmented = with_segment(inputs.read("permits"))
-    permits = lookup_join(segmented, read_upload_facts(inputs), ["upload_id"], row_id=["record_id"])
     sent = read_assigned(inputs, batch_size, with_uploads=True).where("upload_valid")
-    answered = leads.with_lead_calls(_with_outcomes(sent, inputs), inputs.read("lead_responses"))
-    return progress.monthly_funnel(permits, answered)
+    answered = leads.with_lead_calls(_with_outcomes(sent, inputs), read_log(inputs, "lead_responses"))
+    return progress.monthly_funnel(segmented, read_upload_facts(inputs), answered)
 
 
 def _all_calls(inputs: Inputs) -> DataFrame:
-    return responses.both_channels(inputs.read("push_responses"), inputs.read("lead_responses"))
+    return responses.both_channels(
+        read_log(inputs, "push_responses"), read_log(inputs, "lead_responses")
+    )
 
 
 def _with_outcomes(sent: DataFrame, inputs: Inputs) -> DataFrame:
-    return pushes.with_record_outcome(sent, inputs.read("push_responses"))
+    return pushes.with_record_outcome(sent, read_log(inputs, "push_responses"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from permitloom.operators.assignment import assigned_permits
 from permitloom.operators.batches import BATCH_SIZE, with_batch_position
-from permitloom.operators.skew import broadcast_if_small
+from permitloom.operators.skew import broadcast_if_small, spread_if_small
 from permitloom.operators.territories import area_lookup
 from permitloom.operators.uploads import upload_facts, with_verdict
 from permitloom.sources.inputs import Inputs
@@ -21,6 +21,12 @@ def read_upload_facts(inputs: Inputs) -> DataFrame:
     return upload_facts(with_verdict(inputs.read("uploads")))
 
 
+def read_log(inputs: Inputs, table: str) -> DataFrame:
+    """A log of JSON bodies, which take far longer to parse than their stored size suggests."""
+    log = inputs.read(table)
+    return spread_if_small(log, row_id=log.columns[0])
+
+
 def permits_and_lookup(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     """The two tables that the functions of ``operators.assignment`` take."""
     return inputs.read("permits"), read_lookup(inputs)

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitloom.operators import crm_shapes, payloads
-from permitloom.operators.assignment import backlog_in_sending_order
+from permitloom.operators.assignment import backlog_in_sending_order, matched_permits
 from permitloom.operators.batches import BATCH_SIZE, batch_extent, rebatch, with_batch_position
 from permitloom.operators.crm_shapes import DEFAULT_RUN_STAMP
 from permitloom.operators.pushes import in_failed_batches
 from permitloom.operators.skew import spread_if_small
-from permitloom.plans.common import permits_and_lookup, read_assigned, with_their_cells
+from permitloom.plans.common import permits_and_lookup, read_assigned, read_log, with_their_cells
 from permitloom.sources.inputs import Inputs
 from permitloom.sources.outputs import Outputs, Table, materialize, side_by_side
 
@@ -125,7 +125,8 @@ def backlog_batches(
 
     Stores each permit's batch and position as ``backlog_positions``.
     """
-    ordered = backlog_in_sending_order(*permits_and_lookup(Inputs(spark, input_dir)))
+    matched = matched_permits(*permits_and_lookup(Inputs(spark, input_dir)))
+    ordered = backlog_in_sending_order(matched.select("record_id", "upload_id", "territory"))
     positions = with_batch_position(ordered, batch_size)
     stored = Outputs(spark, output_dir).write(
         "backlog_positions", positions.select("record_id", "upload_id", "batch_no", "pos")
@@ -149,7 +150,7 @@ def retry_batches(
     inputs = Inputs(spark, input_dir)
     sent = read_assigned(inputs, batch_size, with_uploads=True).where("upload_valid")
     positions = sent.select("record_id", "upload_id", "batch_no", "pos", "owner")
-    failed = materialize(in_failed_batches(positions, inputs.read("push_responses")))
+    failed = materialize(in_failed_batches(positions, read_log(inputs, "push_responses")))
     repacked = with_their_cells(rebatch(failed, batch_size), inputs)
     records = crm_shapes.permit_records(repacked, inputs.read("owner_ids"), run_stamp)
     table = Outputs(spark, output_dir).table(

@@ -15,7 +15,7 @@ from permitloom.operators.routing import having_disposition, route_permits
 from permitloom.operators.segments import segment_counts, with_segment
 from permitloom.operators.unmatched import alerts_per_upload
 from permitloom.operators.uploads import rejected_uploads, upload_facts, valid_uploads, with_verdict
-from permitloom.plans.common import permits_and_lookup, read_lookup
+from permitloom.plans.common import permits_and_lookup, read_log, read_lookup
 from permitloom.plans.exports import PayloadTables
 from permitloom.sources import sheet_files
 from permitloom.sources.inputs import Inputs
@@ -42,12 +42,13 @@ def permit_import_run(
     routed = export_sheets(checked, permits, inputs, outputs, batch_size, run_stamp)
 
     assigned = having_disposition(routed, "assigned")
-    outcomes = batch_outcomes(batch_sizes(assigned, batch_size), inputs.read("push_responses"))
+    batches = batch_sizes(assigned, batch_size)
+    outcomes = batch_outcomes(batches, read_log(inputs, "push_responses"))
     summary = progress.run_summary(
         checked,
         progress.routing_counts(routed),
         push_totals(checked, outcomes),
-        creation_totals(checked, assigned, inputs.read("lead_responses")),
+        creation_totals(checked, assigned, read_log(inputs, "lead_responses")),
     )
     return outputs.write("run_summary", summary)
 

@@ -92,7 +92,8 @@ def manual_assignment_merge(
 
 def backlog_owner_split(spark: SparkSession, input_dir: str) -> DataFrame:
     """Assign the whole backlog as one sheet, so that shared territories are even overall."""
-    split = assignment.backlog_by_territory(*permits_and_lookup(Inputs(spark, input_dir)))
+    matched = assignment.matched_permits(*permits_and_lookup(Inputs(spark, input_dir)))
+    split = assignment.backlog_by_territory(matched.select("record_id", "territory"))
     return split.select("record_id", "territory", "turn", "owner")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from permitloom.operators import lead_requests
 from permitloom.operators.batches import BATCH_SIZE
 from permitloom.operators.payloads import LEAD_TRIGGERS, batch_payload
-from permitloom.plans.common import read_assigned
+from permitloom.plans.common import read_assigned, read_log
 from permitloom.sources.inputs import Inputs
 from permitloom.sources.outputs import Outputs, cached, side_by_side
 
@@ -80,4 +80,4 @@ def request_permit_match(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _checked_requests(inputs: Inputs) -> DataFrame:
-    return lead_requests.check_requests(inputs.read("lead_requests"))
+    return lead_requests.check_requests(read_log(inputs, "lead_requests"))

@@ -15,7 +15,7 @@ from permitloom.operators.assignment import looked_up_permits
 from permitloom.operators.leads import latest_verdicts
 from permitloom.operators.segments import eligible_permits, has_dwelling, is_eligible
 from permitloom.operators.skew import spread_if_small
-from permitloom.plans.common import read_lookup
+from permitloom.plans.common import read_log, read_lookup
 from permitloom.sources.inputs import Inputs
 from permitloom.sources.outputs import Outputs, materialize, side_by_side
 
@@ -63,7 +63,7 @@ def lead_rejection_risk(
     Stores ``rejection_model``, ``rejection_risks`` and ``rejection_quality``.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    verdicts = materialize(latest_verdicts(inputs.read("lead_responses")))
+    verdicts = materialize(latest_verdicts(read_log(inputs, "lead_responses")))
     described = _permits(inputs).select("record_id", "loaded_at", cell_traits().alias("traits"))
     training = described.where(_loaded_before(split_day)).join(verdicts, "record_id")
     model = classifier.train(training, F.col("traits"), F.col("rejected"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from permitloom.functions.dates import utc_midnight
 from permitloom.operators import leads, versions
 from permitloom.operators.applicants import group_by_contact
-from permitloom.plans.common import read_assigned, with_their_cells
+from permitloom.plans.common import read_assigned, read_log, with_their_cells
 from permitloom.sources.history import History
 from permitloom.sources.inputs import Inputs
 from permitloom.sources.outputs import MergedTable, Outputs, side_by_side
@@ -28,13 +28,14 @@ class CurrentPermits:
     def upsert(self, delivery: DataFrame) -> None:
         """Merge permits in any order; rows that were merged before are skipped."""
         step = self.table.next_step()
-        keyed = versions.with_permit_key(self._merged.unseen(delivery, "record_id", step))
+        keyed = versions.with_permit_key(self._merged.unseen(delivery, ["record_id"], step))
         side_by_side(
             delivery.sparkSession,
-            lambda: self._merged.add(keyed.select("record_id", "loaded_at"), step),
+            lambda: self._merged.add(keyed.select("record_id", "loaded_at"), step, delivery),
             lambda: self._unkeyed.append(keyed.where(F.isnull("permit_key")), step),
         )
-        self.table.merge(versions.permit_entries(keyed.where(F.isnotnull("permit_key"))), step)
+        entries = versions.permit_entries(keyed.where(F.isnotnull("permit_key")))
+        self.table.merge(entries, step, delivery)
 
     def unkeyed(self) -> DataFrame:
         """The quarantined rows of all completed merges."""
@@ -97,7 +98,7 @@ def unsent_permits(spark: SparkSession, input_dir: str, output_dir: str | None =
     Stores them with all their columns as ``unsent_permits``, to be the next run's ``permits``.
     """
     inputs = Inputs(spark, input_dir)
-    permits, calls = inputs.read("permits"), inputs.read("lead_responses")
+    permits, calls = inputs.read("permits"), read_log(inputs, "lead_responses")
     chosen = leads.permits_without_lead(permits, read_assigned(inputs), calls)
     stored = Outputs(spark, output_dir).write("unsent_permits", with_their_cells(chosen, inputs))
     return stored.select(chosen.columns)
@@ -106,7 +107,7 @@ def unsent_permits(spark: SparkSession, input_dir: str, output_dir: str | None =
 def duplicate_leads(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the permits for which repeated rows or calls created more than one lead."""
     inputs = Inputs(spark, input_dir)
-    created = leads.created_leads(inputs.read("lead_responses"))
+    created = leads.created_leads(read_log(inputs, "lead_responses"))
     return leads.duplicated_permits(created, inputs.read("permits"))
 
 

@@ -11,7 +11,7 @@ from permitloom.operators.uploads import upload_facts, with_verdict
 from permitloom.plans.common import read_lookup
 from permitloom.plans.exports import PayloadTables
 from permitloom.sources.inputs import Inputs
-from permitloom.sources.outputs import Outputs
+from permitloom.sources.outputs import Outputs, cached
 from permitloom.sources.sizes import is_small
 
 
@@ -61,12 +61,9 @@ class ResumableExport:
             # Drops the finished uploads' rows at the scan, ahead of the shuffle.
             permits = permits.join(F.broadcast(facts), "upload_id", "left_semi")
         assigned = assigned_permits(permits, read_lookup(self.inputs), facts).where("upload_valid")
-        self._payloads.write(
-            with_batch_position(assigned, self.batch_size),
-            self.inputs.read("owner_ids"),
-            self.run_stamp,
-            self.finished.next_step(),
-        )
+        owner_ids, step = self.inputs.read("owner_ids"), self.finished.next_step()
+        with cached(with_batch_position(assigned, self.batch_size)) as placed:
+            self._payloads.write(placed, owner_ids, self.run_stamp, step)
 
     def record_batches(self) -> DataFrame:
         """The batch payloads of all finished uploads."""

@@ -12,7 +12,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 def small_input_bytes(spark: SparkSession) -> int:
     """Stored size up to which data may be broadcast and needs no check for hot groups."""
-    return int(spark.conf.get(SMALL_INPUT_BYTES, str(32 * 1024 * 1024)))
+    return int(spark.conf.get(SMALL_INPUT_BYTES, str(10 * 1024 * 1024)))
 
 
 def hot_group_rows(spark: SparkSession) -> int:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from permitloom.functions.dates import MICROS_PER_SECOND
 from permitloom.sources.outputs import Outputs
+from permitloom.sources.sizes import is_small
 
 
 class History:
@@ -18,9 +19,9 @@ class History:
         self._time = time
         self._table = outputs.merged_table(name, lambda rows: rows.sortWithinPartitions(time))
 
-    def add(self, rows: DataFrame, step: int) -> None:
-        """Note a step's rows, in place of any earlier try at that step."""
-        self._table.merge(rows, step)
+    def add(self, rows: DataFrame, step: int, delivery: DataFrame) -> None:
+        """Note the rows that a step's delivery brought, in place of any earlier try at the step."""
+        self._table.merge(rows, step, delivery)
 
     def near(self, rows: DataFrame, step: int, seconds: int = 0) -> DataFrame | None:
         """What came before the step, from ``seconds`` before the rows' first time to as long
@@ -36,7 +37,12 @@ class History:
         span = (F.timestamp_micros(F.lit(bound)) for bound in (first - margin, last + margin))
         return self._table.read(before=step).where(F.col(self._time).between(*span))
 
-    def unseen(self, rows: DataFrame, key: str, step: int) -> DataFrame:
-        """The rows whose ``key`` did not come before the step. A repeat has its original's time."""
+    def unseen(self, rows: DataFrame, keys: list[str], step: int) -> DataFrame:
+        """The rows whose keys did not come before the step. A repeat has its original's time."""
         seen = self.near(rows, step)
-        return rows if seen is None else rows.join(seen.select(key), key, "left_anti")
+        if seen is None:
+            return rows
+        if is_small(rows):
+            # A small delivery is taken to the history, which then need not be shuffled.
+            seen = seen.join(F.broadcast(rows.select(keys)), keys, "left_semi")
+        return rows.join(seen.select(keys), keys, "left_anti")

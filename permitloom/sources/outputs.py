@@ -147,13 +147,19 @@ class MergedTable(Table):
         super().__init__(spark, path)
         self.combine = combine
 
-    def merge(self, changes: DataFrame, step: int | None = None) -> None:
-        """Combine the changes with the stored rows."""
+    def merge(
+        self, changes: DataFrame, step: int | None = None, delivery: DataFrame | None = None
+    ) -> None:
+        """Combine the changes with the stored rows.
+
+        Changes are taken to be as large as all that they read. If that includes large stored
+        tables, pass the ``delivery`` that brought them, whose size then counts instead.
+        """
         self._stored_schema = changes.schema
         parts = self._live_parts(before=step)
         if not parts:
             self.replace(self.combine(changes), step)
-        elif self._worth_rewriting(parts, changes):
+        elif self._worth_rewriting(parts, changes if delivery is None else delivery):
             self.replace(self.combine(self._load(parts).unionByName(changes)), step)
         else:
             self.append(self.combine(changes), step)

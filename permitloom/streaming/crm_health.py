@@ -1,20 +1,25 @@
 """Streaming jobs that watch both logs of the CRM's answers."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from permitloom.functions.dates import MICROS_PER_SECOND, utc_day, utc_hour
 from permitloom.functions.numbers import floor_div
 from permitloom.operators.responses import both_channels, read_answers
+from permitloom.sources.history import History
 from permitloom.sources.inputs import Inputs
-from permitloom.sources.outputs import Outputs
-from permitloom.streaming.runner import first_sightings, run_stream, summed
+from permitloom.sources.outputs import MergedTable, Outputs, cached, side_by_side
+from permitloom.streaming.runner import run_stream, summed
 
 HTTP_TOO_MANY_REQUESTS = 429
 HTTP_SERVER_ERROR = 500
 # A failing call belongs to the same outage as one at most this long before it.
 OUTAGE_GAP_SECONDS = 300
 
+_CALL_KEY = ["channel", "call_id"]
+
 
 def stream_push_health(
     spark: SparkSession,
@@ -24,21 +29,20 @@ def stream_push_health(
     max_files_per_batch: int | None = None,
     poll_interval: str | None = None,
 ) -> DataFrame:
-    """Keep ``hourly_health``: how many calls and items of each channel succeed in each UTC hour."""
+    """Keep ``hourly_health``: how many calls and items of each channel succeed in each UTC hour.
+
+    Repeats are recognised by the ids in ``counted_calls``.
+    """
     outputs = Outputs(spark, output_dir)
-    calls = read_answers(_calls(Inputs(spark, input_dir), max_files_per_batch)).select(
-        "channel", "call_id", "sent_at", "good", "succeeded", "failed"
-    )
-    counts = first_sightings(calls).select(
-        "channel",
-        utc_hour(F.col("sent_at")).alias("hour_start"),
-        F.lit(1).cast("bigint").alias("calls"),
-        (~F.col("good")).cast("bigint").alias("failed_calls"),
-        F.col("succeeded").alias("items_succeeded"),
-        F.col("failed").alias("items_failed"),
-    )
+    seen = History(outputs, "counted_calls", "sent_at")
     hourly = outputs.merged_table("hourly_health", hourly_totals)
-    run_stream(counts, hourly.merge, outputs, "hourly_health", poll_interval)
+
+    def take_in(arrived: DataFrame, step: int) -> None:
+        calls = read_answers(arrived).select(*_CALL_KEY, "sent_at", "good", "succeeded", "failed")
+        _merge_new_calls(calls, _as_hourly_counts, hourly, seen, step)
+
+    stream = _calls(Inputs(spark, input_dir), max_files_per_batch)
+    run_stream(stream, take_in, outputs, "hourly_health", poll_interval)
     return hourly.read()
 
 
@@ -53,22 +57,57 @@ def stream_crm_outages(
     """Keep ``outages``: the runs of unanswered, throttled or crashed calls, to be sent again.
 
     Each new failing call is an outage of no length, merged with the stored ones. So a late call
-    can extend an outage or join two.
+    can extend an outage or join two. Repeats are recognised by the ids in ``failing_calls``.
     """
     outputs = Outputs(spark, output_dir)
+    seen = History(outputs, "failing_calls", "sent_at")
+    outages = outputs.merged_table("outages", join_outages)
+
+    def take_in(calls: DataFrame, step: int) -> None:
+        _merge_new_calls(calls, _as_outages, outages, seen, step)
+
     status = F.col("http_status")
     failing = _calls(Inputs(spark, input_dir), max_files_per_batch).where(
         status.isNull() | (status == HTTP_TOO_MANY_REQUESTS) | (status >= HTTP_SERVER_ERROR)
     )
-    moments = first_sightings(failing.select("channel", "call_id", "sent_at")).select(
+    run_stream(failing.select(*_CALL_KEY, "sent_at"), take_in, outputs, "outages", poll_interval)
+    return outages.read()
+
+
+def _merge_new_calls(
+    calls: DataFrame,
+    as_changes: Callable[[DataFrame], DataFrame],
+    table: MergedTable,
+    seen: History,
+    step: int,
+) -> None:
+    """Merge each call once. Streaming state would have to hold every id for ever to do that."""
+    with cached(seen.unseen(calls.distinct(), _CALL_KEY, step)) as new:
+        side_by_side(
+            table.spark,
+            lambda: seen.add(new.select(*_CALL_KEY, "sent_at"), step, calls),
+            lambda: table.merge(as_changes(new), step, calls),
+        )
+
+
+def _as_hourly_counts(calls: DataFrame) -> DataFrame:
+    return calls.select(
+        "channel",
+        utc_hour(F.col("sent_at")).alias("hour_start"),
+        F.lit(1).cast("bigint").alias("calls"),
+        (~F.col("good")).cast("bigint").alias("failed_calls"),
+        F.col("succeeded").alias("items_succeeded"),
+        F.col("failed").alias("items_failed"),
+    )
+
+
+def _as_outages(calls: DataFrame) -> DataFrame:
+    return calls.select(
         F.col("sent_at").alias("started_at"),
         F.col("sent_at").alias("ended_at"),
         (F.col("channel") == "record").cast("bigint").alias("batch_calls"),
         (F.col("channel") == "lead").cast("bigint").alias("lead_calls"),
     )
-    outages = outputs.merged_table("outages", join_outages)
-    run_stream(moments, outages.merge, outputs, "outages", poll_interval)
-    return outages.read()
 
 
 def hourly_totals(counts: DataFrame) -> DataFrame:

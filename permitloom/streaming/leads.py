@@ -33,8 +33,8 @@ def stream_lead_confirmation(
             events = new if near is None else confirmations.with_earlier_events(new, near)
             side_by_side(
                 spark,
-                lambda: history.add(new, step),
-                lambda: confirmed.merge(confirmations.pair_events(events), step),
+                lambda: history.add(new, step, arrived),
+                lambda: confirmed.merge(confirmations.pair_events(events), step, arrived),
             )
 
     stream = confirmations.lead_events(
@@ -65,13 +65,13 @@ def stream_lead_requests(
     daily = outputs.merged_table("daily_leads", daily_totals)
 
     def take_in(requests: DataFrame, step: int) -> None:
-        new = seen.unseen(lead_requests.check_requests(requests), "request_id", step)
+        new = seen.unseen(lead_requests.check_requests(requests), ["request_id"], step)
         with cached(new):
             leads, *_ = side_by_side(
                 spark,
                 lambda: accepted.append(lead_requests.posted_leads(new), step),
                 lambda: quarantined.append(lead_requests.rejected_requests(new), step),
-                lambda: seen.add(new.select("request_id", "received_at"), step),
+                lambda: seen.add(new.select("request_id", "received_at"), step, requests),
             )
         daily.merge(lead_requests.daily_counts(leads), step)
 

@@ -37,22 +37,6 @@ def run_stream(
         handle(outputs.spark.createDataFrame([], stream.schema), 0)
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each different row of a narrow stream once, in the micro-batch that first brings it.
-
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregate folds them before
-    the shuffle, and a row is new while only one micro-batch's clock has been seen with it.
-    """
-    clock = F.col("batch_clock")
-    return (
-        stream.withColumn("batch_clock", F.current_timestamp())
-        .groupBy(stream.columns)
-        .agg((F.min(clock) == F.max(clock)).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-
-
 def summed(rows: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key, with every other column added up."""
     counts = (F.sum(column).alias(column) for column in rows.columns if column not in keys)
