@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from permitloom.functions.text import computed_once, contains_any, is_blank, single_spaced, trim
+from permitloom.functions.sharing import computed_once
+from permitloom.functions.text import contains_any, is_blank, single_spaced, trim
 
 MAX_FIRST_NAME = 40
 # Parts of a long name that mark it as a firm's.

@@ -1,0 +1,11 @@
+"""Using one value in several places of an expression."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. Spark would compute the value anew in each branch or loop that needs it."""
+    return F.transform(F.array(value), use)[0]

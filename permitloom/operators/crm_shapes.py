@@ -3,6 +3,9 @@
 A *permit record* always has all its fields, as text. A *lead* leaves out what is blank and has
 numeric counts. They clean the same cells by different rules. Each column is named after its CRM
 field, in lower case.
+
+Either projection is too long for the JVM to compile as one method. Because it contains a lambda,
+Spark keeps it out of whole-stage code generation and splits it into short ones.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +19,8 @@ from permitloom.functions.numbers import (
     first_digits,
     first_number,
 )
-from permitloom.functions.text import blank_to_null, clean, computed_once, or_empty, trim
+from permitloom.functions.sharing import computed_once
+from permitloom.functions.text import blank_to_null, clean, or_empty, trim
 from permitloom.operators.skew import lookup_join
 from permitloom.sources.schemas import with_all_sheet_columns
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from permitloom import settings
+from permitloom.functions.sharing import computed_once
 from permitloom.sources.sizes import is_small
 
 PROBES_PER_PARTITION = 256
@@ -83,11 +84,14 @@ def _slice_no(order: Sequence[Column], positions: Sequence[tuple]) -> Column:
     """How many cuts lie at or before a row, by binary search."""
     cuts = sorted(positions)[PROBES_PER_SLICE::PROBES_PER_SLICE]
     sorted_cuts = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    position = F.array(*(column.cast("bigint") for column in order))
-    strides = F.lit([2**bit for bit in range(len(cuts).bit_length(), -1, -1)])
+    strides = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length() or 1))])
+
+    def search(position: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            reached = F.try_element_at(sorted_cuts, passed + stride) <= position
+            return F.when(reached, passed + stride).otherwise(passed)
 
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(sorted_cuts, passed + stride - 1) <= position
-        return F.when(reached, passed + stride).otherwise(passed)
+        return F.aggregate(strides, F.lit(0), advance)
 
-    return F.coalesce(F.aggregate(strides, F.lit(0), advance), F.lit(0))
+    position = F.array(*(column.cast("bigint") for column in order))
+    return F.coalesce(computed_once(position, search), F.lit(0))

@@ -20,8 +20,12 @@ _NOBODY = "nobody"
 
 
 def number_queues(matched: DataFrame, sheet: list[str]) -> DataFrame:
-    """Number the queues of each sheet in one task. The result is partitioned by ``sheet``."""
-    return _with_places(_with_queue(matched).repartition(*sheet), sheet, size=F.lit(1))
+    """Number the queues of each sheet in one task.
+
+    The result starts with the ``sheet`` columns and is partitioned by them.
+    """
+    grouped = matched.select(*sheet, *matched.drop(*sheet).columns).repartition(*sheet)
+    return _with_places(_with_queue(grouped), sheet, size=F.lit(1))
 
 
 def slice_starts(sliced: DataFrame, sheet: list[str]) -> DataFrame:

@@ -16,7 +16,8 @@ def route_permits(
 
     That is the first of ``rejected`` (the upload is unknown or invalid), ``ineligible``,
     ``unmatched`` and ``assigned``. Only assigned rows have ``territory``, ``owner``, ``batch_no``
-    and ``pos``, and their owner replaces the sheet's own ``sales_person``.
+    and ``pos``, and their owner replaces the sheet's own ``sales_person``. ``send_index`` numbers
+    them in sending order and goes on through the upload's other rows in sheet order.
     """
 
     def match_eligible(rows: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def route_permits(
         .withColumn("disposition", disposition)
         .withColumns({column: F.when(is_assigned, F.col(column)) for column in placement})
         .withColumn("sales_person", F.coalesce("owner", "sales_person"))
-        .drop("turn", "seat", "send_index", "upload_valid")
+        .drop("turn", "seat", "upload_valid")
     )
 
 

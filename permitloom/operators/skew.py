@@ -100,11 +100,11 @@ def _one_row_per_key(
     return rows.groupBy(*keys).agg(chosen, *named_totals).select(*keys, "chosen.*", *totals)
 
 
-def spread_if_small(rows: DataFrame, row_id: str) -> DataFrame:
+def spread_if_small(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small input ahead of costly row work.
 
     Small files are read by one or two tasks. Large input is split well enough as it is.
     """
     if not is_small(rows):
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, row_id)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

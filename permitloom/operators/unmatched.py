@@ -11,6 +11,8 @@ from permitloom.functions.dates import utc_month
 SKETCH_PRECISION = 14
 # The frequent-items sketch errs by at most this many rows per row and counter.
 _COUNTER_ERROR = 3.5
+# The tasks' sketches are merged in this many lots first, so that no task receives them all.
+_SKETCH_LOTS = 1000
 
 
 def alerts_per_upload(looked_up: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -74,10 +76,18 @@ def frequent_keys(unmatched: DataFrame, share: float, tolerance: float) -> DataF
     key = F.nullif("area_key", F.lit(""))
     most_keys = math.ceil(1 / (share - tolerance)) + 1
     counters = max(most_keys, math.ceil(_COUNTER_ERROR / (tolerance / 2)))
-    commonest = F.call_function("approx_top_k", key, F.lit(most_keys), F.lit(counters))
+    sketch = F.call_function("approx_top_k_accumulate", key, F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", "sketch", F.lit(counters))
+    commonest = F.call_function("approx_top_k_estimate", merged, F.lit(most_keys))
     frequent = F.col("estimated_rows") >= F.col("total_rows") * (share - tolerance / 2)
     return (
-        unmatched.agg(commonest.alias("commonest"), F.count(key).alias("total_rows"))
+        unmatched.select("area_key")
+        .withColumn("lot", F.spark_partition_id() % _SKETCH_LOTS)
+        .groupBy("lot")
+        .agg(sketch.alias("sketch"), F.count(key).alias("rows"))
+        # Without a group, a task that has no sketches would try to send an empty one, and fail.
+        .groupBy(F.lit("all").alias("lots"))
+        .agg(commonest.alias("commonest"), F.sum("rows").alias("total_rows"))
         .select(F.inline("commonest").alias("area_key", "estimated_rows"), "total_rows")
         .where(F.isnotnull("area_key") & frequent)
     )

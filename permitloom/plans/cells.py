@@ -52,4 +52,4 @@ def permit_dates(spark: SparkSession, input_dir: str) -> DataFrame:
 def field_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
     """Profile every sheet column by month, keeping nulls, blanks and null words apart."""
     permits = Inputs(spark, input_dir).read("permits")
-    return monthly_completeness(spread_if_small(permits, "record_id"))
+    return monthly_completeness(spread_if_small(permits))

@@ -9,6 +9,7 @@ from permitloom.operators.territories import area_lookup
 from permitloom.operators.uploads import upload_facts, with_verdict
 from permitloom.sources.inputs import Inputs
 from permitloom.sources.outputs import materialize
+from permitloom.sources.sheet_files import read_landing_folder
 
 
 def read_lookup(inputs: Inputs) -> DataFrame:
@@ -23,8 +24,14 @@ def read_upload_facts(inputs: Inputs) -> DataFrame:
 
 def read_log(inputs: Inputs, table: str) -> DataFrame:
     """A log of JSON bodies, which take far longer to parse than their stored size suggests."""
-    log = inputs.read(table)
-    return spread_if_small(log, row_id=log.columns[0])
+    return spread_if_small(inputs.read(table))
+
+
+def read_landed_files(inputs: Inputs, landing_dir: str | None) -> DataFrame:
+    """The files in the landing folder or, without one, in the table ``sheet_files``."""
+    if landing_dir:
+        return read_landing_folder(inputs.spark, landing_dir)
+    return inputs.read("sheet_files")
 
 
 def permits_and_lookup(inputs: Inputs) -> tuple[DataFrame, DataFrame]:

@@ -106,7 +106,7 @@ def sparse_permit_json(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write every sheet row to ``sparse_permits`` as a JSON record without its null cells."""
-    permits = spread_if_small(Inputs(spark, input_dir).read("permits"), "record_id")
+    permits = spread_if_small(Inputs(spark, input_dir).read("permits"))
     table = Outputs(spark, output_dir).table(
         "sparse_permits", file_format="json", schema=SPARSE_RECORDS_SCHEMA
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from permitloom.operators import progress
 from permitloom.operators.assignment import looked_up_permits
-from permitloom.operators.batches import BATCH_SIZE, batch_sizes
+from permitloom.operators.batches import BATCH_SIZE, batch_number, batch_sizes
 from permitloom.operators.crm_shapes import DEFAULT_RUN_STAMP
 from permitloom.operators.leads import creation_totals
 from permitloom.operators.pushes import batch_outcomes, push_totals
@@ -15,7 +15,13 @@ from permitloom.operators.routing import having_disposition, route_permits
 from permitloom.operators.segments import segment_counts, with_segment
 from permitloom.operators.unmatched import alerts_per_upload
 from permitloom.operators.uploads import rejected_uploads, upload_facts, valid_uploads, with_verdict
-from permitloom.plans.common import permits_and_lookup, read_log, read_lookup
+from permitloom.plans.common import (
+    permits_and_lookup,
+    read_landed_files,
+    read_log,
+    read_lookup,
+    read_upload_facts,
+)
 from permitloom.plans.exports import PayloadTables
 from permitloom.sources import sheet_files
 from permitloom.sources.inputs import Inputs
@@ -70,13 +76,8 @@ def sheet_file_import(
     ``export_sheets``, a file's id serves as ``upload_id`` and a row's number as ``record_id``.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    if landing_dir:
-        landed = sheet_files.read_landing_folder(spark, landing_dir)
-    else:
-        landed = inputs.read("sheet_files")
-    workbooks = sheet_files.workbook_grid(sheet_files.with_extension(landed, ".xlsx"), sheet_name)
-    grid = workbooks.unionByName(sheet_files.csv_grid(sheet_files.with_extension(landed, ".csv")))
-    mapped = materialize(sheet_files.map_to_sheet_columns(grid, null_tokens))
+    landed = read_landed_files(inputs, landing_dir)
+    mapped = materialize(sheet_files.read_sheets(landed, sheet_name, null_tokens))
 
     as_upload = {"file_id": "upload_id", "file_name": "file_path", "row_no": "record_id"}
     verdicts = sheet_files.file_verdicts(mapped)
@@ -101,6 +102,34 @@ def import_notices(spark: SparkSession, input_dir: str, output_dir: str | None =
     return Outputs(spark, output_dir).write("notices", progress.notices(reports, alerts))
 
 
+def review_workbooks(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    rows_per_file: int = 10_000,
+) -> DataFrame:
+    """Hand back each valid upload's assigned, unmatched and ineligible rows as workbooks.
+
+    They go with the ``import_notices`` to people who work in spreadsheets. Assigned rows are in
+    sending order and name their owner; a long upload is cut into parts. ``review_workbooks`` stores
+    the files with the columns of ``sheet_files``, so corrected ones can be imported again.
+    """
+    inputs = Inputs(spark, input_dir)
+    permits = inputs.read("permits", required=REQUIRED_COLUMNS)
+    routed = route_permits(permits, read_upload_facts(inputs), read_lookup(inputs))
+    rows = routed.where(F.col("disposition") != "rejected").withColumn(
+        "part", batch_number(F.col("send_index"), rows_per_file)
+    )
+    file_key = ["upload_id", "disposition", "part"]
+    file_name = F.format_string("upload-%d-%s-%d.xlsx", *file_key)
+    workbooks = sheet_files.pack_workbooks(rows, file_key, "send_index").withColumns(
+        {"file_id": F.xxhash64(file_name), "file_name": file_name}
+    )
+    stored = Outputs(spark, output_dir).write("review_workbooks", workbooks)
+    return stored.select(*file_key, "file_name", "permits")
+
+
 def export_sheets(
     checked: DataFrame,
     permits: DataFrame,

@@ -4,6 +4,7 @@ from permitloom.plans.answers_sql import LEAD_CREATION_SUMMARY, PUSH_SUMMARY
 from permitloom.plans.intake_sql import VALID_UPLOAD_IDS, VALIDATE_UPLOADS
 from permitloom.plans.segmentation_sql import SEGMENT_REPORT
 from permitloom.plans.unmatched_areas_sql import UNMATCHED_AREA_REPORT
+from permitloom.streaming.permits_sql import STREAM_PERMIT_IMPORT
 
 PERMIT_IMPORT_RUN = f"""
 WITH figures AS (
@@ -56,3 +57,15 @@ SELECT * FROM (
 )
 WHERE upload_id IN ({VALID_UPLOAD_IDS})
 """
+
+REVIEW_WORKBOOKS = f"""
+WITH numbered AS (
+    SELECT *, row_number()
+        OVER (PARTITION BY upload_id ORDER BY batch_no NULLS LAST, pos, record_id) - 1 AS place
+    FROM ({STREAM_PERMIT_IMPORT}) WHERE disposition <> 'rejected'
+)
+SELECT upload_id, disposition, place // 10000 AS part,
+    printf('upload-%d-%s-%d.xlsx', upload_id, disposition, place // 10000) AS file_name,
+    count(*) AS permits
+FROM numbered GROUP BY ALL
+"""

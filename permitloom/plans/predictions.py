@@ -3,6 +3,8 @@
 Each trains on the permits loaded before ``split_day`` and measures itself on the later ones.
 """
 
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from permitloom.sources.inputs import Inputs
 from permitloom.sources.outputs import Outputs, materialize, side_by_side
 
 SPLIT_DAY = "2024-07-01"
+# From this probability on, missing dwelling information is taken for a mistake.
+REVIEW_SCORE = 0.5
 
 
 def owner_suggestion(
@@ -90,22 +94,22 @@ def missing_dwelling_review(
     with all their columns in ``permits_to_review``.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    described = _permits(inputs).select(
+    permits, earlier = _permits(inputs), _loaded_before(split_day)
+    model = classifier.train(permits.where(earlier), _description_words(), has_dwelling())
+    outputs.save_model("dwelling_model", model)
+
+    scored = classifier.with_probability(permits, model, _description_words(), "score")
+    is_likely = F.col("score") >= REVIEW_SCORE
+    scores = scored.select(
         "record_id",
-        F.when(_loaded_before(split_day), "train").otherwise("test").alias("role"),
+        F.when(earlier, "train").otherwise("test").alias("role"),
         has_dwelling().alias("has_dwelling"),
         is_eligible().alias("eligible"),
-        word_set(folded(F.col("nature"))).alias("words"),
-    )
-    training = described.where(F.col("role") == "train")
-    model = classifier.train(training, F.col("words"), F.col("has_dwelling"))
-    outputs.save_model("dwelling_model", model)
-
-    scored = classifier.with_probability(described, model, F.col("words"), "score").drop("words")
-    review = ~F.col("eligible") & (F.col("score") >= 0.5)
-    stored = outputs.write("dwelling_scores", scored.withColumn("review", review))
-    flags = stored.where("review").select("record_id", "score")
-    flagged = inputs.read("permits").join(flags, "record_id")
+        "score",
+    ).withColumn("review", ~F.col("eligible") & is_likely)
+    stored = outputs.write("dwelling_scores", scores)
+    # Scoring the ineligible permits again costs less than shuffling all cells to their scores.
+    flagged = scored.where(~is_eligible() & is_likely)
     quality = classifier.area_under_curve(_tested(stored), "score", "has_dwelling")
     side_by_side(
         spark,
@@ -146,8 +150,32 @@ def dwelling_unit_estimate(
     return stored
 
 
+def score_permits(spark: SparkSession, input_dir: str, *, model_dir: str) -> DataFrame:
+    """Score new permits with the stored models, without training again.
+
+    ``model_dir`` is the output folder on which the four other jobs have run. Each permit gets its
+    ``risk``, ``dwelling_score``, ``estimated_units``, ``suggested_territory`` and ``confidence``.
+    """
+    models = Outputs(spark, model_dir)
+    rejection = LogisticRegressionModel.load(models.latest_model("rejection_model"))
+    dwelling = LogisticRegressionModel.load(models.latest_model("dwelling_model"))
+    units = LinearRegressionModel.load(models.latest_model("unit_model"))
+    permits = _permits(Inputs(spark, input_dir))
+    permits = classifier.with_probability(permits, rejection, cell_traits(), "risk")
+    permits = classifier.with_probability(permits, dwelling, _description_words(), "dwelling_score")
+    return territory_rules.suggest_territories(
+        unit_estimator.with_estimate(permits, units),
+        models.table("territory_rules").read(),
+        keep=["risk", "dwelling_score", "estimated_units"],
+    )
+
+
+def _description_words() -> Column:
+    return word_set(folded(F.col("nature")))
+
+
 def _permits(inputs: Inputs) -> DataFrame:
-    return spread_if_small(inputs.read("permits"), "record_id")
+    return spread_if_small(inputs.read("permits"))
 
 
 def _loaded_before(day: str) -> Column:

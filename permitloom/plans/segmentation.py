@@ -8,7 +8,7 @@ from permitloom.operators.profiling import keyword_effects
 from permitloom.operators.segments import KEYWORDS, SEGMENT_COLUMNS, segment_counts, with_segment
 from permitloom.operators.skew import lookup_join
 from permitloom.sources.inputs import Inputs
-from permitloom.sources.outputs import Outputs
+from permitloom.sources.outputs import Outputs, materialize
 
 
 def segment_permits(
@@ -37,8 +37,10 @@ def segment_report(spark: SparkSession, input_dir: str, output_dir: str | None =
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     uploads = inputs.read("uploads")
     permits = inputs.read("permits", required=SEGMENT_COLUMNS)
+    # The known uploads are soon too many to broadcast, but the unknown ones hardly ever are.
+    strays = permits.select("upload_id").distinct().join(uploads, "upload_id", "left_anti")
     reported = lookup_join(
-        permits, uploads.select("upload_id"), ["upload_id"], row_id=["record_id"], how="left_semi"
+        permits, materialize(strays), ["upload_id"], row_id=["record_id"], how="left_anti"
     )
     stored = outputs.write("segment_report_rows", with_segment(reported), partition_by=["segment"])
     return outputs.write("segment_report", segment_counts(uploads, stored))

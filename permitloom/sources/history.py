@@ -25,7 +25,7 @@ class History:
 
     def near(self, rows: DataFrame, step: int, seconds: int = 0) -> DataFrame | None:
         """What came before the step, from ``seconds`` before the rows' first time to as long
-        after their last. None if there are no earlier steps or no rows.
+        after their last. None if there is nothing, which spares the caller a join.
         """
         if not self._table.exists(before=step):
             return None
@@ -35,7 +35,8 @@ class History:
             return None
         margin = seconds * MICROS_PER_SECOND
         span = (F.timestamp_micros(F.lit(bound)) for bound in (first - margin, last + margin))
-        return self._table.read(before=step).where(F.col(self._time).between(*span))
+        earlier = self._table.read(before=step).where(F.col(self._time).between(*span))
+        return None if earlier.isEmpty() else earlier
 
     def unseen(self, rows: DataFrame, keys: list[str], step: int) -> DataFrame:
         """The rows whose keys did not come before the step. A repeat has its original's time."""

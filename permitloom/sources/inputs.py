@@ -7,57 +7,72 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from permitloom.sources import files
+from permitloom.sources.outputs import Outputs
 from permitloom.sources.schemas import SHEET_HEADERS, TABLE_SCHEMAS, require_columns
 
 FORMATS = ("parquet", "orc", "json", "csv")
+_STORED = "stored"
 _CSV_OPTIONS = {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"'}
 
 
 class Inputs:
-    """A folder that holds each input table as the file or folder ``<table>.<format>``."""
+    """The folder of the input tables, or several separated by commas, of which the first counts.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    A table is the file or folder ``<table>.<format>``, or one that a job has stored in the folder.
+    """
+
+    def __init__(self, spark: SparkSession, folders: str):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.folders = [folder.rstrip("/") for folder in str(folders).split(",")]
 
     def read(self, table: str, required: Sequence[str] = ()) -> DataFrame:
         """The table in its declared schema.
 
         A column that the files lack reads as null, unless it is ``required``: then reading fails.
         """
-        path, file_format = self._locate(table)
+        folder, file_format = self._locate(table)
+        if file_format == _STORED:
+            paths, file_format = Outputs(self.spark, folder).table(table).folders(), "parquet"
+        else:
+            paths = [f"{folder}/{table}.{file_format}"]
         if file_format == "csv":
-            return self._read_csv(table, path, required)
+            return self._read_csv(table, paths, required)
         if required:
-            require_columns(self.spark.read.load(path, format=file_format), required)
-        return self.spark.read.load(path, format=file_format, schema=TABLE_SCHEMAS[table])
+            require_columns(self.spark.read.load(paths, format=file_format), required)
+        return self.spark.read.load(paths, format=file_format, schema=TABLE_SCHEMAS[table])
 
     def stream(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that picks up the files added to it."""
-        path, file_format = self._locate(table)
+        folder, file_format = self._locate(table)
         if file_format == "csv":
-            raise ValueError(f"{path} cannot be streamed, as CSV files may differ in column order")
+            raise ValueError(f"'{table}' cannot be streamed: CSV files may differ in column order")
+        if file_format == _STORED:
+            raise ValueError(f"'{table}' cannot be streamed: a job may replace what it has stored")
         # A stream takes a folder or a pattern, and this pattern fits a single file as well.
         return self.spark.readStream.load(
-            f"{self.folder}/{{{table}}}.{file_format}",
+            f"{folder}/{{{table}}}.{file_format}",
             format=file_format,
             schema=TABLE_SCHEMAS[table],
             **({"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}),
         )
 
     def _locate(self, table: str) -> tuple[str, str]:
-        for file_format in FORMATS:
-            path = f"{self.folder}/{table}.{file_format}"
-            if files.exists(self.spark, path):
-                return path, file_format
+        """The first folder that has the table, and the table's format there."""
+        for folder in self.folders:
+            for file_format in FORMATS:
+                if files.exists(self.spark, f"{folder}/{table}.{file_format}"):
+                    return folder, file_format
+            if Outputs(self.spark, folder).table(table).exists():
+                return folder, _STORED
         raise FileNotFoundError(
-            f"{self.folder} has no table '{table}' in any of the formats {', '.join(FORMATS)}"
+            f"There is no table '{table}' in {', '.join(self.folders)}, "
+            f"neither stored by a job nor as {', '.join(FORMATS)}"
         )
 
-    def _read_csv(self, table: str, path: str, required: Sequence[str]) -> DataFrame:
+    def _read_csv(self, table: str, paths: list[str], required: Sequence[str]) -> DataFrame:
         """Match columns by column name or sheet header; a given schema would match by position."""
         columns_by_header = {header: column for column, header in SHEET_HEADERS.items()}
-        text = self.spark.read.options(**_CSV_OPTIONS).csv(path)
+        text = self.spark.read.options(**_CSV_OPTIONS).csv(paths)
         text = text.toDF(*(columns_by_header.get(name, name) for name in text.columns))
         require_columns(text, required)
         return text.select(

@@ -160,7 +160,7 @@ class MergedTable(Table):
         if not parts:
             self.replace(self.combine(changes), step)
         elif self._worth_rewriting(parts, changes if delivery is None else delivery):
-            self.replace(self.combine(self._load(parts).unionByName(changes)), step)
+            self.replace(self.combine(changes.unionByName(self._load(parts))), step)
         else:
             self.append(self.combine(changes), step)
 

@@ -1,12 +1,14 @@
 """Landed workbooks and CSV exports, each with a header row of its own, as rows of one table.
 
-Both formats are first read into *grid rows*: ``file_id``, ``file_name``, ``row_no`` from 1,
-``cells``, the file's ``headers`` and, if it cannot be read, its ``fault``. Every file has a row 1,
-so that it can be checked even if it is empty.
+Both formats are first read into *grid rows*: ``file_id``, ``file_name``, ``row_no`` from 1 and
+``cells``, with the file's ``outcome``, the ``places`` of the sheet columns among its cells and, if
+it cannot be read, its ``fault``. Every file, even an empty one, has a row 1 with its ``headers``.
 """
 
-import itertools
+import operator
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from permitloom import settings
-from permitloom.sources import xlsx
+from permitloom.sources import xlsx, xlsx_writer
 from permitloom.sources.schemas import (
     SHEET_COLUMNS,
     SHEET_HEADERS,
@@ -24,16 +26,18 @@ from permitloom.sources.schemas import (
     missing_header_message,
 )
 
+WORKBOOK, CSV = ".xlsx", ".csv"
 # What spreadsheet programs and exports write for a missing value.
 NULL_TOKENS = ("NA", "N/A", "n/a", "#N/A", "NULL", "null", "None", "NaN", "nan")
 
-_GRID_SCHEMA = (
-    "file_id bigint, file_name string, row_no bigint, cells array<string>, "
-    "headers array<string>, fault string"
+# Files travel in chunks of rows, so that headers are matched once for many rows and a long file
+# needs no huge row.
+_ROWS_PER_CHUNK = 1000
+_CHUNKS_PER_ARROW_BATCH = 50
+_CHUNK_SCHEMA = (
+    "file_id bigint, file_name string, headers array<string>, fault string, "
+    "first_row_no bigint, rows array<array<string>>"
 )
-_ROWS_PER_ARROW_BATCH = 5000
-# A long CSV file has its records cut into cells by many tasks, in chunks of this many.
-_RECORDS_PER_CHUNK = 1000
 
 # A quote opens a field only at its start. Possessive repeats keep these patterns linear.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -49,35 +53,46 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def with_extension(sheet_files: DataFrame, extension: str) -> DataFrame:
-    """The files whose name ends in the extension, in any case."""
-    return sheet_files.where(F.lower("file_name").endswith(extension))
+def with_extension(sheet_files: DataFrame, *extensions: str) -> DataFrame:
+    """The files whose name ends in one of the extensions, in any case."""
+    return sheet_files.where(reduce(operator.or_, map(F.lower("file_name").endswith, extensions)))
+
+
+def read_sheets(
+    sheet_files: DataFrame, sheet_name: str | None, null_tokens: Sequence[str]
+) -> DataFrame:
+    """The rows of all workbooks and CSV files, as ``map_to_sheet_columns`` gives them."""
+    workbooks = workbook_grid(with_extension(sheet_files, WORKBOOK), sheet_name)
+    exports = csv_grid(with_extension(sheet_files, CSV))
+    return map_to_sheet_columns(workbooks.unionByName(exports), null_tokens)
 
 
 def workbook_grid(workbooks: DataFrame, sheet_name: str | None = None) -> DataFrame:
     """The grid rows of each workbook's named or first sheet, up to its last non-empty row."""
-    schema = StructType.fromDDL(_GRID_SCHEMA)
+    schema = StructType.fromDDL(_CHUNK_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
     # The reader travels with the task, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(xlsx)
 
-    def grid_rows(file_id: int, file_name: str, content: bytes) -> Iterator[tuple]:
+    def chunks_of(file_id: int, file_name: str, content: bytes) -> Iterator[tuple]:
         try:
             sheet, fault = xlsx.read_sheet(content, sheet_name) or [[]], None
         except xlsx.READ_ERRORS as error:
             sheet, fault = [[]], f"The workbook cannot be read: {error}"
-        for row_no, cells in enumerate(sheet, start=1):
-            yield file_id, file_name, row_no, cells, sheet[0], fault
+        for start in range(0, len(sheet), _ROWS_PER_CHUNK):
+            rows = sheet[start : start + _ROWS_PER_CHUNK]
+            yield file_id, file_name, sheet[0], fault, start + 1, rows
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for file in batch.to_pylist() for row in grid_rows(**file))
-        while chunk := list(itertools.islice(rows, _ROWS_PER_ARROW_BATCH)):
-            yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
+        files = (file for batch in batches for file in batch.to_pylist())
+        chunks = (chunk for file in files for chunk in chunks_of(**file))
+        while some := list(islice(chunks, _CHUNKS_PER_ARROW_BATCH)):
+            yield pa.record_batch([list(column) for column in zip(*some)], schema=arrow_schema)
 
     # Unpacking costs far more than moving the packed bytes, so the files are dealt out evenly.
     tasks = settings.shuffle_partitions(workbooks.sparkSession)
     dealt = workbooks.select("file_id", "file_name", "content").repartition(tasks, "file_id")
-    return dealt.mapInArrow(unpack, schema)
+    return _grid_rows(dealt.mapInArrow(unpack, schema))
 
 
 def csv_grid(exports: DataFrame) -> DataFrame:
@@ -94,23 +109,19 @@ def csv_grid(exports: DataFrame) -> DataFrame:
         "A quoted field is never closed.",
     )
     records = F.when(F.isnull("fault"), F.array_remove(F.array_remove("records", "\n"), "\r\n"))
-    return (
+    last_row_no = F.greatest(F.array_size("records"), F.lit(1))
+    chunks = (
         exports.select("file_id", "file_name", without_mark.alias("text"))
         .withColumn("records", F.regexp_extract_all("text", F.lit(_RECORD), 0))
         .withColumn("fault", fault)
         .withColumn("records", records)
         .withColumn("headers", F.coalesce(_csv_cells(F.get("records", 0)), F.array()))
-        .select("*", F.posexplode_outer("records").alias("index", "record"))
-        .repartition("file_id", F.floor(F.col("index") / _RECORDS_PER_CHUNK))
-        .select(
-            "file_id",
-            "file_name",
-            (F.coalesce("index", F.lit(0)) + 1).cast("bigint").alias("row_no"),
-            _csv_cells(F.col("record")).alias("cells"),
-            "headers",
-            "fault",
-        )
+        .withColumn("first_row_no", F.sequence(F.lit(1), last_row_no, F.lit(_ROWS_PER_CHUNK)))
+        .withColumn("first_row_no", F.explode_outer("first_row_no"))
+        .withColumn("records", F.slice("records", F.col("first_row_no"), _ROWS_PER_CHUNK))
+        .repartition("file_id", "first_row_no")
     )
+    return _grid_rows(chunks.withColumn("rows", F.transform("records", _csv_cells)))
 
 
 def _csv_cells(record: Column) -> Column:
@@ -124,39 +135,46 @@ def _csv_cells(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(record, F.lit(rf"\G({_FIELD})(?:,|\r?\n)"), 1), unquote)
 
 
+def _grid_rows(chunks: DataFrame) -> DataFrame:
+    headers = F.col("headers")
+    first_fault = F.when(F.isnotnull("fault"), "unreadable").when(
+        first_missing_header(headers).isNotNull(), "missing_column"
+    )
+    places = F.transform(
+        F.lit(list(SHEET_HEADERS.values())),
+        lambda header: (F.array_position(headers, header) - 1).cast("int"),
+    )
+    row_no = F.col("first_row_no").cast("bigint") + F.coalesce("index", F.lit(0))
+    return (
+        chunks.withColumns({"outcome": first_fault.otherwise("valid"), "places": places})
+        .select("*", F.posexplode_outer("rows").alias("index", "cells"))
+        .withColumns({"row_no": row_no, "headers": F.when(row_no == 1, headers)})
+        .select("file_id", "file_name", "row_no", "cells", "outcome", "places", "fault", "headers")
+    )
+
+
 def map_to_sheet_columns(grid: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
-    """Put the cells of grid rows under the sheet columns that their headers name, and check files.
+    """Put the cells of grid rows under the sheet columns that their headers name.
 
     Of a repeated header the leftmost counts. A usable file keeps all its rows, and any other only
     row 1. That row has the file's ``outcome`` (valid, unreadable or missing_column), its
     ``message`` and its ``headers``.
     """
     headers, outcome = F.col("headers"), F.col("outcome")
-    missing = first_missing_header(headers)
-    first_fault = F.when(F.isnotnull("fault"), "unreadable").when(
-        missing.isNotNull(), "missing_column"
-    )
-    message = F.when(outcome == "missing_column", missing_header_message(missing, headers))
+    missing = missing_header_message(first_missing_header(headers), headers)
 
-    def cell_under(header: Column) -> Column:
-        cell = F.get("cells", (F.array_position(headers, header) - 1).cast("int"))
+    def cell_of(column_no: int) -> Column:
+        cell = F.get("cells", F.col("places")[column_no])
         return F.when(~cell.isin("", *null_tokens), cell)
 
-    is_kept = (outcome == "valid") | (F.col("row_no") == 1)
-    mapped = F.transform(F.lit(list(SHEET_HEADERS.values())), cell_under)
-    return (
-        grid.withColumn("outcome", first_fault.otherwise("valid"))
-        .where(is_kept)
-        .withColumn("mapped", mapped)
-        .select(
-            "file_id",
-            "file_name",
-            "row_no",
-            "outcome",
-            F.coalesce("fault", message).alias("message"),
-            F.when(F.col("row_no") == 1, headers).alias("headers"),
-            *(F.col("mapped")[index].alias(column) for index, column in enumerate(SHEET_COLUMNS)),
-        )
+    return grid.where((outcome == "valid") | (F.col("row_no") == 1)).select(
+        "file_id",
+        "file_name",
+        "row_no",
+        "outcome",
+        F.when(outcome == "missing_column", missing).otherwise(F.col("fault")).alias("message"),
+        "headers",
+        *(cell_of(number).alias(column) for number, column in enumerate(SHEET_COLUMNS)),
     )
 
 
@@ -169,3 +187,24 @@ def file_verdicts(mapped: DataFrame) -> DataFrame:
     """One row per file, with its ``outcome``, ``message`` and ``headers``."""
     header_rows = mapped.where(F.col("row_no") == 1)
     return header_rows.select("file_id", "file_name", "outcome", "message", "headers")
+
+
+def pack_workbooks(rows: DataFrame, file_key: list[str], order: str) -> DataFrame:
+    """One workbook per ``file_key``: its number of ``permits`` and, as ``content``, its bytes.
+
+    The sheet has the usual headers and the rows' sheet columns, in ``order``. A file is packed by
+    one task, so the key must bound its rows.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct(order, F.array(*SHEET_COLUMNS).alias("cells"))))
+    grids = rows.groupBy(file_key).agg(
+        F.count("*").alias("permits"), in_order["cells"].alias("grid")
+    )
+    headers = list(SHEET_HEADERS.values())
+    cloudpickle.register_pickle_by_value(xlsx_writer)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = [xlsx_writer.write_sheet([headers, *grid.as_py()]) for grid in batch["grid"]]
+            yield batch.drop_columns("grid").append_column("content", pa.array(packed, pa.binary()))
+
+    return grids.mapInArrow(pack, grids.drop("grid").schema.add("content", "binary"))

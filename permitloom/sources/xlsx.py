@@ -33,7 +33,7 @@ READ_ERRORS = (
 
 _BUILT_IN_DATE_FORMATS = {str(number) for number in (*range(14, 23), 45, 46, 47)}
 _LITERALS_IN_FORMAT = re.compile(r'"[^"]*"|\[[^]]*]|\\.')
-_ESCAPED_CHARACTER = re.compile("_x(00[01][0-9A-Fa-f]|005[Ff])_")
+_ESCAPED_CHARACTER = re.compile("_x((?i:00[01][0-9A-F]|005F|FFF[EF]))_")
 
 
 def read_sheet(content: bytes, sheet_name: str | None = None) -> list[list[str | None]]:

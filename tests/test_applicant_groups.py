@@ -4,12 +4,13 @@ import random
 
 import pytest
 
+from permitloom.operators import components
 from permitloom.operators.components import connected_components
 from permitloom.plans.common_sql import mail_key, phone_key
 from permitloom.plans.ownership_sql import ASSIGNED_PERMITS
 from permitloom.plans.repeats import applicant_groups
 from tests.brute_force import groups_of
-from tests.helpers import run_sql, tuples
+from tests.helpers import configured, run_sql, tuples
 
 
 def test_chains_stars_and_random_links(spark, at_either_size):
@@ -25,6 +26,14 @@ def test_chains_stars_and_random_links(spark, at_either_size):
     assert sorted(found.values()) == sorted(map(sorted, expected))
 
 
+def test_a_chain_that_no_task_sees_whole(spark, monkeypatch, at_either_size):
+    monkeypatch.setattr(components, "ARROW_BATCHES_PER_CHUNK", 1)
+    chain = spark.range(2000).selectExpr("id AS a", "id + 1 AS b").where("a <> 499")
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        sizes = connected_components(chain).groupBy("component").count()
+        assert tuples(sizes, "count") == [(500,), (1501,)]
+
+
 def groups_by_brute_force(folder: str) -> list[tuple]:
     keys = f"SELECT record_id, {mail_key('email')}, {phone_key('mobile')} FROM permits"
     contacts = tuples(run_sql(folder, keys))

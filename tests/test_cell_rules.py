@@ -106,6 +106,23 @@ def test_white_space_is_that_of_unicode():
     assert set(text.WHITE_SPACE) == spaces - set(separators)
 
 
+def test_trimming_and_cleaning_agree_with_python(spark):
+    ends = ["", "!", "~", "~~", "\x00", "\x7f", "à", "…", "NaN", "nul", *text.WHITE_SPACE]
+    cells = [start + middle + end for start in ends for middle in ("", "l", "None") for end in ends]
+    trimmed = [cell.strip(text.WHITE_SPACE) for cell in cells]
+    assert evaluate(spark, text.trim, cells) == trimmed
+    assert evaluate(spark, text.is_blank, cells) == [cell == "" for cell in trimmed]
+    cleaned = [None if cell.lower() in ("", "nan", "none", "null") else cell for cell in trimmed]
+    assert evaluate(spark, text.clean, cells) == cleaned
+
+
+@pytest.mark.parametrize("parts", [[], [""], ["ab", "b"], ["a.b", "^]-", "&&\\", "é\n "]])
+def test_any_parts_are_found_as_plain_text(spark, parts):
+    cells = ["", "a", "ba", "axb", "xa.b", "a]b", "^]-", "&&\\", "&\\", "é\n ", "é\n"]
+    found = evaluate(spark, lambda cell: text.contains_any(cell, parts), cells)
+    assert found == [any(part in cell for part in parts) for cell in cells]
+
+
 def test_area_keys_agree_with_python_on_long_established_characters(spark):
     characters = map(chr, range(0x20, 0x3100))
     known = [one for one in characters if unicodedata.ucd_3_2_0.category(one) != "Cn"]

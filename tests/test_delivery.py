@@ -1,7 +1,6 @@
 """Sending to the CRM. The answers and the token are made up, and no test uses the network."""
 
 import io
-import json
 import urllib.error
 import urllib.request
 from datetime import timedelta
@@ -10,10 +9,10 @@ from itertools import pairwise
 import pytest
 
 from permitloom.operators import delivery
-from permitloom.operators.delivery import Crm
 from permitloom.plans.delivery import crm_delivery
 from permitloom.sources.crm_transport import http_transport
 from tests.helpers import add_rows, frame, permit, stored, territory_rows, tuples, upload
+from tests.stand_in_crm import stand_in_crm
 
 
 @pytest.fixture
@@ -30,21 +29,6 @@ def folder(tmp_path):
     )
 
 
-def stand_in_crm(silent_about: str = "nobody", **tuning) -> Crm:
-    """Accepts everything, but gives no answer to a call that mentions the text."""
-
-    def transport(path, payload, call_key):
-        if silent_about in f"{path} {payload}":
-            return None, None
-        if payload is None:
-            return 200, json.dumps({"data": [{"Owner": {"name": "Ann"}, "First_Name": path}]})
-        ids = [f"{entry.get('First_Name')} /" for entry in json.loads(payload)["data"]]
-        items = [{"status": "success", "details": {"id": key}} for key in ids]
-        return 201, json.dumps({"data": items})
-
-    return Crm(transport, **{"connections": 2, "pause_seconds": 0} | tuning)
-
-
 def test_every_answer_is_logged_in_the_layout_that_the_reports_read(spark, folder):
     summary = crm_delivery(spark, folder, folder, crm=stand_in_crm(), batch_size=2)
     assert tuples(summary, "upload_id", "batches", "succeeded", "leads_confirmed") == [(1, 3, 5, 5)]

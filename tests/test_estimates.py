@@ -11,7 +11,7 @@ from permitloom.plans.ownership_sql import UNMATCHED_PERMITS
 from permitloom.plans.sales_team import approx_lead_size_quantiles
 from permitloom.plans.sales_team_sql import SIZED_LEADS
 from permitloom.plans.unmatched_areas import approx_unmatched_areas, frequent_unmatched_areas
-from tests.helpers import add_rows, permit, run_sql, stored, tuples
+from tests.helpers import add_rows, configured, permit, run_sql, stored, tuples
 
 
 @pytest.fixture(params=["larger_dir", "awkward_dir", "empty_dir"])
@@ -71,6 +71,12 @@ def test_frequent_areas_among_far_more_keys_than_counters(spark):
     assert_frequent_keys(found, Counter(key for (key,) in tuples(rows)))
 
 
+def test_frequent_areas_when_most_tasks_get_no_row(spark):
+    rows = spark.range(0, 2, 1, 16).select(F.lit("elm").alias("area_key"))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert tuples(unmatched.frequent_keys(rows, share=0.5, tolerance=0.1)) == [("elm", 2, 2)]
+
+
 def test_percentiles_are_within_one_percent_of_their_rank(spark, folder):
     values = defaultdict(list)
     leads = tuples(run_sql(folder, SIZED_LEADS), "owner", "units", "square_feet_digits")

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from permitloom import settings
 from permitloom.operators import crm_shapes, payloads
 from permitloom.operators.routing import route_permits
 from permitloom.plans import answers, cells, exports, sales_team, territory_map, unmatched_areas
@@ -62,6 +63,20 @@ def test_uploads_too_many_to_broadcast_cost_no_second_shuffle_of_permits(spark,
     assert shuffle_keys(plan) == ["upload_id", "upload_id"]
 
 
+def test_a_huge_upload_costs_no_second_scan_or_shuffle_of_cells(
+    spark, awkward_dir, as_if_large, plan_of
+):
+    inputs = Inputs(spark, awkward_dir)
+    with configured(spark, {settings.SMALL_INPUT_BYTES: "2000"}):
+        routed = route_permits(
+            inputs.read("permits"), read_upload_facts(inputs), read_lookup(inputs)
+        )
+    plan = plan_of(routed, "formatted")
+    [shuffle] = re.findall(r"\) Exchange\nInput.*\bbrand#.*\nArguments: (.*)", plan)
+    assert "slice_no" in shuffle
+    assert len(re.findall(r"ReadSchema:.*\bbrand:", plan)) == 1
+
+
 @pytest.mark.parametrize("job", [exports.batch_positions, unmatched_areas.unmatched_area_values])
 def test_each_area_key_is_computed_once(spark, supplied_dir, plan_of, job):
     assert plan_of(job(spark, supplied_dir)).count("trim(area_name") == 1

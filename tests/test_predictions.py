@@ -139,6 +139,16 @@ def test_unit_estimates(spark, supplied_dir, tmp_path):
     assert set(tuples(result, "record_id", "estimated_units")) <= set(again)
 
 
+def test_stored_models_score_new_permits_as_the_training_jobs_did(spark, awkward_dir, tmp_path):
+    results = {job: job(spark, awkward_dir, tmp_path) for job in SCORES}
+    scored = predictions.score_permits(spark, awkward_dir, model_dir=tmp_path)
+    scores = scored.withColumnRenamed("dwelling_score", "score").toArrow()
+    assert scores.num_rows == run_sql(awkward_dir, "FROM permits").num_rows
+    for job, (score, _, _) in SCORES.items():
+        trained = tuples(results[job], "record_id", score)
+        assert trained and set(trained) <= set(tuples(scores, "record_id", score))
+
+
 @each_job
 def test_odd_cells_get_scores_that_later_labels_do_not_move(spark, tmp_path, as_if_large, job):
     score, lowest, highest = SCORES[job]

@@ -11,15 +11,18 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from permitloom.plans.imports import review_workbooks
 from permitloom.plans.intake import csv_sheet_ingest, workbook_ingest
-from permitloom.sources import xlsx
+from permitloom.sources import xlsx, xlsx_writer
 from permitloom.sources.outputs import Outputs
 from permitloom.sources.schemas import REQUIRED_HEADERS, SHEET_HEADERS
 from permitloom.sources.sheet_files import NULL_TOKENS, csv_grid
-from tests.helpers import add_rows, frame, records, run_sql, tuples
+from permitloom.streaming.permits_sql import STREAM_PERMIT_IMPORT
+from tests.helpers import add_rows, frame, records, run_sql, stored, tuples
 from tests.sheet_builders import csv_file, workbook, workbook_from_xml
 
 REQUIRED = list(REQUIRED_HEADERS)
+FILE_ORDER = ("upload_id", "disposition", "part", "row_no")
 
 
 def landed(contents: dict[str, bytes]) -> list[dict]:
@@ -184,3 +187,36 @@ def test_long_csv_files_and_cells_are_read_whole(spark, tmp_path):
     first, *rest = tuples(found, "row_no", "dwelling_info", "nature", "area_name")
     assert first == (2, "0", long_cell, "a\rb")
     assert rest == [(number + 2, str(number), None, None) for number in range(1, 5000)]
+
+
+ANY_TEXT = st.lists(st.characters(codec="utf-8") | st.sampled_from(["_x000D", "_", "\r", "&"]))
+
+
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.none() | ANY_TEXT.map("".join), max_size=5), max_size=5))
+def test_any_text_survives_a_written_workbook(grid):
+    rows = [[*cells, "\uffff end"] for cells in grid]
+    expected = [[cell or None for cell in cells] for cells in rows]
+    assert xlsx.read_sheet(xlsx_writer.write_sheet(rows)) == expected
+
+
+def test_a_long_workbook_is_read_whole(spark, tmp_path):
+    content = workbook(Only=[REQUIRED, *([number] for number in range(2, 2002))])
+    rows = workbook_ingest(spark, add_rows(tmp_path, sheet_files=landed({"long.xlsx": content})))
+    assert tuples(rows, "row_no", "dwelling_info") == [(no, str(no)) for no in range(2, 2002)]
+
+
+def test_review_workbooks_can_be_imported_again(spark, awkward_dir, tmp_path, as_if_large):
+    listed = review_workbooks(spark, awkward_dir, tmp_path, rows_per_file=150)
+    assert max(tuples(listed, "permits")) == (150,)
+    files = stored(spark, tmp_path, "review_workbooks")
+    again = workbook_ingest(spark, add_rows(tmp_path, sheet_files=records(files)), null_tokens=[])
+    found = tuples(again.join(files, "file_id"), *FILE_ORDER, *SHEET_HEADERS)
+
+    cells = ", ".join(f"nullif({column}, '')" for column in list(SHEET_HEADERS)[:-1])
+    in_sending_order = f"""
+        SELECT {cells}, nullif(coalesce(owner, sales_person), '')
+        FROM permits NATURAL JOIN ({STREAM_PERMIT_IMPORT}) WHERE disposition <> 'rejected'
+        ORDER BY upload_id, disposition, batch_no, pos, record_id"""
+    expected = [tuple(row.values()) for row in records(run_sql(awkward_dir, in_sending_order))]
+    assert [row[len(FILE_ORDER) :] for row in found] == expected

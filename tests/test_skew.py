@@ -61,6 +61,15 @@ def test_no_task_of_a_lookup_gets_the_whole_hot_key(spark, as_if_large, hot_key)
         assert largest_share(joined, F.spark_partition_id()) < 0.25
 
 
+def test_a_hot_key_is_recognised_from_a_few_of_its_rows(spark, as_if_large):
+    rows = spark.range(ROWS).selectExpr("if(id % 2 = 0, 4, id) AS key", "id")
+    lookup = spark.range(ROWS).selectExpr("id AS key", "-id AS value")
+    with configured(spark, NO_COALESCING | {settings.HOT_GROUP_ROWS: "400"}):
+        joined = lookup_join(rows, lookup, ["key"], row_id=["id"])
+        assert largest_share(joined, F.spark_partition_id()) < 0.25
+        assert_same_rows(joined, rows.join(lookup, "key"))
+
+
 @pytest.mark.parametrize("layout", ID_LAYOUTS)
 def test_a_hot_upload_is_cut_finely_however_its_ids_lie(spark, as_if_large, layout):
     rows = with_a_hot_upload(spark, ID_LAYOUTS[layout])

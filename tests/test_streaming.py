@@ -115,6 +115,19 @@ def test_a_lead_is_confirmed_by_lookups_from_its_call_to_ten_minutes_later(spark
     assert confirm("10:04") == [(at("2024-03-01T10:04"), 2)]
 
 
+def test_a_small_delivery_does_not_rewrite_the_history(spark, tmp_path, as_if_large):
+    def calls(ids):
+        return [answer(hash((key,)), "2024-03-01T10:00", record_id=1) for key in ids]
+
+    folder = add_rows(tmp_path, lead_responses=calls(range(20_000)), push_responses=[])
+    crm_health.stream_push_health(spark, folder, folder)
+    history = Outputs(spark, folder).table("counted_calls")
+    [first] = history.folders()
+    add_rows(tmp_path, lead_responses=calls([0, 20_000]))
+    assert tuples(crm_health.stream_push_health(spark, folder, folder), "calls") == [(20_001,)]
+    assert history.folders()[:-1] == [first]
+
+
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
     for log in ANSWER_LOGS:
         (tmp_path / f"{log}.parquet").mkdir()
