@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from permitloom.functions.sharing import computed_once
+from permitloom.functions.arrays import computed_once
 from permitloom.functions.text import contains_any, is_blank, single_spaced, trim
 
 MAX_FIRST_NAME = 40

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitloom.functions import contacts, dates
+from permitloom.functions.arrays import computed_once
 from permitloom.functions.names import lead_name
 from permitloom.functions.numbers import (
     BATHROOMS_PER_UNIT,
@@ -19,7 +20,6 @@ from permitloom.functions.numbers import (
     first_digits,
     first_number,
 )
-from permitloom.functions.sharing import computed_once
 from permitloom.functions.text import blank_to_null, clean, or_empty, trim
 from permitloom.operators.skew import lookup_join
 from permitloom.sources.schemas import with_all_sheet_columns

@@ -89,13 +89,13 @@ def match_applicants(leads: DataFrame, permits: DataFrame, assigned: DataFrame)
     )
     of_lead = F.posexplode(contact_keys(F.col("email"), F.col("phone")))
     tries = leads.select(*LEAD_KEY, of_lead.alias("preference", "contact"))
-    tried = lookup_join(tries, known, ["contact"], row_id=LEAD_KEY).select(
+    tried = lookup_join(tries, known, ["contact"], row_id=["request_id"]).select(
         *LEAD_KEY, F.isnull("record_id").alias("missed"), "preference", "permit_rows", "record_id"
     )
     best = earliest_per_key(tried, LEAD_KEY, ["missed", "preference"])
     matched_by = F.when(F.col("missed"), "none").when(F.col("preference") == 0, "email")
     owners = assigned.select("record_id", "owner")
-    return lookup_join(best, owners, ["record_id"], row_id=LEAD_KEY).select(
+    return lookup_join(best, owners, ["record_id"], row_id=["request_id"]).select(
         *LEAD_KEY,
         matched_by.otherwise("phone").alias("matched_by"),
         F.coalesce("permit_rows", F.lit(0)).alias("permit_rows"),

@@ -7,9 +7,9 @@ from permitloom.functions.text import or_empty, permit_key, trim
 from permitloom.operators.responses import (
     HTTP_CREATED,
     ITEM_STATUS,
+    each_item,
     is_success,
     read_answers,
-    with_answer,
 )
 from permitloom.operators.skew import earliest_per_key, latest_per_key, lookup_join
 
@@ -24,9 +24,7 @@ _CREATION_ITEM = f"{ITEM_STATUS}, details: struct<id: string, Created_By: struct
 
 def lead_creations(lead_responses: DataFrame) -> DataFrame:
     """One row per successful item of a good call, copies included. Works on streams too."""
-    taken = with_answer(lead_responses.where(F.col("http_status") == HTTP_CREATED), _CREATION_ITEM)
-    # An inner explode would add a filter on the items, which parses every body again.
-    items = taken.select("*", F.posexplode_outer("document.data").alias("pos", "item"))
+    items = each_item(lead_responses.where(F.col("http_status") == HTTP_CREATED), _CREATION_ITEM)
     return items.where(is_success(F.col("item"))).select(
         "call_id",
         "pos",
@@ -83,10 +81,8 @@ def creation_totals(uploads: DataFrame, matched: DataFrame, lead_responses: Data
 
 def latest_verdicts(lead_responses: DataFrame) -> DataFrame:
     """Whether each ``record_id`` was ``rejected``, by the first item of its last list of items."""
-    items = with_answer(lead_responses, ITEM_STATUS).select(
-        "record_id", "sent_at", "call_id", F.posexplode_outer("document.data").alias("pos", "item")
-    )
-    verdicts = items.where(F.col("pos") == 0).select(
+    first_items = each_item(lead_responses).where(F.col("pos") == 0)
+    verdicts = first_items.select(
         "record_id", "sent_at", "call_id", (~is_success(F.col("item"))).alias("rejected")
     )
     latest = latest_per_key(verdicts, ["record_id"], ["sent_at", "call_id"])
@@ -111,7 +107,7 @@ def first_seen_details(created: DataFrame, lead_details: DataFrame) -> DataFrame
     lookups = flat_lookups(lead_details).drop("owner_id")
     first = earliest_per_key(lookups, ["lead_id"], LOOKUP_ORDER)
     found = F.isnotnull("fetch_id")
-    return lookup_join(created, first, ["lead_id"], row_id=["call_id", "pos"]).select(
+    return lookup_join(created, first, ["lead_id"], row_id=["call_id"]).select(
         "call_id",
         "pos",
         "record_id",
@@ -131,7 +127,7 @@ def compare_owners(created: DataFrame, assigned: DataFrame, lead_details: DataFr
     owners = assigned.select("record_id", F.col("owner").alias("assigned_owner"))
     # Counting by permit and shown owner leaves no hot key for the join to the assignments.
     shown = (
-        lookup_join(created, latest, ["lead_id"], row_id=["call_id", "pos"])
+        lookup_join(created, latest, ["lead_id"], row_id=["call_id"])
         .groupBy("record_id", or_empty(F.lower(trim(F.col("owner_name")))).alias("crm_owner"))
         .count()
     )
@@ -156,7 +152,7 @@ def duplicated_permits(created: DataFrame, permits: DataFrame) -> DataFrame:
     ).where(F.isnotnull("permit_key"))
     named = created.where(F.col("lead_id") != UNKNOWN)
     return (
-        lookup_join(named, numbers, ["record_id"], row_id=["call_id", "pos"], how="inner")
+        lookup_join(named, numbers, ["record_id"], row_id=["call_id"], how="inner")
         .groupBy("permit_key")
         .agg(
             F.count_distinct("lead_id").alias("leads"),

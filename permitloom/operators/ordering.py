@@ -1,4 +1,4 @@
-"""Exact numbering of more rows than one task should sort.
+"""Exact numbering and chaining of more rows than one task should sort.
 
 The order is cut into consecutive *slices*. Each slice is numbered in a task of its own and then
 shifted by the sizes of the slices before it. A bounded probe of the rows only places the cuts:
@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from permitloom import settings
-from permitloom.functions.sharing import computed_once
+from permitloom.functions.arrays import computed_once, count_up_to
 from permitloom.sources.sizes import is_small
 
-PROBES_PER_PARTITION = 256
 PROBES_PER_SLICE = 8
-MAX_PROBES = 250_000
+# Several slices make up one task's share of the rows, so that hashing spreads them evenly.
+SLICES_PER_SHARE = 16
+MIN_PROBES, MAX_PROBES = 512, 250_000
 # The one slice of a group that is not cut.
 WHOLE_GROUP = -1
 
@@ -39,12 +40,10 @@ def find_hot_groups(rows: DataFrame, key: str, order: Sequence[Column]) -> HotGr
     """
     if is_small(rows):
         return None
-    spark = rows.sparkSession
     # With the groups laid end to end, each cut divides only one of them.
     order = [F.xxhash64(key), *order]
-    probes, total = _probe(rows, [F.col(key), *order])
-    most_rows = max(settings.hot_group_rows(spark), total / settings.shuffle_partitions(spark))
-    most_probes = max(PROBES_PER_SLICE, len(probes) * most_rows / max(total, 1))
+    probes, shares = _probe(rows, [F.col(key), *order])
+    most_probes = max(PROBES_PER_SLICE, len(probes) / shares)
     seen = Counter(probe[0] for probe in probes if probe[0] is not None)
     hot = {value for value, count in seen.items() if count > most_probes}
     if not hot:
@@ -72,26 +71,55 @@ def number_all_rows(rows: DataFrame, order: Sequence[Column], name: str) -> Data
     return numbered.drop("slice_no", "slice_start")
 
 
-def _probe(rows: DataFrame, columns: Sequence[Column]) -> tuple[list[Row], int]:
-    """Some rows' values, as many as the shuffle's width calls for, and the number of all rows."""
-    wanted = min(PROBES_PER_PARTITION * settings.shuffle_partitions(rows.sparkSession), MAX_PROBES)
-    total = rows.count()
-    fraction = wanted / max(total, wanted)
-    return rows.sample(fraction=fraction, seed=0).select(*columns).collect(), total
+def with_predecessor(rows: DataFrame, key: str, order: Sequence[Column], value: str) -> DataFrame:
+    """Add what comes before each row among those with its ``key``, however many they are.
+
+    That is the number of ``earlier_rows``, and as ``previous`` their last non-null ``value``.
+    """
+    hot = find_hot_groups(rows, key, order)
+    if hot is None:
+        return _chain(rows, [key], order, value, size=F.lit(1))
+
+    part = [key, "slice_no"]
+    sliced = rows.withColumn("slice_no", hot.slice_no)
+    last = F.max_by(value, F.when(F.isnotnull(value), F.struct(*order))).alias(value)
+    slices = sliced.where(hot.is_hot).groupBy(part).agg(F.count("*").alias("size"), last)
+    hooks = _chain(slices, [key], [F.col("slice_no")], value, size=F.col("size")).select(
+        *part, F.struct("earlier_rows", "previous").alias("hook")
+    )
+    chained = _chain(sliced, part, order, value, size=F.lit(1)).join(hooks, part, "left")
+    return chained.select(
+        *rows.columns,
+        (F.col("earlier_rows") + F.coalesce("hook.earlier_rows", F.lit(0))).alias("earlier_rows"),
+        F.coalesce("previous", "hook.previous").alias("previous"),
+    )
+
+
+def _chain(
+    runs: DataFrame, group: list[str], order: Sequence[Column], value: str, size: Column
+) -> DataFrame:
+    earlier = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return runs.withColumns(
+        {
+            "earlier_rows": F.coalesce(F.sum(size).over(earlier), F.lit(0)),
+            "previous": F.last(value, ignorenulls=True).over(earlier),
+        }
+    )
+
+
+def _probe(rows: DataFrame, columns: Sequence[Column]) -> tuple[list[Row], float]:
+    """Some rows' values, and the number of tasks' shares that all rows amount to."""
+    spark, total = rows.sparkSession, max(rows.count(), 1)
+    shares = min(total / settings.hot_group_rows(spark), settings.shuffle_partitions(spark))
+    wanted = min(max(shares * SLICES_PER_SHARE * PROBES_PER_SLICE, MIN_PROBES), MAX_PROBES)
+    return rows.sample(fraction=min(wanted / total, 1.0), seed=0).select(*columns).collect(), shares
 
 
 def _slice_no(order: Sequence[Column], positions: Sequence[tuple]) -> Column:
-    """How many cuts lie at or before a row, by binary search."""
+    """How many cuts lie at or before a row."""
     cuts = sorted(positions)[PROBES_PER_SLICE::PROBES_PER_SLICE]
     sorted_cuts = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    strides = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length() or 1))])
-
-    def search(position: Column) -> Column:
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.try_element_at(sorted_cuts, passed + stride) <= position
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        return F.aggregate(strides, F.lit(0), advance)
-
     position = F.array(*(column.cast("bigint") for column in order))
-    return F.coalesce(computed_once(position, search), F.lit(0))
+    passed = computed_once(position, lambda known: count_up_to(sorted_cuts, known))
+    # Known not to be null, the search is not copied into a filter below each join.
+    return F.coalesce(passed, F.lit(0))

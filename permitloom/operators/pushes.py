@@ -63,27 +63,39 @@ def push_totals(uploads: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def with_record_outcome(positions: DataFrame, push_responses: DataFrame) -> DataFrame:
-    """Add ``outcome``, ``crm_id`` and ``error_message`` from the item at each record's position."""
-    item = F.get("items", F.col("pos"))
+def with_record_outcome(
+    positions: DataFrame, push_responses: DataFrame, members: str = ITEM_STATUS
+) -> DataFrame:
+    """Add the ``item`` at each record's position, with these members, and its ``outcome``."""
     outcome = (
         F.when(_batch_failed(), "batch_failed")
         .when(F.col("pos") >= F.array_size("items"), "no_item")
-        .when(is_success(item), "accepted")
+        .when(is_success(F.col("item")), "accepted")
         .otherwise("rejected")
     )
-    message = F.coalesce(item["message"], F.lit(UNKNOWN_ERROR))
-    answers = _latest(read_answers(push_responses, _RECORD_ITEM), "good", "items")
+    answers = _latest(read_answers(push_responses, members), "good", "items")
     # The batch size bounds the rows of a key, so this join has no hot key.
     return (
         positions.join(answers, BATCH_KEY, "left")
+        .withColumn("item", F.get("items", F.col("pos")))
         .withColumn("outcome", outcome)
-        .withColumn("crm_id", F.when(F.col("outcome") == "accepted", item["details"]["id"]))
-        .withColumn("error_message", F.when(F.col("outcome") == "rejected", message))
         .drop("call_id", "good", "items")
     )
 
 
+def reconciled_records(positions: DataFrame, push_responses: DataFrame) -> DataFrame:
+    """Each record's place and ``outcome``, with its ``crm_id`` or ``error_message``."""
+    outcome, message = F.col("outcome"), F.coalesce("item.message", F.lit(UNKNOWN_ERROR))
+    return with_record_outcome(positions, push_responses, _RECORD_ITEM).select(
+        "record_id",
+        *BATCH_KEY,
+        "pos",
+        "outcome",
+        F.when(outcome == "accepted", F.col("item.details.id")).alias("crm_id"),
+        F.when(outcome == "rejected", message).alias("error_message"),
+    )
+
+
 def in_failed_batches(positions: DataFrame, push_responses: DataFrame) -> DataFrame:
     """Only the rows whose batch has no good answer."""
     good = _latest(read_answers(push_responses), "good")

@@ -14,12 +14,13 @@ HTTP_CREATED = 201
 SUCCESS = "success"
 # The members of a result item. Each one that is read costs time, so most uses declare fewer.
 ITEM_STATUS = "status: string"
-WHOLE_ITEM = f"""
+_WHOLE_ITEM = f"""
     {ITEM_STATUS},
     code: string,
     message: string,
     details: struct<id: string, api_name: string, Created_By: struct<name: string>>
 """
+_REFUSED_ITEM = f"{ITEM_STATUS}, code: string, details: struct<api_name: string>"
 
 
 def both_channels(push_responses: DataFrame, lead_responses: DataFrame) -> DataFrame:
@@ -30,8 +31,20 @@ def both_channels(push_responses: DataFrame, lead_responses: DataFrame) -> DataF
     )
 
 
-def with_answer(calls: DataFrame, members: str) -> DataFrame:
-    """Add ``document``: each call's body, with these members of the items in its ``data``."""
+def each_item(calls: DataFrame, members: str = ITEM_STATUS) -> DataFrame:
+    """Each call once per result ``item``, with these members and its ``pos`` from 0.
+
+    A call without items gives one row in which both are null, as an inner explode would parse every
+    body twice. Only an ``invalid`` call, whose body cannot be read, keeps its ``body``.
+    """
+    invalid = F.isnull("document")
+    parsed = _with_answer(calls, members).withColumns(
+        {"invalid": invalid, "body": F.when(invalid, F.col("body"))}
+    )
+    return parsed.select("*", F.posexplode_outer("document.data").alias("pos", "item"))
+
+
+def _with_answer(calls: DataFrame, members: str) -> DataFrame:
     return with_document(calls, f"struct<data: array<struct<{members}>>>")
 
 
@@ -44,7 +57,7 @@ def read_answers(calls: DataFrame, members: str = ITEM_STATUS) -> DataFrame:
     taken = F.col("http_status").eqNullSafe(HTTP_CREATED)
     succeeded = F.array_size(F.filter("items", is_success))
     return (
-        with_answer(calls, members)
+        _with_answer(calls, members)
         .withColumns(
             {
                 "good": taken & F.isnotnull("document"),
@@ -68,38 +81,34 @@ def result_items(calls: DataFrame) -> DataFrame:
     A call without items gives one row at ``pos`` -1, and ``body_kind`` says why. An invalid body
     is kept in ``invalid_body``.
     """
-    item, invalid = F.col("item"), F.isnull("document")
-    body_kind = F.when(F.isnotnull("pos"), "items").when(F.col("invalid"), "invalid")
-    return (
-        with_answer(calls, WHOLE_ITEM)
-        .withColumns({"invalid": invalid, "invalid_body": F.when(invalid, F.col("body"))})
-        .select("*", F.posexplode_outer("document.data").alias("pos", "item"))
-        .select(
-            "channel",
-            "call_id",
-            F.coalesce("pos", F.lit(-1)).alias("pos"),
-            "http_status",
-            body_kind.otherwise("no_items").alias("body_kind"),
-            item["status"].alias("item_status"),
-            item["code"].alias("code"),
-            item["message"].alias("message"),
-            item["details"]["id"].alias("crm_id"),
-            item["details"]["api_name"].alias("error_field"),
-            item["details"]["Created_By"]["name"].alias("created_by"),
-            "sent_at",
-            "invalid_body",
-        )
+    item, invalid = F.col("item"), F.col("invalid")
+    body_kind = F.when(F.isnotnull("pos"), "items").when(invalid, "invalid").otherwise("no_items")
+    return each_item(calls, _WHOLE_ITEM).select(
+        "channel",
+        "call_id",
+        F.coalesce("pos", F.lit(-1)).alias("pos"),
+        "http_status",
+        body_kind.alias("body_kind"),
+        item["status"].alias("item_status"),
+        item["code"].alias("code"),
+        item["message"].alias("message"),
+        item["details"]["id"].alias("crm_id"),
+        item["details"]["api_name"].alias("error_field"),
+        item["details"]["Created_By"]["name"].alias("created_by"),
+        "sent_at",
+        F.col("body").alias("invalid_body"),
     )
 
 
-def error_breakdown(items: DataFrame) -> DataFrame:
-    """The refused ``result_items`` of each channel, counted by error code and field at fault."""
-    refused = items.where((F.col("pos") >= 0) & ~F.col("item_status").eqNullSafe(SUCCESS))
+def error_breakdown(calls: DataFrame) -> DataFrame:
+    """The refused items of ``both_channels``, counted by channel, error code and field at fault."""
     errors = (
-        refused.select(
+        each_item(calls, _REFUSED_ITEM)
+        .where(F.isnotnull("pos") & ~is_success(F.col("item")))
+        .select(
             "channel",
-            or_empty(F.col("code")).alias("code"),
-            or_empty(F.col("error_field")).alias("error_field"),
+            or_empty(F.col("item.code")).alias("code"),
+            or_empty(F.col("item.details.api_name")).alias("error_field"),
             "call_id",
             "pos",
             "sent_at",

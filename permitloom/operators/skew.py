@@ -15,6 +15,8 @@ from permitloom.sources.sizes import is_small
 MAX_SALTED_KEYS = 10_000
 # How many rows of a barely hot key are counted to recognise it.
 PROBES_PER_SALT = 100
+# More salts than this would spread a key no more evenly.
+SALTS_PER_PARTITION = 4
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -33,18 +35,21 @@ def lookup_join(
 ) -> DataFrame:
     """Join many rows to a lookup with one row per key, keeping or dropping rows by ``how``.
 
-    A small lookup is broadcast. Otherwise the rows of each hot key are dealt out over several
-    tasks by the columns ``row_id``, and only those keys' lookup rows are copied to meet them.
-    Hot keys are looked for in ``probed``, if that has the rows' keys and ids at a lower cost.
+    A small lookup is broadcast. Otherwise the rows of each hot key, if there are any, are dealt
+    out over several tasks by the columns ``row_id``, and only those keys' lookup rows are copied
+    to meet them.
+
+    Hot keys are looked for at once, in a few rows picked by ``row_id``. Stored ids are cheapest, as
+    they can be picked at the scan. ``probed`` may give the same keys and ids at a lower cost.
     """
     keys = list(keys)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    if rows.isStreaming or is_small(rows):
+    row_hash = F.xxhash64(*row_id)
+    salts = _salts_of_hot_keys(rows if probed is None else probed, keys, row_hash)
+    if salts is None:
         return rows.join(lookup, keys, how)
 
-    row_hash = F.xxhash64(*row_id)
-    salts = F.broadcast(_salts_of_hot_keys(rows if probed is None else probed, keys, row_hash))
     salt_count = F.coalesce("salt_count", F.lit(1))
     # Rows with a null key match nothing, so they may go to any task.
     unkeyed = reduce(operator.or_, map(F.isnull, keys))
@@ -55,18 +60,19 @@ def lookup_join(
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 
 
-def _salts_of_hot_keys(rows: DataFrame, keys: list[str], row_hash: Column) -> DataFrame:
-    """Estimate the hot keys' sizes, which only decide where rows go, without shuffling every key.
-
-    The counted rows are picked by hash, so both sides of the join and any repeated task agree.
-    """
-    rows_per_salt = settings.hot_group_rows(rows.sparkSession)
-    most_salts = F.lit(4 * settings.shuffle_partitions(rows.sparkSession))
+def _salts_of_hot_keys(rows: DataFrame, keys: list[str], row_hash: Column) -> DataFrame | None:
+    """Each hot key's ``salt_count``, or None. The estimate only decides which task gets a row."""
+    if rows.isStreaming or is_small(rows):
+        return None
+    spark = rows.sparkSession
+    rows_per_salt = settings.hot_group_rows(spark)
     rows_per_probe = max(rows_per_salt // PROBES_PER_SALT, 1)
     counts = rows.where(row_hash % rows_per_probe == 0).groupBy(keys).count()
-    salts_needed = F.ceil(F.col("count") * rows_per_probe / rows_per_salt)
-    hottest = counts.where(salts_needed > 1).orderBy(F.desc("count"), *keys).limit(MAX_SALTED_KEYS)
-    return hottest.select(*keys, F.least(salts_needed, most_salts).alias("salt_count"))
+    needed = F.ceil(F.col("count") * rows_per_probe / rows_per_salt)
+    salt_count = F.least(needed, F.lit(SALTS_PER_PARTITION * settings.shuffle_partitions(spark)))
+    hottest = counts.where(needed > 1).orderBy(F.desc("count")).limit(MAX_SALTED_KEYS)
+    salts = hottest.select(*keys, salt_count.alias("salt_count")).toArrow()
+    return F.broadcast(spark.createDataFrame(salts)) if salts.num_rows else None
 
 
 def latest_per_key(

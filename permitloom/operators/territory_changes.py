@@ -1,11 +1,16 @@
 """The territory map over time. Of edits at the same instant, the greatest ``edit_id`` counts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from permitloom.functions.arrays import count_up_to
 from permitloom.functions.text import area_key
+from permitloom.operators.ordering import with_predecessor
 from permitloom.operators.skew import latest_per_key, lookup_join
 from permitloom.operators.territories import territory_or_nobody
+from permitloom.sources.sizes import is_small
+
+_BEFORE_ALL_TIME = -(2**63) + 1
 
 
 def edit_entries(territory_edits: DataFrame) -> DataFrame:
@@ -67,40 +72,73 @@ def holding_periods(lookup: DataFrame, territory_edits: DataFrame) -> DataFrame:
     nobody = edits.select("area_key", F.lit(None).cast("string").alias("territory"))
     entries = starting_entries(lookup).unionByName(starting_entries(nobody)).unionByName(edits)
     instants = latest_per_key(entries, ["area_key", "edited_at"], ["edit_id", "territory"])
-    in_time = Window.partitionBy("area_key").orderBy("valid_from")
-    unchanged = F.col("territory").eqNullSafe(F.lag("territory").over(in_time))
-    return (
-        instants.select("area_key", "territory", F.col("edited_at").alias("valid_from"))
-        .withColumn("starts_period", F.isnull("valid_from") | ~unchanged)
-        .where("starts_period")
-        .withColumn("valid_to", F.lead("valid_from").over(in_time))
-        .drop("starts_period")
-    )
+    held = instants.select("area_key", "territory", F.col("edited_at").alias("valid_from"))
+    start = _micros("valid_from")
+    chained = with_predecessor(_with_holder(held), "area_key", [start], "holder")
+    changes = chained.where(~F.col("holder").eqNullSafe(F.col("previous"))).select(held.columns)
+    ended = with_predecessor(changes, "area_key", [-start], "valid_from")
+    return ended.select(*held.columns, F.col("previous").alias("valid_to"))
 
 
 def numbered_history(periods: DataFrame) -> DataFrame:
     """The ``holding_periods`` in which somebody held the area, numbered by ``version``."""
-    version = F.row_number().over(Window.partitionBy("area_key").orderBy("valid_from"))
-    return periods.where(F.isnotnull("territory")).select(
-        "area_key", version.alias("version"), "territory", "valid_from", "valid_to"
-    )
+    held = periods.where(F.isnotnull("territory"))
+    version = (F.col("earlier_rows") + 1).cast("int").alias("version")
+    numbered = with_predecessor(held, "area_key", [_micros("valid_from")], "territory")
+    return numbered.select("area_key", version, "territory", "valid_from", "valid_to")
 
 
-def with_territory_then_and_now(permits: DataFrame, periods: DataFrame) -> DataFrame:
-    """Add ``area_key``, ``territory_then`` at ``loaded_at``, ``territory_now`` and ``handover``.
+def territories_then_and_now(permits: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each permit's ``territory_then``, at ``loaded_at``, its ``territory_now`` and ``handover``.
 
-    Each area's hand-made changes travel as one row, so the join does not multiply permits.
+    Permits are never paired with all periods of their area, as a range join would pair them.
     """
-    changes = F.sort_array(F.collect_list(F.struct("valid_from", "territory")))
-    timelines = periods.groupBy("area_key").agg(changes.alias("timeline"))
-    keyed = permits.withColumn("area_key", area_key(F.col("area_name")))
-    changes_by_then = F.array_size(
-        F.filter("timeline.valid_from", lambda start: start <= F.col("loaded_at"))
+    keyed = permits.select("record_id", "loaded_at", area_key(F.col("area_name")).alias("area_key"))
+    look_up = _search_timelines if is_small(periods) else _sort_in_with_changes
+    then, now = F.col("territory_then"), F.col("territory_now")
+    return look_up(keyed, periods).select(
+        "record_id", "area_key", then, now, (~then.eqNullSafe(now)).alias("handover")
     )
-    return (
-        lookup_join(keyed, timelines, ["area_key"], row_id=["record_id"])
-        .withColumn("territory_then", F.get("timeline", changes_by_then)["territory"])
-        .withColumn("territory_now", F.element_at("timeline", -1)["territory"])
-        .withColumn("handover", ~F.col("territory_then").eqNullSafe(F.col("territory_now")))
-        .drop("timeline")
+
+
+def _search_timelines(keyed: DataFrame, periods: DataFrame) -> DataFrame:
+    """For few periods: broadcast each area's as one row, so that no permit is shuffled."""
+    timeline = F.sort_array(F.collect_list(F.struct("valid_from", "territory")))
+    timelines = periods.groupBy("area_key").agg(
+        F.array_compact(timeline["valid_from"]).alias("changed_at"),
+        timeline["territory"].alias("holders"),
+    )
+    changes_by_then = count_up_to(F.col("changed_at"), F.col("loaded_at"))
+    return keyed.join(F.broadcast(timelines), "area_key", "left").withColumns(
+        {
+            "territory_then": F.get("holders", changes_by_then),
+            "territory_now": F.element_at("holders", -1),
+        }
     )
+
+
+def _sort_in_with_changes(keyed: DataFrame, periods: DataFrame) -> DataFrame:
+    """For any number of periods: each permit takes the last change that sorts before it."""
+    changes = _with_holder(periods).select("area_key", "valid_from", "holder")
+    events = keyed.unionByName(changes, allowMissingColumns=True)
+    is_permit = F.isnotnull("record_id")
+    order = [
+        _micros(F.coalesce("loaded_at", "valid_from")),
+        is_permit.cast("int"),
+        F.coalesce("record_id", F.lit(0)),
+    ]
+    then = with_predecessor(events, "area_key", order, "holder").where(is_permit)
+    now = periods.where(F.isnull("valid_to")).select("area_key", "territory")
+    both = lookup_join(then, now, ["area_key"], row_id=["record_id"], probed=keyed)
+    return both.withColumns(
+        {"territory_then": F.col("previous.territory"), "territory_now": F.col("territory")}
+    )
+
+
+def _with_holder(rows: DataFrame) -> DataFrame:
+    """Add ``holder``, the territory in a form that is not null even for nobody."""
+    return rows.withColumn("holder", F.struct("territory"))
+
+
+def _micros(instant: Column | str) -> Column:
+    return F.coalesce(F.unix_micros(instant), F.lit(_BEFORE_ALL_TIME))

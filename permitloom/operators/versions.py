@@ -1,11 +1,11 @@
 """Things that arrive in several versions: corrected permits and leads looked up again."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitloom.functions.text import permit_key
 from permitloom.operators.leads import LOOKUP_ORDER, flat_lookups
-from permitloom.operators.ordering import find_hot_groups
+from permitloom.operators.ordering import with_predecessor
 from permitloom.operators.segments import qualifies
 from permitloom.operators.skew import latest_per_key
 from permitloom.sources.schemas import SHEET_COLUMNS, with_all_sheet_columns
@@ -53,19 +53,16 @@ def revisions(permits: DataFrame) -> DataFrame:
     keyed = with_permit_key(permits)
     content = F.struct("record_id", *SHEET_COLUMNS).alias("current")
     rows = keyed.where(F.isnotnull("permit_key")).select("permit_key", *VERSION_ORDER, content)
-    hot = find_hot_groups(keyed, "permit_key", [F.unix_micros("loaded_at"), F.col("record_id")])
-    if hot:
-        chained = _chain_in_slices(rows.withColumn("slice_no", hot.slice_no), hot.is_hot)
-    else:
-        chained = _chain(rows, ["permit_key"])
+    in_time = [F.unix_micros("loaded_at"), F.col("record_id")]
+    chained = with_predecessor(rows, "permit_key", in_time, "current")
 
     current, previous = F.col("current"), F.col("previous")
     changed = (F.when(~current[name].eqNullSafe(previous[name]), name) for name in SHEET_COLUMNS)
     gain = _eligibility(current) - _eligibility(previous)
-    return chained.where(F.col("version") > 1).select(
+    return chained.where(F.col("earlier_rows") > 0).select(
         "record_id",
         "permit_key",
-        "version",
+        (F.col("earlier_rows") + 1).alias("version"),
         previous["record_id"].alias("previous_record_id"),
         F.concat_ws(",", *changed).alias("changed_columns"),
         F.get(F.lit(["lost", "same", "gained"]), gain + 1).alias("eligibility"),
@@ -74,36 +71,3 @@ def revisions(permits: DataFrame) -> DataFrame:
 
 def _eligibility(cells: Column) -> Column:
     return qualifies(cells["dwelling_info"], cells["nature"]).cast("int")
-
-
-def _chain(rows: DataFrame, group: list[str]) -> DataFrame:
-    """Add each row's ``version`` in its group and the ``previous`` row's content."""
-    in_time = Window.partitionBy(group).orderBy(VERSION_ORDER)
-    return rows.withColumns(
-        {
-            "version": F.row_number().over(in_time).cast("bigint"),
-            "previous": F.lag("current").over(in_time),
-        }
-    )
-
-
-def _chain_in_slices(rows: DataFrame, is_hot: Column) -> DataFrame:
-    """Chain each slice of a hot key alone, then hook it to the end of the slice before it."""
-    group = ["permit_key", "slice_no"]
-    in_time = Window.partitionBy("permit_key").orderBy("slice_no")
-    hooks = (
-        rows.where(is_hot)
-        .groupBy(group)
-        .agg(F.count("*").alias("rows"), F.max_by("current", F.struct(VERSION_ORDER)).alias("last"))
-        .select(
-            *group,
-            (F.sum("rows").over(in_time) - F.col("rows")).alias("rows_before"),
-            F.lag("last").over(in_time).alias("last_before"),
-        )
-    )
-    return (
-        _chain(rows, group)
-        .join(hooks, group, "left")
-        .withColumn("version", F.col("version") + F.coalesce("rows_before", F.lit(0)))
-        .withColumn("previous", F.coalesce("previous", "last_before"))
-    )

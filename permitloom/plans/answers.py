@@ -7,6 +7,7 @@ from permitloom.operators import leads, progress, pushes, responses
 from permitloom.operators.assignment import matched_permits
 from permitloom.operators.batches import BATCH_SIZE, batch_sizes
 from permitloom.operators.segments import with_segment
+from permitloom.operators.skew import spread_if_small
 from permitloom.plans.common import permits_and_lookup, read_assigned, read_log, read_upload_facts
 from permitloom.sources.inputs import Inputs
 from permitloom.sources.outputs import Outputs
@@ -18,8 +19,8 @@ def response_items(spark: SparkSession, input_dir: str, output_dir: str | None =
     Stores ``response_items``, and unreadable bodies with their raw text in ``invalid_responses``.
     """
     outputs = Outputs(spark, output_dir)
-    items = responses.result_items(_all_calls(Inputs(spark, input_dir)).distinct())
-    stored = outputs.write("response_items", items)
+    calls = spread_if_small(_all_calls(Inputs(spark, input_dir)).distinct())
+    stored = outputs.write("response_items", responses.result_items(calls))
     invalid = stored.where(F.col("body_kind") == "invalid").select(
         "channel", "call_id", "sent_at", "http_status", F.col("invalid_body").alias("body")
     )
@@ -29,7 +30,7 @@ def response_items(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def crm_error_breakdown(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show which error codes and fields make the CRM refuse records and leads."""
-    return responses.error_breakdown(responses.result_items(_all_calls(Inputs(spark, input_dir))))
+    return responses.error_breakdown(spread_if_small(_all_calls(Inputs(spark, input_dir))))
 
 
 def push_batch_outcomes(
@@ -59,10 +60,10 @@ def response_reconcile(
     Stores ``record_outcomes`` with one folder per outcome; rejected records have their message.
     """
     inputs = Inputs(spark, input_dir)
-    columns = ("record_id", "upload_id", "batch_no", "pos", "outcome", "crm_id", "error_message")
-    outcomes = _with_outcomes(read_assigned(inputs, batch_size), inputs).select(*columns)
+    sent = read_assigned(inputs, batch_size)
+    outcomes = pushes.reconciled_records(sent, read_log(inputs, "push_responses"))
     stored = Outputs(spark, output_dir).write("record_outcomes", outcomes, partition_by=["outcome"])
-    return stored.select(*columns)
+    return stored.select(outcomes.columns)
 
 
 def lead_creation_summary(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -109,9 +110,7 @@ def import_funnel(
 
 
 def _all_calls(inputs: Inputs) -> DataFrame:
-    return responses.both_channels(
-        read_log(inputs, "push_responses"), read_log(inputs, "lead_responses")
-    )
+    return responses.both_channels(inputs.read("push_responses"), inputs.read("lead_responses"))
 
 
 def _with_outcomes(sent: DataFrame, inputs: Inputs) -> DataFrame:

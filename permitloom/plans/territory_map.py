@@ -55,9 +55,7 @@ def territory_as_of(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find who held each eligible permit's area when it landed, and whether that has changed."""
     inputs = Inputs(spark, input_dir)
     eligible = eligible_permits(inputs.read("permits"))
-    return changes.with_territory_then_and_now(eligible, _periods(inputs)).select(
-        "record_id", "area_key", "territory_then", "territory_now", "handover"
-    )
+    return changes.territories_then_and_now(eligible, _periods(inputs))
 
 
 def territory_rebalance(

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from permitloom import settings
 from permitloom.sources import xlsx, xlsx_writer
+from permitloom.sources.files import exists
 from permitloom.sources.schemas import (
     SHEET_COLUMNS,
     SHEET_HEADERS,
@@ -47,7 +48,9 @@ _RECORD = rf"\G{_FIELD}(?:,{_FIELD})*+\r?\n"
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in a folder as a ``sheet_files`` table, each with a hash of its path as its id."""
+    """The files in a folder, or a single one, as ``sheet_files`` with their path's hash as id."""
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"There is no file or folder at {folder}")
     return spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).select(
         F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"), "content"
     )
@@ -202,9 +205,13 @@ def pack_workbooks(rows: DataFrame, file_key: list[str], order: str) -> DataFram
     headers = list(SHEET_HEADERS.values())
     cloudpickle.register_pickle_by_value(xlsx_writer)
 
+    def workbook(grid: pa.ListScalar) -> bytes:
+        cells = grid.values.flatten().to_numpy(zero_copy_only=False)
+        return xlsx_writer.write_sheet([headers, *cells.reshape(-1, len(headers)).tolist()])
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [xlsx_writer.write_sheet([headers, *grid.as_py()]) for grid in batch["grid"]]
-            yield batch.drop_columns("grid").append_column("content", pa.array(packed, pa.binary()))
+            packed = pa.array(map(workbook, batch["grid"]), pa.binary())
+            yield batch.drop_columns("grid").append_column("content", packed)
 
     return grids.mapInArrow(pack, grids.drop("grid").schema.add("content", "binary"))

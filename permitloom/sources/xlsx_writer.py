@@ -48,8 +48,9 @@ def write_sheet(rows: Iterable[Iterable[str | None]]) -> bytes:
 def _cell(text: str | None) -> str:
     if text is None:
         return "<c/>"
-    escaped = escape(_NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", text))
-    return f'<c t="inlineStr"><is><t xml:space="preserve">{escaped}</t></is></c>'
+    if "_x" in text or not text.isprintable():
+        text = _NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", text)
+    return f'<c t="inlineStr"><is><t xml:space="preserve">{escape(text)}</t></is></c>'
 
 
 def _link(kind: str, target: str) -> str:

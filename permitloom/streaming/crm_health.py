@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from permitloom.functions.dates import MICROS_PER_SECOND, utc_day, utc_hour
 from permitloom.functions.numbers import floor_div
 from permitloom.operators.responses import both_channels, read_answers
+from permitloom.operators.skew import spread_if_small
 from permitloom.sources.history import History
 from permitloom.sources.inputs import Inputs
 from permitloom.sources.outputs import MergedTable, Outputs, cached, side_by_side
@@ -38,7 +39,8 @@ def stream_push_health(
     hourly = outputs.merged_table("hourly_health", hourly_totals)
 
     def take_in(arrived: DataFrame, step: int) -> None:
-        calls = read_answers(arrived).select(*_CALL_KEY, "sent_at", "good", "succeeded", "failed")
+        answers = read_answers(spread_if_small(arrived))
+        calls = answers.select(*_CALL_KEY, "sent_at", "good", "succeeded", "failed")
         _merge_new_calls(calls, _as_hourly_counts, hourly, seen, step)
 
     stream = _calls(Inputs(spark, input_dir), max_files_per_batch)

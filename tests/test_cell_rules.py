@@ -3,12 +3,13 @@
 import re
 import sys
 import unicodedata
+from bisect import bisect_right
 from datetime import date
 from fractions import Fraction
 
 import pytest
 
-from permitloom.functions import contacts, dates, names, numbers, text
+from permitloom.functions import arrays, contacts, dates, names, numbers, text
 from permitloom.operators.segments import qualifies
 from tests.helpers import at, configured, evaluate
 
@@ -131,6 +132,16 @@ def test_area_keys_agree_with_python_on_long_established_characters(spark):
     assert evaluate(spark, text.area_key, areas) == expected
 
 
+def test_the_binary_search_agrees_with_python(spark):
+    cases = [
+        ([index // 2 * 2 for index in range(size)], value)
+        for size in range(35)
+        for value in range(-1, size + 1)
+    ]
+    expected = [bisect_right(ascending, value) for ascending, value in cases]
+    assert evaluate(spark, arrays.count_up_to, [*cases, (None, 1)]) == [*expected, 0]
+
+
 def test_percentages_take_exact_halves_to_even(spark):
     shares = [(part, total) for total in range(161) for part in range(total + 1)]
     expected = [float(round(Fraction(100 * part, total or 1), 1)) for part, total in shares]

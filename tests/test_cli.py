@@ -21,6 +21,14 @@ def test_a_missing_table_ends_the_run_with_a_plain_message(spark, tmp_path, caps
     assert "no table 'uploads'" in capsys.readouterr().err
 
 
+def test_a_missing_sheet_ends_the_run_with_a_plain_message(spark, tmp_path, capsys):
+    folders = ["--input", str(tmp_path), "--output", str(tmp_path)]
+    with pytest.raises(SystemExit) as ended:
+        main(["sheet_file_import", *folders, "--landing-dir", f"{tmp_path}/march.xlsx"])
+    assert ended.value.code == 1
+    assert f"no file or folder at {tmp_path}/march.xlsx" in capsys.readouterr().err
+
+
 def test_every_job_explains_itself(capsys):
     for arguments in [[], *([name] for name in all_jobs())]:
         with pytest.raises(SystemExit) as ended:

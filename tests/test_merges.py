@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from permitloom.operators import manual_decisions, versions
 from permitloom.plans import ownership, ownership_sql, repeats, repeats_sql, territory_map
-from permitloom.plans.territory_map_sql import TERRITORY_MERGE
+from permitloom.plans.territory_map_sql import TERRITORY_AS_OF, TERRITORY_MERGE
 from permitloom.sources.inputs import Inputs
 from permitloom.sources.outputs import MergedTable, Outputs
 from tests.awkward_tables import awkward_tables
@@ -72,6 +72,11 @@ def test_map_edits_may_arrive_newest_first(spark, awkward_dir, tmp_path):
     assert_same_rows(merged, run_sql(awkward_dir, TERRITORY_MERGE))
 
 
+def test_broadcast_timelines_apply_an_edit_from_its_very_instant(spark, awkward_dir):
+    found = territory_map.territory_as_of(spark, awkward_dir)
+    assert_same_rows(found, run_sql(awkward_dir, TERRITORY_AS_OF))
+
+
 def test_replayed_decisions_change_nothing(spark, awkward_dir, tmp_path):
     ownership.manual_assignment_merge(spark, awkward_dir, tmp_path)
     outputs = Outputs(spark, tmp_path)

@@ -89,11 +89,22 @@ def test_each_body_is_parsed_once(spark, supplied_dir, plan_of, job):
     assert plan_of(job(spark, supplied_dir)).count("parseJson") == 1
 
 
-def test_a_lookup_beyond_the_size_check_is_not_broadcast(spark, supplied_dir, as_if_large, plan_of):
-    plan = plan_of(answers.created_lead_details(spark, supplied_dir))
+def test_a_lookup_beyond_the_size_check_is_not_broadcast(spark, awkward_dir, as_if_large, plan_of):
+    plan = plan_of(answers.created_lead_details(spark, awkward_dir))
     assert re.search(r"SortMergeJoin \[lead_id#\d+, salt", plan)
-    broadcast = re.findall(r"BroadcastExchange.*\n(?:\W+Filter.*\n)?\W+(\w+)", plan)
-    assert set(broadcast) == {"TakeOrderedAndProject"}
+    broadcast = re.findall(r"BroadcastExchange.*\n\W+(.*)", re.sub(r"#\d+L?", "", plan))
+    assert set(broadcast) == {"LocalTableScan [lead_id, salt_count]"}
+    assert plan.count("parseJson") == 1
+
+
+def test_without_hot_keys_a_large_lookup_is_shuffled_once(
+    spark, supplied_dir, as_if_large, plan_of
+):
+    with configured(spark, {settings.HOT_GROUP_ROWS: "1000"}):
+        plan = plan_of(answers.created_lead_details(spark, supplied_dir))
+    assert "Broadcast" not in plan
+    assert len(re.findall(r"Exchange hashpartitioning\(lead_id#\d+, \d+\)", plan)) == 2
+    assert len(shuffle_keys(plan)) == 3
 
 
 @pytest.mark.parametrize(

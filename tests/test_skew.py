@@ -1,12 +1,14 @@
 """Hot keys are spread over many tasks without changing any result."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from permitloom import settings
 from permitloom.operators.assignment import split_per_upload
 from permitloom.operators.batches import batch_sizes
-from permitloom.operators.ordering import find_hot_groups, number_all_rows
+from permitloom.operators.ordering import find_hot_groups, number_all_rows, with_predecessor
 from permitloom.operators.skew import lookup_join
 from tests.helpers import assert_same_rows, configured, tuples
 
@@ -99,6 +101,21 @@ def test_all_rows_are_numbered_in_a_two_column_order(spark, size):
     assert [number for _, _, number in tuples(numbered)] == list(range(size))
 
 
+def test_a_rare_value_is_carried_across_the_slices_of_a_hot_key(spark, as_if_large):
+    rows = spark.range(ROWS).selectExpr(
+        "id", "if(id % 2 = 0, -7, id % 997) AS key", "if(id % 4001 = 4000, id, NULL) AS value"
+    )
+    counts, last, expected = Counter(), {}, []
+    for row_id, key, value in tuples(rows):
+        expected.append((row_id, key, value, counts[key], last.get(key)))
+        counts[key] += 1
+        last[key] = value or last.get(key)
+    with configured(spark, NO_COALESCING):
+        chained = with_predecessor(rows, "key", [F.col("id")], "value")
+        assert tuples(chained) == expected
+        assert largest_share(chained.where("earlier_rows >= 0"), F.spark_partition_id()) < 0.2
+
+
 def test_the_batches_of_a_huge_upload_are_all_listed(spark):
     batches = batch_sizes(spark.range(40_003).selectExpr("1L AS upload_id"), batch_size=2)
     full = [(1, number, 2) for number in range(20_001)]
