@@ -85,7 +85,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = session_builder(name).getOrCreate()
     try:
         result = job(spark, **{key: value for key, value in options.items() if key in parameters})
-    except (FileNotFoundError, MissingColumnError) as error:
+    except (ConnectionError, FileNotFoundError, MissingColumnError) as error:
         parser.exit(1, f"{name}: {error}\n")
     table = Outputs(spark, output_dir).table(f"results/{name}")
     table.replace(result)
@@ -98,7 +98,9 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in all_jobs().items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("--input", dest="input_dir", required=True, help="folder of tables")
+        command.add_argument(
+            "--input", dest="input_dir", required=True, help="folders of tables, comma-separated"
+        )
         command.add_argument("--output", dest="output_dir", required=True, help="folder for output")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.annotation is Crm:
@@ -122,7 +124,7 @@ def _add_crm_options(command: argparse.ArgumentParser) -> None:
     command.add_argument(
         "--authorization-file",
         required=True,
-        help="file on every executor with the Authorization header's value; read for each call",
+        help="file on every machine with the Authorization header's value; read for each call",
     )
     for parameter in inspect.signature(Crm).parameters.values():
         if parameter.name != "transport":

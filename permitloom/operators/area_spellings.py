@@ -18,8 +18,8 @@ from permitloom.sources.outputs import materialize
 EXACT_MATCH = 100
 # One letter tells shorter names apart too often to be taken for a typo.
 MIN_CLUSTERED_LENGTH = 5
-
-_DIGEST_LENGTH = 64
+# How many letters of a long key's pattern are spelt out.
+PATTERN_BLOCK = 128
 
 
 def closest_listed_keys(
@@ -155,18 +155,28 @@ def _one_letter_links(keys: DataFrame) -> DataFrame:
     A key yields a pattern for each letter replaced by ``?`` and for each gap filled with one.
     Two keys are one edit apart exactly if they share a pattern. The keys of a pattern, no more
     than there are letters, are linked to the least of them rather than to each other.
+
+    Only the block with the ``?`` is spelt out. All its patterns share one digest of the rest, so a
+    very long key is not copied for each of its letters.
     """
-    key, place = F.col("area_key"), F.col("place")
-    before, after = F.shiftright(place, 1), F.shiftright(place + 1, 1) + 1
-    pattern = F.concat(F.left(key, before), F.lit("?"), F.substr(key, after))
-    return (
+    key, start, in_gap, place = map(F.col, ("area_key", "start", "in_gap", "place"))
+    width = PATTERN_BLOCK - in_gap
+    starts = F.sequence(F.lit(0), F.length(key) - 1 + in_gap, F.lit(PATTERN_BLOCK))
+    rest = F.concat(F.left(key, start), F.lit("?"), F.substr(key, start + width + 1))
+    blocks = (
         keys.where(F.length(key) >= MIN_CLUSTERED_LENGTH)
-        .withColumn("place", F.explode(F.sequence(F.lit(0), 2 * F.length(key))))
-        .select(F.col("node").alias("a"), _short_form(pattern).alias("pattern"))
-        .select("a", F.min("a").over(Window.partitionBy("pattern")).alias("b"))
+        .withColumn("in_gap", F.explode(F.lit([0, 1])))
+        .withColumn("start", F.explode(starts))
+        .select(
+            F.col("node").alias("a"),
+            in_gap,
+            F.substr(key, start + 1, width).alias("block"),
+            F.when(F.length(key) > width, F.sha2(rest, 256)).alias("rest"),
+        )
+    )
+    pattern = F.concat(F.left("block", place), F.lit("?"), F.substr("block", place + 2 - in_gap))
+    return (
+        blocks.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("block") - 1 + in_gap)))
+        .select("a", pattern.alias("pattern"), "rest")
+        .select("a", F.min("a").over(Window.partitionBy("pattern", "rest")).alias("b"))
     )
-
-
-def _short_form(text: Column) -> Column:
-    """The text, or its SHA-256 digest if that is no longer, so that long cells shuffle little."""
-    return F.when(F.length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))

@@ -7,6 +7,7 @@ A task that Spark has to repeat calls again, under the same call keys.
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass
+from http import HTTPStatus
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -50,6 +51,14 @@ class Crm:
             raise ValueError("A wave must have at least one call")
 
 
+def check_connection(crm: Crm) -> None:
+    """Fail unless the CRM answers, takes the authorization and has the module for records."""
+    status, _ = crm.transport(crm.record_module, None, "connection-check")
+    if status not in (HTTPStatus.OK, HTTPStatus.NO_CONTENT):
+        answer = "gives no answer" if status is None else f"answers with status {status}"
+        raise ConnectionError(f"Nothing was sent: asked for {crm.record_module}, the CRM {answer}")
+
+
 def send_batches(batches: DataFrame, crm: Crm, wave_no: int) -> DataFrame:
     """Post each batch's JSON ``payload``; the result has the layout of ``push_responses``."""
     calls = batches.withColumn("path", F.lit(crm.record_module))

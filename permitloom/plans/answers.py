@@ -105,7 +105,8 @@ def import_funnel(
     inputs = Inputs(spark, input_dir)
     segmented = with_segment(inputs.read("permits"))
     sent = read_assigned(inputs, batch_size, with_uploads=True).where("upload_valid")
-    answered = leads.with_lead_calls(_with_outcomes(sent, inputs), read_log(inputs, "lead_responses"))
+    calls = read_log(inputs, "lead_responses")
+    answered = leads.with_lead_calls(_with_outcomes(sent, inputs), calls)
     return progress.monthly_funnel(segmented, read_upload_facts(inputs), answered)
 
 

@@ -32,8 +32,10 @@ def crm_delivery(
 
     Every answer is added to ``push_responses``, ``lead_responses`` or ``lookup_responses``, and
     the look-ups are read into ``lead_details``. A rerun on the same output folder makes only the
-    calls that the CRM has not taken yet, so it also catches up after an outage.
+    calls that the CRM has not taken yet, so it also catches up after an outage. If the CRM fails
+    the connection check, the job ends before it sends anything.
     """
+    delivery.check_connection(crm)
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     export = ResumableExport(inputs, outputs, batch_size, run_stamp)
     export.run(inputs.read("uploads"))

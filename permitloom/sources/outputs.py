@@ -26,9 +26,9 @@ from permitloom.sources.sizes import input_bytes, is_small
 Schema = StructType | str
 
 _PART_NAME = re.compile(r"(\d+)-(\d+)-(full|more)")
-_WRITE_OPTIONS = {
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
-    "ignoreNullFields": True,
+_MARK_WHEN_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_FORMAT_OPTIONS = {
+    "json": {"ignoreNullFields": True, "compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 }
 
 
@@ -98,7 +98,8 @@ class Table:
         last_try = max((part.try_no for part in self._all_parts() if part.step == step), default=0)
         part = _Part(step, last_try + 1, kind)
         folder = f"{self.path}/{part}"
-        rows.write.save(folder, self.file_format, partitionBy=self.partition_by, **_WRITE_OPTIONS)
+        options = {_MARK_WHEN_COMPLETE: True, **_FORMAT_OPTIONS.get(self.file_format, {})}
+        rows.write.save(folder, self.file_format, partitionBy=self.partition_by, **options)
         self._stored_schema = rows.schema
         if self.partition_by and not files.partition_names(self.spark, folder):
             # A partitioned write of no rows leaves no file that tells a later run the schema.

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from permitloom.operators import area_spellings
 from permitloom.plans.common_sql import area_key
 from permitloom.plans.ownership_sql import UNMATCHED_PERMITS
 from permitloom.plans.territory_map_sql import AREA_LOOKUP
@@ -99,6 +100,21 @@ def test_clusters_follow_every_chain(spark, request, tables):
     assert tuples(area_spelling_clusters(spark, folder)) == clusters_by_brute_force(folder)
 
 
+@pytest.mark.parametrize("block", [1, 4])
+def test_no_edit_is_missed_at_the_border_of_a_block(spark, near_misses_dir, monkeypatch, block):
+    monkeypatch.setattr(area_spellings, "PATTERN_BLOCK", block)
+    found = area_spelling_clusters(spark, near_misses_dir)
+    assert tuples(found) == clusters_by_brute_force(near_misses_dir)
+
+
+def test_a_description_pasted_as_the_area_is_clustered_too(spark, tmp_path):
+    pasted = "élan " * 6000
+    areas = [f"{pasted}x", f"{pasted}y", f"{pasted[:17_001]}{pasted[17_002:]}y", f"zz{pasted}x"]
+    permits = [permit(number, area_name=area) for number, area in enumerate(areas)]
+    clusters = area_spelling_clusters(spark, add_rows(tmp_path, permits=permits, territories=[]))
+    assert tuples(clusters, "cluster_size") == [(1,), (3,), (3,), (3,)]
+
+
 def test_long_spellings_are_compared_whole(spark, tmp_path, as_if_large):
     endings = ["", "x", "y", "xy", "zzzz"]
     areas = [stem + ending for stem in ("a" * 62, "lane" * 500) for ending in endings]

@@ -38,6 +38,13 @@ def test_every_answer_is_logged_in_the_layout_that_the_reports_read(spark, folde
     assert details == [(f"Name{number} /", f"Leads/Name{number}%20%2F") for number in range(5)]
 
 
+@pytest.mark.parametrize(("status", "reason"), [(None, "no answer"), (401, "status 401")])
+def test_nothing_is_sent_without_a_connection(spark, folder, tmp_path, status, reason):
+    with pytest.raises(ConnectionError, match=reason):
+        crm_delivery(spark, folder, tmp_path / "out", crm=delivery.Crm(lambda *_: (status, None)))
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_rerun_makes_only_the_calls_that_failed(spark, folder):
     first = crm_delivery(spark, folder, folder, crm=stand_in_crm("Name2"), batch_size=2)
     assert tuples(first, "failed_batches", "succeeded", "leads_confirmed") == [(1, 3, 4)]

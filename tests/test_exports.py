@@ -1,5 +1,6 @@
 """The request bodies as they lie in the files, and the options of the export jobs."""
 
+import gzip
 import json
 from pathlib import Path
 
@@ -34,8 +35,8 @@ def json_lines(spark, folder, table: str) -> list[dict]:
     return [
         json.loads(line)
         for part in Outputs(spark, folder).table(table).folders()
-        for path in Path(part).glob("*.json")
-        for line in path.read_bytes().splitlines()
+        for path in Path(part).glob("*.json.gz")
+        for line in gzip.decompress(path.read_bytes()).splitlines()
     ]
 
 
