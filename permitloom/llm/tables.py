@@ -1,13 +1,16 @@
-"""Reading the corpus tables."""
+"""Reading the corpus tables, and storing the steps between them and a result."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from permitloom.llm.blocks import MIB
+from permitloom.sources.outputs import materialize
 from permitloom.sources.sizes import input_bytes
 
 # Parquet's usual row group, which a single task has to read.
 ROW_GROUP_BYTES = 128 * MIB
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet`` of the input folder."""
@@ -21,3 +24,14 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     if size <= ROW_GROUP_BYTES and len(rows.inputFiles()) < tasks:
         return rows.repartition(tasks)
     return rows
+
+
+def store_step(rows: DataFrame) -> DataFrame:
+    """Materialize a step of a long job, and let Spark free its shuffle files right afterwards."""
+    conf = rows.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLES)
+    conf.set(_FREE_SHUFFLES, "true")
+    try:
+        return materialize(rows)
+    finally:
+        conf.set(_FREE_SHUFFLES, before)
