@@ -91,6 +91,12 @@ class Words:
     def __len__(self) -> int:
         return len(self.starts)
 
+    def to_strings(self) -> pa.Array:
+        """All words as an Arrow array."""
+        text = np.frombuffer(self.text, np.uint8)
+        packed = Ragged(text[text != SPACE], offsets_of(self.ends - self.starts))
+        return packed.to_binary().view(pa.string())
+
     def hashes(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
         """A 64-bit hash of each chosen word, made from all its bytes, eight at a time."""
         starts, ends = self.starts[chosen], self.ends[chosen]
