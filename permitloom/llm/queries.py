@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from permitloom.llm import bpe
 from permitloom.llm.decontamination import find_contamination
+from permitloom.llm.jaccard import cluster_near_duplicates
+from permitloom.llm.knn_join import quantize, top_k_inner_products
 from permitloom.llm.language_id import fit_language_model, identify_language
+from permitloom.llm.pii import replace_personal_data, session_key
 from permitloom.llm.sharding import Shard, ShardTree, assign_shards
 from permitloom.llm.tables import on_all_cores, read_table
 from permitloom.llm.token_counts import count_tokens
+from permitloom.llm.toxicity import fit_character_model, fit_toxicity_model, score_toxicity
 
 
 def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -78,6 +82,21 @@ def document_shards(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_components(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per document, its number of five-word shingles and the smallest id that it is linked with.
+
+    Two documents link at a Jaccard similarity of 0.75 or more, and links are followed in chains.
+    """
+    return cluster_near_duplicates(_texts(spark, input_dir))
+
+
+def pseudonymised_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's text with surrogates for its personal data, and where those stand."""
+    return replace_personal_data(_texts(spark, input_dir), session_key(spark)).select(
+        "doc_id", "text", F.size("surrogates").cast("bigint").alias("n_replaced"), "surrogates"
+    )
+
+
 def token_round_trip(
     spark: SparkSession, input_dir: str, *, tokenizer_file: str | None = None
 ) -> DataFrame:
@@ -93,6 +112,27 @@ def token_round_trip(
     )
 
 
+def document_toxicity(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's toxicity, from a model that has not seen the held-out fifth's labels."""
+    docs = _texts(spark, input_dir)
+    labels = read_table(spark, input_dir, "labels").where(~_held_out())
+    model = fit_toxicity_model(docs, labels, fit_character_model(docs))
+    return score_toxicity(docs, model).select(
+        "doc_id", _held_out().alias("held_out"), "score", "predicted"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 50, the five others of highest inner product.
+
+    Components are first rounded down to whole 256ths, so scores and ties are exact.
+    """
+    vectors = read_table(spark, input_dir, "embeddings").select(
+        "vec_id", quantize(F.col("embedding")).alias("embedding")
+    )
+    return top_k_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
 def _texts(spark: SparkSession, input_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, input_dir, "documents").select("doc_id", "text"))
 
