@@ -88,7 +88,7 @@ def _outsiders_against_all(members: DataFrame, labels: DataFrame) -> DataFrame:
     grid = _tiles_needed(members.where(is_outside), SETS_PER_LATER_TILE, "rows").join(
         _tiles_needed(members, SETS_PER_LATER_TILE, "columns"), "hub"
     )
-    placed = members.join(grid, "hub")
+    placed = members.drop("size").join(grid, "hub")
     outsiders = placed.where(is_outside).withColumns({"row": _one("rows"), "is_open": F.lit(True)})
     everyone = placed.withColumns({"column": _one("columns"), "is_open": F.lit(False)})
     return outsiders.withColumn("column", _every("columns")).unionByName(
