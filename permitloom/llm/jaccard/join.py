@@ -118,7 +118,8 @@ def _set_summary(similarity: Similarity) -> Column:
 
     def summarise(texts: pa.Array) -> pa.Array:
         sets = similarity.hashed_shingles(texts)
-        twins = row_of(sets.offsets, np.flatnonzero(~run_starts(fingerprints(sets.values))))
+        repeats = np.flatnonzero(~run_starts(fingerprints(sets.values)))
+        twins = row_of(sets.offsets, np.setdiff1d(repeats, sets.offsets))
         return struct_of(
             digest=pa.array(set_digests(sets)),
             size=sets.lengths,
