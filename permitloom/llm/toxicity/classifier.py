@@ -3,7 +3,7 @@
 A term is a word or the first letters of one, which lets inflections count together. Spark finds
 the terms that are significantly more common in toxic examples, and a logistic regression weighs
 them against the length of the text. No word counts in a text's favour, so friendly words cannot
-be added to outweigh an insult.
+be picked to outweigh an insult, and length alone never counts against it.
 """
 
 from collections.abc import Iterator
@@ -177,7 +177,8 @@ def _logistic_regression(examples: pa.Table, n_terms: int) -> tuple[np.ndarray,
             slope = np.sum(column * (toxic[where] - fitted)) - _RIDGE * weights[number]
             curvature = np.sum(column**2 * fitted * (1 - fitted)) + _RIDGE
             lowest = max(-weights[number], -1) if number < n_terms else -1
-            step = min(max(slope / curvature, lowest), 1)
+            highest = min(-weights[number], 1) if number == n_terms else 1
+            step = min(max(slope / curvature, lowest), highest)
             weights[number] += step
             margin[where] += step * column
     return weights[:n_terms], weights[-2], weights[-1] - weights[-2] * length.mean()

@@ -128,10 +128,9 @@ def lattice(observed: str) -> Iterator[list[tuple[str, float, bool]]]:
     for before, character, after in zip(" " + observed, observed, observed[1:] + " "):
         is_new_sign = character in LOOK_ALIKES and character not in ("!", before)
         options = [(character, _SIGN_COST if is_new_sign else 0.0, False)]
-        letters = LOOK_ALIKES.get(character, "")
-        if character == MASK and before.isalnum() and after.isalnum():
-            letters = MASKED_LETTERS
-        options += [(letter, _LOOK_ALIKE_COST, False) for letter in letters]
+        options += [(letter, _LOOK_ALIKE_COST, False) for letter in LOOK_ALIKES.get(character, "")]
+        if character == MASK:
+            options += [(letter, _LOOK_ALIKE_COST, True) for letter in MASKED_LETTERS]
         if character == " " or character in SEPARATORS:
             options += [("", _SEPARATOR_COST, True)] * (after != " ")
         elif character == before:
