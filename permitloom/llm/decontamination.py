@@ -124,7 +124,9 @@ class WindowTable:
         last = last[row_of(words.offsets, last) == row_of(words.offsets, last - self.length + 1)]
         keys = self._bucket_keys(_hashes_up_to(words, last, self.length))
         place, entry = expand_ranges(
-            np.searchsorted(self.bucket_keys, keys), np.searchsorted(self.bucket_keys, keys, "right")
+            np.searchsorted(self.bucket_keys, keys), np.searchsorted(
+                self.bucket_keys, keys, "right"
+            )
         )
         first, pattern = last[place] - self.length + 1, self.by_bucket[entry]
         spans = zip(words.starts[first].tolist(), words.ends[last[place]].tolist())

@@ -53,7 +53,7 @@ class SetBlock:
         return cls(similarity, rows, shingles, np.where(known[entry] == wanted, others[entry], 0))
 
     def index_entries(self) -> pa.RecordBatch:
-        """Each set's subsets and their one-deletion neighbours, less those no other set can have."""
+        """All subsets and their one-deletion neighbours, less those that no other set can have."""
         bands = _band(self.shingles.lengths)
         subsets = _Subsets(self, np.arange(len(bands)), bands)
         whole, reduced = subsets.can_match, subsets.can_match_without
@@ -99,7 +99,8 @@ class _Subsets:
         self.cuts, segments = expand_ranges(np.zeros_like(n_segments), n_segments)
         self.sets = sets[self.cuts]
 
-        cut, position = expand_ranges(block.shingles.offsets[sets], block.shingles.offsets[sets + 1])
+        offsets = block.shingles.offsets
+        cut, position = expand_ranges(offsets[sets], offsets[sets + 1])
         hashes, self.others = block.shingles.values[position], block.others[position]
         self.of_shingle = self.cut_offsets[cut] + (hashes >> 1).astype(np.int64) % n_segments[cut]
         self.signatures = mix(bands[self.cuts] << 40 | segments)

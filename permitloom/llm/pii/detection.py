@@ -17,11 +17,13 @@ NUMBER_KINDS = (CARD, SOCIAL_SECURITY, PHONE)
 _SECRET_LABEL = r"""(?i:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)["']? *[:=] *"""
 _SECRET_PREFIX = r"\b(?:AKIA|gh[pousr]_|sk[-_]|xox[abps]-|Bearer )"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
+_CARD = r"[0-9]{4}(?:[ -]?[0-9]{4}){3}|3[0-9]{3}[ -]?[0-9]{6}[ -]?[0-9]{5}"
+_TEN_DIGIT_PHONE = r"(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
 _NUMBERS = rf"""(?x) (?=[0-9(+]) (?<!\w) (?<![0-9][.-]) (?:
       (?P<{IP_ADDRESS}> {_OCTET} (?:\.{_OCTET}){{3}} )
-    | (?P<{CARD}> [0-9]{{4}} (?:[ -]?[0-9]{{4}}){{3}} | 3[0-9]{{3}} [ -]?[0-9]{{6}} [ -]?[0-9]{{5}} )
+    | (?P<{CARD}> {_CARD} )
     | (?P<{SOCIAL_SECURITY}> [0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}} )
-    | (?:\+?1[ .-]?)? (?P<{PHONE}> (?:\([0-9]{{3}}\)[ .-]? | [0-9]{{3}}[ .-]) [0-9]{{3}}[ .-][0-9]{{4}} )
+    | (?:\+?1[ .-]?)? (?P<{PHONE}> {_TEN_DIGIT_PHONE} )
     | \+ (?:[17]|[2-9][0-9]) [ .-]? (?P<{PHONE}> \(?[0-9] (?:[ .()-]{{0,2}}[0-9]){{6,11}} )
 ) (?!\w|[.-][0-9])"""
 
@@ -81,23 +83,25 @@ def _matches(text: str, pattern: "regex.Pattern") -> Iterator[Mention]:
 
 
 def _names(text: str, given_names: Mapping[str, str]) -> Iterator[Mention]:
-    """A title or a known given name introduces a person, whose names then count wherever they are."""
+    """A title or a known given name introduces a person, whose names then count everywhere."""
     words = list(_NAME_WORD.finditer(text))
 
     def word_after(place: int, gap: regex.Pattern) -> str | None:
-        if place + 1 < len(words) and gap.fullmatch(text, words[place].end(), words[place + 1].start()):
-            word = words[place + 1][0].lower()
-            return None if word in GENDER_OF_TITLE else word
-        return None
+        if place + 1 == len(words):
+            return None
+        this, following = words[place : place + 2]
+        is_adjacent, word = gap.fullmatch(text, this.end(), following.start()), following[0].lower()
+        return word if is_adjacent and word not in GENDER_OF_TITLE else None
 
     first_names, family_stems = {}, set()
     for place, word in enumerate(match[0].lower() for match in words):
+        is_first_name = word in given_names or word in first_names
         if word in GENDER_OF_TITLE and (name := word_after(place, _TITLE_GAP)):
             if name in given_names or word_after(place + 1, _NAME_GAP):
                 first_names[name] = given_names.get(name) or GENDER_OF_TITLE[word] or FAMILY
             else:
                 family_stems.add(_stem(name))
-        elif (word in given_names or word in first_names) and (name := word_after(place, _NAME_GAP)):
+        elif is_first_name and (name := word_after(place, _NAME_GAP)):
             first_names.setdefault(word, given_names.get(word))
             family_stems.add(_stem(name))
 

@@ -33,7 +33,7 @@ _REWRITTEN = "text string, spans array<struct<kind:string, start:bigint, end:big
 
 
 def session_key(spark: SparkSession) -> bytes:
-    """The key in ``spark.permitloom.surrogateSecret``, or with a warning a public one for trials."""
+    """The key in ``spark.permitloom.surrogateSecret``, or with a warning a public trial key."""
     key = spark.conf.get(KEY_SETTING, None)
     if not key:
         warnings.warn(f"{KEY_SETTING} is not set, so guesses at the originals can be tested.")
@@ -79,10 +79,11 @@ def replace_personal_data(
         .agg(F.collect_list(F.struct("kind", "identity", "attempt")).alias(attempts))
     )
     arguments = F.struct(content.alias("text"), F.col(attempts).alias("attempts"))
+    rewrite = in_blocks(partial(_rewrite, key, given_names), _REWRITTEN, arguments, 4 * MIB)
     rewritten = (
         docs.withColumn(text_hash, F.xxhash64(content))
         .join(broadcast_if_small(per_text), text_hash, "left")
-        .withColumn(new, in_blocks(partial(_rewrite, key, given_names), _REWRITTEN, arguments, 4 * MIB))
+        .withColumn(new, rewrite)
         .withColumn(text, F.coalesce(F.col(new).text, content))
     )
     spans = F.struct(F.col(new).spans.alias("surrogates"))
@@ -93,7 +94,9 @@ def _later_attempts(mentions: DataFrame, key: bytes) -> DataFrame:
     """The entities whose first draw is not free, each with the ``attempt`` that is."""
 
     def draw(attempt: int, entities: pa.Array) -> pa.Array:
-        return pa.array([draw_surrogate(key, **one, attempt=attempt) for one in entities.to_pylist()])
+        return pa.array(
+            [draw_surrogate(key, **one, attempt=attempt) for one in entities.to_pylist()]
+        )
 
     entity = F.struct("kind", "identity")
     waiting = mentions.select("kind", "identity").distinct()

@@ -75,8 +75,8 @@ def _name(random: Random, kind: str, identity: str, attempt: int) -> str:
 def _scrambled(random: Random, text: str) -> str:
     """Each letter or digit replaced by one of the same script and case; hex stays hex."""
     is_hex = len(text) >= 16 and all(character in string.hexdigits for character in text)
-    n_letters = 6 if is_hex else 26
-    classes = (string.digits, string.ascii_lowercase[:n_letters], string.ascii_uppercase[:n_letters])
+    letters = "abcdef" if is_hex else string.ascii_lowercase
+    classes = (string.digits, letters, letters.upper())
 
     def alike(character: str) -> str:
         if character.isascii() or not character.isalnum():

@@ -90,7 +90,7 @@ def _character_spans(vocabulary: Vocabulary, ids: np.ndarray, texts: pa.Array) -
 
 
 def _allocate(tokens: Spans, sections: Spans, rule: str) -> tuple[np.ndarray, np.ndarray]:
-    """For each section, the tokens wholly inside it and the crossing ones that the rule gives it."""
+    """For each section, the tokens inside it and the crossing ones that the rule gives it."""
     (token_starts, token_ends), (starts, ends) = tokens, sections
     touching_from = np.searchsorted(token_ends, starts, "right")
     inside_from = np.searchsorted(token_starts, starts)

@@ -29,7 +29,7 @@ class CharacterModel:
         self.n_characters = 1 + sum(len(gram) == 1 for gram in counts)
 
     def cost(self, history: str, character: str) -> float:
-        """Minus the log probability of a letter or ``WORD_EDGE`` after the word's last characters."""
+        """Minus the log probability of a letter or ``WORD_EDGE`` after a word's history."""
         probability = 1 / self.n_characters
         for start in range(len(history), -1, -1):
             seen = self.counts.get(history[start:] + character, 0)

@@ -98,8 +98,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text")
     return with_fields(docs, in_blocks(score, "score double, predicted int", content))
 
 
-def _term_counts(words: Words, terms: pa.Array | None = None) -> tuple[pa.Array, Ragged, np.ndarray]:
-    """The given terms or else all, the numbers of those in each text, and how often each is there."""
+def _term_counts(
+    words: Words, terms: pa.Array | None = None
+) -> tuple[pa.Array, Ragged, np.ndarray]:
+    """The given terms or else all, the numbers of those in each text, and how often each occurs."""
     coded = words.to_strings().dictionary_encode()
     beginnings = pc.utf8_slice_codeunits(coded.dictionary, 0, STEM_LETTERS)
     forms = [coded.dictionary, pc.binary_join_element_wise(beginnings, "-", "")]
@@ -131,7 +133,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
             terms, present, _ = _term_counts(Words.split(block["restored"], NOT_LETTERS))
             is_toxic = block["toxic"].to_numpy()[present.rows()] == 1
             toxic = np.bincount(present.values[is_toxic], minlength=len(terms))
-            yield pa.record_batch([terms, toxic, np.bincount(present.values)], ["term", "toxic", "n"])
+            yield pa.record_batch({"term": terms, "toxic": toxic, "n": np.bincount(present.values)})
 
     n_toxic, n = map(F.lit, examples.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first())
     toxic_with, n_with = F.col("toxic"), F.col("n")
@@ -154,7 +156,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
 
 def _log_likelihood(toxic: Column, n: Column) -> Column:
     """Of so many toxic texts among ``n``, at the rate that fits them best."""
-    return sum(F.when(k > 0, k * F.log(F.try_divide(k, n))).otherwise(0) for k in (toxic, n - toxic))
+    return sum(
+        F.when(k > 0, k * F.log(F.try_divide(k, n))).otherwise(0) for k in (toxic, n - toxic)
+    )
 
 
 def _logistic_regression(examples: pa.Table, n_terms: int) -> tuple[np.ndarray, float, float]:

@@ -101,7 +101,7 @@ class Restorer:
                 for output, channel_cost, within_word in options:
                     if within_word and history == WORD_EDGE:
                         continue
-                    state, model_cost = self.steps.get((history, output)) or self.step(history, output)
+                    state, model_cost = self.step(history, output)
                     total = cost + channel_cost + model_cost
                     if state not in reached or total < reached[state][0]:
                         reached[state] = total, (path, output)
@@ -113,6 +113,8 @@ class Restorer:
 
     def step(self, history: str, output: str) -> tuple[str, float]:
         """The next history and the model's cost. Anything but a letter ends the word."""
+        if known := self.steps.get((history, output)):
+            return known
         if not output:
             step = history, 0.0
         elif _is_letter(output):
@@ -158,7 +160,9 @@ _ROLES = bytes(_role(chr(point)) for point in range(256))
 
 def _suspicious_stretches(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the runs of letters and signs that show a trace of disguise."""
-    roles = np.frombuffer(points.clip(max=255).astype(np.uint8).tobytes().translate(_ROLES), np.uint8)
+    roles = np.frombuffer(
+        points.clip(max=255).astype(np.uint8).tobytes().translate(_ROLES), np.uint8
+    )
     letter, sign = roles == _LETTER, roles == _SIGN
     solid = letter | sign
     alone = solid & ~np.roll(solid, 1) & ~np.roll(solid, -1)

@@ -28,7 +28,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         for name, content in (row for batch in batches for row in zip(*batch.columns)):
             try:
                 for records in _groups_of_records(content.as_buffer()):
-                    yield pa.record_batch({"path": pa.repeat(name, len(records)), "record": records})
+                    yield pa.record_batch(
+                        {"path": pa.repeat(name, len(records)), "record": records}
+                    )
             except (EOFError, gzip.BadGzipFile, zlib.error) as error:
                 raise ValueError(f"{name} is not a whole WARC file: {error}") from error
 

@@ -51,12 +51,13 @@ def resolve_revisits(
     )
     name = F.concat_ws(" ", "record_id", "url", F.unix_micros("captured_at"))
     capture = F.struct("captured_at", "record_id", F.unhex(F.md5(name)).alias("key"))
+    answer = F.struct("record_id", "url", "payload_digest", "headers")
     visits = store_step(
         records.where(is_full | is_revisit).select(
             canonical_url(F.col("url")).alias("canonical_url"),
             "captured_at",
             F.when(is_full, capture).alias("original"),
-            F.when(is_revisit, F.struct("record_id", "url", "payload_digest", "headers")).alias("new"),
+            F.when(is_revisit, answer).alias("new"),
         )
     )
     timeline = store_step(_latest_earlier_original(visits))
@@ -71,7 +72,9 @@ def resolve_revisits(
     )
     if is_small(timeline):
         stored = stored.join(F.broadcast(timeline.select("original.key")), "key", "left_semi")
-    joined = lookup_join(revisits, stored.dropDuplicates(["key"]), ["key"], row_id=["new.record_id"])
+    joined = lookup_join(
+        revisits, stored.dropDuplicates(["key"]), ["key"], row_id=["new.record_id"]
+    )
 
     is_resolved = F.col("outcome") == "resolved"
     merged = _merged_headers(F.col("old.headers"), F.col("new.headers"), updatable_headers)
@@ -102,8 +105,8 @@ def _latest_earlier_original(visits: DataFrame) -> DataFrame:
     )
 
     def latest_before(order: str, *keys: str) -> Column:
-        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.last("here", ignorenulls=True).over(earlier)
+        earlier = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last("here", ignorenulls=True).over(earlier.orderBy(order))
 
     from_earlier_days = (
         instants.groupBy("canonical_url", "day")

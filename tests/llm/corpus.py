@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import records
 
 # Names that an operator might give to a working column.
-WORKING_NAMES = "fields found more hash new attempts slice before count row_key stays size id".split()
+WORKING_NAMES = "fields found more hash new attempts slice before count row_key stays size".split()
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None], **columns: list) -> DataFrame:

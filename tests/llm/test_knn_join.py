@@ -17,7 +17,9 @@ def table(spark, rows):
 def score_every_pair(queries, data, k):
     best = []
     for query_id, query in queries:
-        scores = [(-sum(map(int.__mul__, query, other)), id_) for id_, other in data if id_ != query_id]
+        scores = [
+            (-sum(map(int.__mul__, query, other)), id_) for id_, other in data if id_ != query_id
+        ]
         ranked = enumerate(sorted(scores)[:k], 1)
         best += [(query_id, rank, id_, -score) for rank, (score, id_) in ranked]
     return best
@@ -50,7 +52,9 @@ def test_against_every_pair(spark, name):
 
 def test_clustered_data_goes_to_few_groups(spark, monkeypatch):
     stored, store_step = [], knn_join.store_step
-    monkeypatch.setattr(knn_join, "store_step", lambda rows: stored.append(rows) or store_step(rows))
+    monkeypatch.setattr(
+        knn_join, "store_step", lambda rows: stored.append(rows) or store_step(rows)
+    )
     data = table(spark, enumerate(clusters(2000).tolist()))
     top_k_inner_products(data, data, 5, queries_per_tile=200)
     copies, groups = stored[-1].agg(F.avg(F.size("groups")), F.max(F.array_max("groups"))).first()

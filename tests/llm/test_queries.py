@@ -24,7 +24,11 @@ def sha256(text: str) -> str:
 
 @pytest.mark.parametrize(
     "query",
-    [queries.benchmark_contamination, queries.near_duplicate_components, queries.nearest_embeddings],
+    [
+        queries.benchmark_contamination,
+        queries.near_duplicate_components,
+        queries.nearest_embeddings,
+    ],
 )
 def test_against_sql(spark, supplied_dir, query):
     expected = run_sql(supplied_dir, getattr(queries_sql, query.__name__.upper()))
@@ -60,7 +64,11 @@ def test_tokens_and_their_paragraphs(spark, supplied_dir, texts, tokenizer):
 def test_shards(spark, supplied_dir, texts):
     shards = queries.document_shards(spark, supplied_dir).toArrow()
     assert tuples(shards, "doc_id", "size", "text_crc32") == [
-        (doc_id, len(text.encode()) + 1, zlib.crc32(text.encode())) for doc_id, text in texts.items()
+        (
+            doc_id,
+            len(text.encode()) + 1,
+            zlib.crc32(text.encode()),
+        ) for doc_id, text in texts.items()
     ]
     moves = {(shard, target) for shard in range(8) for target in (shard, 8)}
     assert set(tuples(shards, "shard", "grown_shard")) == moves

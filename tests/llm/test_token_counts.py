@@ -27,7 +27,10 @@ def token_by_token(tokenizer, parts, separator, rule):
     offsets = tokenizer.encode("".join(pieces), add_special_tokens=False).offsets
     for start, end in offsets:
         touched = section_of[start:end]
-        choice = {"first": touched[0], "last": touched[-1]}.get(rule, max(touched, key=touched.count))
+        choice = {
+            "first": touched[0],
+            "last": touched[-1],
+        }.get(rule, max(touched, key=touched.count))
         sections[choice][2] += 1
         sections[choice][3] += touched[0] != touched[-1]
     return len(offsets), list(map(tuple, sections))
@@ -69,7 +72,8 @@ def test_nulls_and_empty_sections(spark, vocabulary):
 def test_a_long_document_adds_up(spark, vocabulary, tokenizer):
     parts = words(100_000, seed=4)
     [(total, sections)] = counts(spark, vocabulary, [parts], separator=" ")
-    assert sum(section[2] for section in sections) == total == len(tokenizer.encode(" ".join(parts)))
+    assert sum(section[2] for section in sections) == total
+    assert total == len(tokenizer.encode(" ".join(parts)))
 
 
 def test_an_unknown_rule_is_refused(spark, vocabulary):

@@ -42,7 +42,8 @@ def resolved(spark, archive):
 def test_canonical_urls(spark):
     forms = {
         " HTTP://Me@Site.Example.:80 ": "http://site.example/",
-        "https://site.example:443/A/./b/../c?z=1&&utm_source=x&a=2#top": "https://site.example/A/c?a=2&z=1",
+        "https://site.example:443/A/./b/../c#top": "https://site.example/A/c",
+        "http://site.example?z=1&&utm_source=x&a=2": "http://site.example/?a=2&z=1",
         "https://www.site.example:80/a/b/..?gclid=1": "https://www.site.example:80/a/",
         "http://site.example/../.well/a//b/#x?y": "http://site.example/.well/a//b/",
         "/relative": None,
@@ -99,7 +100,9 @@ def test_validators(spark):
         archive += [response("old", 0, *old, url=url), revisit(number, 1, *new, url=url)]
     outcomes = [outcome for *_, outcome in cases] + ["validator_mismatch", "resolved"]
     rows = tuples(resolved(spark, archive), "record_id", "outcome", "payload")
-    assert [row[1:] for row in rows] == [(o, b"page" if o == "resolved" else None) for o in outcomes]
+    assert [row[1:] for row in rows] == [
+        (o, b"page" if o == "resolved" else None) for o in outcomes
+    ]
 
 
 def test_only_the_latest_whole_earlier_response_is_the_original(spark):
@@ -132,7 +135,11 @@ def test_only_the_latest_whole_earlier_response_is_the_original(spark):
 def test_random_histories_with_a_hot_url(spark, at_either_size):
     random = Random(1)
     visits = [
-        (f"http://site.example/{min(random.randrange(30), 20)}", random.randrange(300), f"{number:03}")
+        (
+            f"http://site.example/{min(random.randrange(30), 20)}",
+            random.randrange(300),
+            f"{number:03}",
+        )
         for number in range(600)
     ]
     full, again = visits[:120], visits[120:]
