@@ -51,7 +51,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null and empty texts stay.
     """
-    found = find_contamination(docs.select(DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    found = find_contamination(docs.select(DOCUMENT_COLUMNS), benchmark)
     return found.where(~F.col("contaminated")).select(DOCUMENT_COLUMNS)
 
 
