@@ -1,5 +1,8 @@
 """Evening out the sales people's loads by handing over few areas."""
 
+from collections import Counter
+from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -9,41 +12,41 @@ from pyspark.sql import functions as F
 from permitloom.operators.territories import SEPARATOR, people
 from permitloom.sources.outputs import materialize
 
-# Areas whose leads differ by less than this factor count as the same size.
-SIZE_STEP = 1.1
-OFFERS_PER_SIZE = 5
+# Areas that agree in these columns are interchangeable for the person who gives one away.
+_OFFER = ["territory", "area_leads", "from_owner"]
 
 
 class _Move(NamedTuple):
     move_no: int
-    area_key: str
+    territory: str
+    area_leads: int
     from_owner: str
+    place: int
     to_owner: str
     from_load_before: float
     to_load_before: float
 
 
-_MOVE_SCHEMA = pa.schema(zip(_Move._fields, [pa.int32(), *[pa.string()] * 3, *[pa.float64()] * 2]))
+_MOVE_TYPES = ["int32", "string", "int64", "string", "int32", "string", "float64", "float64"]
 
 
 def propose_moves(matched: DataFrame, lookup: DataFrame, tolerance: float) -> DataFrame:
     """Moves, in order, after which every load is within ``tolerance`` of the mean, if possible.
 
     A move hands one person's part of an area to somebody who has no part in it yet; the people
-    of a shared area carry equal parts of its leads. Each move is the one that most lowers the sum
-    of squared loads, so the list is short and can be cut off anywhere. No area moves twice.
+    of a shared area carry equal parts of its leads. Of all moves from or to somebody outside the
+    tolerance, each is the one that most lowers the sum of squared loads, so the list is short and
+    can be cut off anywhere. No area moves twice.
 
-    Spark weighs the areas and offers a few of every size from each territory. Only those offers
-    are collected, so the team's size and not the map's bounds them, and Spark is asked again
-    whenever a size runs out.
+    Spark weighs the areas and counts those of each exact weight in each territory. Only these
+    counts are collected: n leads allow fewer than the square root of 2n different weights. The
+    moves are chosen among them, and Spark then names the areas.
     """
     parts = materialize(_parts_of_areas(matched, lookup))
-    totals = parts.groupBy("from_owner").agg(F.sum("leads").cast("double")).collect()
-    loads = dict(sorted(totals))
-    moves: list[_Move] = []
-    while _take_offers(_offers(parts, moves), loads, tolerance, moves):
-        pass
-    chosen = pa.Table.from_pylist([move._asdict() for move in moves], _MOVE_SCHEMA)
+    totals = F.count("*").alias("areas"), F.sum("leads").alias("load")
+    offers = parts.groupBy(*_OFFER, "people", "leads").agg(*totals).collect()
+    moves = [move._asdict() for move in _best_moves(offers, tolerance)]
+    chosen = pa.Table.from_pylist(moves, pa.schema(zip(_Move._fields, _MOVE_TYPES)))
     return _describe(parts, matched.sparkSession.createDataFrame(chosen)).orderBy("move_no")
 
 
@@ -51,54 +54,42 @@ def _parts_of_areas(matched: DataFrame, lookup: DataFrame) -> DataFrame:
     """Each person's ``leads`` from each area, as decimals so that sums do not depend on order."""
     seats = F.array_size("people")
     own_seats = seats - F.array_size(F.array_remove("people", F.col("from_owner")))
+    weights = matched.groupBy("area_key").agg(F.count("*").alias("area_leads"))
     return (
-        lookup.join(matched.groupBy("area_key").count(), "area_key", "left")
-        .fillna(0, "count")
+        lookup.join(weights, "area_key", "left")
+        .fillna(0, "area_leads")
         .withColumn("people", people(F.col("territory")))
         .withColumn("from_owner", F.explode(F.array_distinct("people")))
         .where(F.col("from_owner") != "")
-        .withColumn("leads", (F.col("count") * own_seats / seats).cast("decimal(24,4)"))
-        .select("area_key", "territory", "people", "from_owner", "leads")
+        .withColumn("leads", (F.col("area_leads") * own_seats / seats).cast("decimal(24,4)"))
+        .select("area_key", *_OFFER, "people", "leads")
     )
 
 
-def _offers(parts: DataFrame, moves: list[_Move]) -> list[Row]:
-    """The largest few unmoved areas of each size that each person has in each territory."""
-    size = F.floor(F.log(SIZE_STEP, "leads"))
-    alike = Window.partitionBy("from_owner", "territory", size).orderBy(F.desc("leads"), "area_key")
-    return (
-        parts.where((F.col("leads") > 0) & ~F.col("area_key").isin([m.area_key for m in moves]))
-        .withColumn("place", F.row_number().over(alike))
-        .where(F.col("place") <= OFFERS_PER_SIZE)
-        .withColumn("leads", F.col("leads").cast("double"))
-        .select("area_key", "from_owner", "people", "leads", "place")
-        .collect()
-    )
-
-
-def _take_offers(
-    offers: list[Row], loads: dict[str, float], tolerance: float, moves: list[_Move]
-) -> bool:
-    """Add the best moves one by one and update the loads. True if fresh offers are needed."""
-    mean = sum(loads.values()) / max(len(loads), 1)
-    while True:
+def _best_moves(offers: list[Row], tolerance: float) -> Iterator[_Move]:
+    exact_loads, moved = Counter(), Counter()
+    for offer in offers:
+        exact_loads[offer.from_owner] += offer.load
+    loads = {person: float(load) for person, load in exact_loads.items()}
+    mean = float(exact_loads.total()) / max(len(loads), 1)
+    for move_no in count(1):
         uneven = {person for person, load in loads.items() if abs(load - mean) > tolerance * mean}
         options = (
-            (leads * (loads[giver] - loads[taker] - leads), -place, area_key, giver, taker, leads)
-            for area_key, giver, holders, leads, place in offers
+            (leads * (loads[giver] - loads[taker] - leads), territory, weight, giver, taker, leads)
+            for territory, weight, giver, holders, part, areas, _ in offers
+            if moved[territory, weight] < areas and (leads := float(part))
             for taker in (loads if giver in uneven else uneven)
             if taker not in holders and leads < loads[giver] - loads[taker]
         )
         best = max(options, default=None)
         if best is None:
-            return False
-        _, minus_place, area_key, giver, taker, leads = best
-        moves.append(_Move(len(moves) + 1, area_key, giver, taker, loads[giver], loads[taker]))
+            return
+        _, territory, weight, giver, taker, leads = best
+        moved[territory, weight] += 1
+        place = moved[territory, weight]
+        yield _Move(move_no, territory, weight, giver, place, taker, loads[giver], loads[taker])
         loads[giver] -= leads
         loads[taker] += leads
-        if -minus_place == OFFERS_PER_SIZE:
-            return True
-        offers = [offer for offer in offers if offer.area_key != area_key]
 
 
 def _describe(parts: DataFrame, moves: DataFrame) -> DataFrame:
@@ -106,7 +97,9 @@ def _describe(parts: DataFrame, moves: DataFrame) -> DataFrame:
         "people", lambda who: F.when(who == F.col("from_owner"), F.col("to_owner")).otherwise(who)
     )
     leads = F.col("leads").cast("double")
-    return parts.join(moves, ["area_key", "from_owner"]).select(
+    place = F.row_number().over(Window.partitionBy(_OFFER).orderBy("area_key"))
+    moved = parts.withColumn("place", place).join(moves, [*_OFFER, "place"])
+    return moved.select(
         "move_no",
         "area_key",
         "from_owner",

@@ -1,11 +1,13 @@
 """Proposed moves are valid, few, and really even out the loads."""
 
 from collections import Counter
+from itertools import product
 
 import pytest
 
 from permitloom.plans.ownership_sql import ASSIGNED_PERMITS
 from permitloom.plans.territory_map import territory_rebalance
+from permitloom.plans.territory_map_sql import AREA_LOOKUP
 from tests.helpers import add_rows, permit, records, run_sql, territory_rows, tuples
 
 
@@ -13,21 +15,36 @@ def loads_of(areas: dict[str, tuple[str, int]]) -> Counter:
     loads = Counter()
     for territory, leads in areas.values():
         people = territory.split(" / ")
-        for person in people:
+        for person in filter(None, people):
             loads[person] += leads / len(people)
     return loads
 
 
-def apply_moves(spark, folder: str) -> tuple[list[dict], Counter]:
+def best_gain(areas: dict[str, tuple[str, int]], movable: set[str], tolerance: float) -> float:
+    """How far any one move from or to somebody outside the tolerance lowers the squared loads."""
+    loads, gains = loads_of(areas), []
+    mean = loads.total() / len(loads)
+    for key in movable:
+        parts = loads_of({key: areas[key]})
+        for (giver, leads), taker in product(parts.items(), set(loads) - set(parts)):
+            if max(abs(loads[giver] - mean), abs(loads[taker] - mean)) > tolerance * mean:
+                gains.append(2 * leads * (loads[giver] - loads[taker] - leads))
+    return max(gains)
+
+
+def apply_moves(spark, folder: str, tolerance: float = 0.05) -> tuple[list[dict], Counter]:
     """The proposal, each move checked against the map as it then is, and the final loads."""
-    leads_by_area = f"SELECT area_key, territory, count(*) FROM ({ASSIGNED_PERMITS}) GROUP BY ALL"
+    leads_by_area = f"""SELECT area_key, territory, count(record_id)
+        FROM ({AREA_LOOKUP}) NATURAL LEFT JOIN ({ASSIGNED_PERMITS}) GROUP BY ALL"""
     counted = run_sql(folder, leads_by_area)
     areas = {key: (territory, leads) for key, territory, leads in tuples(counted)}
-    moves = records(territory_rebalance(spark, folder))
+    moves = records(territory_rebalance(spark, folder, tolerance=tolerance))
     assert [move["move_no"] for move in moves] == list(range(1, len(moves) + 1))
     assert len({move["area_key"] for move in moves}) == len(moves)
+    movable = set(areas)
     for move in moves:
-        before = loads_of(areas)
+        before, possible = loads_of(areas), best_gain(areas, movable, tolerance)
+        movable.remove(move["area_key"])
         territory, leads = areas[move["area_key"]]
         assert territory == move["current_territory"]
         assert move["to_owner"] not in territory.split(" / ")
@@ -38,6 +55,8 @@ def apply_moves(spark, folder: str) -> tuple[list[dict], Counter]:
             assert move[f"{side}_load_before"] == pytest.approx(before[person], abs=0.01)
             assert move[f"{side}_load_after"] == pytest.approx(after[person], abs=0.01)
         assert after[move["to_owner"]] < before[move["from_owner"]]
+        gain = sum(before[person] ** 2 - after[person] ** 2 for person in before | after)
+        assert gain == pytest.approx(possible, rel=1e-3)
     return moves, loads_of(areas)
 
 
@@ -74,7 +93,13 @@ def test_somebody_whose_areas_bring_nothing_gets_work(spark, tmp_path):
     assert loads == {"ann": 5, "bo": 5}
 
 
-def test_more_equal_areas_than_are_offered_at_once_can_move(spark, tmp_path):
+def test_the_one_area_that_fits_is_found_among_many_of_a_similar_size(spark, tmp_path):
+    folder = with_areas(tmp_path, ann=[106] * 5 + [98], bo=[432])
+    moves, loads = apply_moves(spark, folder, tolerance=0.01)
+    assert (len(moves), loads) == (1, {"ann": 530, "bo": 530})
+
+
+def test_any_number_of_equal_areas_can_move(spark, tmp_path):
     moves, loads = apply_moves(spark, with_areas(tmp_path, ann=[1] * 25, bo=[1]))
     assert (len(moves), loads) == (12, {"ann": 13, "bo": 13})
 
