@@ -9,6 +9,7 @@ from permitloom.operators.responses import (
     ITEM_STATUS,
     each_item,
     is_success,
+    item_text,
     read_answers,
 )
 from permitloom.operators.skew import earliest_per_key, latest_per_key, lookup_join
@@ -30,8 +31,8 @@ def lead_creations(lead_responses: DataFrame) -> DataFrame:
         "pos",
         "record_id",
         "sent_at",
-        F.col("item.details.id").alias("lead_id"),
-        F.col("item.details.Created_By.name").alias("created_by"),
+        item_text("details.id").alias("lead_id"),
+        item_text("details.Created_By.name").alias("created_by"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitloom.functions.text import or_empty
-from permitloom.sources.json_bodies import with_document
+from permitloom.sources.json_bodies import as_written, with_document
 
 HTTP_CREATED = 201
 SUCCESS = "success"
@@ -35,15 +35,17 @@ def each_item(calls: DataFrame, members: str = ITEM_STATUS) -> DataFrame:
     """Each call once per result ``item``, with these members and its ``pos`` from 0.
 
     A call without items gives one row in which both are null, as an inner explode would parse every
-    body twice. Only an ``invalid`` call, whose body cannot be read, keeps its ``body``.
+    body twice. A call whose body cannot be read is ``invalid``.
     """
-    invalid = F.isnull("document")
-    parsed = _with_answer(calls, members).withColumns(
-        {"invalid": invalid, "body": F.when(invalid, F.col("body"))}
-    )
+    parsed = _with_answer(calls, members).withColumn("invalid", F.isnull("document"))
     return parsed.select("*", F.posexplode_outer("document.data").alias("pos", "item"))
 
 
+def item_text(member: str) -> Column:
+    """A member, such as ``details.id``, of the item in a row of ``each_item``."""
+    return as_written(F.col(f"item.{member}"), "data", member)
+
+
 def _with_answer(calls: DataFrame, members: str) -> DataFrame:
     return with_document(calls, f"struct<data: array<struct<{members}>>>")
 
@@ -81,7 +83,7 @@ def result_items(calls: DataFrame) -> DataFrame:
     A call without items gives one row at ``pos`` -1, and ``body_kind`` says why. An invalid body
     is kept in ``invalid_body``.
     """
-    item, invalid = F.col("item"), F.col("invalid")
+    invalid = F.col("invalid")
     body_kind = F.when(F.isnotnull("pos"), "items").when(invalid, "invalid").otherwise("no_items")
     return each_item(calls, _WHOLE_ITEM).select(
         "channel",
@@ -89,14 +91,14 @@ def result_items(calls: DataFrame) -> DataFrame:
         F.coalesce("pos", F.lit(-1)).alias("pos"),
         "http_status",
         body_kind.alias("body_kind"),
-        item["status"].alias("item_status"),
-        item["code"].alias("code"),
-        item["message"].alias("message"),
-        item["details"]["id"].alias("crm_id"),
-        item["details"]["api_name"].alias("error_field"),
-        item["details"]["Created_By"]["name"].alias("created_by"),
+        item_text("status").alias("item_status"),
+        item_text("code").alias("code"),
+        item_text("message").alias("message"),
+        item_text("details.id").alias("crm_id"),
+        item_text("details.api_name").alias("error_field"),
+        item_text("details.Created_By.name").alias("created_by"),
         "sent_at",
-        F.col("body").alias("invalid_body"),
+        F.when(invalid, F.col("body")).alias("invalid_body"),
     )
 
 
@@ -107,8 +109,8 @@ def error_breakdown(calls: DataFrame) -> DataFrame:
         .where(F.isnotnull("pos") & ~is_success(F.col("item")))
         .select(
             "channel",
-            or_empty(F.col("item.code")).alias("code"),
-            or_empty(F.col("item.details.api_name")).alias("error_field"),
+            or_empty(item_text("code")).alias("code"),
+            or_empty(item_text("details.api_name")).alias("error_field"),
             "call_id",
             "pos",
             "sent_at",

@@ -1,23 +1,67 @@
 """Strict reading of logged HTTP bodies."""
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# What Spark's parser refuses although JSON allows it: bodies from about this size on, and at any
+# size numbers of 1,000 digits, 1,000 levels of nesting and names of 50,000 characters.
+_LARGE_BODY_BYTES = 16_000_000
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_LONG_NAME = r'"[^"]{50000,}+"\s*:'
+_LONG_NUMBER_OR_DEEP_NESTING = r"[0-9.]{1000}|(?:[\[{][^\[\]{}]*+){999}"
+
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+
 
 def with_document(rows: DataFrame, schema: str) -> DataFrame:
     """Add ``document``: the column ``body`` read as the struct ``schema``.
 
     It is null unless the body is wholly one valid JSON object. Within a valid body, a member or
     array element of the wrong shape is null and spares its neighbours, and a value of any type
-    that is declared as a string gives its JSON text. ``from_json`` promises none of this.
+    that is declared as a string gives its JSON text, a number exactly as it was written.
+    ``from_json`` promises none of this.
+
+    A body that may be valid but is beyond the parser's limits fails the job, as calling it
+    invalid would lose what it holds.
     """
     # JSON allows a member to be named twice; Spark offers that only as a session setting.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark's parser stops after the first value and overlooks whatever follows. In the array
+    # The parser would print a number anew, so those that are wanted as text are quoted first.
+    names = "|".join(re.findall(r"(\w+): string", schema))
+    body = F.regexp_replace("body", rf'("(?:{names})"\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])', '$1"$2"')
+    # It also stops after the first value and overlooks whatever follows. In the array
     # [body, checksum], the checksum comes second only if the body is exactly one value.
     checksum = F.xxhash64("body").cast("string")
-    framed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), checksum, F.lit("]")))
+    framed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), checksum, F.lit("]")))
     is_whole = F.try_variant_get("framed_body", "$[1]", "string") == checksum
-    document = F.when(is_whole, F.try_variant_get("framed_body", "$[0]", schema))
+    complaint = F.format_string(
+        "A JSON body of %d bytes is beyond the limits of Spark's parser", F.octet_length("body")
+    )
+    document = F.when(is_whole, F.try_variant_get("framed_body", "$[0]", schema)).when(
+        _is_beyond_limits(F.col("body")), F.raise_error(complaint)
+    )
     with_frame = rows.withColumn("framed_body", framed)
     return with_frame.withColumn("document", document).drop("framed_body")
+
+
+def as_written(value: Column, array: str, member: str) -> Column:
+    """A string member of the element ``pos`` of an array in ``body``, as ``document`` gave it.
+
+    That has sorted the members of any object that stood there, so those rare values are read from
+    the body again.
+    """
+    path = F.format_string(f"$.{array}[%d].{member}", "pos")
+    is_nested = value.startswith("{") | value.startswith("[")
+    return F.coalesce(F.when(is_nested, F.call_function("get_json_object", "body", path)), value)
+
+
+def _is_beyond_limits(body: Column) -> Column:
+    """Asked only of bodies that were not read. Counting elements skips texts of any length."""
+    is_one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    is_extreme = F.regexp_replace(body, _STRING, "").rlike(_LONG_NUMBER_OR_DEEP_NESTING)
+    is_large = (F.octet_length(body) > _LARGE_BODY_BYTES) & is_one_value
+    trimmed = F.btrim(body, F.lit(" \t\r\n"))
+    is_braced = trimmed.startswith("{") & trimmed.endswith("}")
+    return is_braced & (is_large | is_extreme | body.rlike(_LONG_NAME))

@@ -1,5 +1,7 @@
 """Strict reading of bodies. The broken bodies are made up for the test."""
 
+import pytest
+
 from permitloom.sources.json_bodies import with_document
 from tests.helpers import records
 
@@ -13,9 +15,25 @@ def documents(spark, bodies):
 def test_only_a_whole_valid_object_is_read(spark):
     bodies = [None, "", "<html>", "null", "7", '"{}"', "[{}]", '{"data":[', "{'data':[]}"]
     bodies += ["{} x", "{}{}", "{},{}", "{},1", "{}]", "{}}", '{"a":NaN}', '{"a":01}', '{"a":1,}']
+    bodies += ['{"id":01}', '{"id":1.}', '{"id":1e}', '{"a":"' + "x" * 21_000_000 + '",}']
     assert documents(spark, bodies) == [None] * len(bodies)
 
 
+@pytest.mark.parametrize(
+    "value",
+    [
+        '"' + "x" * 21_000_000 + '"',
+        "1" * 1001,
+        "[" * 1000 + "]" * 1000,
+        '{"' + "k" * 60_000 + '":1}',
+    ],
+    ids=["text", "number", "nesting", "name"],
+)
+def test_a_valid_body_beyond_the_parsers_limits_is_never_called_invalid(spark, value):
+    with pytest.raises(Exception, match="beyond the limits of Spark's parser"):
+        documents(spark, ['{"data":[],"more":' + value + "}"])
+
+
 def test_a_member_of_another_shape_is_null_in_a_valid_document(spark):
     bodies = ["{}", ' {"data": null}\n', '{"data":"[{}]"}', '{"data":{"id":"1"}}', '{"Data":[{}]}']
     assert documents(spark, bodies) == [{"data": None}] * len(bodies)
@@ -25,6 +43,10 @@ def test_odd_elements_spare_their_neighbours(spark):
     elements = {
         '{"id":"a\\u00e9\\n"}': "aé\n",
         '{"id":12345678901234567890}': "12345678901234567890",
+        '{"id":9876543210.0}': "9876543210.0",
+        '{"id" : 1e3 }': "1e3",
+        '{"id":' + "1" * 2000 + "}": "1" * 2000,
+        '{"id":"\\"id\\":1.0}"}': '"id":1.0}',
         '{"id":true}': "true",
         '{"id":{"a":[1]}}': '{"a":[1]}',
         '{"id":null}': None,
