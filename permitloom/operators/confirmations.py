@@ -1,6 +1,6 @@
 """Pairing created leads with the look-ups that follow them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from permitloom.functions.dates import MICROS_PER_SECOND
@@ -11,6 +11,8 @@ from permitloom.operators.skew import lookup_join
 # A look-up confirms a lead if it comes at most this long after the call that created it.
 WINDOW_SECONDS = 600
 
+_TICK_MICROS = 100_000
+
 
 def lead_events(lead_responses: DataFrame, lead_details: DataFrame) -> DataFrame:
     """Both logs as events of a ``lead_id``, ``at`` an instant.
@@ -35,25 +37,15 @@ def with_earlier_events(new: DataFrame, earlier: DataFrame) -> DataFrame:
 def pair_events(events: DataFrame) -> DataFrame:
     """For each creation among distinct events: its window's ``lookups`` and the first one's time.
 
-    Time is cut into window-long slots, so a window is the rest of its own slot and the next slot
-    up to the same offset. Two running totals then answer for all creations of a lead and slot at
-    once, where a range join would pair each of them with each look-up.
+    Events are counted by lead and instant before anything is sorted, and a task then sorts only
+    one tick of a lead or its list of ticks in one slot, however many events the lead has.
     """
-    length = WINDOW_SECONDS * MICROS_PER_SECOND
-    micros, is_lookup = F.unix_micros("at"), F.isnotnull("fetch_id")
-    slots_ahead = F.sequence(F.lit(0), is_lookup.cast("int"))
-    in_own_slot = F.when(is_lookup & (F.col("slots_ahead") == 0), F.col("at"))
-    in_next_slot = F.when(F.col("slots_ahead") == 1, F.col("at"))
-    slot = Window.partitionBy("lead_id", "slot")
-    from_here, up_to_here = slot.orderBy(F.desc("offset")), slot.orderBy("offset")
-    lookups = F.count(in_own_slot).over(from_here) + F.count(in_next_slot).over(up_to_here)
-    first = F.coalesce(F.min(in_own_slot).over(from_here), F.min(in_next_slot).over(up_to_here))
+    instants = events.groupBy("lead_id", "at").agg(
+        F.count("fetch_id").alias("fetches"), F.bool_or(F.isnull("fetch_id")).alias("created")
+    )
     return (
-        events.withColumn("slots_ahead", F.explode(slots_ahead))
-        .withColumn("slot", floor_div(micros, length) - F.col("slots_ahead"))
-        .withColumn("offset", F.pmod(micros, F.lit(length)))
-        .withColumns({"lookups": lookups, "confirmed_at": first})
-        .where(~is_lookup)
+        events.where(F.isnull("fetch_id"))
+        .join(_window_totals(instants), ["lead_id", "at"])
         .select(
             "call_id",
             "pos",
@@ -66,6 +58,56 @@ def pair_events(events: DataFrame) -> DataFrame:
     )
 
 
+def _window_totals(instants: DataFrame) -> DataFrame:
+    """The ``lookups`` and ``confirmed_at`` of the window that opens at each instant of a creation.
+
+    Time is cut into window-long slots, so a window is the rest of its own slot and the next slot
+    up to the same offset. Two running totals then answer for all creations of a lead and slot at
+    once, where a range join would pair each of them with each look-up. They run within each tick,
+    and over the totals of the other ticks.
+    """
+    length = WINDOW_SECONDS * MICROS_PER_SECOND
+    micros, fetched = F.unix_micros("at"), F.col("fetches") > 0
+    sides = {"own": fetched & (F.col("slots_ahead") == 0), "next": F.col("slots_ahead") == 1}
+    placed = (
+        instants.withColumn("slots_ahead", F.explode(F.sequence(F.lit(0), fetched.cast("int"))))
+        .withColumn("slot", floor_div(micros, length) - F.col("slots_ahead"))
+        .withColumn("offset", F.pmod(micros, F.lit(length)))
+        .withColumn("tick", floor_div(F.col("offset"), _TICK_MICROS))
+        .withColumns({side: F.when(is_in, F.col("fetches")) for side, is_in in sides.items()})
+        .withColumns({f"{side}_at": F.when(is_in, F.col("at")) for side, is_in in sides.items()})
+    )
+    slot, tick = ["lead_id", "slot"], ["lead_id", "slot", "tick"]
+    ticks = placed.groupBy(tick).agg(
+        *(F.sum(side).alias(side) for side in sides),
+        *(F.min(f"{side}_at").alias(f"{side}_at") for side in sides),
+    )
+    other_ticks = ticks.select(*tick, _running_totals(slot, "tick", reach=-1).alias("far"))
+    return (
+        placed.withColumn("near", _running_totals(tick, "offset", reach=0))
+        .where(F.col("created") & (F.col("slots_ahead") == 0))
+        .join(other_ticks, tick)
+        .select(
+            "lead_id",
+            "at",
+            (F.col("near.lookups") + F.col("far.lookups")).alias("lookups"),
+            F.least("near.first", "far.first").alias("confirmed_at"),
+        )
+    )
+
+
+def _running_totals(group: list[str], order: str, reach: int) -> Column:
+    """The own slot's look-ups from here on and the next slot's up to here; -1 leaves out here."""
+    later, earlier = (
+        Window.partitionBy(group).orderBy(way).rangeBetween(Window.unboundedPreceding, reach)
+        for way in (F.desc(order), F.asc(order))
+    )
+    counts = (F.sum("own").over(later), F.sum("next").over(earlier))
+    first = F.least(F.min("own_at").over(later), F.min("next_at").over(earlier))
+    lookups = sum(F.coalesce(count, F.lit(0)) for count in counts)
+    return F.struct(lookups.alias("lookups"), first.alias("first"))
+
+
 def fullest_pairings(pairings: DataFrame) -> DataFrame:
     """Of several ``pair_events`` results for a creation, the one that saw the most look-ups."""
     return pairings.groupBy("call_id", "pos", "lead_id", "sent_at").agg(

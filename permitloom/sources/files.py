@@ -1,5 +1,8 @@
 """Folder operations on whichever file system the session is configured for."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -23,7 +26,7 @@ def partition_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def publish(spark: SparkSession, staged: str, target: str) -> None:
-    """Make a fully written folder appear at a path that is still free, in one step."""
+    """Make a fully written file or folder appear at a path that is still free, in one step."""
     file_system, source = _resolve(spark, staged)
     _, destination = _resolve(spark, target)
     if file_system.exists(destination):
@@ -33,6 +36,22 @@ def publish(spark: SparkSession, staged: str, target: str) -> None:
         raise OSError(f"Could not publish {staged} as {target}")
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small new file, which appears whole or not at all."""
+    staged = f"{path}.{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, staged)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+    publish(spark, staged, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

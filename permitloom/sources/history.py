@@ -1,18 +1,21 @@
 """What earlier deliveries brought, kept so that later ones can be checked against it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from permitloom.functions.dates import MICROS_PER_SECOND
+from permitloom.functions.numbers import floor_div
 from permitloom.sources.outputs import Outputs
 from permitloom.sources.sizes import is_small
 
+_MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
+
 
 class History:
     """Narrow rows of all earlier steps, stored in order of their column ``time``.
 
-    A delivery only concerns its own stretch of time. Its bounds reach the scan as constants, so
-    the rest of the history is skipped by the files' statistics.
+    A delivery only concerns the days that it holds. Their bounds reach the scan as constants, so
+    the rest of the history, also between those days, is skipped by the files' statistics.
     """
 
     def __init__(self, outputs: Outputs, name: str, time: str):
@@ -24,18 +27,19 @@ class History:
         self._table.merge(rows, step, delivery)
 
     def near(self, rows: DataFrame, step: int, seconds: int = 0) -> DataFrame | None:
-        """What came before the step, from ``seconds`` before the rows' first time to as long
-        after their last. None if there is nothing, which spares the caller a join.
+        """What came before the step within ``seconds`` of the rows' span on any of their days.
+
+        None if there is nothing, which spares the caller a join.
         """
         if not self._table.exists(before=step):
             return None
-        micros = F.unix_micros(self._time)
-        first, last = rows.agg(F.min(micros), F.max(micros)).first()
-        if first is None:
-            return None
+        time, micros = F.col(self._time), F.unix_micros(self._time)
         margin = seconds * MICROS_PER_SECOND
-        span = (F.timestamp_micros(F.lit(bound)) for bound in (first - margin, last + margin))
-        earlier = self._table.read(before=step).where(F.col(self._time).between(*span))
+        days = rows.groupBy(floor_div(micros, _MICROS_PER_DAY).alias("day"))
+        spans = _joined(days.agg(F.min(micros) - margin, F.max(micros) + margin).dropna().collect())
+        if not spans:
+            return None
+        earlier = self._table.read(before=step).where(_within_any(time, spans))
         return None if earlier.isEmpty() else earlier
 
     def unseen(self, rows: DataFrame, keys: list[str], step: int) -> DataFrame:
@@ -47,3 +51,18 @@ class History:
             # A small delivery is taken to the history, which then need not be shuffled.
             seen = seen.join(F.broadcast(rows.select(keys)), keys, "left_semi")
         return rows.join(seen.select(keys), keys, "left_anti")
+
+
+def _joined(days: list[Row]) -> list[tuple[int, int]]:
+    """One span for each run of consecutive days, from each day's number, start and end."""
+    runs = {}
+    for place, (day, start, end) in enumerate(sorted(days)):
+        runs[day - place] = runs.get(day - place, (start,))[0], end
+    return list(runs.values())
+
+
+def _within_any(time: Column, spans: list[tuple[int, int]]) -> Column:
+    """A balanced tree of conditions, which stays shallow however many they are."""
+    if len(spans) == 1:
+        return time.between(*(F.timestamp_micros(F.lit(bound)) for bound in spans[0]))
+    return _within_any(time, spans[::2]) | _within_any(time, spans[1::2])

@@ -1,18 +1,18 @@
 """The tables that jobs write.
 
-Every write goes to a folder of its own, ``<table>/<step>-<try>-<full|more>``, and counts only
-once Spark has marked it complete. A ``full`` part supersedes all earlier ones, a ``more`` part
-adds to them, and a later try at a step supersedes the earlier tries. So a job that stops leaves
-the previous state readable, a rerun doubles nothing, and nothing is ever deleted. A table has
-one writer at a time.
+Every write goes to a folder of its own, ``<table>/<step>-<try>``, and then adds a numbered file to
+``<table>/_live`` that lists the folders of which the table now consists. So a job that stops leaves
+the previous state readable, a rerun doubles nothing, and nothing is ever deleted or listed. A table
+has one writer at a time.
 """
 
-import re
+import json
+import posixpath
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from itertools import islice
-from typing import NamedTuple
+from itertools import count
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.util import MLWritable
@@ -25,28 +25,18 @@ from permitloom.sources.sizes import input_bytes, is_small
 
 Schema = StructType | str
 
-_PART_NAME = re.compile(r"(\d+)-(\d+)-(full|more)")
-_MARK_WHEN_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _FORMAT_OPTIONS = {
     "json": {"ignoreNullFields": True, "compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 }
 
 
-class _Part(NamedTuple):
-    step: int
-    try_no: int
-    kind: str
-
-    def __str__(self) -> str:
-        return f"{self.step:06d}-{self.try_no}-{self.kind}"
-
-
 class Table:
     """A stored table that is replaced or extended in numbered steps.
 
     Passing ``step`` makes a write repeatable: writing the same step again takes its place.
-    Tables written under the same step change together if one of them, written last, decides
-    through ``next_step`` how far the others are read.
+
+    Several tables change together if they name one more, in the same folder, as ``committed_by``.
+    They are written under its next step, which no reader sees until that table has it too.
     """
 
     def __init__(
@@ -57,79 +47,118 @@ class Table:
         file_format: str = "parquet",
         schema: Schema | None = None,
         partition_by: Sequence[str] = (),
+        committed_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.file_format = file_format
         self.schema = schema
         self.partition_by = list(partition_by)
-        self._stored_schema: StructType | None = None
+        self.committed_by = committed_by
+
+    @property
+    def name(self) -> str:
+        """The table's name within its folder."""
+        return posixpath.basename(self.path)
 
     def replace(self, rows: DataFrame, step: int | None = None) -> DataFrame:
         """Store the rows as the table's whole content, and return them as stored."""
-        return self._write(rows, "full", step)
+        return self._write(rows, step, kept=0)
 
     def append(self, rows: DataFrame, step: int | None = None) -> DataFrame:
         """Add the rows to the table, and return just them as stored."""
-        return self._write(rows, "more", step)
+        return self._write(rows, step, kept=None)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's content, now or as it was before a step."""
         return self._load(self._live_parts(before))
 
+    def read_since(self, step: int) -> DataFrame:
+        """Only the rows that this step and the later ones stored."""
+        parts = self._live_parts()
+        recent = [part for part in parts if _step_of(part) >= step]
+        return self._load(recent) if recent else self._load(parts[-1:]).limit(0)
+
     def read_last_step(self) -> DataFrame:
         """Only the rows that the latest write stored."""
-        return self._load(list(islice(self._newest_first(), 1)))
+        return self._load(self._live_parts()[-1:])
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any write has completed, at all or before a step."""
-        return any(self._newest_first(before))
+        return bool(self._live_parts(before))
+
+    def has_only_grown(self) -> bool:
+        """Whether every folder that ever belonged to the table still does."""
+        return self._state()["only_grown"]
 
     def next_step(self) -> int:
         """The step after the last completed one, from 0."""
-        return next((part.step + 1 for part in self._newest_first()), 0)
+        parts = self._live_parts()
+        return _step_of(parts[-1]) + 1 if parts else 0
 
     def folders(self) -> list[str]:
         """The folders that hold the content, for readers that do not use this class."""
         return [f"{self.path}/{part}" for part in self._live_parts()]
 
-    def _write(self, rows: DataFrame, kind: str, step: int | None) -> DataFrame:
-        step = self.next_step() if step is None else step
-        last_try = max((part.try_no for part in self._all_parts() if part.step == step), default=0)
-        part = _Part(step, last_try + 1, kind)
-        folder = f"{self.path}/{part}"
-        options = {_MARK_WHEN_COMPLETE: True, **_FORMAT_OPTIONS.get(self.file_format, {})}
+    def _write(self, rows: DataFrame, step: int | None, kept: int | None) -> DataFrame:
+        """Store the rows behind so many of the earlier steps' parts, or behind all."""
+        if step is None:
+            step = self._sibling(self.committed_by or self.name).next_step()
+        tries = (f"{step:06d}-{try_no}" for try_no in count(1))
+        part = next(name for name in tries if not files.exists(self.spark, f"{self.path}/{name}"))
+        folder, options = f"{self.path}/{part}", _FORMAT_OPTIONS.get(self.file_format, {})
         rows.write.save(folder, self.file_format, partitionBy=self.partition_by, **options)
-        self._stored_schema = rows.schema
-        if self.partition_by and not files.partition_names(self.spark, folder):
-            # A partitioned write of no rows leaves no file that tells a later run the schema.
-            rows.limit(0).write.save(folder, self.file_format, mode="append")
-        return self._load([part])
 
-    def _load(self, parts: Sequence[_Part]) -> DataFrame:
+        current, earlier = self._state(), self._live_parts(before=step)[:kept]
+        state = {
+            "parts": [*earlier, part],
+            "schema": rows.schema.jsonValue(),
+            "committed_by": self.committed_by,
+            "only_grown": current["only_grown"] and earlier == current["parts"],
+        }
+        files.create_text(self.spark, self._state_path(self._n_states()), json.dumps(state))
+        return self._load([part], rows.schema)
+
+    def _load(self, parts: Sequence[str], written: StructType | None = None) -> DataFrame:
         if not parts:
             raise FileNotFoundError(f"Nothing has been stored in {self.path}")
         # The option lets several folders, each partitioned alike, be read in one scan.
         reader = self.spark.read.option("ignoreInvalidPartitionPaths", "true")
         folders = [f"{self.path}/{part}" for part in parts]
-        return reader.load(folders, self.file_format, self.schema or self._stored_schema)
+        schema = self.schema or written or StructType.fromJson(self._state()["schema"])
+        return reader.load(folders, self.file_format, schema)
+
+    def _live_parts(self, before: int | None = None) -> list[str]:
+        return self._state(before)["parts"]
 
-    def _all_parts(self) -> list[_Part]:
-        names = map(_PART_NAME.fullmatch, files.list_names(self.spark, self.path))
-        return sorted(_Part(int(name[1]), int(name[2]), name[3]) for name in names if name)
+    def _state(self, before: int | None = None) -> dict:
+        """The newest list of parts that is committed and ends before the step."""
+        for number in reversed(range(self._n_states())):
+            state = json.loads(files.read_text(self.spark, self._state_path(number)))
+            step, leader = _step_of(state["parts"][-1]), state["committed_by"]
+            is_early_enough = before is None or step < before
+            if is_early_enough and (not leader or step < self._sibling(leader).next_step()):
+                return state
+        return {"parts": [], "only_grown": True}
 
-    def _live_parts(self, before: int | None = None) -> list[_Part]:
-        return sorted(self._newest_first(before))
+    def _n_states(self) -> int:
+        """Found by doubling and halving, as the files are numbered without gaps."""
 
-    def _newest_first(self, before: int | None = None) -> Iterator[_Part]:
-        """The last complete try at each step, back to the latest full part."""
-        for part in reversed(self._all_parts()):
-            wanted = before is None or part.step < before
-            if wanted and files.exists(self.spark, f"{self.path}/{part}/_SUCCESS"):
-                yield part
-                if part.kind == "full":
-                    return
-                before = part.step
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._state_path(number))
+
+        limit = next(filter(is_free, (2**power - 1 for power in count())))
+        return bisect_left(range(limit), True, lo=(limit + 1) // 2, key=is_free)
+
+    def _state_path(self, number: int) -> str:
+        return f"{self.path}/_live/{number:06d}.json"
+
+    def _sibling(self, name: str) -> "Table":
+        return Table(self.spark, f"{posixpath.dirname(self.path)}/{name}")
+
+
+def _step_of(part: str) -> int:
+    return int(part.partition("-")[0])
 
 
 class MergedTable(Table):
@@ -137,11 +166,11 @@ class MergedTable(Table):
 
     ``combine`` turns any rows of the table's shape into what should be stored of them, such as
     the latest per key, and must give the same result however they are grouped. That lets a small
-    change to a large table be stored beside it and folded in on reading; the table is rewritten
-    only once enough changes have piled up.
+    change to a large table be stored beside it and folded in on reading. Too many such parts are
+    combined among themselves; the table is rewritten only once they amount to a share of it.
     """
 
-    MAX_PENDING_PARTS = 100
+    MAX_PENDING_PARTS = 30
     MAX_PENDING_SHARE = 0.25
 
     def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame]):
@@ -156,27 +185,35 @@ class MergedTable(Table):
         Changes are taken to be as large as all that they read. If that includes large stored
         tables, pass the ``delivery`` that brought them, whose size then counts instead.
         """
-        self._stored_schema = changes.schema
         parts = self._live_parts(before=step)
-        if not parts:
-            self.replace(self.combine(changes), step)
-        elif self._worth_rewriting(parts, changes if delivery is None else delivery):
-            self.replace(self.combine(changes.unionByName(self._load(parts))), step)
+        if not parts or self._worth_rewriting(parts, changes if delivery is None else delivery):
+            kept = 0
         else:
-            self.append(self.combine(changes), step)
+            kept = 1 + self._pending_to_keep(parts[1:])
+        if parts[kept:]:
+            changes = changes.unionByName(self._load(parts[kept:]))
+        self._write(self.combine(changes), step, kept)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's content with all pending changes folded in."""
-        rows = super().read(before)
-        return self.combine(rows) if len(self._live_parts(before)) > 1 else rows
+        parts = self._live_parts(before)
+        return self.combine(self._load(parts)) if len(parts) > 1 else self._load(parts)
 
-    def _worth_rewriting(self, parts: Sequence[_Part], changes: DataFrame) -> bool:
+    def _worth_rewriting(self, parts: Sequence[str], changes: DataFrame) -> bool:
         base, pending = self._load(parts[:1]), parts[1:]
-        if is_small(base) or len(pending) >= self.MAX_PENDING_PARTS:
+        if is_small(base):
             return True
         pending_bytes = input_bytes(changes) + (input_bytes(self._load(pending)) if pending else 0)
         return pending_bytes > self.MAX_PENDING_SHARE * input_bytes(base)
 
+    def _pending_to_keep(self, pending: Sequence[str]) -> int:
+        """A part is rewritten only with later ones of at least its size, so each row rarely is."""
+        if len(pending) < self.MAX_PENDING_PARTS:
+            return len(pending)
+        sizes = [input_bytes(self._load([part])) for part in pending]
+        outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        return next(outweighed, len(pending) - 1)
+
 
 class Outputs:
     """The folder that a job writes its tables to; a new scratch folder if none is given."""

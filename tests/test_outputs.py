@@ -1,5 +1,6 @@
 """Stored tables: what a reader sees after reruns, replays and stops."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from permitloom import settings
+from permitloom.sources import files
 from permitloom.sources.outputs import Outputs, materialize, side_by_side
 from permitloom.streaming.runner import summed
 from tests.helpers import configured, tuples
@@ -91,6 +93,40 @@ def test_small_changes_lie_beside_a_large_table_until_they_pile_up(spark, output
     assert tuples(table.read().groupBy("total").count()) == [(2, 49_998), (3, 2)]
 
 
+def test_many_small_changes_never_rewrite_a_large_table(spark, outputs, as_if_large):
+    table = outputs.merged_table("numbers", lambda rows: rows.coalesce(1))
+    table.MAX_PENDING_PARTS = 3
+    table.merge(spark.range(200_000).select(F.xxhash64("id").alias("id")))
+    [base] = table.folders()
+    for step in [1, 2, 3, 4, 4, 5, 6, 7, 8]:
+        table.merge(spark.range(step, step + 1), step)
+        assert table.folders()[0] == base and len(table.folders()) <= 4
+    assert ids(table.read().where("id between 0 and 9")) == [1, 2, 3, 4, 5, 6, 7, 8]
+
+
+def test_the_cost_of_finding_the_live_parts_hardly_grows_with_age(spark, outputs, monkeypatch):
+    table, looked_at, exists = outputs.table("numbers"), [], files.exists
+    table.append(spark.range(1))
+    [first] = Path(table.path).glob("_live/*.json")
+    for number in range(1, 5000):
+        shutil.copy(first, first.with_stem(f"{number:06d}"))
+    monkeypatch.setattr(files, "exists", lambda *place: looked_at.append(place) or exists(*place))
+    monkeypatch.delattr(files, "list_names")
+    assert len(table.folders()) == 1 and len(looked_at) < 30
+
+
+def test_tables_change_together_with_the_one_that_commits_them(spark, outputs):
+    follower, leader = outputs.table("rows", committed_by="done"), outputs.table("done")
+    follower.append(spark.range(9))
+    assert not outputs.table("rows").exists()
+    follower.append(spark.range(1))
+    leader.append(spark.range(1))
+    follower.append(spark.range(5, 7))
+    assert ids(outputs.table("rows").read()) == [0]
+    leader.append(spark.range(1))
+    assert ids(outputs.table("rows").read()) == [0, 5, 6] and follower.has_only_grown()
+
+
 def test_a_failure_among_simultaneous_writes_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1, lambda: 1 / 0)
