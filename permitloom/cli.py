@@ -11,6 +11,8 @@ from permitloom.operators.delivery import Crm
 from permitloom.plans import (
     answers,
     cells,
+    corrected_sheets,
+    corrections,
     delivery,
     exports,
     imports,
@@ -34,6 +36,8 @@ from permitloom.streaming import crm_health, leads, permits
 JOB_MODULES = (
     imports,
     resumable,
+    corrected_sheets,
+    corrections,
     delivery,
     intake,
     segmentation,
@@ -52,6 +56,7 @@ JOB_MODULES = (
     leads,
 )
 _OPTION_KINDS = {
+    bool: {"action": "store_true"},
     int: {"type": int},
     int | None: {"type": int},
     float: {"type": float},

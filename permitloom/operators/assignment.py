@@ -13,9 +13,9 @@ from permitloom.functions.numbers import int_div
 from permitloom.operators import queues
 from permitloom.operators.ordering import WHOLE_GROUP, find_hot_groups, slice_all_rows
 from permitloom.operators.segments import eligible_permits
-from permitloom.operators.skew import broadcast_if_small
-from permitloom.operators.territories import match_areas, person_in_seat, seat_count
+from permitloom.operators.territories import is_shared, match_areas, person_in_seat, seat_count
 from permitloom.sources.outputs import materialize
+from permitloom.sources.sizes import is_small
 
 
 def looked_up_permits(permits: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -34,15 +34,23 @@ def unmatched_permits(permits: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def assign_owners(permits: DataFrame, lookup: DataFrame) -> DataFrame:
-    """All eligible permits with the columns of ``split_per_upload``."""
-    return split_per_upload(permits, lambda rows: looked_up_permits(rows, lookup))
+    """All eligible permits with ``area_key``, ``territory`` and ``owner``, null if unmatched.
+
+    Only the permits of shared territories need an order, so no others are shuffled.
+    """
+    territory = F.col("territory")
+    is_split = is_shared(territory)
+    unsplit = looked_up_permits(permits, lookup).where(~is_split.eqNullSafe(True))
+    unsplit = unsplit.withColumn("owner", territory)
+    split = split_per_upload(permits, lambda rows: matched_permits(rows, lookup).where(is_split))
+    return unsplit.unionByName(split.select(unsplit.columns))
 
 
 def assigned_permits(
-    permits: DataFrame, lookup: DataFrame, upload_facts: DataFrame | None = None
+    permits: DataFrame, lookup: DataFrame, upload_facts: DataFrame | None = None, how: str = "left"
 ) -> DataFrame:
     """Only the permits that get an owner, with the columns of ``split_per_upload``."""
-    return split_per_upload(permits, lambda rows: matched_permits(rows, lookup), upload_facts)
+    return split_per_upload(permits, lambda rows: matched_permits(rows, lookup), upload_facts, how)
 
 
 def backlog_by_territory(matched: DataFrame) -> DataFrame:
@@ -66,29 +74,39 @@ def split_per_upload(
     permits: DataFrame,
     match: Callable[[DataFrame], DataFrame],
     upload_facts: DataFrame | None = None,
+    how: str = "left",
 ) -> DataFrame:
     """Share out each upload's permits of each territory evenly among the territory's people.
 
-    ``match`` chooses the permits and gives them their ``territory``. Adds ``seat`` and ``owner``,
-    null without a territory, and the numbering of ``queues``. ``upload_facts``, with one row per
-    ``upload_id``, is joined on while the rows are grouped by upload anyway. So the permits' cells
-    are read once and shuffled once, even if some uploads are too large for one task.
+    ``match`` chooses the permits and gives them their ``territory``. Adds ``seat``, ``owner`` and
+    the numbering of ``queues``. ``upload_facts``, with one row per ``upload_id``, is joined on by
+    ``how`` before any row is numbered: at the scan if it is small, else while the rows are grouped
+    by upload anyway. So the permits' cells are read once and shuffled once, even if some uploads
+    are too large for one task.
     """
     sheet = ["upload_id"]
+    at_scan = upload_facts is not None and is_small(upload_facts)
+    after_shuffle = upload_facts is not None and not at_scan
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        return match(rows).join(F.broadcast(upload_facts), sheet, how) if at_scan else match(rows)
+
     hot = find_hot_groups(permits, "upload_id", [F.col("record_id")])
     if hot is None:
-        numbered = queues.number_queues(match(permits), sheet)
-        if upload_facts is not None:
-            numbered = numbered.join(broadcast_if_small(upload_facts), sheet, "left")
-        return _with_owner(numbered)
+        grouped = queues.by_sheet(chosen(permits), sheet)
+        if after_shuffle:
+            grouped = grouped.join(upload_facts, sheet, how)
+        return _with_owner(queues.number_queues(grouped, sheet))
 
     def sliced(rows: DataFrame) -> DataFrame:
-        return match(rows).withColumn("slice_no", hot.slice_no)
+        return chosen(rows).withColumn("slice_no", hot.slice_no)
 
     starts = queues.slice_starts(sliced(permits.where(hot.is_hot)), sheet)
-    if upload_facts is not None:
-        starts = starts.join(upload_facts, sheet, "full").fillna(WHOLE_GROUP, "slice_no")
-    return _with_owner(queues.number_in_slices(sliced(permits), sheet, starts))
+    if not after_shuffle:
+        return _with_owner(queues.number_in_slices(sliced(permits), sheet, starts))
+    starts = starts.join(upload_facts, sheet, "full" if how == "left" else "right")
+    starts = starts.fillna(WHOLE_GROUP, "slice_no")
+    return _with_owner(queues.number_in_slices(sliced(permits), sheet, starts, how))
 
 
 def block_size(seat: Column, rows: Column, seats: Column) -> Column:

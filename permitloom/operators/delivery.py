@@ -1,27 +1,28 @@
-"""Calling the live CRM from the executors, and turning its answers into the usual logs.
-
-The frames returned here make their calls whenever they are computed, so write each exactly once.
-A task that Spark has to repeat calls again, under the same call keys.
-"""
+"""Calling the live CRM from the executors, and turning its answers into the usual logs."""
 
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from http import HTTPStatus
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from permitloom.operators.uploads import HTTP_OK
-from permitloom.sources.crm_transport import Transport
+from permitloom.sources.crm_transport import IN_DOUBT, Answer, Transport
 from permitloom.sources.json_bodies import with_document
 
 LOOKUP_SCHEMA = """struct<data: array<struct<
     Owner: struct<name: string, id: string>, First_Name: string, Last_Name: string
 >>>"""
 
+# Answers that say nothing about the call, and that all further calls would get as well.
+STOP_STATUSES = (401, 403, 429)
+
 _ANSWER_COLUMNS = "sent_at timestamp, http_status int, body string"
 # Spark's row ids take 33 bits plus those of the partition; the wave's number goes above them.
 _WAVE_SHIFT = 43
@@ -33,8 +34,9 @@ class Crm:
     """Where and how fast to send.
 
     ``connections`` calls are under way at once. It is set by the CRM's rate limit and not by the
-    cluster's size. Each connection waits ``pause_seconds`` between two batches of records. Answers
-    are stored after about ``calls_per_wave`` calls, which bounds what a stop makes a rerun repeat.
+    cluster's size. Each connection waits ``pause_seconds`` between two batches. A throttled call is
+    made up to ``throttled_tries`` times, after waits that double from ``backoff_seconds``. Answers
+    are stored after about ``calls_per_wave`` calls, which bounds what a crash leaves in doubt.
     """
 
     transport: Transport
@@ -42,44 +44,39 @@ class Crm:
     lead_module: str = "Leads"
     connections: int = 8
     pause_seconds: float = 1.0
-    calls_per_wave: int = 500_000
+    backoff_seconds: float = 2.0
+    throttled_tries: int = 6
+    calls_per_wave: int = 2_000
 
     def __post_init__(self):
         if not 1 <= self.connections <= MAX_CONNECTIONS:
             raise ValueError(f"The number of connections must be from 1 to {MAX_CONNECTIONS}")
-        if self.calls_per_wave < 1:
-            raise ValueError("A wave must have at least one call")
+        if min(self.calls_per_wave, self.throttled_tries) < 1:
+            raise ValueError("A wave must have at least one call, and a call at least one try")
 
 
-def check_connection(crm: Crm) -> None:
-    """Fail unless the CRM answers, takes the authorization and has the module for records."""
-    status, _ = crm.transport(crm.record_module, None, "connection-check")
+def check_connection(crm: Crm, module: str) -> None:
+    """Fail unless the CRM answers, takes the authorization and has the module."""
+    status, _ = crm.transport(module, None, "connection-check")
     if status not in (HTTPStatus.OK, HTTPStatus.NO_CONTENT):
         answer = "gives no answer" if status is None else f"answers with status {status}"
-        raise ConnectionError(f"Nothing was sent: asked for {crm.record_module}, the CRM {answer}")
-
-
-def send_batches(batches: DataFrame, crm: Crm, wave_no: int) -> DataFrame:
-    """Post each batch's JSON ``payload``; the result has the layout of ``push_responses``."""
-    calls = batches.withColumn("path", F.lit(crm.record_module))
-    return _call(calls, ["upload_id", "batch_no"], crm, wave_no, crm.pause_seconds)
+        raise ConnectionError(f"Nothing was sent: asked for {module}, the CRM {answer}")
 
 
-def send_leads(leads: DataFrame, crm: Crm, wave_no: int) -> DataFrame:
-    """Post each lead's JSON ``payload``; the result has the layout of ``lead_responses``."""
-    return _call(leads.withColumn("path", F.lit(crm.lead_module)), ["record_id"], crm, wave_no)
+def as_posts(payloads: DataFrame, module: str) -> DataFrame:
+    """The calls that post each JSON ``payload`` to a module of the CRM."""
+    return payloads.withColumn("path", F.lit(module))
 
 
-def fetch_leads(lead_ids: DataFrame, crm: Crm, wave_no: int) -> DataFrame:
-    """Look up each ``lead_id`` and give the CRM's raw answer."""
+def as_lookups(lead_ids: DataFrame, crm: Crm) -> DataFrame:
+    """The calls that fetch each ``lead_id``."""
     segment = F.replace(F.url_encode("lead_id"), F.lit("+"), F.lit("%20"))
     path = F.concat(F.lit(f"{crm.lead_module}/"), segment).alias("path")
-    calls = lead_ids.select("lead_id", path, F.lit(None).cast("string").alias("payload"))
-    return _call(calls, ["lead_id"], crm, wave_no)
+    return lead_ids.select("lead_id", path, F.lit(None).cast("string").alias("payload"))
 
 
 def as_lead_details(fetches: DataFrame) -> DataFrame:
-    """The logged ``fetch_leads`` that found their lead, in the layout of ``lead_details``."""
+    """The logged look-ups that found their lead, in the layout of ``lead_details``."""
     answered = with_document(fetches.where(F.col("http_status") == HTTP_OK), LOOKUP_SCHEMA)
     found = answered.select("*", F.posexplode_outer("document.data").alias("pos", "lead"))
     return found.where(F.col("pos") == 0).select(
@@ -92,33 +89,75 @@ def as_lead_details(fetches: DataFrame) -> DataFrame:
     )
 
 
-def _call(calls: DataFrame, keys: list[str], crm: Crm, wave_no: int, pause: float = 0) -> DataFrame:
-    transport = crm.transport
+def is_final() -> Column:
+    """Whether a logged answer took the call, or refused it in a way that would only recur."""
+    status = F.col("http_status")
+    is_lasting = status.between(400, 499) & ~status.isin(408, *STOP_STATUSES)
+    return (status.between(200, 299) | is_lasting).eqNullSafe(True)
+
+
+def is_in_doubt() -> Column:
+    """Whether a logged call may have been carried out although its answer is unknown."""
+    return F.isnull("http_status") & F.col("body").eqNullSafe(IN_DOUBT)
+
+
+def make_calls(
+    calls: DataFrame, keys: Sequence[str], crm: Crm, wave_no: int, pause: float
+) -> DataFrame:
+    """One log row for each try at each call. Computing the frame makes the calls, so do it once.
+
+    An error of the transport is logged as a call without an answer. A connection that is turned
+    away with one of ``STOP_STATUSES`` leaves its other calls unmade. A task that Spark repeats
+    does not know how far it got, so it posts nothing and logs its posts as in doubt.
+    """
+    transport, backoff, tries = crm.transport, crm.backoff_seconds, crm.throttled_tries
+    schema = StructType([*calls.select(*keys).schema, *StructType.fromDDL(_ANSWER_COLUMNS)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def answer_to(call: dict) -> Answer:
+        if call["payload"] is not None and TaskContext.get().attemptNumber():
+            return None, IN_DOUBT
+        try:
+            return transport(call["path"], call["payload"], call["call_key"])
+        except Exception as error:
+            return None, f"The call failed with {type(error).__name__}."
+
+    def try_until_not_throttled(call: dict) -> Iterator[dict]:
+        for try_no in range(tries):
+            if try_no:
+                time.sleep(backoff * 2 ** (try_no - 1))
+            sent_at, (status, body) = time.time_ns() // 1000, answer_to(call)
+            yield call | {"sent_at": sent_at, "http_status": status, "body": body}
+            if status != HTTPStatus.TOO_MANY_REQUESTS:
+                return
 
     def call_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wait = 0
-        for batch in batches:
-            answers = []
-            for call in batch.select(["path", "payload", "call_key"]).to_pylist():
-                if wait:
-                    time.sleep(wait)
-                answers.append((time.time_ns() // 1000, *transport(**call)))
-                wait = pause
-            instants, statuses, bodies = zip(*answers)
-            yield (
-                batch.select(keys)
-                .append_column("sent_at", pa.array(instants, pa.timestamp("us", "UTC")))
-                .append_column("http_status", pa.array(statuses, pa.int32()))
-                .append_column("body", pa.array(bodies, pa.string()))
-            )
-
-    schema = StructType([*calls.select(keys).schema, *StructType.fromDDL(_ANSWER_COLUMNS)])
+        logged = []
+        for call in (call for batch in list(batches) for call in batch.to_pylist()):
+            if logged and pause:
+                time.sleep(pause)
+            logged += try_until_not_throttled(call)
+            if logged[-1]["http_status"] in STOP_STATUSES:
+                break
+        yield pa.RecordBatch.from_pylist(logged, arrow_schema)
+
     call_key = F.sha2(F.concat_ws("/", "path", *keys, "payload"), 256)
-    call_id = F.monotonically_increasing_id() + (wave_no << _WAVE_SHIFT)
-    return (
-        calls.repartition(crm.connections, *keys)
-        .sortWithinPartitions(keys)
-        .select(*keys, "path", "payload", call_key.alias("call_key"))
-        .mapInArrow(call_in_turn, schema)
-        .select(call_id.alias("call_id"), "*")
+    # Without a shuffle before it, the stage is never started a second time.
+    connections = calls.withColumn("call_key", call_key).coalesce(crm.connections)
+    return _numbered(connections.mapInArrow(call_in_turn, schema), wave_no)
+
+
+def lost_answers(calls: DataFrame, keys: Sequence[str], wave_no: int) -> DataFrame:
+    """The log rows of a wave that was begun but never came back: each call is in doubt."""
+    unknown = calls.coalesce(MAX_CONNECTIONS).select(
+        *keys,
+        F.col("begun_at").alias("sent_at"),
+        F.lit(None).cast("int").alias("http_status"),
+        F.lit(IN_DOUBT).alias("body"),
     )
+    return _numbered(unknown, wave_no)
+
+
+def _numbered(answers: DataFrame, wave_no: int) -> DataFrame:
+    call_id = F.monotonically_increasing_id() + (wave_no << _WAVE_SHIFT)
+    return answers.select(call_id.alias("call_id"), "*")

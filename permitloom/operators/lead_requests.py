@@ -7,9 +7,13 @@ from permitloom.functions.contacts import contact_keys, looks_like_email
 from permitloom.functions.dates import utc_day
 from permitloom.functions.text import clean, or_empty
 from permitloom.operators.batches import BATCH_SIZE, batch_number
+from permitloom.operators.delivery import is_in_doubt
+from permitloom.operators.payloads import LEAD_TRIGGERS, batch_payload
+from permitloom.operators.responses import read_answers
 from permitloom.operators.skew import earliest_per_key, latest_per_key, lookup_join
 from permitloom.operators.uploads import status_code
-from permitloom.sources.json_bodies import with_document
+from permitloom.sources.json_bodies import as_written, with_document
+from permitloom.sources.outputs import materialize
 
 # The members of a posted lead.
 POSTED_FIELDS = ("Lead_Name", "Company", "Email", "Phone", "Lead_Source")
@@ -20,6 +24,7 @@ EMPTY_LIST_MESSAGE = "The list you provided is empty. Please ensure it is not em
 _LEAD_SCHEMA = ", ".join(f"{field}: string" for field in POSTED_FIELDS)
 REQUEST_SCHEMA = f"struct<leads: array<struct<{_LEAD_SCHEMA}>>>"
 LEAD_KEY = ["request_id", "pos"]
+BATCH_KEY = ["request_id", "batch_no"]
 
 
 def check_requests(lead_requests: DataFrame) -> DataFrame:
@@ -61,7 +66,58 @@ def posted_leads(checked: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
         *LEAD_KEY,
         batch_number(F.col("pos"), batch_size).alias("batch_no"),
         "received_at",
-        *(F.col("lead")[field].alias(field.lower()) for field in POSTED_FIELDS),
+        *(
+            as_written(F.col("lead")[field], "leads", field).alias(field.lower())
+            for field in POSTED_FIELDS
+        ),
+    )
+
+
+def request_batches(checked: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Each request's list as request bodies for the CRM, with the number of ``leads`` in each."""
+    batches = posted_leads(checked, batch_size).groupBy(BATCH_KEY)
+    return batches.agg(F.count("*").alias("leads"), batch_payload(POSTED_FIELDS, LEAD_TRIGGERS))
+
+
+def delivery_results(checked: DataFrame, batches: DataFrame, answers: DataFrame) -> DataFrame:
+    """The result of each checked request, by the last answer to each of its ``request_batches``.
+
+    A bad request keeps its ``outcome`` and status 400. Any other is ``created`` or, if the CRM
+    took only some of its leads, ``partly_created``, with status 200; else ``failed`` with 500.
+    """
+    read = read_answers(answers.withColumn("doubtful", is_in_doubt()))
+    narrow = read.select(*BATCH_KEY, "call_id", "succeeded", "doubtful")
+    counts = (
+        batches.join(latest_per_key(narrow, BATCH_KEY, ["call_id"]), BATCH_KEY, "left")
+        .groupBy("request_id")
+        .agg(
+            F.count("*").alias("batches"),
+            F.sum(F.least(F.coalesce("succeeded", F.lit(0)), "leads")).alias("created"),
+            F.sum(F.when(F.col("doubtful"), F.col("leads"))).alias("in_doubt"),
+        )
+    )
+    created, is_bad = F.col("created"), F.col("outcome") != "valid"
+    outcome = F.when(created == 0, "failed").when(created < F.col("lead_count"), "partly_created")
+    of_good_request = {
+        "outcome": outcome.otherwise("created"),
+        "status_code": F.when(created > 0, 200).otherwise(500),
+        "message": F.format_string("The CRM created %d of %d leads.", created, "lead_count"),
+    }
+    return (
+        checked.join(counts, "request_id", "left")
+        .fillna(0)
+        .select(
+            "request_id",
+            *(
+                F.when(is_bad, F.col(name)).otherwise(value).alias(name)
+                for name, value in of_good_request.items()
+            ),
+            "lead_count",
+            "batches",
+            "created",
+            (F.col("lead_count") - created - F.col("in_doubt")).alias("failed"),
+            "in_doubt",
+        )
     )
 
 
@@ -92,7 +148,7 @@ def match_applicants(leads: DataFrame, permits: DataFrame, assigned: DataFrame)
     tried = lookup_join(tries, known, ["contact"], row_id=["request_id"]).select(
         *LEAD_KEY, F.isnull("record_id").alias("missed"), "preference", "permit_rows", "record_id"
     )
-    best = earliest_per_key(tried, LEAD_KEY, ["missed", "preference"])
+    best = materialize(earliest_per_key(tried, LEAD_KEY, ["missed", "preference"]))
     matched_by = F.when(F.col("missed"), "none").when(F.col("preference") == 0, "email")
     owners = assigned.select("record_id", "owner")
     return lookup_join(best, owners, ["record_id"], row_id=["request_id"]).select(

@@ -1,43 +1,41 @@
-"""Owners chosen by hand for permits that the territory map left unmatched."""
+"""Owners chosen by hand for permits that the territory map left unmatched.
+
+A stored entry has what the map last said about a permit, as ``automatic``, and the reviewers'
+latest ``decision``. Either may come first, and neither ever displaces the other.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from permitloom.functions.text import is_blank, trim
-from permitloom.operators.skew import latest_per_key
 
 
-def automatic_entries(assignments: DataFrame) -> DataFrame:
-    """The rows of ``assign_owners`` as entries of a stored table, older than any decision."""
-    return assignments.select(
-        "record_id",
-        "owner",
-        F.when(F.isnull("owner"), "open").otherwise("territory").alias("source"),
-        F.lit(None).cast("timestamp").alias("decided_at"),
-        F.lit(None).cast("bigint").alias("decision_id"),
-    )
+def automatic_entries(assignments: DataFrame, run_no: int) -> DataFrame:
+    """The rows of ``assign_owners`` as entries, which supersede those of earlier runs."""
+    automatic = F.struct(F.lit(run_no).alias("run_no"), "owner")
+    return assignments.select("record_id", automatic.alias("automatic"))
 
 
-def decision_entries(manual_assignments: DataFrame, stored: DataFrame) -> DataFrame:
-    """The latest decision about each stored permit without a territory; a blank one reopens it."""
-    withdrawn = is_blank(F.col("owner"))
-    decisions = manual_assignments.select(
-        "record_id",
-        F.when(~withdrawn, trim(F.col("owner"))).alias("owner"),
-        F.when(withdrawn, "open").otherwise("manual").alias("source"),
-        "decided_at",
-        "decision_id",
-    )
-    decidable = stored.where(F.col("source") != "territory")
-    return deciding_entries(decisions).join(decidable, "record_id", "left_semi")
+def decision_entries(manual_assignments: DataFrame) -> DataFrame:
+    """Every decision as an entry; a withdrawal has no owner."""
+    owner = F.when(~is_blank(F.col("owner")), trim(F.col("owner"))).alias("owner")
+    decision = F.struct("decided_at", "decision_id", owner)
+    return manual_assignments.select("record_id", decision.alias("decision"))
 
 
 def deciding_entries(entries: DataFrame) -> DataFrame:
-    """Each permit's latest entry. Withdrawals stay, so a late older decision cannot undo them."""
-    return latest_per_key(entries, ["record_id"], ["decided_at", "decision_id"])
+    """One entry per permit. Withdrawals stay, so a late older decision cannot undo them."""
+    latest = (F.max(column).alias(column) for column in entries.drop("record_id").columns)
+    return entries.groupBy("record_id").agg(*latest)
 
 
 def current_owners(stored: DataFrame) -> DataFrame:
-    """Each permit's owner and its source, with the decision behind a manual one."""
-    decision = F.when(F.col("source") == "manual", F.col("decision_id"))
-    return stored.select("record_id", "owner", "source", decision.alias("decision_id"))
+    """Each eligible permit's owner and its source, with the decision behind a manual one."""
+    by_map, by_hand = F.col("automatic.owner"), F.col("decision.owner")
+    source = F.when(by_map.isNotNull(), "territory").when(by_hand.isNotNull(), "manual")
+    return stored.where(F.isnotnull("automatic")).select(
+        "record_id",
+        F.coalesce(by_map, by_hand).alias("owner"),
+        source.otherwise("open").alias("source"),
+        F.when(source == "manual", F.col("decision.decision_id")).alias("decision_id"),
+    )

@@ -48,6 +48,17 @@ def lead_payloads(leads: DataFrame) -> DataFrame:
     )
 
 
+def record_json() -> Column:
+    """A permit record as the JSON object that stands for it in a batch."""
+    return F.to_json(_crm_object(RECORD_FIELDS))
+
+
+def update_payload(lead_id: Column, changes: dict[str, Column]) -> Column:
+    """The request body that sets those of a lead's fields whose changes are not null."""
+    fields = (value.alias(field) for field, value in changes.items())
+    return _payload(F.array(F.struct(lead_id.alias("id"), *fields)), LEAD_TRIGGERS)
+
+
 def sparse_records(permits: DataFrame) -> DataFrame:
     """Each permit's cells, unchanged, as the struct ``record`` named by sheet headers."""
     cells = (F.col(column).alias(header) for column, header in SHEET_HEADERS.items())

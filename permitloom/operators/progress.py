@@ -1,9 +1,12 @@
 """How far uploads and permits got on their way into the CRM."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitloom.functions.dates import utc_month
+from permitloom.operators.batches import batch_number
 from permitloom.operators.uploads import status_code
 
 
@@ -62,10 +65,24 @@ def run_summary(
     )
 
 
-def notices(segment_counts: DataFrame, unmatched_alerts: DataFrame) -> DataFrame:
+def workbook_name(upload_id: Column, disposition: Column, part: Column) -> Column:
+    """The name of a file in which rows are handed back."""
+    return F.format_string("upload-%d-%s-%d.xlsx", upload_id, disposition, part)
+
+
+def notices(
+    segment_counts: DataFrame, unmatched_alerts: DataFrame, rows_per_file: int
+) -> DataFrame:
     """The two reports on an upload as messages for the team, ready for a mailer to pick up."""
-    file_name = F.substring_index("file_path", "/", -1)
-    reports = segment_counts.where(F.col("total_rows") > 0).select(
+
+    def workbooks(disposition: str, rows: Column) -> Column:
+        parts = F.when(rows > 0, F.sequence(F.lit(0), batch_number(rows - 1, rows_per_file)))
+        name = partial(workbook_name, F.col("upload_id"), F.lit(disposition))
+        return F.transform(parts, name)
+
+    file_name, unmatched = F.substring_index("file_path", "/", -1), F.zeroifnull("unmatched_rows")
+    counts = segment_counts.join(unmatched_alerts.drop("file_path"), "upload_id", "left")
+    reports = counts.where(F.col("total_rows") > 0).select(
         "upload_id",
         F.lit("segment_report").alias("kind"),
         F.format_string("Eligibility report for %s", file_name).alias("subject"),
@@ -78,6 +95,12 @@ def notices(segment_counts: DataFrame, unmatched_alerts: DataFrame) -> DataFrame
             "ineligible",
             "ineligible_pct",
         ).alias("body"),
+        F.concat_ws(
+            ",",
+            workbooks("assigned", F.col("eligible") - unmatched),
+            workbooks("unmatched", unmatched),
+            workbooks("ineligible", F.col("ineligible")),
+        ).alias("attachments"),
     )
     alerts = unmatched_alerts.select(
         "upload_id",
@@ -90,6 +113,7 @@ def notices(segment_counts: DataFrame, unmatched_alerts: DataFrame) -> DataFrame
             "distinct_areas",
             "assigned_rows",
         ).alias("body"),
+        F.concat_ws(",", workbooks("unmatched", unmatched)).alias("attachments"),
     )
     return reports.unionByName(alerts)
 

@@ -7,7 +7,7 @@ the shared ones in order of their first permit. Numbering adds to each row:
 * ``queue``: the name of its queue;
 * ``turn``: its place in that queue, from 0;
 * ``queue_rows``: the length of that queue;
-* ``send_index``: its place in the sending order, from 0. Rows without a territory come last.
+* ``send_index``: its place in the sending order, from 0.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 from permitloom.operators.territories import is_shared
 
 _ONE_PERSON = "one person"
-_NOBODY = "nobody"
 
 
 def number_queues(matched: DataFrame, sheet: list[str]) -> DataFrame:
-    """Number the queues of each sheet in one task.
+    """Number the queues of each sheet in one task."""
+    return _with_places(_with_queue(matched), sheet, size=F.lit(1))
 
-    The result starts with the ``sheet`` columns and is partitioned by them.
-    """
-    grouped = matched.select(*sheet, *matched.drop(*sheet).columns).repartition(*sheet)
-    return _with_places(_with_queue(grouped), sheet, size=F.lit(1))
+
+def by_sheet(rows: DataFrame, sheet: list[str]) -> DataFrame:
+    """The one shuffle that serves a join on the ``sheet`` columns, numbering and batching."""
+    return rows.select(*sheet, *rows.drop(*sheet).columns).repartition(*sheet)
 
 
 def slice_starts(sliced: DataFrame, sheet: list[str]) -> DataFrame:
@@ -44,11 +44,13 @@ def slice_starts(sliced: DataFrame, sheet: list[str]) -> DataFrame:
     return _with_places(runs, sheet, size=F.col("size")).groupBy(*sheet, "slice_no").agg(starts)
 
 
-def number_in_slices(sliced: DataFrame, sheet: list[str], starts: DataFrame) -> DataFrame:
+def number_in_slices(
+    sliced: DataFrame, sheet: list[str], starts: DataFrame, how: str = "left"
+) -> DataFrame:
     """Number the queues of sheets of any size, with one shuffle and no task sorting a whole sheet.
 
     Each slice is numbered like a sheet of its own, and then shifted to its ``slice_starts``.
-    A sheet that has only one slice needs none.
+    A sheet of one slice needs none, unless ``how`` is inner: then it is dropped unsorted.
     """
     part = [*sheet, "slice_no"]
     start, turn = F.try_element_at("starts", "queue"), F.col("turn")
@@ -57,14 +59,14 @@ def number_in_slices(sliced: DataFrame, sheet: list[str], starts: DataFrame) ->
         "queue_rows": F.coalesce(start["queue_rows"], "queue_rows"),
         "send_index": F.coalesce(start["send_index"] + turn, "send_index"),
     }
-    numbered = number_queues(sliced, part).join(starts, part, "left")
+    numbered = number_queues(by_sheet(sliced, part).join(starts, part, how), part)
     return numbered.withColumns(shifted).drop("slice_no", "starts")
 
 
 def _with_queue(matched: DataFrame) -> DataFrame:
     territory = F.col("territory")
-    queue = F.when(is_shared(territory), territory).when(territory.isNotNull(), _ONE_PERSON)
-    return matched.withColumn("queue", F.coalesce(queue, F.lit(_NOBODY)))
+    queue = F.when(is_shared(territory), territory).otherwise(_ONE_PERSON)
+    return matched.withColumn("queue", queue)
 
 
 def _with_places(runs: DataFrame, sheet: list[str], size: Column) -> DataFrame:
@@ -73,7 +75,7 @@ def _with_places(runs: DataFrame, sheet: list[str], size: Column) -> DataFrame:
     in_queue = Window.partitionBy(*sheet, "queue").orderBy("record_id")
     whole_queue = in_queue.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     in_sheet = Window.partitionBy(*sheet).orderBy(
-        F.col("queue") == _NOBODY, F.col("queue") != _ONE_PERSON, "queue_start", "record_id"
+        F.col("queue") != _ONE_PERSON, "queue_start", "record_id"
     )
     return (
         runs.withColumns(

@@ -1,45 +1,47 @@
-"""The import's decision about every row of every sheet, in one scan and one shuffle."""
+"""The import's decision about every row of every sheet."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from permitloom.operators.assignment import split_per_upload
+from permitloom.operators.assignment import assigned_permits
 from permitloom.operators.batches import BATCH_SIZE, with_batch_position
 from permitloom.operators.segments import with_segment
+from permitloom.operators.skew import lookup_join
 from permitloom.operators.territories import match_areas
 
 
 def route_permits(
-    permits: DataFrame, upload_facts: DataFrame, lookup: DataFrame, batch_size: int = BATCH_SIZE
+    permits: DataFrame,
+    upload_facts: DataFrame,
+    lookup: DataFrame,
+    batch_size: int = BATCH_SIZE,
+    *,
+    keep_rejected: bool = False,
 ) -> DataFrame:
-    """All permits with their segment and their ``disposition``.
+    """The permits of valid uploads, with their segment and their ``disposition``.
 
-    That is the first of ``rejected`` (the upload is unknown or invalid), ``ineligible``,
-    ``unmatched`` and ``assigned``. Only assigned rows have ``territory``, ``owner``, ``batch_no``
-    and ``pos``, and their owner replaces the sheet's own ``sales_person``. ``send_index`` numbers
-    them in sending order and goes on through the upload's other rows in sheet order.
+    That is the first of ``ineligible``, ``unmatched`` and ``assigned``; the rows of unknown and
+    invalid uploads can be kept as ``rejected``. Only assigned rows have ``territory``, ``owner``,
+    ``send_index``, ``batch_no`` and ``pos``, and their owner replaces the sheet's own
+    ``sales_person``. They alone are put in order; the others come from a scan of their own.
     """
-
-    def match_eligible(rows: DataFrame) -> DataFrame:
-        matched = match_areas(with_segment(rows), lookup)
-        return matched.withColumn("territory", F.when(F.col("eligible"), F.col("territory")))
-
-    split = split_per_upload(permits, match_eligible, upload_facts)
-    disposition = (
-        F.when(~F.col("upload_valid").eqNullSafe(True), "rejected")
-        .when(~F.col("eligible"), "ineligible")
-        .when(F.isnull("territory"), "unmatched")
-        .otherwise("assigned")
+    valid = upload_facts.where("upload_valid")
+    assigned = with_batch_position(assigned_permits(permits, lookup, valid, "inner"), batch_size)
+    assigned = with_segment(assigned).withColumns(
+        {"disposition": F.lit("assigned"), "sales_person": F.col("owner")}
     )
-    is_assigned = F.col("disposition") == "assigned"
-    placement = ("territory", "owner", "batch_no", "pos")
-    return (
-        with_batch_position(split, batch_size)
-        .withColumn("disposition", disposition)
-        .withColumns({column: F.when(is_assigned, F.col(column)) for column in placement})
-        .withColumn("sales_person", F.coalesce("owner", "sales_person"))
-        .drop("turn", "seat", "upload_valid")
+    set_aside_as = F.when(~F.col("eligible"), "ineligible").when(F.isnull("territory"), "unmatched")
+    rejected = F.when(F.isnull("upload_valid"), "rejected") if keep_rejected else F.lit(None)
+    looked_up = match_areas(with_segment(permits), lookup)
+    how = "left" if keep_rejected else "inner"
+    others = (
+        lookup_join(looked_up, valid, ["upload_id"], row_id=["record_id"], how=how, probed=permits)
+        .withColumn("disposition", F.coalesce(rejected, set_aside_as))
+        .where(F.isnotnull("disposition"))
+        .drop("territory")
     )
+    routed = assigned.unionByName(others, allowMissingColumns=True)
+    return routed.drop("turn", "seat", "upload_valid")
 
 
 def having_disposition(routed: DataFrame, *dispositions: str) -> DataFrame:

@@ -24,6 +24,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def in_range_of(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows from the least to the greatest wanted key, by constants that reach the scan."""
+    least, greatest = wanted.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(least, greatest))
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

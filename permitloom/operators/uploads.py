@@ -21,11 +21,17 @@ def status_code(accepted: Column) -> Column:
 
 
 def with_verdict(uploads: DataFrame) -> DataFrame:
-    """Add ``outcome``, which is the first fault or valid, and the details of the answer."""
+    """Add ``outcome``, which is the first fault or valid, and the details of the answer.
+
+    An upload with ``probe_deferred`` has had no connection check: it is made before sending.
+    """
     outcome, headers = F.col("outcome"), F.col("headers")
+    is_connected = F.col("probe_status").eqNullSafe(HTTP_OK)
+    if "probe_deferred" in uploads.columns:
+        is_connected |= F.col("probe_deferred").eqNullSafe(True)
     first_fault = (
         F.when(F.isnull("file_bytes"), "no_file")
-        .when(~F.col("probe_status").eqNullSafe(HTTP_OK), "no_connection")
+        .when(~is_connected, "no_connection")
         .when(headers.isNull(), "unreadable")
         .when(first_missing_header(headers).isNotNull(), "missing_column")
     )

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from permitloom.functions.text import permit_key
 from permitloom.operators.leads import LOOKUP_ORDER, flat_lookups
 from permitloom.operators.ordering import with_predecessor
-from permitloom.operators.segments import qualifies
-from permitloom.operators.skew import latest_per_key
+from permitloom.operators.segments import is_eligible, qualifies
+from permitloom.operators.skew import latest_per_key, lookup_join
 from permitloom.sources.schemas import SHEET_COLUMNS, with_all_sheet_columns
 
 VERSION_ORDER = ["loaded_at", "record_id"]
@@ -69,5 +69,31 @@ def revisions(permits: DataFrame) -> DataFrame:
     )
 
 
+def with_disposition_in_path(looked_up: DataFrame, exported_before: DataFrame | None) -> DataFrame:
+    """Add the ``disposition`` of rows from numbered versions of the sheets at some paths.
+
+    A path exports a permit in the first version that has an eligible row of it with a territory;
+    in all later ones it is ``already_exported``. Rows are the same permit, with the same
+    ``path_permit``, if they share a permit key or, lacking one, agree in every cell.
+    """
+    cells = F.to_json(F.array(*SHEET_COLUMNS))
+    key = permit_key(F.col("permission_no"))
+    identity = F.to_json(F.array("file_path", key, F.when(key.isNull(), cells)))
+    rows = looked_up.withColumn("path_permit", F.unhex(F.sha2(identity, 256)))
+    is_exportable = is_eligible() & F.isnotnull("territory")
+    exportable = rows.where(is_exportable).select("path_permit", "version")
+    if exported_before is not None:
+        exportable = exportable.union(exported_before.select(exportable.columns))
+    firsts = exportable.groupBy("path_permit").agg(F.min("version").alias("exported_in"))
+    disposition = (
+        F.when(F.col("exported_in") < F.col("version"), "already_exported")
+        .when(~is_eligible(), "ineligible")
+        .when(F.isnull("territory"), "unmatched")
+        .otherwise("exported")
+    )
+    joined = lookup_join(rows, firsts, ["path_permit"], row_id=["record_id"])
+    return joined.withColumn("disposition", disposition).drop("exported_in")
+
+
 def _eligibility(cells: Column) -> Column:
     return qualifies(cells["dwelling_info"], cells["nature"]).cast("int")

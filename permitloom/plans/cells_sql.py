@@ -38,18 +38,21 @@ FROM (
 )
 """
 
-LEAD_NAMES = rf"""
+
+def lead_names(owned: str) -> str:
+    """The names of the leads of permits that have an owner."""
+    return rf"""
 WITH named AS (
-    SELECT record_id, coalesce({trim("applicant_name")}, '') AS name,
+    SELECT record_id, owner, coalesce({trim("applicant_name")}, '') AS name,
         CASE WHEN name = '' THEN 'owner'
             WHEN length(name) <= 40 THEN 'applicant'
             WHEN regexp_matches(upper(name), 'PVT|LTD|INC|LLC|CORP|ENTERPRISES|COMPANY|CO\.')
                 THEN 'owner'
             ELSE 'cut' END AS name_source,
         regexp_split_to_array(if(name_source = 'owner', owner, name), '[{SPACE}]+') AS words
-    FROM ({ASSIGNED_PERMITS})
+    FROM ({owned})
 )
-SELECT record_id, name_source,
+SELECT record_id, owner, name_source,
     CASE WHEN name_source = 'cut' THEN left(name, 40) WHEN words = [''] THEN 'Digital'
         WHEN len(words) = 1 THEN words[1] ELSE left(words[1], 40) END AS first_name,
     CASE WHEN words = [''] THEN 'Lead'
@@ -58,6 +61,9 @@ SELECT record_id, name_source,
 FROM named
 """
 
+
+LEAD_NAMES = f"SELECT * EXCLUDE owner FROM ({lead_names(ASSIGNED_PERMITS)})"
+
 _SHORT = "[0-9]{1,2}"
 _DAY = f"[0-9]{{4}}-{_SHORT}-{_SHORT}"
 _MOMENT = f"{_DAY} {_SHORT}:{_SHORT}:{_SHORT}"

@@ -6,10 +6,10 @@ from permitloom.operators.assignment import assigned_permits
 from permitloom.operators.batches import BATCH_SIZE, with_batch_position
 from permitloom.operators.skew import broadcast_if_small, spread_if_small
 from permitloom.operators.territories import area_lookup
+from permitloom.operators.territory_changes import edited_lookup
 from permitloom.operators.uploads import upload_facts, with_verdict
 from permitloom.sources.inputs import Inputs
 from permitloom.sources.outputs import materialize
-from permitloom.sources.sheet_files import read_landing_folder
 
 
 def read_lookup(inputs: Inputs) -> DataFrame:
@@ -17,6 +17,11 @@ def read_lookup(inputs: Inputs) -> DataFrame:
     return area_lookup(inputs.read("territories"))
 
 
+def read_edited_lookup(inputs: Inputs) -> DataFrame:
+    """The area lookup once all edits of the map have been applied."""
+    return edited_lookup(read_lookup(inputs), inputs.read("territory_edits"))
+
+
 def read_upload_facts(inputs: Inputs) -> DataFrame:
     """The ``upload_facts`` of all uploads."""
     return upload_facts(with_verdict(inputs.read("uploads")))
@@ -27,13 +32,6 @@ def read_log(inputs: Inputs, table: str) -> DataFrame:
     return spread_if_small(inputs.read(table))
 
 
-def read_landed_files(inputs: Inputs, landing_dir: str | None) -> DataFrame:
-    """The files in the landing folder or, without one, in the table ``sheet_files``."""
-    if landing_dir:
-        return read_landing_folder(inputs.spark, landing_dir)
-    return inputs.read("sheet_files")
-
-
 def permits_and_lookup(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     """The two tables that the functions of ``operators.assignment`` take."""
     return inputs.read("permits"), read_lookup(inputs)

@@ -1,22 +1,24 @@
-"""The job that talks to the live CRM."""
+"""The jobs that talk to the live CRM. See ``CallLog`` for what happens after a failure."""
 
-import math
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permitloom.operators import delivery
+from permitloom.operators import delivery, lead_requests
 from permitloom.operators.batches import BATCH_SIZE
 from permitloom.operators.crm_shapes import DEFAULT_RUN_STAMP
-from permitloom.operators.delivery import Crm
+from permitloom.operators.delivery import Crm, as_posts
 from permitloom.operators.leads import creation_totals, lead_creations
 from permitloom.operators.pushes import BATCH_KEY, batch_outcomes, push_totals
-from permitloom.operators.responses import HTTP_CREATED
-from permitloom.operators.uploads import HTTP_OK, valid_uploads
+from permitloom.operators.skew import latest_per_key
+from permitloom.operators.uploads import valid_uploads
+from permitloom.plans.call_logs import Bookmark, CallLog
+from permitloom.plans.corrections import CorrectionTables
+from permitloom.plans.posted_leads import REQUEST_BATCHES_SCHEMA
 from permitloom.plans.resumable import ResumableExport
 from permitloom.sources.inputs import Inputs
-from permitloom.sources.outputs import Outputs, Table, materialize
+from permitloom.sources.outputs import Outputs, cached
 
 
 def crm_delivery(
@@ -27,56 +29,120 @@ def crm_delivery(
     crm: Crm,
     batch_size: int = BATCH_SIZE,
     run_stamp: str = DEFAULT_RUN_STAMP,
+    resend_in_doubt: bool = False,
 ) -> DataFrame:
     """Send the valid uploads' records and leads, look up each created lead and sum up per upload.
 
-    Every answer is added to ``push_responses``, ``lead_responses`` or ``lookup_responses``, and
-    the look-ups are read into ``lead_details``. A rerun on the same output folder makes only the
-    calls that the CRM has not taken yet, so it also catches up after an outage. If the CRM fails
-    the connection check, the job ends before it sends anything.
+    What ``correction_export`` has stored in the output folder is sent too. Every answer is added
+    to ``push_responses``, ``correction_responses``, ``lead_responses`` or ``lookup_responses``, and
+    the look-ups are read into ``lead_details``. A rerun makes only the calls that the CRM has
+    neither taken nor refused for good, so it also catches up after an outage. ``in_doubt`` counts
+    an upload's calls whose answers were lost. If the CRM fails the connection check, the job ends
+    before it sends anything.
     """
-    delivery.check_connection(crm)
+    delivery.check_connection(crm, crm.record_module)
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     export = ResumableExport(inputs, outputs, batch_size, run_stamp)
     export.run(inputs.read("uploads"))
-    batches, leads = export.record_batches(), export.lead_payloads()
-
-    push_log = outputs.table("push_responses")
-    due = _not_answered(batches, push_log, BATCH_KEY, HTTP_CREATED)
-    _call_in_waves(delivery.send_batches, due, crm, push_log)
-
-    lead_log = outputs.table("lead_responses")
-    due = _not_answered(leads, lead_log, ["record_id"], HTTP_CREATED)
-    _call_in_waves(delivery.send_leads, due, crm, lead_log)
-
-    lookup_log = outputs.table("lookup_responses")
-    lead_ids = lead_creations(lead_log.read()).select("lead_id").dropna().distinct()
-    due = _not_answered(lead_ids, lookup_log, ["lead_id"], HTTP_OK)
-    _call_in_waves(delivery.fetch_leads, due, crm, lookup_log)
-    outputs.write("lead_details", delivery.as_lead_details(lookup_log.read()))
-
-    uploads = valid_uploads(export.finished.read())
-    pushed = push_totals(uploads, batch_outcomes(batches, push_log.read()))
-    summary = pushed.join(creation_totals(uploads, leads, lead_log.read()), "upload_id")
-    return outputs.write("delivery_summary", summary)
-
-
-def _not_answered(calls: DataFrame, log: Table, keys: list[str], http_status: int) -> DataFrame:
-    """The calls to which the log holds no answer with that status."""
-    if not log.exists():
-        return calls
-    return calls.join(log.read().where(F.col("http_status") == http_status), keys, "left_anti")
-
-
-def _call_in_waves(
-    call: Callable[[DataFrame, Crm, int], DataFrame], due: DataFrame, crm: Crm, log: Table
-) -> None:
-    """Make the due calls, adding each wave's answers to the log before the next one starts."""
-    waves = math.ceil(due.count() / crm.calls_per_wave)
-    if waves <= 1:
-        log.append(call(due, crm, log.next_step()))
-        return
-    wave_of_call = F.pmod(F.xxhash64(*due.columns), F.lit(waves))
-    dealt = materialize(due.withColumn("wave", wave_of_call), partition_by=["wave"])
-    for wave in range(waves):
-        log.append(call(dealt.where(F.col("wave") == wave), crm, log.next_step()))
+
+    bookmark = Bookmark(outputs, "delivery_bookmark", rewind=resend_in_doubt)
+    call_log = partial(CallLog, outputs, crm=crm, resend_in_doubt=resend_in_doubt)
+    pushes, leads = call_log("push_responses", BATCH_KEY), call_log("lead_responses", ["record_id"])
+    as_batches, as_leads = (crm.record_module, crm.pause_seconds), (crm.lead_module, 0)
+    channels = [
+        (export.payloads.record_batches, pushes, *as_batches),
+        (export.payloads.lead_payloads, leads, *as_leads),
+    ]
+    corrections = CorrectionTables(outputs)
+    if corrections.exported.exists():
+        channels += [
+            (corrections.batches, call_log("correction_responses", ["batch_no"]), *as_batches),
+            (corrections.leads, leads, *as_leads),
+        ]
+    tables, settled = [export.finished], []
+    for payloads, log, module, pause in channels:
+        settled.append(log.send(as_posts(bookmark.unsettled(payloads), module), bookmark, pause))
+        tables += [payloads, log.answers]
+
+    lookups = call_log("lookup_responses", ["lead_id"], resend_in_doubt=True)
+    created = lead_creations(bookmark.unsettled(leads.answers)).select("lead_id").dropna()
+    settled.append(lookups.send(delivery.as_lookups(created.distinct(), crm), bookmark))
+    _extend_lead_details(outputs, lookups)
+
+    summary = _upload_summary(export, pushes, leads, bookmark)
+    stored = _updated(outputs, "delivery_summary", "upload_id", summary)
+    bookmark.store([*tables, lookups.answers], all(settled))
+    return stored
+
+
+def lead_request_delivery(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    crm: Crm,
+    batch_size: int = BATCH_SIZE,
+    resend_in_doubt: bool = False,
+) -> DataFrame:
+    """Send each posted list of leads to the CRM once, in batches, and give every request a result.
+
+    New requests are added to ``checked_requests`` and their batches to ``outgoing_requests``.
+    Every answer goes to ``request_responses``. A rerun sends what is new or has failed for a
+    passing reason, and updates ``request_results``.
+    """
+    delivery.check_connection(crm, crm.lead_module)
+    requests, outputs = Inputs(spark, input_dir).read("lead_requests"), Outputs(spark, output_dir)
+    checked = outputs.table("checked_requests")
+    batches = outputs.table(
+        "outgoing_requests",
+        file_format="json",
+        schema=REQUEST_BATCHES_SCHEMA,
+        committed_by=checked.name,
+    )
+    if checked.exists():
+        requests = requests.join(checked.read(), "request_id", "left_anti")
+    with cached(lead_requests.check_requests(requests)) as new:
+        batches.append(lead_requests.request_batches(new, batch_size))
+        checked.append(new.drop("body", "leads"))
+
+    bookmark = Bookmark(outputs, "request_bookmark", rewind=resend_in_doubt)
+    log = CallLog(outputs, "request_responses", lead_requests.BATCH_KEY, crm, resend_in_doubt)
+    posts = as_posts(bookmark.unsettled(batches), crm.lead_module)
+    all_settled = log.send(posts, bookmark, crm.pause_seconds)
+    tables = [checked, batches, log.answers]
+    results = lead_requests.delivery_results(*map(bookmark.unsettled, tables))
+    stored = _updated(outputs, "request_results", "request_id", results)
+    bookmark.store(tables, all_settled)
+    return stored
+
+
+def _extend_lead_details(outputs: Outputs, lookups: CallLog) -> None:
+    """Each step of ``lead_details`` bears the number of the last wave that it covers."""
+    details, last_wave = outputs.table("lead_details"), lookups.answers.next_step() - 1
+    if details.next_step() <= last_wave:
+        fetches = lookups.answers.read_since(details.next_step())
+        details.append(delivery.as_lead_details(fetches), last_wave)
+
+
+def _upload_summary(
+    export: ResumableExport, pushes: CallLog, leads: CallLog, bookmark: Bookmark
+) -> DataFrame:
+    uploads = valid_uploads(bookmark.unsettled(export.finished))
+    batches = bookmark.unsettled(export.payloads.record_batches)
+    due = bookmark.unsettled(export.payloads.lead_payloads)
+    doubtful_leads = due.join(leads.in_doubt(bookmark), "record_id").select("upload_id")
+    doubtful = pushes.in_doubt(bookmark).select("upload_id").union(doubtful_leads)
+    in_doubt = doubtful.groupBy("upload_id").agg(F.count("*").alias("in_doubt"))
+    return (
+        push_totals(uploads, batch_outcomes(batches, bookmark.unsettled(pushes.answers)))
+        .join(creation_totals(uploads, due, bookmark.unsettled(leads.answers)), "upload_id")
+        .join(in_doubt, "upload_id", "left")
+        .fillna(0, "in_doubt")
+    )
+
+
+def _updated(outputs: Outputs, name: str, key: str, rows: DataFrame) -> DataFrame:
+    """The stored table after these rows have replaced those with the same key."""
+    table = outputs.merged_table(name, lambda versions: latest_per_key(versions, [key], ["run_no"]))
+    table.merge(rows.withColumn("run_no", F.lit(table.next_step())))
+    return table.read().drop("run_no")

@@ -1,5 +1,7 @@
 """Jobs that shape assigned permits for the CRM and write them out."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from permitloom.sources.outputs import Outputs, Table, materialize, side_by_side
 # In the files a request body is a JSON object; declared as a string, it is read back as its text.
 _EXTENT = "records bigint, first_record_id bigint, last_record_id bigint"
 RECORD_BATCHES_SCHEMA = f"upload_id bigint, batch_no bigint, {_EXTENT}, payload string"
-RETRY_BATCHES_SCHEMA = (
+MIXED_BATCHES_SCHEMA = (
     f"batch_no bigint, {_EXTENT}, "
     "origins array<struct<record_id: bigint, upload_id: bigint, batch_no: bigint>>, payload string"
 )
@@ -27,16 +29,16 @@ SPARSE_RECORDS_SCHEMA = "record_id bigint, field_count int, record string"
 
 
 class PayloadTables:
-    """The JSON-lines tables ``record_batches`` and ``lead_payloads``: one request body per line."""
+    """The JSON-lines tables ``record_batches`` and ``lead_payloads``: one request body per line.
+
+    A writer names the table by which its steps are ``committed_by``; a reader need not know it.
+    """
 
-    def __init__(self, outputs: Outputs):
+    def __init__(self, outputs: Outputs, committed_by: str | None = None):
         self.spark = outputs.spark
-        self.record_batches = outputs.table(
-            "record_batches", file_format="json", schema=RECORD_BATCHES_SCHEMA
-        )
-        self.lead_payloads = outputs.table(
-            "lead_payloads", file_format="json", schema=LEAD_PAYLOADS_SCHEMA
-        )
+        table = partial(outputs.table, file_format="json", committed_by=committed_by)
+        self.record_batches = table("record_batches", schema=RECORD_BATCHES_SCHEMA)
+        self.lead_payloads = table("lead_payloads", schema=LEAD_PAYLOADS_SCHEMA)
 
     def write(
         self, assigned: DataFrame, owner_ids: DataFrame, run_stamp: str, step: int | None = None
@@ -154,7 +156,7 @@ def retry_batches(
     repacked = with_their_cells(rebatch(failed, batch_size), inputs)
     records = crm_shapes.permit_records(repacked, inputs.read("owner_ids"), run_stamp)
     table = Outputs(spark, output_dir).table(
-        "retry_payloads", file_format="json", schema=RETRY_BATCHES_SCHEMA
+        "retry_payloads", file_format="json", schema=MIXED_BATCHES_SCHEMA
     )
     places = table.replace(payloads.mixed_batches(records)).select(
         F.col("batch_no").alias("retry_batch_no"),

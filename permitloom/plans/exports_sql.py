@@ -1,6 +1,6 @@
 """The results of the export jobs in DuckDB SQL."""
 
-from permitloom.plans.cells_sql import CONTACT_FIELDS, LEAD_NAMES, PERMIT_DATES, UNIT_FIGURES
+from permitloom.plans.cells_sql import CONTACT_FIELDS, PERMIT_DATES, UNIT_FIGURES, lead_names
 from permitloom.plans.common_sql import (
     SHEET_COLUMNS,
     SHEET_HEADERS,
@@ -51,17 +51,20 @@ def in_sending_order(sheet: str) -> str:
     )"""
 
 
-BATCH_POSITIONS = in_sending_order("upload_id")
-
-CLEANED_PERMITS = f"""
-({ASSIGNED_PERMITS}) permit
+def with_cleaned_cells(owned: str) -> str:
+    """Permits that have an owner, joined to their cleaned cells and the owner's id."""
+    return f"""
+({owned}) permit
 JOIN ({UNIT_FIGURES}) USING (record_id)
 JOIN ({CONTACT_FIELDS}) USING (record_id)
 JOIN ({PERMIT_DATES}) dates USING (record_id)
 LEFT JOIN owner_ids USING (owner)
 """
 
-PERMIT_RECORDS = f"""
+
+def permit_records(owned: str) -> str:
+    """The permit records of permits that have an owner."""
+    return f"""
 SELECT record_id, upload_id,
     coalesce({trim("coalesce(nullif(applicant_name, ''), nullif(company_name, ''))")},
         'Record_20250101000000') AS name,
@@ -76,11 +79,14 @@ SELECT record_id, upload_id,
     {copied("brand")} AS which_brand_looking_for, square_feet_digits AS how_much_square_feet,
     {copied("area_name")} AS area_name, {copied("site_address")} AS site_address,
     coalesce(bathrooms::TEXT, '') AS no_of_bathrooms, 'Digital Leads' AS lead_source
-FROM {CLEANED_PERMITS}
+FROM {with_cleaned_cells(owned)}
 """
 
-LEAD_RECORDS = f"""
-SELECT record_id, upload_id, if({blank("owner_id")}, NULL, owner_id) AS owner,
+
+def lead_records(owned: str, ids: str = "record_id, upload_id") -> str:
+    """The leads of distinct pairs of a permit and an owner, after the columns ``ids``."""
+    return f"""
+SELECT {ids}, if({blank("owner_id")}, NULL, owner_id) AS owner,
     {clean("permission_no")} AS planning_permission_no, nullif(lead_email, '') AS email,
     nullif(lead_phone, '') AS phone, if({blank("applicant_name")}, NULL, applicant_name) AS company,
     first_name, last_name, {clean("nature")} AS nature_of_development,
@@ -92,9 +98,15 @@ SELECT record_id, upload_id, if({blank("owner_id")}, NULL, owner_id) AS owner,
     {clean("applicant_address")} AS billing_area, bathrooms AS no_of_bathrooms,
     units AS no_of_units, {clean("brand")} AS which_brand_looking_for,
     '-None-' AS future_projects, date_of_permit, date_of_application
-FROM {CLEANED_PERMITS} JOIN ({LEAD_NAMES}) USING (record_id) LEFT JOIN uploads USING (upload_id)
+FROM {with_cleaned_cells(owned)} JOIN ({lead_names(owned)}) USING (record_id, owner)
+LEFT JOIN uploads USING (upload_id)
 """
 
+
+BATCH_POSITIONS = in_sending_order("upload_id")
+PERMIT_RECORDS = permit_records(ASSIGNED_PERMITS)
+LEAD_RECORDS = lead_records(ASSIGNED_PERMITS)
+
 RECORD_BATCH_EXPORT = f"""
 SELECT upload_id, batch_no, count(*) AS records, first(record_id ORDER BY pos) AS first_record_id,
     last(record_id ORDER BY pos) AS last_record_id,

@@ -10,23 +10,22 @@ from permitloom.operators.assignment import looked_up_permits
 from permitloom.operators.batches import BATCH_SIZE, batch_number, batch_sizes
 from permitloom.operators.crm_shapes import DEFAULT_RUN_STAMP
 from permitloom.operators.leads import creation_totals
+from permitloom.operators.ordering import number_all_rows, with_predecessor
 from permitloom.operators.pushes import batch_outcomes, push_totals
 from permitloom.operators.routing import having_disposition, route_permits
 from permitloom.operators.segments import segment_counts, with_segment
+from permitloom.operators.skew import broadcast_if_small
 from permitloom.operators.unmatched import alerts_per_upload
 from permitloom.operators.uploads import rejected_uploads, upload_facts, valid_uploads, with_verdict
-from permitloom.plans.common import (
-    permits_and_lookup,
-    read_landed_files,
-    read_log,
-    read_lookup,
-    read_upload_facts,
-)
+from permitloom.plans.common import permits_and_lookup, read_log, read_lookup, read_upload_facts
 from permitloom.plans.exports import PayloadTables
 from permitloom.sources import sheet_files
 from permitloom.sources.inputs import Inputs
+from permitloom.sources.landed_files import LandedFiles
 from permitloom.sources.outputs import Outputs, materialize, side_by_side
-from permitloom.sources.schemas import REQUIRED_COLUMNS
+from permitloom.sources.schemas import EXTRA_CELLS, REQUIRED_COLUMNS
+
+ROWS_PER_WORKBOOK = 10_000
 
 
 def permit_import_run(
@@ -72,34 +71,46 @@ def sheet_file_import(
 ) -> DataFrame:
     """Run the import straight from workbooks and CSV exports, and count each file's rows.
 
-    The files are those in ``landing_dir``, or else in the table ``sheet_files``. In the tables of
-    ``export_sheets``, a file's id serves as ``upload_id`` and a row's number as ``record_id``.
+    The files are those in ``landing_dir``, or else in the table ``sheet_files``. They are numbered
+    as uploads, and a row's ``record_id`` is its ``upload_id`` times 2**31 plus its row number.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    landed = read_landed_files(inputs, landing_dir)
-    mapped = materialize(sheet_files.read_sheets(landed, sheet_name, null_tokens))
+    landed = LandedFiles.of(inputs, landing_dir)
+    ids = materialize(number_all_rows(landed.sheet_ids(), [F.col("file_id")], "upload_id"))
+    as_uploads = landed.rows.join(broadcast_if_small(ids), "file_id").withColumn(
+        "file_id", F.col("upload_id")
+    )
+    mapped = materialize(sheet_files.read_sheets(as_uploads, sheet_name, null_tokens))
 
-    as_upload = {"file_id": "upload_id", "file_name": "file_path", "row_no": "record_id"}
-    verdicts = sheet_files.file_verdicts(mapped)
-    checked = verdicts.withColumnsRenamed(as_upload)
-    permits = sheet_files.data_rows(mapped).withColumnsRenamed(as_upload)
+    verdicts = sheet_files.file_verdicts(mapped).withColumnRenamed("file_id", "upload_id")
+    checked = verdicts.withColumnRenamed("file_name", "file_path")
+    permits = sheet_files.as_permits(mapped)
     routed = export_sheets(checked, permits, inputs, outputs, batch_size, run_stamp)
-    counts = progress.routing_counts(routed).withColumnRenamed("upload_id", "file_id")
-    summary = verdicts.drop("headers").join(counts, "file_id", "left").fillna(0)
-    return outputs.write("file_summary", summary)
+    summary = ids.join(verdicts.drop("headers"), "upload_id").join(
+        progress.routing_counts(routed), "upload_id", "left"
+    )
+    return outputs.write("file_summary", summary.fillna(0))
 
 
-def import_notices(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def import_notices(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    rows_per_file: int = ROWS_PER_WORKBOOK,
+) -> DataFrame:
     """Word each valid upload's eligibility report and unmatched-area alert as messages.
 
-    Stores them as ``notices``, the outbox for whatever sends the team's mail.
+    Stores them as ``notices``, the outbox for whatever sends the team's mail. ``attachments``
+    names the files that ``review_workbooks`` makes for each with the same ``rows_per_file``.
     """
     inputs = Inputs(spark, input_dir)
     valid = valid_uploads(with_verdict(inputs.read("uploads")))
     permits, lookup = permits_and_lookup(inputs)
     reports = segment_counts(valid, with_segment(permits))
     alerts = alerts_per_upload(looked_up_permits(permits, lookup), valid).dropna(subset="file_path")
-    return Outputs(spark, output_dir).write("notices", progress.notices(reports, alerts))
+    notices = progress.notices(reports, materialize(alerts), rows_per_file)
+    return Outputs(spark, output_dir).write("notices", notices)
 
 
 def review_workbooks(
@@ -107,22 +118,28 @@ def review_workbooks(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    rows_per_file: int = 10_000,
+    rows_per_file: int = ROWS_PER_WORKBOOK,
 ) -> DataFrame:
     """Hand back each valid upload's assigned, unmatched and ineligible rows as workbooks.
 
     They go with the ``import_notices`` to people who work in spreadsheets. Assigned rows are in
-    sending order and name their owner; a long upload is cut into parts. ``review_workbooks`` stores
-    the files with the columns of ``sheet_files``, so corrected ones can be imported again.
+    sending order and name their owner, and a loaded sheet keeps its extra columns. Each of the
+    three sets is cut into parts of its own. ``review_workbooks`` stores the files with the columns
+    of ``sheet_files``, so corrected ones can be imported again.
     """
     inputs = Inputs(spark, input_dir)
-    permits = inputs.read("permits", required=REQUIRED_COLUMNS)
+    permits = inputs.read("permits", required=REQUIRED_COLUMNS, extra=EXTRA_CELLS)
     routed = route_permits(permits, read_upload_facts(inputs), read_lookup(inputs))
-    rows = routed.where(F.col("disposition") != "rejected").withColumn(
-        "part", batch_number(F.col("send_index"), rows_per_file)
+    set_aside = having_disposition(routed, "unmatched", "ineligible").withColumn(
+        "set", F.concat_ws("-", "upload_id", "disposition")
+    )
+    in_sheet_order = with_predecessor(set_aside, "set", [F.col("record_id")], "record_id")
+    rows = having_disposition(routed, "assigned").unionByName(
+        in_sheet_order.withColumn("send_index", F.col("earlier_rows")).select(routed.columns)
     )
     file_key = ["upload_id", "disposition", "part"]
-    file_name = F.format_string("upload-%d-%s-%d.xlsx", *file_key)
+    file_name = progress.workbook_name(*map(F.col, file_key))
+    rows = rows.withColumn("part", batch_number(F.col("send_index"), rows_per_file))
     workbooks = sheet_files.pack_workbooks(rows, file_key, "send_index").withColumns(
         {"file_id": F.xxhash64(file_name), "file_name": file_name}
     )
@@ -140,15 +157,14 @@ def export_sheets(
 ) -> DataFrame:
     """Route the permits of the valid among the checked uploads, and return them as stored.
 
-    They are read once and stored as ``routed_permits``, in folders by segment and disposition.
+    They are stored as ``routed_permits``, in folders by segment and disposition.
     From there come ``record_batches``, ``lead_payloads``, ``segment_report`` and
     ``unmatched_alerts``. The other uploads go to ``rejected_uploads``.
     """
     routed = route_permits(permits, upload_facts(checked), read_lookup(inputs), batch_size)
-    accepted = routed.where(F.col("disposition") != "rejected")
     stored, _ = side_by_side(
         outputs.spark,
-        lambda: outputs.write("routed_permits", accepted, partition_by=["segment", "disposition"]),
+        lambda: outputs.write("routed_permits", routed, partition_by=["segment", "disposition"]),
         lambda: outputs.write("rejected_uploads", rejected_uploads(checked)),
     )
     valid = valid_uploads(checked)

@@ -37,8 +37,22 @@ SELECT upload_id, result AS outcome, if(result = 'ok', 200, 400) AS status_code,
 FROM results
 """
 
+REVIEW_WORKBOOKS = f"""
+WITH numbered AS (
+    SELECT *, row_number()
+        OVER (PARTITION BY upload_id, disposition ORDER BY batch_no, pos, record_id) - 1 AS place
+    FROM ({STREAM_PERMIT_IMPORT}) WHERE disposition <> 'rejected'
+)
+SELECT upload_id, disposition, place // 10000 AS part,
+    printf('upload-%d-%s-%d.xlsx', upload_id, disposition, place // 10000) AS file_name,
+    count(*) AS permits
+FROM numbered GROUP BY ALL
+"""
+
 IMPORT_NOTICES = f"""
-SELECT * FROM (
+SELECT upload_id, kind, subject, body,
+    string_agg(file_name, ',' ORDER BY disposition = 'ineligible', disposition, part) AS attachments
+FROM (
     SELECT upload_id, 'segment_report' AS kind,
         'Eligibility report for ' || string_split(file_path, '/')[-1] AS subject,
         printf('Of %d permits, %d (%.1f%%) are eligible and %d (%.1f%%) are not. ',
@@ -54,18 +68,6 @@ SELECT * FROM (
         || assigned_rows || ' others did. '
         || 'Please add the areas to the territory map or assign the permits by hand.'
     FROM ({UNMATCHED_AREA_REPORT})
-)
-WHERE upload_id IN ({VALID_UPLOAD_IDS})
-"""
-
-REVIEW_WORKBOOKS = f"""
-WITH numbered AS (
-    SELECT *, row_number()
-        OVER (PARTITION BY upload_id ORDER BY batch_no NULLS LAST, pos, record_id) - 1 AS place
-    FROM ({STREAM_PERMIT_IMPORT}) WHERE disposition <> 'rejected'
-)
-SELECT upload_id, disposition, place // 10000 AS part,
-    printf('upload-%d-%s-%d.xlsx', upload_id, disposition, place // 10000) AS file_name,
-    count(*) AS permits
-FROM numbered GROUP BY ALL
+) JOIN ({REVIEW_WORKBOOKS}) USING (upload_id)
+WHERE kind = 'segment_report' OR disposition = 'unmatched' GROUP BY ALL
 """

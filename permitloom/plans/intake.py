@@ -6,18 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitloom.operators import uploads
-from permitloom.operators.ordering import number_all_rows
-from permitloom.operators.skew import broadcast_if_small
-from permitloom.plans.common import read_landed_files
+from permitloom.plans.loading import SheetLoader
 from permitloom.sources import sheet_files
 from permitloom.sources.inputs import Inputs
-from permitloom.sources.outputs import Outputs, Table, cached, materialize, side_by_side
-from permitloom.sources.schemas import SHEET_COLUMNS, SHEET_ROWS_SCHEMA
+from permitloom.sources.landed_files import LandedFiles
+from permitloom.sources.outputs import Outputs, cached, side_by_side
+from permitloom.sources.schemas import SHEET_ROWS_SCHEMA
 from permitloom.sources.sheet_files import CSV, NULL_TOKENS, WORKBOOK
 
-# More rows than a file can have, as Spark reads none beyond 2 GiB.
-RECORD_IDS_PER_UPLOAD = 2**31
-
 
 def validate_uploads(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
@@ -77,62 +73,30 @@ def load_sheet_files(
     landing_dir: str | None = None,
     sheet_name: str | None = None,
     null_tokens: Sequence[str] = NULL_TOKENS,
-    probe_status: int = uploads.HTTP_OK,
+    probe_status: int | None = None,
 ) -> DataFrame:
-    """Add the workbooks and CSV exports that are not loaded yet to ``uploads`` and ``permits``.
+    """Add the workbooks and CSV exports that are new or changed to ``uploads`` and ``permits``.
 
     The output folder then serves as input to every other job. The files are those in
-    ``landing_dir``, or else in the table ``sheet_files``. Each becomes an upload with the next free
-    id and with ``probe_status`` as the result of its connection check. Returns the new uploads
+    ``landing_dir``, or else in the table ``sheet_files``; see ``SheetLoader``. Without a
+    ``probe_status``, the connection check is left to the job that sends. Returns the new uploads
     with their number of permits.
     """
-    outputs = Outputs(spark, output_dir)
-    loaded = outputs.table("uploads")
-    landed = read_landed_files(Inputs(spark, input_dir), landing_dir)
-    new = materialize(_new_uploads(sheet_files.with_extension(landed, WORKBOOK, CSV), loaded))
-    to_read = landed.join(broadcast_if_small(new), "file_id").select(
-        F.col("upload_id").alias("file_id"), "file_name", "content"
-    )
-    mapped = materialize(sheet_files.read_sheets(to_read, sheet_name, null_tokens))
-    permits = sheet_files.data_rows(mapped).select(
-        (F.col("file_id") * RECORD_IDS_PER_UPLOAD + F.col("row_no")).alias("record_id"),
-        F.col("file_id").alias("upload_id"),
-        F.current_timestamp().alias("loaded_at"),
-        *SHEET_COLUMNS,
-    )
-    checks = sheet_files.file_verdicts(mapped).select(
-        F.col("file_id").alias("upload_id"),
-        F.lit(probe_status).alias("probe_status"),
-        F.when(F.col("outcome") != "unreadable", F.col("headers")).alias("headers"),
-    )
-    # The uploads are written last, so a stopped run's permits are replaced by the next run's.
-    counts = outputs.table("permits").append(permits, loaded.next_step()).groupBy("upload_id")
+    loader = SheetLoader(Outputs(spark, output_dir), sheet_name, null_tokens)
+    loader.load(LandedFiles.of(Inputs(spark, input_dir), landing_dir), probe_status)
+    counts = loader.permits.read_last_step().groupBy("upload_id").agg(F.count("*").alias("permits"))
     return (
-        uploads.with_verdict(loaded.append(new.join(checks, "upload_id")))
-        .join(counts.agg(F.count("*").alias("permits")), "upload_id", "left")
+        uploads.with_verdict(loader.uploads.read_last_step())
+        .join(counts, "upload_id", "left")
         .select("upload_id", "file_id", "file_path", "outcome", "permits")
         .fillna(0)
     )
 
 
-def _new_uploads(landed: DataFrame, loaded: Table) -> DataFrame:
-    new = landed.select(
-        "file_id",
-        F.col("file_name").alias("file_path"),
-        F.current_timestamp().alias("received_at"),
-        F.length("content").cast("bigint").alias("file_bytes"),
-    )
-    first_id = 0
-    if loaded.exists():
-        new, first_id = new.join(loaded.read(), "file_id", "left_anti"), loaded.read().count()
-    numbered = number_all_rows(new, [F.col("file_id")], "upload_id")
-    return numbered.withColumn("upload_id", F.col("upload_id") + first_id)
-
-
 def _store_sheets(
     grid: DataFrame, null_tokens: Sequence[str], outputs: Outputs, kind: str
 ) -> DataFrame:
-    with cached(sheet_files.map_to_sheet_columns(grid, null_tokens)) as mapped:
+    with cached(sheet_files.map_to_sheet_columns(grid, null_tokens).drop("extra_cells")) as mapped:
         rows = sheet_files.data_rows(mapped)
         unusable = sheet_files.file_verdicts(mapped).where(F.col("outcome") != "valid")
         stored, _ = side_by_side(

@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitloom.operators import assignment, manual_decisions
-from permitloom.operators.territories import match_areas
-from permitloom.operators.territory_changes import edited_lookup
-from permitloom.plans.common import permits_and_lookup, read_lookup
+from permitloom.operators.segments import eligible_permits
+from permitloom.plans.common import (
+    permits_and_lookup,
+    read_edited_lookup,
+    read_lookup,
+    with_their_cells,
+)
 from permitloom.sources.inputs import Inputs
 from permitloom.sources.outputs import Outputs
 from permitloom.sources.schemas import REQUIRED_COLUMNS
@@ -26,11 +30,16 @@ class StoredAssignments:
 
     def start(self, assignments: DataFrame) -> DataFrame:
         """Store the outcome of assigning all permits afresh."""
-        return self.table.replace(self._as_stored(assignments))
+        return self.table.replace(self._as_stored(assignments, reprocessed=False))
 
-    def settle(self, retried: DataFrame) -> DataFrame:
-        """Store the outcome of trying all unmatched permits again."""
-        return self.table.append(self._as_stored(retried))
+    def add(self, assignments: DataFrame) -> None:
+        """Store the outcome of assigning permits that were not there before."""
+        stored = self._as_stored(assignments, reprocessed=False)
+        self.table.append(stored.unionByName(self.unmatched()))
+
+    def settle(self, retried: DataFrame) -> None:
+        """Store the outcome of trying all unmatched permits again, marked as ``reprocessed``."""
+        self.table.append(self._as_stored(retried, reprocessed=True))
 
     def assigned(self) -> DataFrame:
         """All permits that have an owner."""
@@ -41,10 +50,11 @@ class StoredAssignments:
         return self.table.read_last_step().where(F.col("status") == "unmatched")
 
     @staticmethod
-    def _as_stored(assignments: DataFrame) -> DataFrame:
+    def _as_stored(assignments: DataFrame, reprocessed: bool) -> DataFrame:
         status = F.when(F.isnull("owner"), "unmatched").otherwise("assigned")
-        stored = assignments.withColumns({"sales_person": F.col("owner"), "status": status})
-        return stored.drop("turn", "seat", "send_index")
+        return assignments.withColumns(
+            {"sales_person": F.col("owner"), "reprocessed": F.lit(reprocessed), "status": status}
+        )
 
 
 def assign_owners(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,16 +74,21 @@ def reprocess_unmatched(
 ) -> DataFrame:
     """Try the unmatched permits against the edited map, leaving earlier assignments alone.
 
-    Updates the ``assignments`` in the output folder, and makes them first if there are none.
+    Updates the ``assignments`` in the output folder, after adding the permits that they lack.
+    Returns every permit that the first map left unmatched, whichever run found it an owner.
     """
     inputs = Inputs(spark, input_dir)
     stored = StoredAssignments(Outputs(spark, output_dir))
-    if not stored.table.exists():
+    if stored.table.exists():
+        eligible = eligible_permits(inputs.read("permits")).select("record_id")
+        arrived = with_their_cells(eligible.join(stored.table.read(), "record_id", "anti"), inputs)
+        stored.add(assignment.assign_owners(arrived, read_lookup(inputs)))
+    else:
         stored.start(_assignments(inputs))
-    waiting = stored.unmatched().drop("area_key", "territory", "owner", "status")
-    lookup = edited_lookup(read_lookup(inputs), inputs.read("territory_edits"))
-    retried = assignment.split_per_upload(waiting, lambda rows: match_areas(rows, lookup))
-    return stored.settle(retried).select(*_RESULT_COLUMNS)
+    waiting = stored.unmatched().drop("area_key", "territory", "owner", "reprocessed", "status")
+    stored.settle(assignment.assign_owners(waiting, read_edited_lookup(inputs)))
+    reprocessed = stored.assigned().where("reprocessed").unionByName(stored.unmatched())
+    return reprocessed.select(*_RESULT_COLUMNS)
 
 
 def manual_assignment_merge(
@@ -81,12 +96,16 @@ def manual_assignment_merge(
 ) -> DataFrame:
     """Fill in the owners chosen by hand for permits that the map left unmatched.
 
-    Stores the automatic assignments as ``permit_owners`` and merges the decisions into them.
+    Merges first the automatic assignments and then the decisions into ``permit_owners``, which
+    keeps those of earlier runs. So permits and decisions may be delivered in any order.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     table = outputs.merged_table("permit_owners", manual_decisions.deciding_entries)
-    automatic = table.replace(manual_decisions.automatic_entries(_assignments(inputs)))
-    table.merge(manual_decisions.decision_entries(inputs.read("manual_assignments"), automatic))
+    automatic = manual_decisions.automatic_entries(_assignments(inputs), table.next_step())
+    decisions = manual_decisions.decision_entries(inputs.read("manual_assignments"))
+    no_entries = automatic.unionByName(decisions, allowMissingColumns=True).limit(0)
+    for entries in (automatic, decisions):
+        table.merge(no_entries.unionByName(entries, allowMissingColumns=True), None, entries)
     return manual_decisions.current_owners(table.read())
 
 

@@ -1,11 +1,9 @@
 """Jobs on lists of leads that are posted as JSON."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from permitloom.operators import lead_requests
 from permitloom.operators.batches import BATCH_SIZE
-from permitloom.operators.payloads import LEAD_TRIGGERS, batch_payload
 from permitloom.plans.common import read_assigned
 from permitloom.sources.inputs import Inputs
 from permitloom.sources.outputs import Outputs, cached, side_by_side
@@ -63,10 +61,7 @@ def lead_request_batches(
 
     Stores them as the JSON lines ``request_batches``.
     """
-    leads = lead_requests.posted_leads(_checked_requests(Inputs(spark, input_dir)), batch_size)
-    batches = leads.groupBy("request_id", "batch_no").agg(
-        F.count("*").alias("leads"), batch_payload(lead_requests.POSTED_FIELDS, LEAD_TRIGGERS)
-    )
+    batches = lead_requests.request_batches(_checked_requests(Inputs(spark, input_dir)), batch_size)
     return Outputs(spark, output_dir).write(
         "request_batches", batches, file_format="json", schema=REQUEST_BATCHES_SCHEMA
     )

@@ -28,7 +28,8 @@ class CurrentPermits:
     def upsert(self, delivery: DataFrame) -> None:
         """Merge permits in any order; rows that were merged before are skipped."""
         step = self.table.next_step()
-        keyed = versions.with_permit_key(self._merged.unseen(delivery, ["record_id"], step))
+        unseen = self._merged.unseen(delivery, ["record_id"], step)
+        keyed = versions.with_permit_key(delivery if unseen is delivery else materialize(unseen))
         side_by_side(
             delivery.sparkSession,
             lambda: self._merged.add(keyed.select("record_id", "loaded_at"), step, delivery),
@@ -95,12 +96,13 @@ def permit_revisions(spark: SparkSession, input_dir: str) -> DataFrame:
 def unsent_permits(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Choose the permits that still need a lead, so that reprocessing creates no duplicates.
 
-    Stores them with all their columns as ``unsent_permits``, to be the next run's ``permits``.
+    Stores them with all their columns as ``permits`` in the subfolder ``next_run``. Name that
+    first among the next run's inputs.
     """
     inputs = Inputs(spark, input_dir)
     permits, calls = inputs.read("permits"), read_log(inputs, "lead_responses")
     chosen = leads.permits_without_lead(permits, read_assigned(inputs), calls)
-    stored = Outputs(spark, output_dir).write("unsent_permits", with_their_cells(chosen, inputs))
+    stored = Outputs(spark, output_dir).write("next_run/permits", with_their_cells(chosen, inputs))
     return stored.select(chosen.columns)
 
 

@@ -7,12 +7,12 @@ from permitloom.functions.dates import utc_midnight
 from permitloom.operators.assignment import assigned_permits
 from permitloom.operators.batches import BATCH_SIZE, with_batch_position
 from permitloom.operators.crm_shapes import DEFAULT_RUN_STAMP
+from permitloom.operators.skew import in_range_of
 from permitloom.operators.uploads import upload_facts, with_verdict
 from permitloom.plans.common import read_lookup
 from permitloom.plans.exports import PayloadTables
 from permitloom.sources.inputs import Inputs
 from permitloom.sources.outputs import Outputs, cached
-from permitloom.sources.sizes import is_small
 
 
 class ResumableExport:
@@ -35,7 +35,7 @@ class ResumableExport:
         self.run_stamp = run_stamp
         self.finished = outputs.table("finished_uploads")
         self._claims = outputs.table("claimed_uploads")
-        self._payloads = PayloadTables(outputs)
+        self.payloads = PayloadTables(outputs, committed_by=self.finished.name)
 
     def run(self, uploads: DataFrame) -> None:
         """Make one whole attempt at those of the uploads that are not finished."""
@@ -56,28 +56,18 @@ class ResumableExport:
     def write_payloads(self, claimed: DataFrame) -> None:
         """Write the payloads of the valid claimed uploads, without recording them as finished."""
         facts = upload_facts(claimed).where("upload_valid")
-        permits = self.inputs.read("permits")
-        if is_small(facts):
-            # Drops the finished uploads' rows at the scan, ahead of the shuffle.
-            permits = permits.join(F.broadcast(facts), "upload_id", "left_semi")
-        assigned = assigned_permits(permits, read_lookup(self.inputs), facts).where("upload_valid")
+        permits = in_range_of(self.inputs.read("permits"), facts, "upload_id")
+        assigned = assigned_permits(permits, read_lookup(self.inputs), facts, "inner")
         owner_ids, step = self.inputs.read("owner_ids"), self.finished.next_step()
         with cached(with_batch_position(assigned, self.batch_size)) as placed:
-            self._payloads.write(placed, owner_ids, self.run_stamp, step)
-
-    def record_batches(self) -> DataFrame:
-        """The batch payloads of all finished uploads."""
-        return self._payloads.record_batches.read(before=self.finished.next_step())
-
-    def lead_payloads(self) -> DataFrame:
-        """The lead payloads of all finished uploads."""
-        return self._payloads.lead_payloads.read(before=self.finished.next_step())
+            self.payloads.write(placed, owner_ids, self.run_stamp, step)
 
     def written_counts(self) -> DataFrame:
         """For each finished upload, its attempt and what the output really holds of it."""
         in_batches = F.sum("records").alias("records"), F.count("*").alias("batches")
-        batches = self.record_batches().groupBy("upload_id").agg(*in_batches)
-        leads = self.lead_payloads().groupBy("upload_id").agg(F.count("*").alias("leads"))
+        batches = self.payloads.record_batches.read().groupBy("upload_id").agg(*in_batches)
+        in_leads = F.count("*").alias("leads")
+        leads = self.payloads.lead_payloads.read().groupBy("upload_id").agg(in_leads)
         uploads = self.finished.read().select("upload_id", "attempt")
         return uploads.join(batches, "upload_id", "left").join(leads, "upload_id", "left").fillna(0)
 

@@ -8,9 +8,14 @@ from typing import Protocol
 
 Answer = tuple[int | None, str | None]
 
+# Stands as the body, without a status, of a call that may have reached the CRM.
+IN_DOUBT = "The call may have been carried out, but its answer is lost."
+
 
 class Transport(Protocol):
-    """Makes one call and returns its HTTP status and body, both None if there is no answer.
+    """Makes one call and returns its HTTP status and body, both None if it could not be sent.
+
+    If it was sent but no answer came, the status is None and the body ``IN_DOUBT``.
 
     A call with a payload is a POST, any other a GET. ``call_key`` is the same whenever the same
     payload is sent again. A transport is copied to the executors, so it must be picklable.
@@ -38,7 +43,9 @@ def http_transport(
                 answer = refusal
             with answer:
                 return answer.status, answer.read().decode(errors="replace")
-        except (OSError, http.client.HTTPException):
+        except urllib.error.URLError:
             return None, None
+        except (OSError, http.client.HTTPException):
+            return None, IN_DOUBT
 
     return call

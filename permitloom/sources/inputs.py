@@ -1,5 +1,6 @@
 """Reading the input tables, always against their declared schemas."""
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,32 +26,46 @@ class Inputs:
         self.spark = spark
         self.folders = [folder.rstrip("/") for folder in str(folders).split(",")]
 
-    def read(self, table: str, required: Sequence[str] = ()) -> DataFrame:
-        """The table in its declared schema.
+    def read(self, table: str, required: Sequence[str] = (), extra: str = "") -> DataFrame:
+        """The table in its declared schema, followed by any ``extra`` fields.
 
         A column that the files lack reads as null, unless it is ``required``: then reading fails.
         """
         folder, file_format = self._locate(table)
+        schema = ", ".join(filter(None, [TABLE_SCHEMAS[table], extra]))
         if file_format == _STORED:
             paths, file_format = Outputs(self.spark, folder).table(table).folders(), "parquet"
         else:
             paths = [f"{folder}/{table}.{file_format}"]
         if file_format == "csv":
-            return self._read_csv(table, paths, required)
+            return self._read_csv(schema, paths, required)
         if required:
             require_columns(self.spark.read.load(paths, format=file_format), required)
-        return self.spark.read.load(paths, format=file_format, schema=TABLE_SCHEMAS[table])
+        return self.spark.read.load(paths, format=file_format, schema=schema)
 
-    def stream(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream that picks up the files added to it."""
+    def stream(
+        self, table: str, max_files_per_batch: int | None = None, poll_interval: str | None = None
+    ) -> DataFrame:
+        """The table as a stream that picks up the files added to it.
+
+        Of a table that jobs add to, each run takes what has been committed when it starts.
+        """
         folder, file_format = self._locate(table)
         if file_format == "csv":
             raise ValueError(f"'{table}' cannot be streamed: CSV files may differ in column order")
         if file_format == _STORED:
-            raise ValueError(f"'{table}' cannot be streamed: a job may replace what it has stored")
-        # A stream takes a folder or a pattern, and this pattern fits a single file as well.
+            stored = Outputs(self.spark, folder).table(table)
+            if not stored.has_only_grown():
+                raise ValueError(f"'{table}' cannot be streamed: a job has replaced rows of it")
+            if poll_interval:
+                raise ValueError(f"'{table}' cannot be polled: run the stream after its writer")
+            parts = ",".join(map(posixpath.basename, stored.folders()))
+            pattern, file_format = f"{stored.path}/{{{parts}}}", "parquet"
+        else:
+            # A stream takes a folder or a pattern, and this pattern fits a single file as well.
+            pattern = f"{folder}/{{{table}}}.{file_format}"
         return self.spark.readStream.load(
-            f"{folder}/{{{table}}}.{file_format}",
+            pattern,
             format=file_format,
             schema=TABLE_SCHEMAS[table],
             **({"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}),
@@ -69,7 +84,7 @@ class Inputs:
             f"neither stored by a job nor as {', '.join(FORMATS)}"
         )
 
-    def _read_csv(self, table: str, paths: list[str], required: Sequence[str]) -> DataFrame:
+    def _read_csv(self, schema: str, paths: list[str], required: Sequence[str]) -> DataFrame:
         """Match columns by column name or sheet header; a given schema would match by position."""
         columns_by_header = {header: column for column, header in SHEET_HEADERS.items()}
         text = self.spark.read.options(**_CSV_OPTIONS).csv(paths)
@@ -80,6 +95,6 @@ class Inputs:
                 (F.col(field.name) if field.name in text.columns else F.lit(None))
                 .cast(field.dataType)
                 .alias(field.name)
-                for field in StructType.fromDDL(TABLE_SCHEMAS[table])
+                for field in StructType.fromDDL(schema)
             )
         )

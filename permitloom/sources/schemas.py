@@ -39,13 +39,16 @@ _SHEET_FIELDS = ", ".join(f"{column} string" for column in SHEET_COLUMNS)
 _ANSWER_FIELDS = "sent_at timestamp, http_status int, body string"
 
 SHEET_ROWS_SCHEMA = f"file_id bigint, row_no bigint, {_SHEET_FIELDS}"
+# What loaded permits keep of a sheet's other columns.
+EXTRA_CELLS = "extra_cells array<struct<header: string, value: string>>"
 TABLE_SCHEMAS = {
     "permits": f"record_id bigint, upload_id bigint, loaded_at timestamp, {_SHEET_FIELDS}",
     "uploads": (
         "upload_id bigint, file_path string, received_at timestamp, file_bytes bigint, "
-        "probe_status int, headers array<string>"
+        "probe_status int, headers array<string>, probe_deferred boolean"
     ),
     "sheet_files": "file_id bigint, file_name string, content binary",
+    "sheet_drops": "drop_id bigint, file_path string, landed_at timestamp, content binary",
     "territories": "priority bigint, owner string, area string",
     "owner_ids": "owner string, owner_id string",
     "territory_edits": "edit_id bigint, edited_at timestamp, area string, owner string",

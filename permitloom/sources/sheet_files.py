@@ -1,8 +1,9 @@
 """Landed workbooks and CSV exports, each with a header row of its own, as rows of one table.
 
 Both formats are first read into *grid rows*: ``file_id``, ``file_name``, ``row_no`` from 1 and
-``cells``, with the file's ``outcome``, the ``places`` of the sheet columns among its cells and, if
-it cannot be read, its ``fault``. Every file, even an empty one, has a row 1 with its ``headers``.
+``cells``, with the file's ``outcome``, the ``places`` of the sheet columns among its cells, its
+other columns as ``extras`` and, if it cannot be read, its ``fault``. Every file, even an empty one,
+has a row 1 with its ``headers``.
 """
 
 import operator
@@ -12,14 +13,13 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from permitloom import settings
 from permitloom.sources import xlsx, xlsx_writer
-from permitloom.sources.files import exists
 from permitloom.sources.schemas import (
     SHEET_COLUMNS,
     SHEET_HEADERS,
@@ -30,6 +30,8 @@ from permitloom.sources.schemas import (
 WORKBOOK, CSV = ".xlsx", ".csv"
 # What spreadsheet programs and exports write for a missing value.
 NULL_TOKENS = ("NA", "N/A", "n/a", "#N/A", "NULL", "null", "None", "NaN", "nan")
+# More rows than a file can have, as Spark reads none beyond 2 GiB.
+RECORD_IDS_PER_UPLOAD = 2**31
 
 # Files travel in chunks of rows, so that headers are matched once for many rows and a long file
 # needs no huge row.
@@ -39,6 +41,7 @@ _CHUNK_SCHEMA = (
     "file_id bigint, file_name string, headers array<string>, fault string, "
     "first_row_no bigint, rows array<array<string>>"
 )
+_GRID_COLUMNS = "file_id file_name row_no cells outcome places extras fault headers".split()
 
 # A quote opens a field only at its start. Possessive repeats keep these patterns linear.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -47,15 +50,6 @@ _FIELD = rf'(?:{_QUOTED}|(?!")){_PLAIN}'
 _RECORD = rf"\G{_FIELD}(?:,{_FIELD})*+\r?\n"
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in a folder, or a single one, as ``sheet_files`` with their path's hash as id."""
-    if not exists(spark, folder):
-        raise FileNotFoundError(f"There is no file or folder at {folder}")
-    return spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).select(
-        F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"), "content"
-    )
-
-
 def with_extension(sheet_files: DataFrame, *extensions: str) -> DataFrame:
     """The files whose name ends in one of the extensions, in any case."""
     return sheet_files.where(reduce(operator.or_, map(F.lower("file_name").endswith, extensions)))
@@ -147,12 +141,17 @@ def _grid_rows(chunks: DataFrame) -> DataFrame:
         F.lit(list(SHEET_HEADERS.values())),
         lambda header: (F.array_position(headers, header) - 1).cast("int"),
     )
+    columns = F.transform(
+        headers, lambda header, place: F.struct(header.alias("header"), place.alias("place"))
+    )
+    extras = F.filter(columns, lambda column: ~F.array_contains("places", column["place"]))
     row_no = F.col("first_row_no").cast("bigint") + F.coalesce("index", F.lit(0))
     return (
         chunks.withColumns({"outcome": first_fault.otherwise("valid"), "places": places})
+        .withColumn("extras", extras)
         .select("*", F.posexplode_outer("rows").alias("index", "cells"))
         .withColumns({"row_no": row_no, "headers": F.when(row_no == 1, headers)})
-        .select("file_id", "file_name", "row_no", "cells", "outcome", "places", "fault", "headers")
+        .select(*_GRID_COLUMNS)
     )
 
 
@@ -161,7 +160,7 @@ def map_to_sheet_columns(grid: DataFrame, null_tokens: Sequence[str] = NULL_TOKE
 
     Of a repeated header the leftmost counts. A usable file keeps all its rows, and any other only
     row 1. That row has the file's ``outcome`` (valid, unreadable or missing_column), its
-    ``message`` and its ``headers``.
+    ``message`` and its ``headers``. The cells of all other columns stay as ``extra_cells``.
     """
     headers, outcome = F.col("headers"), F.col("outcome")
     missing = missing_header_message(first_missing_header(headers), headers)
@@ -170,6 +169,10 @@ def map_to_sheet_columns(grid: DataFrame, null_tokens: Sequence[str] = NULL_TOKE
         cell = F.get("cells", F.col("places")[column_no])
         return F.when(~cell.isin("", *null_tokens), cell)
 
+    def extra_cell(column: Column) -> Column:
+        value = F.get("cells", column["place"])
+        return F.struct(column["header"].alias("header"), value.alias("value"))
+
     return grid.where((outcome == "valid") | (F.col("row_no") == 1)).select(
         "file_id",
         "file_name",
@@ -178,6 +181,7 @@ def map_to_sheet_columns(grid: DataFrame, null_tokens: Sequence[str] = NULL_TOKE
         F.when(outcome == "missing_column", missing).otherwise(F.col("fault")).alias("message"),
         "headers",
         *(cell_of(number).alias(column) for number, column in enumerate(SHEET_COLUMNS)),
+        F.transform("extras", extra_cell).alias("extra_cells"),
     )
 
 
@@ -186,6 +190,17 @@ def data_rows(mapped: DataFrame) -> DataFrame:
     return mapped.where(F.col("row_no") > 1).select("file_id", "row_no", *SHEET_COLUMNS)
 
 
+def as_permits(mapped: DataFrame) -> DataFrame:
+    """The ``data_rows`` as permits, if the files are numbered from 0 as their uploads."""
+    return mapped.where(F.col("row_no") > 1).select(
+        (F.col("file_id") * RECORD_IDS_PER_UPLOAD + F.col("row_no")).alias("record_id"),
+        F.col("file_id").alias("upload_id"),
+        F.current_timestamp().alias("loaded_at"),
+        *SHEET_COLUMNS,
+        "extra_cells",
+    )
+
+
 def file_verdicts(mapped: DataFrame) -> DataFrame:
     """One row per file, with its ``outcome``, ``message`` and ``headers``."""
     header_rows = mapped.where(F.col("row_no") == 1)
@@ -195,19 +210,22 @@ def file_verdicts(mapped: DataFrame) -> DataFrame:
 def pack_workbooks(rows: DataFrame, file_key: list[str], order: str) -> DataFrame:
     """One workbook per ``file_key``: its number of ``permits`` and, as ``content``, its bytes.
 
-    The sheet has the usual headers and the rows' sheet columns, in ``order``. A file is packed by
-    one task, so the key must bound its rows.
+    The sheet has the rows' sheet columns and then their ``extra_cells``, in ``order``. A file is
+    packed by one task, so the key must bound its rows, and they must come from one sheet.
     """
-    in_order = F.sort_array(F.collect_list(F.struct(order, F.array(*SHEET_COLUMNS).alias("cells"))))
+    extras = F.col("extra_cells")
+    cells = F.concat(F.array(*SHEET_COLUMNS), F.coalesce(extras["value"], F.array())).alias("cells")
+    extra_headers = F.coalesce(F.first(extras["header"]), F.array())
+    headers = F.concat(F.lit(list(SHEET_HEADERS.values())), extra_headers)
+    in_order = F.sort_array(F.collect_list(F.struct(order, cells)))["cells"]
     grids = rows.groupBy(file_key).agg(
-        F.count("*").alias("permits"), in_order["cells"].alias("grid")
+        F.count("*").alias("permits"), F.array_prepend(in_order, headers).alias("grid")
     )
-    headers = list(SHEET_HEADERS.values())
     cloudpickle.register_pickle_by_value(xlsx_writer)
 
     def workbook(grid: pa.ListScalar) -> bytes:
-        cells = grid.values.flatten().to_numpy(zero_copy_only=False)
-        return xlsx_writer.write_sheet([headers, *cells.reshape(-1, len(headers)).tolist()])
+        texts = grid.values.flatten().to_numpy(zero_copy_only=False)
+        return xlsx_writer.write_sheet(texts.reshape(len(grid), -1).tolist())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

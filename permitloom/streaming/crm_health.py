@@ -43,7 +43,7 @@ def stream_push_health(
         calls = answers.select(*_CALL_KEY, "sent_at", "good", "succeeded", "failed")
         _merge_new_calls(calls, _as_hourly_counts, hourly, seen, step)
 
-    stream = _calls(Inputs(spark, input_dir), max_files_per_batch)
+    stream = _calls(Inputs(spark, input_dir), max_files_per_batch, poll_interval)
     run_stream(stream, take_in, outputs, "hourly_health", poll_interval)
     return hourly.read()
 
@@ -69,7 +69,7 @@ def stream_crm_outages(
         _merge_new_calls(calls, _as_outages, outages, seen, step)
 
     status = F.col("http_status")
-    failing = _calls(Inputs(spark, input_dir), max_files_per_batch).where(
+    failing = _calls(Inputs(spark, input_dir), max_files_per_batch, poll_interval).where(
         status.isNull() | (status == HTTP_TOO_MANY_REQUESTS) | (status >= HTTP_SERVER_ERROR)
     )
     run_stream(failing.select(*_CALL_KEY, "sent_at"), take_in, outputs, "outages", poll_interval)
@@ -150,8 +150,8 @@ def _spanning(outages: DataFrame, group: list[str]) -> DataFrame:
     return spans.drop(*group)
 
 
-def _calls(inputs: Inputs, max_files_per_batch: int | None) -> DataFrame:
+def _calls(inputs: Inputs, max_files_per_batch: int | None, poll_interval: str | None) -> DataFrame:
     return both_channels(
-        inputs.stream("push_responses", max_files_per_batch),
-        inputs.stream("lead_responses", max_files_per_batch),
+        inputs.stream("push_responses", max_files_per_batch, poll_interval),
+        inputs.stream("lead_responses", max_files_per_batch, poll_interval),
     )

@@ -38,8 +38,8 @@ def stream_lead_confirmation(
             )
 
     stream = confirmations.lead_events(
-        inputs.stream("lead_responses", max_files_per_batch),
-        inputs.stream("lead_details", max_files_per_batch),
+        inputs.stream("lead_responses", max_files_per_batch, poll_interval),
+        inputs.stream("lead_details", max_files_per_batch, poll_interval),
     )
     run_stream(stream, pair_new_events, outputs, "lead_confirmations", poll_interval)
     return confirmed.read()
@@ -75,7 +75,7 @@ def stream_lead_requests(
             )
         daily.merge(lead_requests.daily_counts(leads), step)
 
-    stream = Inputs(spark, input_dir).stream("lead_requests", max_files_per_batch)
+    stream = Inputs(spark, input_dir).stream("lead_requests", max_files_per_batch, poll_interval)
     run_stream(stream, take_in, outputs, "daily_leads", poll_interval)
     return daily.read()
 

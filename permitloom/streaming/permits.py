@@ -1,5 +1,8 @@
 """Streaming jobs on permits as they land."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,13 +10,14 @@ from permitloom.operators.assignment import looked_up_permits
 from permitloom.operators.batches import BATCH_SIZE
 from permitloom.operators.crm_shapes import DEFAULT_RUN_STAMP
 from permitloom.operators.routing import having_disposition, route_permits
-from permitloom.operators.skew import latest_per_key
-from permitloom.plans.common import read_lookup, read_upload_facts
+from permitloom.operators.skew import in_range_of, latest_per_key
+from permitloom.plans.common import read_lookup, read_upload_facts, with_their_cells
 from permitloom.plans.exports import PayloadTables
 from permitloom.sources import files
 from permitloom.sources.inputs import Inputs
-from permitloom.sources.outputs import Outputs
+from permitloom.sources.outputs import Outputs, materialize
 from permitloom.sources.schemas import TABLE_SCHEMAS
+from permitloom.sources.sizes import is_small
 from permitloom.streaming.runner import run_stream
 
 
@@ -25,26 +29,46 @@ def import_landed_permits(
     landing_dir: str,
     batch_size: int = BATCH_SIZE,
     run_stamp: str = DEFAULT_RUN_STAMP,
+    max_files_per_batch: int = 10_000,
     poll_interval: str | None = None,
 ) -> DataFrame:
     """Import the permits that arrive in a landing folder, each exactly once across restarts.
 
-    A delivery is a subfolder of Parquet files that holds whole uploads and is moved in when it
-    is complete. Its rows are added to ``imported_permits``, in folders by disposition, and their
-    request bodies to ``record_batches`` and ``lead_payloads``. The other input tables are read
-    anew for each micro-batch.
+    A delivery is a subfolder of Parquet files that holds whole uploads and is moved in, under a
+    new name, when it is complete. Its rows are added to ``imported_permits``, in folders by
+    disposition, and their request bodies to ``record_batches`` and ``lead_payloads``. The other
+    input tables are read anew for each micro-batch.
+
+    A limit on files alone could cut through an upload. So a micro-batch takes the whole of each
+    delivery that its ``max_files_per_batch`` files belong to, unless that is already listed in
+    ``imported_deliveries``.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     imported = outputs.table("imported_permits", partition_by=["disposition"])
+    done = outputs.merged_table("imported_deliveries", lambda folders: folders)
+    schema = TABLE_SCHEMAS["permits"]
 
-    def import_delivery(permits: DataFrame, step: int) -> None:
-        routed = route_permits(permits, read_upload_facts(inputs), read_lookup(inputs), batch_size)
+    def import_deliveries(arrived: DataFrame, step: int) -> None:
+        touched = arrived.distinct()
+        if done.exists(before=step):
+            touched = touched.join(done.read(before=step), "delivery", "left_anti")
+        new = materialize(touched)
+        folders = [f"{landing_dir}/{_as_pattern(unquote(name))}" for (name,) in new.collect()]
+        if not folders and imported.exists():
+            return
+        permits = spark.read.schema(schema).parquet(*folders)
+        facts = in_range_of(read_upload_facts(inputs), permits, "upload_id")
+        if not is_small(facts):
+            facts = materialize(facts.join(permits.select("upload_id").distinct(), "upload_id"))
+        routed = route_permits(permits, facts, read_lookup(inputs), batch_size, keep_rejected=True)
         assigned = having_disposition(imported.append(routed, step), "assigned")
         PayloadTables(outputs).write(assigned, inputs.read("owner_ids"), run_stamp, step)
+        done.merge(new, step)
 
-    # A limit on the files per micro-batch could cut through an upload, so there is none.
-    landed = spark.readStream.schema(TABLE_SCHEMAS["permits"]).parquet(f"{landing_dir}/*")
-    run_stream(landed, import_delivery, outputs, "imported_permits", poll_interval)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch)
+    delivery = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("delivery")
+    landed = reader.parquet(f"{landing_dir}/*").select(delivery)
+    run_stream(landed, import_deliveries, outputs, "imported_permits", poll_interval)
     placement = ("disposition", "owner", "batch_no", "pos")
     return imported.read().select("record_id", "upload_id", *placement)
 
@@ -52,23 +76,36 @@ def import_landed_permits(
 def stream_permit_import(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, deliveries: int = 3
 ) -> DataFrame:
-    """Feed the stored permits through ``import_landed_permits``, as for a backfill.
+    """Feed the permits that are not imported yet through ``import_landed_permits``, as a backfill.
 
     Whole uploads are dealt into ``deliveries``, and the stream is restarted for each of them.
+    What a stopped run has dealt out is imported first.
     """
     outputs = Outputs(spark, output_dir)
     staged = outputs.table("staged_deliveries", partition_by=["delivery"])
-    if not staged.exists():
-        delivery = F.pmod(F.xxhash64("upload_id"), F.lit(deliveries))
-        staged.replace(Inputs(spark, input_dir).read("permits").withColumn("delivery", delivery))
+    landing = f"{outputs.folder}/landing"
+
+    def land_and_import() -> DataFrame:
+        [staging], run_no = staged.folders(), staged.next_step()
+        waiting = files.partition_names(spark, staging)
+        for name in waiting:
+            target = f"{landing}/run-{run_no}-{name.replace('=', '-')}"
+            files.publish(spark, f"{staging}/{name}", target)
+            if name != waiting[-1]:
+                import_landed_permits(spark, input_dir, outputs.folder, landing_dir=landing)
+        return import_landed_permits(spark, input_dir, outputs.folder, landing_dir=landing)
+
+    permits = Inputs(spark, input_dir).read("permits")
+    if staged.exists():
+        missing = permits.select("record_id").join(land_and_import(), "record_id", "left_anti")
+        permits = with_their_cells(missing, Inputs(spark, input_dir))
+    staged.replace(permits.withColumn("delivery", F.pmod(F.xxhash64("upload_id"), deliveries)))
+    return land_and_import()
+
 
-    [staging], landing = staged.folders(), f"{outputs.folder}/landing"
-    waiting = files.partition_names(spark, staging)
-    for number, name in enumerate(waiting, start=1):
-        files.publish(spark, f"{staging}/{name}", f"{landing}/{name.replace('=', '-')}")
-        if number < len(waiting):
-            import_landed_permits(spark, input_dir, outputs.folder, landing_dir=landing)
-    return import_landed_permits(spark, input_dir, outputs.folder, landing_dir=landing)
+def _as_pattern(name: str) -> str:
+    """The file pattern that matches just this name."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
 
 
 def stream_unmatched_areas(
@@ -81,7 +118,8 @@ def stream_unmatched_areas(
 ) -> DataFrame:
     """Keep ``unmatched_work_list``, the areas without a sales owner, current as permits arrive."""
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    permits = looked_up_permits(inputs.stream("permits", max_files_per_batch), read_lookup(inputs))
+    arriving = inputs.stream("permits", max_files_per_batch, poll_interval)
+    permits = looked_up_permits(arriving, read_lookup(inputs))
     areas = (
         permits.where(F.isnull("territory"))
         .groupBy("area_key")

@@ -113,6 +113,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "lead_responses": made.log("call_id", 700, made.lead_answer),
         "lead_details": made.log("fetch_id", 500, made.lookup),
         "lead_requests": made.log("request_id", 80, made.request),
+        "sheet_drops": made.log("drop_id", 60, lambda: made.drop(permits[:25])),
     }
 
 
@@ -184,6 +185,14 @@ class _Maker(random.Random):
         known = [*self.upload_ids[:-1], 99]
         return [upload(key, received_at=self.instant(), **faults.get(key, {})) for key in known]
 
+    def drop(self, permits: list[dict]) -> dict:
+        path = self.mostly_first(["/in/running.csv", "/in/a.XLSX", "/in/b.csv", "/in/notes.txt"])
+        rows = self.choice([permits[:6], self.choices(permits, k=9)])
+        grid = [HEADERS, *([row[name] for name in SHEET_COLUMNS] for row in rows)]
+        whole = workbook(Permits=grid) if path.endswith("X") else csv_file(grid)
+        content = self.choice([whole] * 5 + [b"", whole[:40]])
+        return {"file_path": path, "landed_at": self.instant(), "content": content}
+
     def sheet_files(self, permits: list[dict]) -> list[dict]:
         grid = [HEADERS, *([row[name] for name in SHEET_COLUMNS] for row in permits[:150])]
         contents = {

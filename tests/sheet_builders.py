@@ -1,7 +1,9 @@
-"""Writing workbooks and CSV files for the tests to read back."""
+"""Writing workbooks and CSV files, and reading them without the library."""
 
 import csv
+import html
 import io
+import re
 import zipfile
 from xml.sax.saxutils import escape, quoteattr
 
@@ -59,7 +61,31 @@ def workbook_from_xml(rows_by_sheet: dict[str, str], **other_parts: str) -> byte
     )
     parts["xl/_rels/workbook.xml.rels"] = f"<Relationships>{relationships}</Relationships>"
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(content, "w") as archive:
         for path, xml in parts.items():
-            archive.writestr(path, xml)
+            archive.writestr(zipfile.ZipInfo(path), xml, zipfile.ZIP_DEFLATED)
     return content.getvalue()
+
+
+def csv_cells(content: bytes) -> list[list[str]]:
+    """The records of a CSV file, as Python reads them."""
+    reader = csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), strict=True)
+    return [row for row in reader if row]
+
+
+def workbook_cells(content: bytes) -> list[list[str]]:
+    """A second reader, by regular expressions, for plain workbooks of up to 52 columns."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        part = {name: archive.read(name).decode() for name in archive.namelist()}
+    link = re.search('r:id="(.*?)"', part["xl/workbook.xml"])[1]
+    target = re.search(f'Id="{link}".*?Target="(.*?)"', part["xl/_rels/workbook.xml.rels"])[1]
+    strings = re.findall("<si><t[^>]*>([^<]*)<", part["xl/sharedStrings.xml"])
+    cells = {
+        (int(row), 26 * (len(letters) - 1) + ord(letters[-1]) - 65): text
+        for letters, row, shared, value in re.findall(
+            r'<c r="([A-Z]+)(\d+)"( t="s")?><v>(.*?)<', part[f"xl/{target}"]
+        )
+        if (text := html.unescape(strings[int(value)]) if shared else value)
+    }
+    last_row = max((row for row, _ in cells), default=0)
+    return [[cells.get((row + 1, column), "") for column in range(52)] for row in range(last_row)]

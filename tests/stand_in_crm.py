@@ -1,20 +1,44 @@
 """A CRM that makes up its answers, so that no test uses the network."""
 
 import json
+import os
+from pathlib import Path
 
 from permitloom.operators.delivery import Crm
 
 
-def stand_in_crm(silent_about: str = "nobody", **tuning) -> Crm:
-    """Accepts everything, but gives no answer to a call that mentions the text."""
+def stand_in_crm(
+    trouble_with: str = "nobody", trouble=(None, None), journal: Path | None = None, **tuning
+) -> Crm:
+    """Accepts every call that does not mention the text, and notes the posts in the journal.
+
+    To the others, ``trouble`` is the answer, an error to raise, or "crash": then the call is
+    accepted and the process dies.
+    """
 
     def transport(path, payload, call_key):
-        if silent_about in f"{path} {payload}":
-            return None, None
+        is_troubled = trouble_with in f"{path} {payload}"
+        if is_troubled and isinstance(trouble, Exception):
+            raise trouble
+        if is_troubled and trouble != "crash":
+            return trouble
         if payload is None:
             return 200, json.dumps({"data": [{"Owner": {"name": "Ann"}, "First_Name": path}]})
-        ids = [f"{entry.get('First_Name')} /" for entry in json.loads(payload)["data"]]
+        entries = json.loads(payload)["data"]
+        if journal:
+            names = (entry.get("First_Name") or entry.get("Lead_Name") for entry in entries)
+            with journal.open("a") as noted:
+                noted.write("".join(f"{path} {name}\n" for name in names))
+        if is_troubled:
+            os._exit(1)
+        ids = [f"{entry.get('First_Name')} /" for entry in entries]
         items = [{"status": "success", "details": {"id": key}} for key in ids]
         return 201, json.dumps({"data": items})
 
-    return Crm(transport, **{"connections": 2, "pause_seconds": 0} | tuning)
+    return Crm(transport, **{"connections": 2, "pause_seconds": 0, "backoff_seconds": 0} | tuning)
+
+
+def accepted(journal: Path, module: str) -> list[str]:
+    """The sorted names of all entries that the stand-in has taken into a module."""
+    entries = (line.split(" ", 1) for line in journal.read_text().splitlines())
+    return sorted(name for path, name in entries if path == module)

@@ -103,10 +103,17 @@ def test_reprocessing_adds_once_and_leaves_earlier_owners_alone(spark, tmp_path)
     ]
     folder = add_rows(tmp_path, permits=PERMITS, territories=MAP, territory_edits=edits)
     ownership.assign_owners(spark, folder, folder)
-    for retried in ([(3, "Dee"), (4, None)], [(4, None)]):
+    for _ in range(2):
         result = ownership.reprocess_unmatched(spark, folder, folder)
-        assert tuples(result, "record_id", "owner") == retried
+        assert tuples(result, "record_id", "owner") == [(3, "Dee"), (4, None)]
         stored = StoredAssignments(Outputs(spark, folder))
         owners = tuples(stored.assigned(), "record_id", "sales_person")
         assert owners == [(1, "Ann"), (2, "Bo"), (3, "Dee")]
         assert tuples(stored.unmatched(), "record_id") == [(4,)]
+
+    areas = {6: "Newtown", 7: "Elm", 8: "Nowhere"}
+    add_rows(tmp_path, permits=[permit(key, upload_id=2, area_name=areas[key]) for key in areas])
+    result = ownership.reprocess_unmatched(spark, folder, folder)
+    assert tuples(result, "record_id", "owner") == [(3, "Dee"), (4, None), (6, "Dee"), (8, None)]
+    assert tuples(result) == tuples(ownership.reprocess_unmatched(spark, folder))
+    assert tuples(stored.assigned(), "record_id") == [(1,), (2,), (3,), (6,), (7,)]

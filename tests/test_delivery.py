@@ -1,6 +1,7 @@
 """Sending to the CRM. The answers and the token are made up, and no test uses the network."""
 
 import io
+import json
 import urllib.error
 import urllib.request
 from datetime import timedelta
@@ -9,10 +10,13 @@ from itertools import pairwise
 import pytest
 
 from permitloom.operators import delivery
-from permitloom.plans.delivery import crm_delivery
-from permitloom.sources.crm_transport import http_transport
-from tests.helpers import add_rows, frame, permit, stored, territory_rows, tuples, upload
-from tests.stand_in_crm import stand_in_crm
+from permitloom.plans.call_logs import CallLog
+from permitloom.plans.delivery import crm_delivery, lead_request_delivery
+from permitloom.sources.crm_transport import IN_DOUBT, http_transport
+from tests.helpers import add_rows, at, frame, permit, stored, territory_rows, tuples, upload
+from tests.stand_in_crm import accepted, stand_in_crm
+
+NAMES = [f"Name{number}" for number in range(5)]
 
 
 @pytest.fixture
@@ -20,7 +24,7 @@ def folder(tmp_path):
     return add_rows(
         tmp_path,
         permits=[
-            *(permit(number, applicant_name=f"Name{number}") for number in range(5)),
+            *(permit(number, applicant_name=name) for number, name in enumerate(NAMES)),
             permit(9, upload_id=2),
         ],
         uploads=[upload(1), upload(2, probe_status=500)],
@@ -58,16 +62,16 @@ def test_a_rerun_makes_only_the_calls_that_failed(spark, folder):
 
 
 def test_a_stopped_run_keeps_the_answers_of_its_finished_waves(spark, folder, monkeypatch):
-    send_leads = delivery.send_leads
+    send_wave = CallLog._send_wave
 
-    def stop_before_the_last_wave(leads, crm, wave_no):
-        if wave_no == 2:
+    def stop_before_the_last_wave(log, *arguments):
+        if log.answers.next_step() == 2:
             raise InterruptedError
-        return send_leads(leads, crm, wave_no)
+        return send_wave(log, *arguments)
 
     crm = stand_in_crm(calls_per_wave=2)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(delivery, "send_leads", stop_before_the_last_wave)
+        patch.setattr(CallLog, "_send_wave", stop_before_the_last_wave)
         crm_delivery(spark, folder, folder, crm=crm)
     answered = tuples(stored(spark, folder, "lead_responses"))
     assert answered
@@ -77,6 +81,100 @@ def test_a_stopped_run_keeps_the_answers_of_its_finished_waves(spark, folder, mo
     assert len(whole_log) == 5 and set(answered) <= set(whole_log)
 
 
+@pytest.fixture
+def deliver(spark, folder, tmp_path):
+    """Runs the job on one connection, with any trouble at the fourth of the five leads."""
+
+    def run(*trouble, resend_in_doubt=False, **tuning):
+        about = ('"First_Name":"Name3"', *trouble) if trouble else ()
+        crm = stand_in_crm(*about, journal=tmp_path / "journal", connections=1, **tuning)
+        summary = crm_delivery(spark, folder, folder, crm=crm, resend_in_doubt=resend_in_doubt)
+        return tuples(summary, "leads_confirmed", "in_doubt")
+
+    return run
+
+
+def lead_statuses(spark, folder) -> list:
+    log = stored(spark, folder, "lead_responses")
+    return [status for _, status in tuples(log, "call_id", "http_status")]
+
+
+def test_an_error_in_mid_wave_is_logged_and_costs_no_other_answer(spark, folder, tmp_path, deliver):
+    assert deliver(RuntimeError("no token")) == [(4, 0)]
+    assert deliver() == [(5, 0)]
+    assert lead_statuses(spark, folder) == [201, 201, 201, None, 201, 201]
+    assert accepted(tmp_path / "journal", "Leads") == NAMES
+
+
+@pytest.mark.parametrize("is_noticed", [True, False])
+def test_a_killed_wave_is_in_doubt_and_not_posted_again(tmp_path, deliver, monkeypatch, is_noticed):
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="exited unexpectedly"):
+        if not is_noticed:
+            patch.setattr(CallLog, "_log_lost_wave", lambda _: None)
+        deliver("crash")
+    assert deliver() == [(0, 5)]
+    assert accepted(tmp_path / "journal", "Leads") == NAMES[:4]
+
+
+def test_a_lost_answer_is_sent_again_only_on_request(spark, folder, deliver):
+    assert deliver((None, IN_DOUBT)) == deliver() == [(4, 1)]
+    assert deliver(resend_in_doubt=True) == [(5, 0)]
+    assert lead_statuses(spark, folder) == [201, 201, 201, None, 201, 201]
+
+
+@pytest.mark.parametrize(("status", "tries"), [(401, 1), (429, 3)])
+def test_being_turned_away_stops_the_sending(spark, folder, tmp_path, deliver, status, tries):
+    with pytest.raises(ConnectionError, match=f"status {status}"):
+        deliver((status, "{}"), throttled_tries=3, backoff_seconds=0.1)
+    assert lead_statuses(spark, folder) == [201] * 3 + [status] * tries
+    sent = tuples(stored(spark, folder, "lead_responses").where("record_id = 3"), "sent_at")
+    for wait, ((earlier,), (later,)) in zip((0.1, 0.2), pairwise(sent)):
+        assert later - earlier >= timedelta(seconds=wait)
+    assert deliver() == [(5, 0)]
+    assert accepted(tmp_path / "journal", "Leads") == NAMES
+
+
+def test_a_lasting_refusal_is_not_sent_again(spark, folder, deliver):
+    assert deliver((400, "{}")) == deliver(resend_in_doubt=True) == [(4, 0)]
+    assert lead_statuses(spark, folder) == [201, 201, 201, 400, 201]
+
+
+def test_a_run_reads_nothing_that_earlier_runs_have_settled(spark, folder, tmp_path, deliver):
+    deliver()
+    # The settled files are corrupted on purpose, so that reading them would fail.
+    for table in ("record_batches", "lead_payloads", "lead_responses", "lead_details"):
+        for path in (tmp_path / table).glob("*/part-*"):
+            path.write_bytes(b"unreadable")
+    add_rows(tmp_path, permits=[permit(20, upload_id=3)], uploads=[upload(3)])
+    assert deliver() == [(1, 0), (5, 0)]
+
+
+def test_posted_lists_are_sent_once_and_each_gets_its_result(spark, tmp_path):
+    def post(request_id: int, *names: str) -> dict:
+        body = json.dumps({"leads": [{"Lead_Name": name} for name in names]})
+        return {"request_id": request_id, "received_at": at("2024-03-01"), "body": body}
+
+    def run(*requests: dict, silent_about="nobody"):
+        crm = stand_in_crm(silent_about, journal=tmp_path / "journal")
+        folder = add_rows(tmp_path, lead_requests=requests)
+        results = lead_request_delivery(spark, folder, folder, crm=crm, batch_size=2)
+        return tuples(results, "request_id", "outcome", "status_code", "created", "failed")
+
+    assert run(*[post(1, "A", "B", "Zed1")] * 2, post(2), post(3, "Zed2"), silent_about="Zed") == [
+        (1, "partly_created", 200, 2, 1),
+        (2, "empty_list", 400, 0, 0),
+        (3, "failed", 500, 0, 1),
+    ]
+    assert run(post(3, "Zed2"), post(4, "C")) == run() == [
+        (1, "created", 200, 3, 0),
+        (2, "empty_list", 400, 0, 0),
+        (3, "created", 200, 1, 0),
+        (4, "created", 200, 1, 0),
+    ]
+    assert accepted(tmp_path / "journal", "Leads") == ["A", "B", "C", "Zed1", "Zed2"]
+    assert stored(spark, tmp_path, "request_responses").count() == 6
+
+
 def test_a_connection_sends_its_batches_in_order_with_pauses(spark, folder):
     crm = stand_in_crm(connections=1, pause_seconds=0.2)
     crm_delivery(spark, folder, folder, crm=crm, batch_size=2)
@@ -92,6 +190,8 @@ def test_the_http_transport_reports_answers_refusals_and_silence(monkeypatch):
         requests.append(request)
         if request.full_url.endswith("silent"):
             raise TimeoutError
+        if request.full_url.endswith("closed"):
+            raise urllib.error.URLError(ConnectionRefusedError())
         status = 429 if request.full_url.endswith("busy") else 201
         answer = urllib.error.HTTPError(request.full_url, status, "", {}, io.BytesIO("é".encode()))
         if status == 429:
@@ -100,8 +200,9 @@ def test_the_http_transport_reports_answers_refusals_and_silence(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", open_url)
     call = http_transport("https://crm.example/api/", lambda: "Bearer made-up")
-    answers = [call("Leads", "{}", "key"), call("busy", "{}", "key"), call("silent", None, "key")]
-    assert answers == [(201, "é"), (429, "é"), (None, None)]
-    assert [request.get_method() for request in requests] == ["POST", "POST", "GET"]
+    answers = [call(path, "{}", "key") for path in ("Leads", "busy", "silent")]
+    assert answers == [(201, "é"), (429, "é"), (None, IN_DOUBT)]
+    assert call("closed", None, "key") == (None, None)
+    assert [request.get_method() for request in requests] == ["POST", "POST", "POST", "GET"]
     assert requests[0].full_url == "https://crm.example/api/Leads"
     assert requests[0].get_header("Authorization") == "Bearer made-up"

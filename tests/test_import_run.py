@@ -76,6 +76,8 @@ def test_files_in_a_landing_folder_are_imported_as_they_are(spark, tmp_path, at_
     assert list(bodies) == [1, 2, 100]
     sent = [(record["Name"], record["Lead_Owner"]) for record in bodies[2]["data"]]
     assert sent == [("Ravi Rao", "Ann"), ("Record_20250101000000", "Bo")]
+    leads = PayloadTables(Outputs(spark, folder)).lead_payloads.read()
+    assert len(set(tuples(leads, "record_id"))) == leads.count() == 103
 
 
 def test_the_same_sheet_counts_alike_as_workbook_and_as_csv(spark, awkward_dir, empty_dir):
@@ -94,10 +96,10 @@ def test_a_recovered_export_has_each_payload_once(spark, awkward_dir, tmp_path):
     assert tuples(resume_import(spark, awkward_dir, tmp_path)) == recovered
     assert set(tmp_path.rglob("*")) == files
 
-    export = ResumableExport(Inputs(spark, awkward_dir), Outputs(spark, tmp_path))
+    payloads = PayloadTables(Outputs(spark, tmp_path))
     for rows, sql in [
-        (export.record_batches(), exports_sql.RECORD_BATCH_EXPORT),
-        (export.lead_payloads(), exports_sql.LEAD_PAYLOAD_EXPORT),
+        (payloads.record_batches.read(), exports_sql.RECORD_BATCH_EXPORT),
+        (payloads.lead_payloads.read(), exports_sql.LEAD_PAYLOAD_EXPORT),
     ]:
         assert_same_rows(rows, of_valid_uploads(awkward_dir, sql))
 
@@ -109,5 +111,5 @@ def test_a_stopped_attempt_stays_hidden(spark, tmp_path):
     inputs = Inputs(spark, folder)
     export = ResumableExport(inputs, Outputs(spark, folder))
     export.write_payloads(export.claim(inputs.read("uploads")))
-    assert tuples(export.lead_payloads(), "record_id") == [(1,)]
+    assert tuples(PayloadTables(Outputs(spark, folder)).lead_payloads.read(), "record_id") == [(1,)]
     assert tuples(resume_import(spark, folder, folder)) == [(1, 1, 1, 1, 1), (2, 3, 1, 1, 1)]

@@ -4,8 +4,11 @@ import pytest
 
 from permitloom.plans.answers import owner_mismatch, push_summary
 from permitloom.plans.delivery import crm_delivery
+from permitloom.plans.imports import import_notices, review_workbooks
 from permitloom.plans.intake import csv_sheet_ingest, load_sheet_files, workbook_ingest
+from permitloom.sources import xlsx
 from permitloom.sources.inputs import Inputs
+from permitloom.sources.landed_files import LandedFiles
 from permitloom.sources.outputs import Table
 from permitloom.sources.schemas import REQUIRED_HEADERS, SHEET_COLUMNS
 from tests.helpers import add_rows, stored, territory_rows, tuples
@@ -76,8 +79,49 @@ def test_a_landed_workbook_reaches_the_crm_and_its_answers_the_reports(spark, tm
         ("Ann", "ann", "same", 2),
         ("Bo", "ann", "different", 1),
     ]
-    with pytest.raises(ValueError, match="cannot be streamed"):
-        Inputs(spark, work).stream("permits")
+    uploads = stored(spark, work, "uploads")
+    assert tuples(uploads, "probe_status", "probe_deferred") == [(None, True)]
+
+
+def test_a_file_is_loaded_again_only_if_its_bytes_have_changed(spark, tmp_path, land):
+    whole = workbook(Permits=sheet("Ada"))
+    assert land({"a.xlsx": whole[:200]}) == [(0, "unreadable", 0)]
+    assert land({"a.xlsx": whole}) == [(1, "valid", 1)]
+    assert land({"a.xlsx": whole}) == []
+    assert tuples(stored(spark, tmp_path / "work", "uploads"), "version") == [(1,), (2,)]
+
+
+def test_files_are_listed_without_their_bytes_and_only_chosen_ones_opened(spark, tmp_path, capsys):
+    for name in ("old.csv", "new.csv"):
+        (tmp_path / name).write_text(name)
+    landed = LandedFiles.of_folder(spark, str(tmp_path))
+    landed.sheet_ids().explain("formatted")
+    assert "content" not in capsys.readouterr().out
+    chosen = landed.rows.where("file_name LIKE '%new.csv'").select("file_id").toArrow()
+    # The file is listed already, so any attempt to open it would fail.
+    (tmp_path / "old.csv").unlink()
+    assert tuples(landed.read(spark.createDataFrame(chosen)), "content") == [(b"new.csv",)]
+
+
+def test_a_sheet_comes_back_with_its_extra_columns_in_the_files_that_notices_name(
+    spark, tmp_path, land
+):
+    team = add_rows(tmp_path, territories=territory_rows(("Oakfield", "Ann")))
+    areas = ["Oakfield"] * 3 + ["Elm"] * 2
+    rows = [[f"note {number}", 2, "", area, "again"] for number, area in enumerate(areas)]
+    land({"a.csv": csv_file([["Remark", *REQUIRED_HEADERS, "Area Name"], *rows])})
+    folders = f"{tmp_path}/work,{team}"
+    review_workbooks(spark, folders, tmp_path, rows_per_file=2)
+    files = dict(tuples(stored(spark, tmp_path, "review_workbooks"), "file_name", "content"))
+    assert [row[-2:] for row in xlsx.read_sheet(files["upload-0-unmatched-0.xlsx"])] == [
+        ["Remark", "Area Name"],
+        ["note 3", "again"],
+        ["note 4", "again"],
+    ]
+    assert tuples(import_notices(spark, folders, rows_per_file=2), "kind", "attachments") == [
+        ("segment_report", ",".join(files)),
+        ("unmatched_alert", "upload-0-unmatched-0.xlsx"),
+    ]
 
 
 def test_no_files_load_as_empty_tables(spark, empty_dir, tmp_path):

@@ -9,7 +9,7 @@ from permitloom.plans.territory_map_sql import TERRITORY_AS_OF, TERRITORY_MERGE
 from permitloom.sources.inputs import Inputs
 from permitloom.sources.outputs import MergedTable, Outputs
 from tests.awkward_tables import awkward_tables
-from tests.helpers import add_rows, assert_same_rows, frame, permit, run_sql, stored, tuples
+from tests.helpers import add_rows, assert_same_rows, frame, permit, run_sql, tuples
 
 
 @pytest.fixture(params=["rewritten", "stored beside"])
@@ -77,19 +77,43 @@ def test_broadcast_timelines_apply_an_edit_from_its_very_instant(spark, awkward_
     assert_same_rows(found, run_sql(awkward_dir, TERRITORY_AS_OF))
 
 
-def test_replayed_decisions_change_nothing(spark, awkward_dir, tmp_path):
-    ownership.manual_assignment_merge(spark, awkward_dir, tmp_path)
-    outputs = Outputs(spark, tmp_path)
-    table = outputs.merged_table("permit_owners", manual_decisions.deciding_entries)
-    decisions = Inputs(spark, awkward_dir).read("manual_assignments")
-    for delivery in overlapping_deliveries(decisions, "decision_id"):
-        table.merge(manual_decisions.decision_entries(delivery, table.read()))
-    expected = run_sql(awkward_dir, ownership_sql.MANUAL_ASSIGNMENT_MERGE)
+def test_decisions_and_permits_may_arrive_in_any_order(
+    spark, awkward_dir, tmp_path, either_way_of_merging
+):
+    tables = awkward_tables(seed=1)
+    decisions = sorted(tables["manual_assignments"], key=lambda row: row["decided_at"])
+    early = [row for row in tables["permits"] if row["upload_id"] < 5]
+    deliveries = [
+        (early, decisions[200:]),
+        (tables["permits"], decisions[:200]),
+        ([], decisions[:9]),
+    ]
+    for number, (permits, some) in enumerate(deliveries):
+        given = {"permits": permits, "manual_assignments": some}
+        folder = add_rows(tmp_path / str(number), territories=tables["territories"], **given)
+        merged = ownership.manual_assignment_merge(spark, folder, tmp_path)
+    assert_same_rows(merged, run_sql(awkward_dir, ownership_sql.MANUAL_ASSIGNMENT_MERGE))
+
+
+def test_a_stopped_rerun_hides_no_manual_owner(spark, awkward_dir, tmp_path, monkeypatch):
+    expected = ownership.manual_assignment_merge(spark, awkward_dir, tmp_path)
+    merge = MergedTable.merge
+
+    def merge_and_stop(*arguments):
+        merge(*arguments)
+        raise InterruptedError
+
+    monkeypatch.setattr(MergedTable, "merge", merge_and_stop)
+    with pytest.raises(InterruptedError):
+        ownership.manual_assignment_merge(spark, awkward_dir, tmp_path)
+    table = Outputs(spark, tmp_path).merged_table(
+        "permit_owners", manual_decisions.deciding_entries
+    )
     assert_same_rows(manual_decisions.current_owners(table.read()), expected)
 
 
-def test_unsent_permits_are_stored_unchanged_for_the_next_run(spark, awkward_dir, tmp_path):
+def test_unsent_permits_are_the_next_runs_input(spark, awkward_dir, tmp_path):
     chosen = repeats.unsent_permits(spark, awkward_dir, tmp_path)
     permits = Inputs(spark, awkward_dir).read("permits")
-    next_input = stored(spark, tmp_path, "unsent_permits").select(permits.columns)
+    next_input = Inputs(spark, f"{tmp_path}/next_run,{awkward_dir}").read("permits")
     assert_same_rows(next_input, permits.join(chosen, "record_id", "left_semi"))

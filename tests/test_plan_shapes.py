@@ -5,12 +5,32 @@ import re
 import pytest
 
 from permitloom import settings
-from permitloom.operators import crm_shapes, payloads
+from permitloom.operators import crm_shapes, payloads, queues
+from permitloom.operators.assignment import assigned_permits
 from permitloom.operators.routing import route_permits
-from permitloom.plans import answers, cells, exports, sales_team, territory_map, unmatched_areas
-from permitloom.plans.common import read_assigned, read_lookup, read_upload_facts
+from permitloom.operators.skew import in_range_of
+from permitloom.plans import (
+    answers,
+    cells,
+    exports,
+    imports,
+    ownership,
+    resumable,
+    sales_team,
+    territory_map,
+    unmatched_areas,
+)
+from permitloom.plans.common import (
+    permits_and_lookup,
+    read_assigned,
+    read_lookup,
+    read_upload_facts,
+)
+from permitloom.plans.intake_sql import VALID_UPLOAD_IDS
+from permitloom.plans.ownership_sql import ASSIGNED_PERMITS
 from permitloom.sources.inputs import Inputs
-from tests.helpers import configured
+from permitloom.sources.outputs import Outputs
+from tests.helpers import configured, run_sql, tuples
 
 # The JVM leaves methods with more bytes of code to its interpreter.
 LARGEST_COMPILED_METHOD = 8000
@@ -58,8 +78,9 @@ def test_splitting_ordering_and_batching_share_one_shuffle(inputs, plan_of):
 
 def test_uploads_too_many_to_broadcast_cost_no_second_shuffle_of_permits(spark, inputs, plan_of):
     facts = spark.createDataFrame([], read_upload_facts(inputs).schema)
-    plan = plan_of(route_permits(inputs.read("permits"), facts, read_lookup(inputs)))
-    assert "SortMergeJoin [upload_id" in plan
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(assigned_permits(*permits_and_lookup(inputs), facts, "inner"))
+    assert plan.rindex("Window") < plan.index("SortMergeJoin [upload_id")
     assert shuffle_keys(plan) == ["upload_id", "upload_id"]
 
 
@@ -68,15 +89,52 @@ def test_a_huge_upload_costs_no_second_scan_or_shuffle_of_cells(
 ):
     inputs = Inputs(spark, awkward_dir)
     with configured(spark, {settings.SMALL_INPUT_BYTES: "2000"}):
-        routed = route_permits(
-            inputs.read("permits"), read_upload_facts(inputs), read_lookup(inputs)
-        )
-    plan = plan_of(routed, "formatted")
+        assigned = assigned_permits(*permits_and_lookup(inputs), read_upload_facts(inputs), "inner")
+    plan = plan_of(assigned, "formatted")
     [shuffle] = re.findall(r"\) Exchange\nInput.*\bbrand#.*\nArguments: (.*)", plan)
     assert "slice_no" in shuffle
     assert len(re.findall(r"ReadSchema:.*\bbrand:", plan)) == 1
 
 
+@pytest.mark.parametrize(
+    ("job", "wanted"),
+    [
+        (imports.permit_import_run, f"upload_id IN ({VALID_UPLOAD_IDS})"),
+        (ownership.assign_owners, "territory LIKE '%/%'"),
+        (resumable.resume_import, f"upload_id IN ({VALID_UPLOAD_IDS}) AND upload_id % 2 = 0"),
+    ],
+    ids=["assigned", "shared", "unfinished"],
+)
+def test_only_rows_that_need_an_order_are_numbered(
+    spark, awkward_dir, tmp_path, at_either_size, monkeypatch, job, wanted
+):
+    if job is resumable.resume_import:
+        export = resumable.ResumableExport(Inputs(spark, awkward_dir), Outputs(spark, tmp_path))
+        export.run(export.inputs.read("uploads").where("upload_id % 2 <> 0"))
+    entered, number_queues = [], queues.number_queues
+
+    def note_and_number(rows, sheet):
+        entered.extend(tuples(rows.select("record_id")))
+        return number_queues(rows, sheet)
+
+    monkeypatch.setattr(queues, "number_queues", note_and_number)
+    job(spark, awkward_dir, tmp_path)
+    expected = run_sql(awkward_dir, f"SELECT record_id FROM ({ASSIGNED_PERMITS}) WHERE {wanted}")
+    assert entered == tuples(expected)
+
+
+def test_rows_that_are_set_aside_are_not_shuffled(inputs, plan_of):
+    routed = route_permits(inputs.read("permits"), read_upload_facts(inputs), read_lookup(inputs))
+    assert shuffle_keys(plan_of(routed)) == ["upload_id"]
+    assert shuffle_keys(plan_of(routed.where("disposition <> 'assigned'"))) == []
+
+
+def test_the_range_of_wanted_ids_reaches_the_scan(spark, inputs, plan_of):
+    rows = in_range_of(inputs.read("permits"), spark.range(5, 9).toDF("upload_id"), "upload_id")
+    pushed = "GreaterThanOrEqual(upload_id,5), LessThanOrEqual(upload_id,8)"
+    assert pushed in plan_of(rows, "formatted")
+
+
 @pytest.mark.parametrize("job", [exports.batch_positions, unmatched_areas.unmatched_area_values])
 def test_each_area_key_is_computed_once(spark, supplied_dir, plan_of, job):
     assert plan_of(job(spark, supplied_dir)).count("trim(area_name") == 1

@@ -1,9 +1,43 @@
-"""What the jobs on logs set aside. The broken bodies are made up for the test."""
+"""What the jobs set aside. The broken bodies are made up for the test."""
 
 import pytest
 
-from permitloom.plans import answers, posted_leads
-from tests.helpers import add_rows, answer, at, created, permit, stored, territory_rows, tuples
+from permitloom.plans import answers, intake, posted_leads
+from tests.helpers import (
+    add_rows,
+    answer,
+    at,
+    created,
+    permit,
+    stored,
+    territory_rows,
+    tuples,
+    upload,
+)
+
+
+def test_uploads_are_rejected_and_stored_with_their_first_fault(spark, tmp_path):
+    uploads = [
+        upload(1, file_bytes=None, probe_status=None, headers=None),
+        upload(2, probe_status=201, headers=None),
+        upload(3, headers=None),
+        upload(4, headers=["Area Name"]),
+        upload(5, headers=["Nature of Development", None, "Dwelling Unit Info", "area name"]),
+        upload(6, file_bytes=0),
+    ]
+    folder = add_rows(tmp_path, uploads=uploads)
+    verdicts = tuples(intake.validate_uploads(spark, folder, folder))
+    assert [verdict[:4] for verdict in verdicts] == [
+        (1, "no_file", None, 400),
+        (2, "no_connection", None, 400),
+        (3, "unreadable", None, 400),
+        (4, "missing_column", "Dwelling Unit Info", 400),
+        (5, "missing_column", "Area Name", 400),
+        (6, "valid", None, 200),
+    ]
+    assert "'Area Name'" in verdicts[4][4] and "area name" in verdicts[4][4]
+    rejected = tuples(stored(spark, folder, "rejected_uploads"), "upload_id", "outcome")
+    assert rejected == [verdict[:2] for verdict in verdicts[:5]]
 
 
 def test_unreadable_answers_are_kept_once_with_their_raw_text(spark, tmp_path):

@@ -1,10 +1,8 @@
 """Reading landed workbooks and CSV files. All files, the damaged ones too, are made up."""
 
 import csv
-import html
 import io
 import itertools
-import re
 import zipfile
 
 import pytest
@@ -19,7 +17,7 @@ from permitloom.sources.schemas import REQUIRED_HEADERS, SHEET_HEADERS
 from permitloom.sources.sheet_files import NULL_TOKENS, csv_grid
 from permitloom.streaming.permits_sql import STREAM_PERMIT_IMPORT
 from tests.helpers import add_rows, frame, records, run_sql, stored, tuples
-from tests.sheet_builders import csv_file, workbook, workbook_from_xml
+from tests.sheet_builders import csv_cells, csv_file, workbook, workbook_cells, workbook_from_xml
 
 REQUIRED = list(REQUIRED_HEADERS)
 FILE_ORDER = ("upload_id", "disposition", "part", "row_no")
@@ -32,29 +30,6 @@ def landed(contents: dict[str, bytes]) -> list[dict]:
     ]
 
 
-def csv_cells(content: bytes) -> list[list[str]]:
-    reader = csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), strict=True)
-    return [row for row in reader if row]
-
-
-def workbook_cells(content: bytes) -> list[list[str]]:
-    """A second reader, by regular expressions, for plain workbooks of up to 52 columns."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        part = {name: archive.read(name).decode() for name in archive.namelist()}
-    link = re.search('r:id="(.*?)"', part["xl/workbook.xml"])[1]
-    target = re.search(f'Id="{link}".*?Target="(.*?)"', part["xl/_rels/workbook.xml.rels"])[1]
-    strings = re.findall("<si><t[^>]*>([^<]*)<", part["xl/sharedStrings.xml"])
-    cells = {
-        (int(row), 26 * (len(letters) - 1) + ord(letters[-1]) - 65): text
-        for letters, row, shared, value in re.findall(
-            r'<c r="([A-Z]+)(\d+)"( t="s")?><v>(.*?)<', part[f"xl/{target}"]
-        )
-        if (text := html.unescape(strings[int(value)]) if shared else value)
-    }
-    last_row = max((row for row, _ in cells), default=0)
-    return [[cells.get((row + 1, column), "") for column in range(52)] for row in range(last_row)]
-
-
 def expected_rows(folder: str, extension: str, read_cells) -> list[tuple]:
     rows = []
     for file in records(run_sql(folder, f"FROM sheet_files WHERE file_name ILIKE '%{extension}'")):

@@ -1,15 +1,29 @@
 """Streams end as the batch rules say, however they are cut, delayed, stopped and replayed."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from permitloom.plans import exports_sql, posted_leads_sql
 from permitloom.plans.exports import PayloadTables
 from permitloom.plans.intake_sql import VALID_UPLOAD_IDS
+from permitloom.sources.history import History
+from permitloom.sources.inputs import Inputs
 from permitloom.sources.outputs import MergedTable, Outputs
 from permitloom.streaming import crm_health, crm_health_sql, leads, leads_sql, permits, permits_sql
 from tests.awkward_tables import awkward_tables
-from tests.helpers import add_rows, answer, assert_same_rows, at, created, run_sql, stored, tuples
+from tests.helpers import (
+    add_rows,
+    answer,
+    assert_same_rows,
+    at,
+    created,
+    frame,
+    run_sql,
+    stored,
+    tuples,
+)
 
 ANSWER_LOGS = ["push_responses", "lead_responses"]
 STREAMS = {
@@ -83,6 +97,64 @@ def test_the_streamed_import_exports_each_permit_once(spark, awkward_dir, tmp_pa
         assert_same_rows(table.read(), expected)
 
 
+def test_the_streamed_import_takes_in_permits_that_land_between_runs(spark, tmp_path):
+    tables = awkward_tables(seed=2)
+    folder = add_rows(tmp_path, **tables | {"permits": []})
+    for parity in (0, 1):
+        add_rows(
+            tmp_path, permits=[row for row in tables["permits"] if row["upload_id"] % 2 == parity]
+        )
+        imported = permits.stream_permit_import(spark, folder, tmp_path / "out", deliveries=1)
+        assert_same_rows(imported, run_sql(folder, permits_sql.STREAM_PERMIT_IMPORT))
+
+
+def test_a_backlog_is_cut_into_micro_batches_of_whole_deliveries(spark, awkward_dir, tmp_path):
+    rows = Inputs(spark, awkward_dir).read("permits")
+    for number, name in enumerate(["a b%", "c{1}", "d"]):
+        delivery = rows.where(f"pmod(upload_id, 3) = {number}").repartition(3)
+        delivery.write.parquet(f"{tmp_path}/landing/{name}")
+    imported = permits.import_landed_permits(
+        spark, awkward_dir, tmp_path, landing_dir=f"{tmp_path}/landing", max_files_per_batch=1
+    )
+    assert_same_rows(imported, run_sql(awkward_dir, permits_sql.STREAM_PERMIT_IMPORT))
+    assert len(Outputs(spark, tmp_path).table("imported_permits").folders()) == 3
+
+
+def test_a_stream_follows_a_log_that_a_job_adds_to(spark, tmp_path):
+    folder = add_rows(tmp_path, push_responses=[])
+    log = Outputs(spark, folder).table("lead_responses")
+    for calls in (1, 2):
+        log.append(frame(spark, "lead_responses", [answer(calls, "2024-03-01", record_id=1)]))
+        assert tuples(crm_health.stream_push_health(spark, folder, folder), "calls") == [(calls,)]
+    with pytest.raises(ValueError, match="cannot be polled"):
+        crm_health.stream_push_health(spark, folder, folder, poll_interval="1 second")
+    log.replace(log.read())
+    with pytest.raises(ValueError, match="has replaced rows"):
+        crm_health.stream_push_health(spark, folder, folder)
+
+
+def test_a_late_row_reads_only_its_own_day_of_the_history(spark, tmp_path):
+    def on(*days: int):
+        return spark.createDataFrame(
+            [(day, at(f"2024-03-{day:02}")) for day in days], ["day", "at"]
+        )
+
+    history = History(Outputs(spark, tmp_path), "seen", "at")
+    history.add(on(*range(1, 31)), 0, on(1))
+    assert tuples(history.near(on(2, 22, 23), 1), "day") == [(2,), (22,), (23,)]
+
+
+def test_a_lead_with_very_many_events_is_paired_exactly(spark, tmp_path):
+    def instant(number: int) -> str:
+        return (at("2024-03-01") + timedelta(milliseconds=number**2 * 70 % 1_500_000)).isoformat()
+
+    calls = [answer(key, instant(key), created("L1"), record_id=1) for key in range(600)]
+    lookups = [{"fetch_id": n, "lead_id": "L1", "fetched_at": at(instant(n))} for n in range(9000)]
+    folder = add_rows(tmp_path, lead_responses=calls, lead_details=lookups)
+    expected = run_sql(folder, leads_sql.STREAM_LEAD_CONFIRMATION)
+    assert_same_rows(leads.stream_lead_confirmation(spark, folder), expected)
+
+
 def test_a_late_call_joins_two_outages_across_midnight(spark, tmp_path):
     def failing(call_id: int, sent_at: str) -> dict:
         return answer(call_id, sent_at, http_status=503, record_id=1, upload_id=1, batch_no=0)
