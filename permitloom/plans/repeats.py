@@ -9,7 +9,7 @@ from permitloom.operators.applicants import group_by_contact
 from permitloom.plans.common import read_assigned, read_log, with_their_cells
 from permitloom.sources.history import History
 from permitloom.sources.inputs import Inputs
-from permitloom.sources.outputs import MergedTable, Outputs, side_by_side
+from permitloom.sources.outputs import MergedTable, Outputs, materialize, side_by_side
 
 
 class CurrentPermits:
