@@ -30,6 +30,8 @@ def in_blocks(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(kernel, blocks_of(batch, max_bytes))
+        # The process is kept for later tasks, and should not sit on memory meanwhile.
+        pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from copying the call into a filter, which would run it twice.
     return F.arrow_udf(run, result_type).asNondeterministic()(column)

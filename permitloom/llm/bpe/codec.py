@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from permitloom.llm.arrays import Ragged, offsets_of, run_starts
-from permitloom.llm.blocks import MIB, in_blocks
+from permitloom.llm.blocks import MIB, blocks_of, in_blocks, struct_of, with_fields
 from permitloom.llm.bpe.pieces import split_pieces
 from permitloom.llm.bpe.vocabulary import NO_RANK, Vocabulary
 from permitloom.llm.texts import utf8_bytes, valid_texts
@@ -50,6 +50,18 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids: str = "token_ids") -
     return rows.withColumn("decoded", texts)
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> DataFrame:
+    """``decode`` after ``encode``, in one Python process for each task instead of two."""
+
+    def kernel(texts: pa.Array) -> pa.Array:
+        ids = encode_block(vocabulary, valid_texts(texts)).to_lists()
+        decoded = [_decode_block(vocabulary, block) for block in blocks_of(ids, MIB)]
+        return struct_of(token_ids=ids, decoded=pa.concat_arrays(decoded))
+
+    both = "token_ids array<int>, decoded string"
+    return with_fields(docs, in_blocks(kernel, both, F.col(text).cast("string"), INDEXED_BYTES))
+
+
 def encode_block(vocabulary: Vocabulary, texts: pa.Array) -> Ragged:
     """The ids of a block of valid texts."""
     pieces, text_offsets = split_pieces(texts, vocabulary.special_ids)

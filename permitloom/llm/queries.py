@@ -102,9 +102,8 @@ def token_round_trip(
 ) -> DataFrame:
     """Per document, its number of tokens and digests of its ids and of the text they decode to."""
     vocabulary = bpe.Vocabulary.load(tokenizer_file)
-    encoded = bpe.encode(_texts(spark, input_dir), vocabulary)
     ids_as_text = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(_texts(spark, input_dir), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(ids_as_text, 256).alias("ids_sha256"),

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from permitloom.llm.bpe import Vocabulary, decode, encode
+from permitloom.llm.bpe import Vocabulary, decode, encode, round_trip
 from permitloom.llm.bpe.codec import encode_block
 from tests.helpers import tuples
 from tests.llm.corpus import assert_keeps_every_row, column, documents, words
@@ -47,6 +47,7 @@ def test_a_special_token_is_not_made_of_two_texts(vocabulary, tokenizer):
 def test_whole_texts_come_back(spark, vocabulary, tokenizer):
     texts = [None, "", f"a{SPECIAL} b", "\0 தமிழ்\r\n", "z" * 50_000, " ".join(words(200_000, 1))]
     rows = decode(encode(documents(spark, texts), vocabulary), vocabulary)
+    assert tuples(round_trip(documents(spark, texts[:4]), vocabulary)) == tuples(rows)[:4]
     assert tuples(rows, "doc_id", "token_ids", "decoded") == [
         (number, tokenizer.encode(text or "", add_special_tokens=False).ids, text or "")
         for number, text in enumerate(texts)
