@@ -69,7 +69,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text counts as empty.
     """
     vocabulary = bpe.Vocabulary.load()
-    return bpe.decode(bpe.encode(docs.select(DOCUMENT_COLUMNS), vocabulary), vocabulary).select(
+    return bpe.round_trip(docs.select(DOCUMENT_COLUMNS), vocabulary).select(
         "doc_id",
         "lang",
         "source",
