@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 MIB = 1 << 20
 
+Kernel = Callable[[pa.Array], pa.Array | Iterator[pa.Array]]
+
 
 def blocks_of(rows: pa.Array | pa.RecordBatch, max_bytes: int) -> Iterator:
     """Consecutive slices that are either within ``max_bytes`` or a single row."""
@@ -19,19 +21,23 @@ def blocks_of(rows: pa.Array | pa.RecordBatch, max_bytes: int) -> Iterator:
         yield rows
 
 
-def in_blocks(
-    kernel: Callable[[pa.Array], pa.Array], result_type: str, column: Column, max_bytes: int = MIB
-) -> Column:
-    """The column that ``kernel`` computes, one value for each row of a block.
+def each_block(batches: Iterator, max_bytes: int) -> Iterator:
+    """The ``blocks_of`` all the batches of a task."""
+    for batch in batches:
+        yield from blocks_of(batch, max_bytes)
+    # The process is kept for later tasks, and should not sit on memory meanwhile.
+    pa.default_memory_pool().release_unused()
+
+
+def in_blocks(kernel: Kernel, result_type: str, column: Column, max_bytes: int = MIB) -> Column:
+    """The column that ``kernel`` computes: a value for each row of a block, at once or in parts.
 
     Only ``column`` travels to Python; the rest of each row stays in the JVM.
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(kernel, blocks_of(batch, max_bytes))
-        # The process is kept for later tasks, and should not sit on memory meanwhile.
-        pa.default_memory_pool().release_unused()
+        for values in map(kernel, each_block(batches, max_bytes)):
+            yield from [values] if isinstance(values, pa.Array) else values
 
     # The mark keeps the optimizer from copying the call into a filter, which would run it twice.
     return F.arrow_udf(run, result_type).asNondeterministic()(column)

@@ -6,6 +6,7 @@ present once, to all of its positions together.
 """
 
 import heapq
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -22,6 +23,7 @@ from permitloom.llm.texts import utf8_bytes, valid_texts
 
 # How much text shares one index. More of it spreads the fixed cost of each rank, and takes memory.
 INDEXED_BYTES = 8 * MIB
+_ENTERED_AT_ONCE = 1 << 18
 _NO_SYMBOL = -1
 
 
@@ -33,8 +35,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> Da
     row's ids do not depend on the other rows, so repeated rows get equal ids.
     """
 
-    def kernel(texts: pa.Array) -> pa.Array:
-        return encode_block(vocabulary, valid_texts(texts)).to_lists()
+    def kernel(texts: pa.Array) -> Iterator[pa.Array]:
+        return map(Ragged.to_lists, encode_together(vocabulary, blocks_of(texts, MIB)))
 
     ids = in_blocks(kernel, "array<int>", F.col(text).cast("string"), INDEXED_BYTES)
     return docs.withColumn("token_ids", ids)
@@ -53,24 +55,26 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids: str = "token_ids") -
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> DataFrame:
     """``decode`` after ``encode``, in one Python process for each task instead of two."""
 
-    def kernel(texts: pa.Array) -> pa.Array:
-        ids = encode_block(vocabulary, valid_texts(texts)).to_lists()
-        decoded = [_decode_block(vocabulary, block) for block in blocks_of(ids, MIB)]
-        return struct_of(token_ids=ids, decoded=pa.concat_arrays(decoded))
+    def kernel(texts: pa.Array) -> Iterator[pa.Array]:
+        for ids in map(Ragged.to_lists, encode_together(vocabulary, blocks_of(texts, MIB))):
+            yield struct_of(token_ids=ids, decoded=_decode_block(vocabulary, ids))
 
     both = "token_ids array<int>, decoded string"
     return with_fields(docs, in_blocks(kernel, both, F.col(text).cast("string"), INDEXED_BYTES))
 
 
-def encode_block(vocabulary: Vocabulary, texts: pa.Array) -> Ragged:
-    """The ids of a block of valid texts."""
-    pieces, text_offsets = split_pieces(texts, vocabulary.special_ids)
-    coded = pieces.dictionary_encode()
+def encode_together(vocabulary: Vocabulary, blocks: Iterable[pa.Array]) -> Iterator[Ragged]:
+    """The ids of each of some blocks of texts, all of whose pieces go into one index."""
+    split = (split_pieces(valid_texts(texts), vocabulary.special_ids) for texts in blocks)
+    pieces, text_offsets = zip(*split)
+    coded = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
     merged = PairIndex(vocabulary, utf8_bytes(coded.dictionary)).merge_all()
     special = pc.index_in(coded.dictionary, pa.array(vocabulary.special_ids.keys(), pa.binary()))
     special_ids = pa.array([[id_] for id_ in vocabulary.special_ids.values()], pa.list_(pa.int32()))
-    by_piece = pc.coalesce(special_ids.take(special), merged.to_lists()).take(coded.indices)
-    return Ragged(by_piece.values.to_numpy(), by_piece.offsets.to_numpy()[text_offsets])
+    ids_of_piece = pc.coalesce(special_ids.take(special), merged.to_lists())
+    for first, offsets in zip(offsets_of(list(map(len, pieces))), text_offsets):
+        in_order = ids_of_piece.take(coded.indices.slice(first, offsets[-1]))
+        yield Ragged(in_order.values.to_numpy(), in_order.offsets.to_numpy()[offsets])
 
 
 class PairIndex:
@@ -91,8 +95,8 @@ class PairIndex:
         self.rank_at = np.full(outside + 1, NO_RANK, np.int32)
         self.positions: dict[int, list[np.ndarray]] = {}
         self.active_ranks: list[int] = []
-        for start in range(0, outside, MIB):
-            self._enter(np.arange(start, min(start + MIB, outside)))
+        for start in range(0, outside, _ENTERED_AT_ONCE):
+            self._enter(np.arange(start, min(start + _ENTERED_AT_ONCE, outside)))
 
     def merge_all(self) -> Ragged:
         """Apply the active ranks in ascending order, and return each piece's ids."""

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitloom.llm.arrays import Ragged, run_lengths, run_starts
-from permitloom.llm.blocks import MIB, blocks_of
+from permitloom.llm.blocks import MIB, each_block
 from permitloom.llm.jaccard.shingles import Similarity, fingerprints
 
 # Counts are exact below this number. From it on they only say that a shingle is very common.
@@ -53,9 +53,8 @@ class ShingleCensus:
         packed = "bucket bigint, fingerprints array<int>, holders array<int>, tags binary"
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block in blocks_of(batch["text"], 4 * MIB):
-                    yield self._deal_block(block, n_buckets)
+            for block in each_block(batches, 4 * MIB):
+                yield self._deal_block(block["text"], n_buckets)
 
         def count(bucket: pa.Table) -> pa.Table:
             return pa.Table.from_batches([self._count_bucket(bucket, n_buckets)])

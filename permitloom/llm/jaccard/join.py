@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from permitloom import settings
 from permitloom.llm.arrays import row_of, run_starts
-from permitloom.llm.blocks import MIB, blocks_of, in_blocks, struct_of, unused_name, with_fields
+from permitloom.llm.blocks import MIB, each_block, in_blocks, struct_of, unused_name, with_fields
 from permitloom.llm.jaccard.frequencies import VERY_COMMON, ShingleCensus, set_digests
 from permitloom.llm.jaccard.segments import POSTINGS, SetBlock
 from permitloom.llm.jaccard.shingles import Similarity, fingerprints
@@ -157,9 +157,8 @@ def _neighbours(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     def postings(of_block: Callable[[SetBlock], pa.RecordBatch]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block in blocks_of(batch, 2 * MIB):
-                    yield of_block(SetBlock.of(similarity, block))
+            for block in each_block(batches, 2 * MIB):
+                yield of_block(SetBlock.of(similarity, block))
 
         return sets.mapInArrow(run, POSTINGS)
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from permitloom.llm.blocks import MIB, blocks_of
+from permitloom.llm.blocks import MIB, each_block
 from permitloom.llm.jaccard.shingles import Similarity
 from permitloom.llm.tables import store_step
 from permitloom.operators.components import connected_components
@@ -115,7 +115,7 @@ def _labels(links: DataFrame) -> DataFrame:
 
 def _links(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     def link_each_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (block for batch in batches for block in blocks_of(batch, MIB))
+        blocks = each_block(batches, MIB)
         rows = (_Member(*row) for block in blocks for row in zip(*block.to_pydict().values()))
         links = [
             {"a": one, "b": other}

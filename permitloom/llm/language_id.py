@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from permitloom.llm.blocks import MIB, blocks_of, in_blocks, struct_of, with_fields
+from permitloom.llm.blocks import MIB, each_block, in_blocks, struct_of, with_fields
 from permitloom.llm.texts import SPACE, CharacterMap, code_points, padded
 from permitloom.sources.outputs import materialize
 
@@ -139,7 +139,7 @@ def _normal_equations(
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         basis = _unit_rows(np.unpackbits(landmark_bits, axis=1)).T
         sums = np.zeros((size, size + len(languages)))
-        for block in (block for batch in batches for block in blocks_of(batch, MIB)):
+        for block in each_block(batches, MIB):
             kernel = np.vstack([_scaled_product(rows, basis) for rows in _presence(block["text"])])
             targets = np.equal.outer(block["language"].to_pylist(), languages)
             sums += kernel.T @ np.hstack([kernel, targets])

@@ -6,6 +6,7 @@ Both are in order within a document, so the join is a merge inside the task and
 shuffled.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -14,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from permitloom.llm.arrays import Ragged, expand_ranges, offsets_of, run_starts
-from permitloom.llm.blocks import in_blocks, struct_of, with_fields
-from permitloom.llm.bpe.codec import INDEXED_BYTES, encode_block
+from permitloom.llm.blocks import MIB, blocks_of, in_blocks, struct_of, with_fields
+from permitloom.llm.bpe.codec import INDEXED_BYTES, encode_together
 from permitloom.llm.bpe.vocabulary import Vocabulary
 from permitloom.llm.texts import starts_character, utf8_bytes, valid_texts
 
@@ -53,32 +54,40 @@ def count_tokens(
     """
     if rule not in BOUNDARY_RULES:
         raise ValueError(f"The rule must be one of {', '.join(BOUNDARY_RULES)}")
-    kernel = partial(_count_block, vocabulary, separator, rule)
+    kernel = partial(_count_blocks, vocabulary, separator, rule)
     counts = in_blocks(kernel, _COUNTS, sections.cast("array<string>"), INDEXED_BYTES)
     return with_fields(docs, counts)
 
 
-def _count_block(vocabulary: Vocabulary, separator: str, rule: str, lists: pa.Array) -> pa.Array:
+def _count_blocks(
+    vocabulary: Vocabulary, separator: str, rule: str, lists: pa.Array
+) -> Iterator[pa.Array]:
+    blocks = list(map(_parts_by_document, blocks_of(lists, MIB)))
+    documents = [pc.binary_join(parts.to_lists(), separator) for parts in blocks]
+    for parts, texts, ids in zip(blocks, documents, encode_together(vocabulary, documents)):
+        tokens = _character_spans(vocabulary, ids.values, texts)
+        sections = _section_counts(parts, tokens, separator, rule)
+        yield struct_of(n_tokens=ids.lengths.astype(np.int64), sections=sections)
+
+
+def _parts_by_document(lists: pa.Array) -> Ragged:
     per_document = lists.value_lengths().fill_null(0).to_numpy()
-    parts = Ragged(valid_texts(lists.flatten()), offsets_of(per_document))
-    texts = pc.binary_join(parts.to_lists(), separator)
-    ids = encode_block(vocabulary, texts)
+    return Ragged(valid_texts(lists.flatten()), offsets_of(per_document))
 
+
+def _section_counts(parts: Ragged, tokens: Spans, separator: str, rule: str) -> pa.Array:
     lengths = pc.utf8_length(parts.values).to_numpy() + len(separator)
-    lengths[parts.offsets[1:][per_document > 0] - 1] -= len(separator)
+    lengths[parts.offsets[1:][parts.lengths > 0] - 1] -= len(separator)
     edges = offsets_of(lengths)
-    tokens = _character_spans(vocabulary, ids.values, texts)
     inside, crossing = _allocate(tokens, (edges[:-1], edges[1:]), rule)
-    origin = np.repeat(edges[parts.offsets[:-1]], per_document)
+    origin = np.repeat(edges[parts.offsets[:-1]], parts.lengths)
     counts = struct_of(
         start=edges[:-1] - origin,
         end=edges[1:] - origin,
         n_tokens=inside + crossing,
         n_crossing=crossing,
     )
-    return struct_of(
-        n_tokens=ids.lengths.astype(np.int64), sections=Ragged(counts, parts.offsets).to_lists()
-    )
+    return Ragged(counts, parts.offsets).to_lists()
 
 
 def _character_spans(vocabulary: Vocabulary, ids: np.ndarray, texts: pa.Array) -> Spans:

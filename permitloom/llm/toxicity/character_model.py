@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from permitloom.llm.arrays import Ragged
-from permitloom.llm.blocks import MIB, blocks_of
+from permitloom.llm.blocks import MIB, each_block
 from permitloom.llm.texts import SPACE, CharacterMap, Words, code_points, padded
 
 ORDER = 4
@@ -48,10 +48,9 @@ def fit_character_model(
     """
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks_of(batch[0], 4 * MIB):
-                words = Words.split(pa.array([as_text(folded(block).values)]), NOT_LETTERS)
-                yield pa.record_batch(words.to_strings().value_counts().flatten(), ["word", "n"])
+        for block in each_block(batches, 4 * MIB):
+            words = Words.split(pa.array([as_text(folded(block[0]).values)]), NOT_LETTERS)
+            yield pa.record_batch(words.to_strings().value_counts().flatten(), ["word", "n"])
 
     spelt = F.concat(F.lit(WORD_EDGE), "word", F.lit(WORD_EDGE))
     grams = (

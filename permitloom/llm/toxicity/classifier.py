@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitloom.llm.arrays import Ragged, row_of, run_starts
-from permitloom.llm.blocks import MIB, blocks_of, in_blocks, struct_of, with_fields
+from permitloom.llm.blocks import MIB, each_block, in_blocks, struct_of, with_fields
 from permitloom.llm.texts import Words
 from permitloom.llm.toxicity.character_model import NOT_LETTERS, CharacterModel
 from permitloom.llm.toxicity.deobfuscation import Restorer, restore_texts
@@ -129,7 +129,7 @@ def _features(restored: pa.Array, terms: pa.Array) -> pa.StructArray:
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (block for batch in batches for block in blocks_of(batch, 4 * MIB)):
+        for block in each_block(batches, 4 * MIB):
             terms, present, _ = _term_counts(Words.split(block["restored"], NOT_LETTERS))
             is_toxic = block["toxic"].to_numpy()[present.rows()] == 1
             toxic = np.bincount(present.values[is_toxic], minlength=len(terms))

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from permitloom.llm.bpe import Vocabulary, decode, encode, round_trip
-from permitloom.llm.bpe.codec import encode_block
+from permitloom.llm.bpe.codec import encode_together
 from tests.helpers import tuples
 from tests.llm.corpus import assert_keeps_every_row, column, documents, words
 
@@ -19,7 +19,8 @@ AWKWARD = [" ", "\n", "\xa0", "\x1c", "'", "s", "ll", "re", "!", "0", "é", "
 
 
 def assert_same_ids(vocabulary, tokenizer, texts):
-    found = encode_block(vocabulary, pa.array(texts, pa.string())).to_lists().to_pylist()
+    blocks = encode_together(vocabulary, [pa.array(texts[:1]), pa.array(texts[1:], pa.string())])
+    found = [ids for block in blocks for ids in block.to_lists().to_pylist()]
     expected = tokenizer.encode_batch(texts, add_special_tokens=False)
     assert [text for text, ids, other in zip(texts, found, expected) if ids != other.ids] == []
 
