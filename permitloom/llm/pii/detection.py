@@ -10,12 +10,24 @@ import regex
 
 from permitloom.llm.pii.names import FAMILY, FAMILY_ENDINGS, GENDER_OF_TITLE
 
-EMAIL, SECRET, IP_ADDRESS = "email", "secret", "ip_address"
-CARD, SOCIAL_SECURITY, PHONE = "card", "social_security", "phone"
-NUMBER_KINDS = (CARD, SOCIAL_SECURITY, PHONE)
+EMAIL, SECRET, IP_ADDRESS, IPV6_ADDRESS = "email", "secret", "ip_address", "ipv6_address"
+CARD, SOCIAL_SECURITY, PHONE, IBAN = "card", "social_security", "phone", "iban"
+# The kinds whose spaces and punctuation are only a way of writing.
+NUMBER_KINDS = (CARD, SOCIAL_SECURITY, PHONE, IBAN)
 
 _SECRET_LABEL = r"""(?i:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)["']? *[:=] *"""
 _SECRET_PREFIX = r"\b(?:AKIA|gh[pousr]_|sk[-_]|xox[abps]-|Bearer )"
+_KEY_BLOCK = "PRIVATE KEY-----"
+# Without quotes, a value must follow "=" directly or have a digit, or it could be prose.
+_BARE_VALUE = r"(?:(?<==)|(?=[^\s0-9]{0,99}+[0-9]))(?=\S{6})[\w/+-]++(?:[!#$%*@.]++[\w/+-]++)*+"
+_SECRETS = [
+    rf"""{_SECRET_LABEL}(?:["'](?P<{SECRET}>[^\s"']{{6,}}+)["']|(?P<{SECRET}>{_BARE_VALUE}))""",
+    rf"{_SECRET_PREFIX}(?P<{SECRET}>(?=[a-z_-]{{0,99}}+[0-9A-Z])[\w-]{{16,}}(?:\.[\w-]{{8,}})*)",
+    rf"{_KEY_BLOCK}\s++(?P<{SECRET}>[\w+/=\s]++)-----END",
+]
+_IBAN = r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9][A-Z0-9]{0,2})?\b"
+_HEX = "[0-9a-fA-F]{1,4}"
+_IPV6 = rf"{_HEX}(?::{_HEX}){{7}}|[0-9a-fA-F]{{4}}(?::{_HEX}){{0,5}}:(?::{_HEX}){{1,6}}"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 _CARD = r"[0-9]{4}(?:[ -]?[0-9]{4}){3}|3[0-9]{3}[ -]?[0-9]{6}[ -]?[0-9]{5}"
 _TEN_DIGIT_PHONE = r"(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
@@ -30,14 +42,8 @@ _NUMBERS = rf"""(?x) (?=[0-9(+]) (?<!\w) (?<![0-9][.-]) (?:
 # Pairs of a quick test, which a whole block takes in linear time, and the pattern that is then run
 # on the texts that pass it. A named group is a kind of entity. Earlier rules win an overlap.
 _RULES = [
-    (
-        f"{_SECRET_LABEL}|{_SECRET_PREFIX}",
-        regex.compile(
-            rf"""{_SECRET_LABEL}(?:["'](?P<{SECRET}>[^\s"']{{8,}}+)["']"""
-            rf"|(?P<{SECRET}>(?=[a-zA-Z_/+-]*+[0-9])[\w/+-]{{8,}}))"
-            rf"|{_SECRET_PREFIX}(?P<{SECRET}>(?=[a-z_-]*+[0-9A-Z])[\w-]{{16,}}(?:\.[\w-]{{8,}})*)"
-        ),
-    ),
+    (f"{_SECRET_LABEL}|{_SECRET_PREFIX}|{_KEY_BLOCK}", regex.compile("|".join(_SECRETS))),
+    (f"{_IBAN}|{_IPV6}", regex.compile(rf"(?P<{IBAN}>{_IBAN})|\b(?P<{IPV6_ADDRESS}>{_IPV6})\b")),
     ("@", regex.compile(rf"(?<![\w.+%-])(?P<{EMAIL}>[\w.+%-]++@(?:[\w-]++\.)+\p{{L}}{{2,}})")),
     (r"[0-9](?:[ .()-]{0,2}[0-9]){3}", regex.compile(_NUMBERS)),
 ]
@@ -63,23 +69,31 @@ class Mention:
 
 def find_mentions(texts: pa.Array, given_names: Mapping[str, str]) -> dict[int, list[Mention]]:
     """By row number, the ordered and disjoint mentions of those valid texts that have any."""
-    found: dict[int, list[Mention]] = {}
-    for quick_test, pattern in [*_RULES, (_NAME_TEST, None)]:
-        for row in np.flatnonzero(pc.match_substring_regex(texts, quick_test)).tolist():
-            text = texts[row].as_py()
+    rules = [*_RULES, (_NAME_TEST, None)]
+    suspects = np.flatnonzero(pc.match_substring_regex(texts, "|".join(dict(rules))))
+    texts, found = texts.take(suspects), {}
+    for quick_test, pattern in rules:
+        for place in np.flatnonzero(pc.match_substring_regex(texts, quick_test)):
+            text = texts[place].as_py()
             mentions = _matches(text, pattern) if pattern else _names(text, given_names)
-            found.setdefault(row, []).extend(mentions)
+            found.setdefault(int(suspects[place]), []).extend(mentions)
     return {row: _disjoint(mentions) for row, mentions in found.items() if mentions}
 
 
+def iban_remainder(account: str) -> int:
+    """1 for an account number, without spaces, whose check digits are right."""
+    return int("".join(str(int(character, 36)) for character in account[4:] + account[:4])) % 97
+
+
 def _matches(text: str, pattern: "regex.Pattern") -> Iterator[Mention]:
     for match in pattern.finditer(text):
         kind, identity = match.lastgroup, match[match.lastgroup]
         if kind in NUMBER_KINDS:
-            identity = "".join(filter(str.isdigit, identity))
-        elif kind == EMAIL:
+            identity = "".join(filter(str.isalnum, identity))
+        elif kind != SECRET:
             identity = identity.lower()
-        yield Mention(*match.span(kind), kind, identity)
+        if kind != IBAN or iban_remainder(identity) == 1:
+            yield Mention(*match.span(kind), kind, identity)
 
 
 def _names(text: str, given_names: Mapping[str, str]) -> Iterator[Mention]:

@@ -49,10 +49,10 @@ def replace_personal_data(
 ) -> DataFrame:
     """Rewrite ``text``, and add ``surrogates``: each replacement's kind, start and end in it.
 
-    Replaced are mail and IPv4 addresses, phone, card and social security numbers, labelled or
-    prefixed secrets, and the names of people who are introduced by a title or by one of
+    Replaced are mail and IP addresses, phone, card, account and social security numbers, labelled
+    or prefixed secrets, and the names of people who are introduced by a title or by one of
     ``given_names``, which maps lower-case names to ``female_name`` or ``male_name``. A surrogate
-    keeps the kind, gender, script, grouping and capitals, and a card's check stays right or wrong.
+    keeps the kind, gender, script, grouping and capitals, and check digits stay right or wrong.
 
     Throughout ``docs``, an entity has one surrogate however it is spelt, no two entities share
     one, and none is itself an entity found there. Of entities that draw the same surrogate, the

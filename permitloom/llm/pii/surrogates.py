@@ -6,7 +6,15 @@ import unicodedata
 from itertools import chain, repeat
 from random import Random
 
-from permitloom.llm.pii.detection import CARD, EMAIL, IP_ADDRESS, NUMBER_KINDS, SECRET
+from permitloom.llm.pii.detection import (
+    CARD,
+    EMAIL,
+    IBAN,
+    IP_ADDRESS,
+    NUMBER_KINDS,
+    SECRET,
+    iban_remainder,
+)
 from permitloom.llm.pii.names import GIVEN_ENDINGS, GIVEN_NAMES, NAME_KINDS, SYLLABLES
 
 # So many draws keep to the original's length. Later ones grow, so that a format that has run out
@@ -36,6 +44,9 @@ def draw_surrogate(key: bytes, kind: str, identity: str, attempt: int) -> str:
     if kind == CARD:
         stem = identity[0] + surrogate[1:-1]
         return stem + str((luhn_remainder(identity) - luhn_remainder(stem + "0")) % 10)
+    if kind == IBAN:
+        country, account = identity[:2], surrogate[4:]
+        return f"{country}{98 - iban_remainder(f'{country}00{account}'):02}{account}"
     return surrogate
 
 
@@ -45,7 +56,7 @@ def written_like(original: str, kind: str, surrogate: str) -> str:
         return surrogate
     if kind in NUMBER_KINDS:
         digits = iter(surrogate)
-        return "".join(chain((next(digits) if c.isdigit() else c for c in original), digits))
+        return "".join(chain((next(digits) if c.isalnum() else c for c in original), digits))
     if original.isupper():
         return surrogate.upper()
     if kind in NAME_KINDS:
@@ -74,7 +85,7 @@ def _name(random: Random, kind: str, identity: str, attempt: int) -> str:
 
 def _scrambled(random: Random, text: str) -> str:
     """Each letter or digit replaced by one of the same script and case; hex stays hex."""
-    is_hex = len(text) >= 16 and all(character in string.hexdigits for character in text)
+    is_hex = (len(text) >= 16 or ":" in text) and set(text) <= {*string.hexdigits, ":"}
     letters = "abcdef" if is_hex else string.ascii_lowercase
     classes = (string.digits, letters, letters.upper())
 
