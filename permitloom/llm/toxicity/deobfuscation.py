@@ -49,10 +49,12 @@ SEPARATORS = ".-_*"
 _LOOK_ALIKE_COST = 1.0
 _REPEAT_COST = 1.5
 _SEPARATOR_COST = 1.0
-_SIGN_COST = 2.5
+# For taking a sign among letters, or a gap in a spaced-out word, at face value.
+_LITERAL_COST = 3.0
 
 _MAX_REMEMBERED = 200_000
 _PLAIN_START = re.compile(r"(?:([^\W\d_])(?!\1))*+")
+_BETWEEN_LONE_CHARACTERS = re.compile(r"([ .*_-])(?=.\1|.$)")
 _LETTER, _SIGN, _SEPARATOR, _SPACE = 1, 2, 4, 8
 
 
@@ -127,14 +129,15 @@ class Restorer:
 
 def lattice(observed: str) -> Iterator[list[tuple[str, float, bool]]]:
     """For each character and the end: its readings, their costs, and whether they need a word."""
-    for before, character, after in zip(" " + observed, observed, observed[1:] + " "):
+    spaced_out = {gap.start() for gap in _BETWEEN_LONE_CHARACTERS.finditer(observed)}
+    for place, (before, character) in enumerate(zip(" " + observed, observed)):
         is_new_sign = character in LOOK_ALIKES and character not in ("!", before)
-        options = [(character, _SIGN_COST if is_new_sign else 0.0, False)]
+        options = [(character, _LITERAL_COST * (is_new_sign or place in spaced_out), False)]
         options += [(letter, _LOOK_ALIKE_COST, False) for letter in LOOK_ALIKES.get(character, "")]
         if character == MASK:
             options += [(letter, _LOOK_ALIKE_COST, True) for letter in MASKED_LETTERS]
         if character == " " or character in SEPARATORS:
-            options += [("", _SEPARATOR_COST, True)] * (after != " ")
+            options.append(("", _SEPARATOR_COST * (place not in spaced_out), True))
         elif character == before:
             options.append(("", _REPEAT_COST, True))
         yield options
