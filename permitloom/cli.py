@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -66,23 +67,26 @@ _OPTION_KINDS = {
 }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """By name, every function of the job modules that starts with a session and an input folder."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
     """Run one job, store its result as ``results/<job>`` in the output folder and print where."""
-    parser = _parser()
+    jobs = all_jobs(modules)
+    parser = _parser(jobs)
     options = vars(parser.parse_args(arguments))
     name, output_dir = options.pop("job"), options["output_dir"]
-    job = all_jobs()[name]
+    job = jobs[name]
     parameters = inspect.signature(job).parameters
     if "crm" in parameters:
         options["crm"] = _crm(options)
@@ -97,10 +101,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     print(*table.folders())
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("permitloom", description="Turn permit sheets into CRM leads.")
+def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("permitloom", description="Run a job and store its result.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument(
