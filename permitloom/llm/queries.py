@@ -13,6 +13,7 @@ from permitloom.llm.sharding import Shard, ShardTree, assign_shards
 from permitloom.llm.tables import on_all_cores, read_table
 from permitloom.llm.token_counts import count_tokens
 from permitloom.llm.toxicity import fit_character_model, fit_toxicity_model, score_toxicity
+from permitloom.llm.warc import parse_records, read_warc, resolve_revisits
 
 
 def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -121,6 +122,11 @@ def document_toxicity(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def archived_revisits(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every not-modified revisit in a folder of WARC files, with the page that it stands for."""
+    return resolve_revisits(parse_records(read_warc(spark, input_dir)))
+
+
 def nearest_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each vector whose id is divisible by 50, the five others of highest inner product.
 

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from permitloom.cli import main
 from permitloom.llm import queries, queries_sql
 from permitloom.llm.pii.replacement import KEY_SETTING
 from tests.helpers import assert_same_rows, configured, run_sql, tuples
@@ -61,6 +62,11 @@ def test_tokens_and_their_paragraphs(spark, supplied_dir, texts, tokenizer):
     assert tuples(totals) == [(doc_id, len(own), len(own)) for doc_id, own in ids.items()]
 
 
+def test_a_query_runs_from_the_command_line(spark, supplied_dir, texts, tmp_path, capsys):
+    main(["document_shards", "--input", supplied_dir, "--output", str(tmp_path)], [queries])
+    assert spark.read.parquet(capsys.readouterr().out.strip()).count() == len(texts)
+
+
 def test_shards(spark, supplied_dir, texts):
     shards = queries.document_shards(spark, supplied_dir).toArrow()
     assert tuples(shards, "doc_id", "size", "text_crc32") == [

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from pyspark.errors import PySparkException
 
+from permitloom.llm.queries import archived_revisits
 from permitloom.llm.warc import canonical_url, parse_records, read_warc, resolve_revisits
 from tests.helpers import at, evaluate, records, tuples
 from tests.llm.corpus import with_clashing_columns
@@ -60,7 +61,7 @@ def test_a_revisit_gets_the_payload_and_only_the_permitted_headers(spark, tmp_pa
     members = [response("old", 0, *stored, body=body), record("request", "asked", 1, b"GET /")]
     (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, members)))
     (tmp_path / "b.warc").write_bytes(revisit("new", 1, *fresh, url="<HTTP://site.example#x>"))
-    [row] = records(resolve_revisits(parse_records(read_warc(spark, str(tmp_path)))))
+    [row] = records(archived_revisits(spark, str(tmp_path)))
     assert (row["outcome"], row["original_id"], row["payload"]) == ("resolved", "old", body)
     assert [tuple(header.values()) for header in row["headers"]] == [
         ("Content-Type", "text/html; charset=é"),
