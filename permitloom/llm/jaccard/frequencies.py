@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from permitloom.llm.arrays import Ragged, run_lengths, run_starts
@@ -50,14 +50,14 @@ class ShingleCensus:
     def repeated_shingles(self, texts: DataFrame) -> DataFrame:
         """Per ``tag``, the ``fingerprints`` that several texts hold, and their ``holders``."""
         n_buckets = max(self.n_shingles // _SHINGLES_PER_BUCKET, self.min_buckets)
-        packed = "bucket bigint, fingerprints array<int>, holders array<int>, tags binary"
+        packed = "bucket int, fingerprints array<int>, holders array<int>, tags binary"
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in each_block(batches, 4 * MIB):
                 yield self._deal_block(block["text"], n_buckets)
 
-        def count(bucket: pa.Table) -> pa.Table:
-            return pa.Table.from_batches([self._count_bucket(bucket, n_buckets)])
+        def count(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return self._count_bucket(bucket, n_buckets)
 
         def report(bucket: pa.Table) -> pa.Table:
             prints, holders, tags = self._unpack(bucket)
@@ -66,14 +66,14 @@ class ShingleCensus:
             lists = (Ragged(column[order], edges).to_lists() for column in (prints, holders))
             return pa.table([tags[order[edges[:-1]]], *lists], ["tag", "fingerprints", "holders"])
 
-        return (
-            texts.select("text")
-            .mapInArrow(deal, packed)
-            .groupBy("bucket")
-            .applyInArrow(count, packed)
-            .groupBy("bucket")
-            .applyInArrow(report, "tag bigint, fingerprints array<int>, holders array<int>")
-        )
+        def by_bucket(rows: DataFrame) -> GroupedData:
+            """In turn, since hashing a few large buckets would load the tasks unevenly."""
+            return rows.repartitionById(self.min_buckets, "bucket").groupBy("bucket")
+
+        dealt = texts.select("text").mapInArrow(deal, packed)
+        counted = by_bucket(dealt).applyInArrow(count, packed)
+        per_tag = "tag bigint, fingerprints array<int>, holders array<int>"
+        return by_bucket(counted).applyInArrow(report, per_tag)
 
     @property
     def _tag_bytes(self) -> int:
@@ -99,8 +99,29 @@ class ShingleCensus:
         buckets[diverted] = (buckets[diverted] + tags[diverted]) % n_buckets
         return self._pack(buckets, fingerprints(shingles), holders, tags)
 
-    def _count_bucket(self, bucket: pa.Table, n_buckets: int) -> pa.RecordBatch:
-        prints, holders, tags = self._unpack(bucket)
+    def _count_bucket(
+        self, batches: Iterator[pa.RecordBatch], n_buckets: int
+    ) -> Iterator[pa.RecordBatch]:
+        """A bucket that overflows answers for its crowded shingles early, and keeps one of each."""
+        held, n_held, limit = [], 0, 2 * _SHINGLES_PER_BUCKET
+        for block in each_block(batches, 4 * MIB):
+            held.append(self._unpack(block))
+            n_held += len(held[-1][0])
+            if n_held > limit:
+                prints, holders, tags = map(np.concatenate, zip(*held))
+                alike = np.unique_all(prints)
+                entries = alike.counts[alike.inverse_indices]
+                shed = entries >= _CROWD
+                holders[shed] = np.maximum(holders[shed], VERY_COMMON)
+                shed[alike.indices] = False
+                yield self._answers(prints[shed], holders[shed], tags[shed], n_buckets)
+                held, n_held = [(prints[~shed], holders[~shed], tags[~shed])], np.sum(~shed)
+                limit = max(limit, 2 * n_held)
+        yield self._answers(*map(np.concatenate, zip(*held)), n_buckets)
+
+    def _answers(
+        self, prints: np.ndarray, holders: np.ndarray, tags: np.ndarray, n_buckets: int
+    ) -> pa.RecordBatch:
         order = np.argsort(prints.astype(np.int64) << 32 | tags & 0xFFFFFFFF)
         prints, holders, tags = prints[order], holders[order], tags[order]
         is_first = run_starts(prints)
@@ -118,14 +139,14 @@ class ShingleCensus:
         edges = np.append(np.flatnonzero(run_starts(narrow[order])), len(order))
         tag_bytes = tags[order].astype("<i8").view(np.uint8).reshape(-1, 8)[:, : self._tag_bytes]
         columns = {
-            "bucket": buckets[order[edges[:-1]]],
+            "bucket": buckets[order[edges[:-1]]].astype(np.int32),
             "fingerprints": Ragged(prints[order], edges).to_lists(),
             "holders": Ragged(holders[order].astype(np.int32), edges).to_lists(),
             "tags": Ragged(tag_bytes.flatten(), edges * self._tag_bytes).to_binary(),
         }
         return pa.record_batch(columns)
 
-    def _unpack(self, bucket: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _unpack(self, bucket: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, ...]:
         prints = pc.list_flatten(bucket["fingerprints"]).to_numpy()
         holders = pc.list_flatten(bucket["holders"]).to_numpy()
         sent = np.frombuffer(b"".join(bucket["tags"].to_pylist()), np.uint8)
