@@ -23,6 +23,7 @@ from permitloom.operators.components import connected_components
 SETS_PER_FIRST_TILE = 64
 SETS_PER_LATER_TILE = 512
 SHINGLES_PER_TILE = 200_000
+GROWTH_PER_PASS = 8
 
 
 @dataclass
@@ -46,8 +47,9 @@ def verified_components(
     set's ``size``, ``reach`` and ``text``.
 
     A neighbourhood that fits a tile is settled at once. A larger one is dealt out over tiles, each
-    with a copy of the hub, which connects most of it in linear time. Only the sets that are then
-    still outside the hub's component are compared with all the others.
+    with a copy of the hub, which connects most of it in linear time. The sets that are then still
+    outside the hub's component meet a growing share of the others, pass by pass, so that only
+    those that link with hardly any are ever compared with all.
     """
     about = sets.select("set_no", "size")
     members = neighbours.join(about, "set_no")
@@ -63,17 +65,23 @@ def verified_components(
     if large.isEmpty():
         return labels
     unsettled = neighbours.join(large, "hub").union(large.select("hub", "hub"))
-    later_tiles = _outsiders_against_all(unsettled.join(about, "set_no"), labels)
-    merged = _labels(_links(later_tiles, sets, similarity))
-    relabelled = labels.join(merged.toDF("label", "new_label"), "label", "left").select(
-        "set_no", F.coalesce("new_label", "label").alias("label")
-    )
-    return relabelled.union(merged).distinct()
-
-
-def _outsiders_against_all(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Tiles for the rest. Neighbourhoods whose hubs are connected by now count as one."""
-    members = store_step(
+    columns_met = 0
+    while True:
+        regrouped = store_step(_by_component_of_hub(unsettled.join(about, "set_no"), labels))
+        grid = store_step(_grid(regrouped))
+        widest = grid.agg(F.max("columns")).first()[0]
+        if widest is None:
+            return labels
+        columns_met = max(columns_met, 1) * GROWTH_PER_PASS
+        links = _links(_outsiders_against(regrouped, grid, columns_met), sets, similarity)
+        labels = store_step(_merged(labels, _labels(links)))
+        if columns_met >= widest:
+            return labels
+
+
+def _by_component_of_hub(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members with their labels. Neighbourhoods whose hubs are connected count as one."""
+    return (
         members.join(labels, "set_no", "left")
         .join(labels.toDF("hub", "hub_label"), "hub", "left")
         .select(
@@ -84,18 +92,33 @@ def _outsiders_against_all(members: DataFrame, labels: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    is_outside = F.col("label") != F.col("hub")
-    grid = _tiles_needed(members.where(is_outside), SETS_PER_LATER_TILE, "rows").join(
-        _tiles_needed(members, SETS_PER_LATER_TILE, "columns"), "hub"
-    )
+
+
+def _grid(members: DataFrame) -> DataFrame:
+    """Into how many ``rows`` each hub's outsiders are cut, and into how many ``columns`` all."""
+    rows = _tiles_needed(members.where("label <> hub"), SETS_PER_LATER_TILE, "rows")
+    return rows.join(_tiles_needed(members, SETS_PER_LATER_TILE, "columns"), "hub")
+
+
+def _outsiders_against(members: DataFrame, grid: DataFrame, n_columns: int) -> DataFrame:
+    """The tiles of all rows in the first columns."""
     placed = members.drop("size").join(grid, "hub")
-    outsiders = placed.where(is_outside).withColumns({"row": _one("rows"), "is_open": F.lit(True)})
-    everyone = placed.withColumns({"column": _one("columns"), "is_open": F.lit(False)})
+    columns = F.least("columns", F.lit(n_columns))
+    outsiders = placed.where("label <> hub").withColumns(
+        {"row": _one("rows"), "columns": columns, "is_open": F.lit(True)}
+    )
+    met = placed.withColumns({"column": _one("columns"), "is_open": F.lit(False)})
     return outsiders.withColumn("column", _every("columns")).unionByName(
-        everyone.withColumn("row", _every("rows"))
+        met.where(F.col("column") < n_columns).withColumn("row", _every("rows"))
     )
 
 
+def _merged(labels: DataFrame, labels_of_labels: DataFrame) -> DataFrame:
+    renamed = labels.join(labels_of_labels.toDF("label", "new_label"), "label", "left")
+    relabelled = renamed.select("set_no", F.coalesce("new_label", "label").alias("label"))
+    return relabelled.union(labels_of_labels).distinct()
+
+
 def _tiles_needed(members: DataFrame, sets_per_tile: int, name: str) -> DataFrame:
     load = F.greatest(F.count("*") / sets_per_tile, F.sum("size") / SHINGLES_PER_TILE)
     return members.groupBy("hub").agg(F.least(F.ceil(load), F.count("*")).alias(name))

@@ -12,6 +12,7 @@ from permitloom.llm.jaccard import (
     Similarity,
     cluster_near_duplicates,
     drop_near_duplicates,
+    frequencies,
     verification,
 )
 from permitloom.llm.jaccard.segments import SetBlock
@@ -104,7 +105,9 @@ def test_drifting_copies(spark, similarity):
 
 def test_groups_far_larger_than_a_tile_lose_no_link(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(verification, "SETS_PER_FIRST_TILE", 2)
-    monkeypatch.setattr(verification, "SETS_PER_LATER_TILE", 25)
+    monkeypatch.setattr(verification, "SETS_PER_LATER_TILE", 8)
+    monkeypatch.setattr(frequencies, "_SHINGLES_PER_BUCKET", 100)
+    monkeypatch.setattr(frequencies, "_CROWD", 3)
     random, original = Random(2), words(80, seed=2)
     edited = [[w if random.random() < 0.97 else f"x{n % 40}" for w in original] for n in range(250)]
     texts = [*map(" ".join, edited), *drifting_copies(3, 200), *["one of many copies"] * 150]
