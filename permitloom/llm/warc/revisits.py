@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from permitloom.llm.tables import store_step
 from permitloom.llm.warc.urls import canonical_url
 from permitloom.operators.skew import lookup_join
-from permitloom.sources.sizes import is_small
 
 # The headers that a 304 answer may update. None describes the stored bytes or the connection.
 UPDATABLE_HEADERS = (
@@ -60,7 +59,7 @@ def resolve_revisits(
             F.when(is_revisit, answer).alias("new"),
         )
     )
-    timeline = store_step(_latest_earlier_original(visits))
+    timeline = _latest_earlier_original(visits)
     revisits = store_step(
         visits.where(F.col("new").isNotNull())
         .drop("original")
@@ -70,11 +69,9 @@ def resolve_revisits(
     stored = records.where(is_full).select(
         capture["key"].alias("key"), F.struct("payload_digest", "headers", "payload").alias("old")
     )
-    if is_small(timeline):
-        stored = stored.join(F.broadcast(timeline.select("original.key")), "key", "left_semi")
-    joined = lookup_join(
-        revisits, stored.dropDuplicates(["key"]), ["key"], row_id=["new.record_id"]
-    )
+    if not visits.groupBy("original.key").count().where("key is not null and count > 1").isEmpty():
+        stored = stored.dropDuplicates(["key"])
+    joined = lookup_join(revisits, stored, ["key"], row_id=["new.record_id"])
 
     is_resolved = F.col("outcome") == "resolved"
     merged = _merged_headers(F.col("old.headers"), F.col("new.headers"), updatable_headers)
