@@ -55,8 +55,8 @@ def top_k_inner_products(
 
     Cells are gathered into groups of about ``queries_per_tile`` queries, and a group gets only the
     data that its bounds cannot rule out. A crowded cell and a group's data are cut up by hash, so
-    a task holds one tile whatever the skew. The driver sees the pivots and ``k + 1`` distances for
-    each. Vectors without any clusters rule nothing out, and then every group meets all the data.
+    a task holds one tile whatever the skew. Only the pivots and ``k + 1`` distances for each are
+    collected. Vectors without clusters rule nothing out, and then every group meets all the data.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
