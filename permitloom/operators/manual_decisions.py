@@ -1,7 +1,7 @@
 """Owners chosen by hand for permits that the territory map left unmatched.
 
-A stored entry has what the map last said about a permit, as ``automatic``, and the reviewers'
-latest ``decision``. Either may come first, and neither ever displaces the other.
+A stored entry has what the map last said about a permit, as ``automatic``, and the latest
+manual ``decision``. Either may come first, and neither ever displaces the other.
 """
 
 from pyspark.sql import DataFrame

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from permitloom.operators.assignment import assigned_permits
 from permitloom.operators.batches import BATCH_SIZE, with_batch_position
-from permitloom.operators.skew import broadcast_if_small, spread_if_small
+from permitloom.operators.skew import broadcast_if_small, in_range_of, spread_if_small
 from permitloom.operators.territories import area_lookup
 from permitloom.operators.territory_changes import edited_lookup
 from permitloom.operators.uploads import upload_facts, with_verdict
@@ -53,3 +53,12 @@ def with_their_cells(chosen: DataFrame, inputs: Inputs) -> DataFrame:
     """
     others = inputs.read("permits").drop(*chosen.drop("record_id").columns)
     return others.join(broadcast_if_small(materialize(chosen)), "record_id")
+
+
+def not_yet_in(rows: DataFrame, done: DataFrame, key: str) -> DataFrame:
+    """The rows whose key an earlier run has not dealt with.
+
+    Only the keys are compared, so the other columns of all the old rows are never shuffled.
+    """
+    new = materialize(rows.select(key).join(done, key, "left_anti"))
+    return in_range_of(rows, new, key).join(broadcast_if_small(new), key, "left_semi")

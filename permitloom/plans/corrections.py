@@ -46,9 +46,9 @@ def correction_export(
     batch_size: int = BATCH_SIZE,
     run_stamp: str = DEFAULT_RUN_STAMP,
 ) -> DataFrame:
-    """Export, once each, the unmatched permits that a map edit or a reviewer has given an owner.
+    """Export, once each, the unmatched permits that got an owner by a map edit or by hand.
 
-    The edited map goes before a reviewer. Records are packed across uploads into batches that are
+    The edited map goes before a manual choice. Records are packed across uploads into batches,
     numbered on from the last run's. A permit for which the CRM already has a lead gets no second
     one. ``crm_delivery`` on the same output folder sends the bodies (see ``CorrectionTables``).
     Returns all permits exported so far.

@@ -14,6 +14,7 @@ from permitloom.operators.pushes import BATCH_KEY, batch_outcomes, push_totals
 from permitloom.operators.skew import latest_per_key
 from permitloom.operators.uploads import valid_uploads
 from permitloom.plans.call_logs import Bookmark, CallLog
+from permitloom.plans.common import not_yet_in
 from permitloom.plans.corrections import CorrectionTables
 from permitloom.plans.posted_leads import REQUEST_BATCHES_SCHEMA
 from permitloom.plans.resumable import ResumableExport
@@ -100,7 +101,7 @@ def lead_request_delivery(
         committed_by=checked.name,
     )
     if checked.exists():
-        requests = requests.join(checked.read(), "request_id", "left_anti")
+        requests = not_yet_in(requests, checked.read(), "request_id")
     with cached(lead_requests.check_requests(requests)) as new:
         batches.append(lead_requests.request_batches(new, batch_size))
         checked.append(new.drop("body", "leads"))

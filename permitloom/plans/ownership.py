@@ -5,12 +5,7 @@ from pyspark.sql import functions as F
 
 from permitloom.operators import assignment, manual_decisions
 from permitloom.operators.segments import eligible_permits
-from permitloom.plans.common import (
-    permits_and_lookup,
-    read_edited_lookup,
-    read_lookup,
-    with_their_cells,
-)
+from permitloom.plans.common import not_yet_in, permits_and_lookup, read_edited_lookup, read_lookup
 from permitloom.sources.inputs import Inputs
 from permitloom.sources.outputs import Outputs
 from permitloom.sources.schemas import REQUIRED_COLUMNS
@@ -80,8 +75,8 @@ def reprocess_unmatched(
     inputs = Inputs(spark, input_dir)
     stored = StoredAssignments(Outputs(spark, output_dir))
     if stored.table.exists():
-        eligible = eligible_permits(inputs.read("permits")).select("record_id")
-        arrived = with_their_cells(eligible.join(stored.table.read(), "record_id", "anti"), inputs)
+        eligible = eligible_permits(inputs.read("permits"))
+        arrived = not_yet_in(eligible, stored.table.read(), "record_id")
         stored.add(assignment.assign_owners(arrived, read_lookup(inputs)))
     else:
         stored.start(_assignments(inputs))

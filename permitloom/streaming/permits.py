@@ -11,7 +11,7 @@ from permitloom.operators.batches import BATCH_SIZE
 from permitloom.operators.crm_shapes import DEFAULT_RUN_STAMP
 from permitloom.operators.routing import having_disposition, route_permits
 from permitloom.operators.skew import in_range_of, latest_per_key
-from permitloom.plans.common import read_lookup, read_upload_facts, with_their_cells
+from permitloom.plans.common import not_yet_in, read_lookup, read_upload_facts
 from permitloom.plans.exports import PayloadTables
 from permitloom.sources import files
 from permitloom.sources.inputs import Inputs
@@ -97,8 +97,7 @@ def stream_permit_import(
 
     permits = Inputs(spark, input_dir).read("permits")
     if staged.exists():
-        missing = permits.select("record_id").join(land_and_import(), "record_id", "left_anti")
-        permits = with_their_cells(missing, Inputs(spark, input_dir))
+        permits = not_yet_in(permits, land_and_import(), "record_id")
     staged.replace(permits.withColumn("delivery", F.pmod(F.xxhash64("upload_id"), deliveries)))
     return land_and_import()
 
