@@ -10,7 +10,7 @@ from permitloom.llm.knn_join import quantize, top_k_inner_products
 from permitloom.llm.language_id import fit_language_model, identify_language
 from permitloom.llm.pii import replace_personal_data, session_key
 from permitloom.llm.sharding import Shard, ShardTree, assign_shards
-from permitloom.llm.tables import on_all_cores, read_table
+from permitloom.llm.tables import on_all_cores, read_table, use_small_batches
 from permitloom.llm.token_counts import count_tokens
 from permitloom.llm.toxicity import fit_character_model, fit_toxicity_model, score_toxicity
 from permitloom.llm.warc import parse_records, read_warc, resolve_revisits
@@ -139,6 +139,7 @@ def nearest_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    use_small_batches(spark)
     return on_all_cores(read_table(spark, input_dir, "documents").select("doc_id", "text"))
 
 

@@ -8,7 +8,10 @@ from permitloom.sources.sizes import input_bytes
 
 # Parquet's usual row group, which a single task has to read.
 ROW_GROUP_BYTES = 128 * MIB
+# Just under the largest block that an operator works on.
+ARROW_BATCH_BYTES = 7 * MIB
 
+_ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -17,6 +20,15 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(input_dir).rstrip('/')}/{name}.parquet")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python in small batches, unless it sets a limit itself.
+
+    The buffers of Spark's far larger default batches stay with an executor, outside its heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_LIMIT, None) is None:
+        spark.conf.set(_ARROW_BATCH_LIMIT, ARROW_BATCH_BYTES)
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a few small files, which would leave most cores idle; more is never shuffled."""
     size = input_bytes(rows)
