@@ -13,7 +13,7 @@ from permitloom.llm.decontamination import find_contamination
 from permitloom.llm.jaccard import drop_near_duplicates
 from permitloom.llm.language_id import fit_language_model, has_letter, identify_language
 from permitloom.llm.pii import replace_personal_data, session_key
-from permitloom.llm.tables import on_all_cores, read_table
+from permitloom.llm.tables import on_all_cores, read_table, use_small_batches
 from permitloom.sources.outputs import Outputs
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -26,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     It goes if its text is null, has no letter or resembles none of those languages. Repeated rows
     share their fate. If no document has a label, all that have a letter stay as they are.
     """
-    docs = docs.select(DOCUMENT_COLUMNS)
+    docs = _documents(docs)
     model = fit_language_model(docs)
     if not model.languages:
         return docs.where(has_letter(F.col("text")))
@@ -43,7 +43,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and blank texts resemble nothing, and stay.
     """
-    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
+    return drop_near_duplicates(_documents(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,13 +52,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Null and empty texts stay.
     """
     benchmark = read_table(spark, sf_dir, "benchmark")
-    found = find_contamination(docs.select(DOCUMENT_COLUMNS), benchmark)
+    found = find_contamination(_documents(docs), benchmark)
     return found.where(~F.col("contaminated")).select(DOCUMENT_COLUMNS)
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data, and count ``n_chars`` anew where there was any. Every row stays."""
-    replaced = replace_personal_data(docs.select(DOCUMENT_COLUMNS), session_key(spark))
+    replaced = replace_personal_data(_documents(docs), session_key(spark))
     n_chars = F.when(F.size("surrogates") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return replaced.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
 
@@ -69,7 +69,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text counts as empty.
     """
     vocabulary = bpe.Vocabulary.load()
-    return bpe.round_trip(docs.select(DOCUMENT_COLUMNS), vocabulary).select(
+    return bpe.round_trip(_documents(docs), vocabulary).select(
         "doc_id",
         "lang",
         "source",
@@ -99,3 +99,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = outputs.write(name, stage(spark, on_all_cores(docs), sf_dir))
     return docs
+
+
+def _documents(docs: DataFrame) -> DataFrame:
+    use_small_batches(docs.sparkSession)
+    return docs.select(DOCUMENT_COLUMNS)
