@@ -27,13 +27,8 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
             raise ValueError("A shingle needs a word, and the percentage must be from 1 to 100")
 
-    def links(self, one: set, other: set) -> bool:
-        """Whether two sets that are not empty reach the threshold."""
-        common = len(one & other)
-        return 100 * common >= self.percent * (len(one) + len(other) - common)
-
     def max_difference(self, size, other_size):
-        """How many shingles can be in only one of two linked sets of these sizes."""
+        """Sets of these sizes link exactly if at most so many shingles are in only one."""
         return (100 - self.percent) * (size + other_size) // (100 + self.percent)
 
     def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:

@@ -48,7 +48,7 @@ def verified_components(
 
     A neighbourhood that fits a tile is settled at once. A larger one is dealt out over tiles, each
     with a copy of the hub, which connects most of it in linear time. The sets that are then still
-    outside the hub's component meet a growing share of the others, pass by pass, so that only
+    outside its main component meet a growing share of the others, pass by pass, so that only
     those that link with hardly any are ever compared with all.
     """
     about = sets.select("set_no", "size")
@@ -67,7 +67,7 @@ def verified_components(
     unsettled = neighbours.join(large, "hub").union(large.select("hub", "hub"))
     columns_met = 0
     while True:
-        regrouped = store_step(_by_component_of_hub(unsettled.join(about, "set_no"), labels))
+        regrouped = store_step(_by_main_component(unsettled.join(about, "set_no"), labels))
         grid = store_step(_grid(regrouped))
         widest = grid.agg(F.max("columns")).first()[0]
         if widest is None:
@@ -79,19 +79,15 @@ def verified_components(
             return labels
 
 
-def _by_component_of_hub(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members with their labels. Neighbourhoods whose hubs are connected count as one."""
-    return (
-        members.join(labels, "set_no", "left")
-        .join(labels.toDF("hub", "hub_label"), "hub", "left")
-        .select(
-            F.coalesce("hub_label", "hub").alias("hub"),
-            F.coalesce("label", "set_no").alias("label"),
-            "set_no",
-            "size",
-        )
-        .distinct()
+def _by_main_component(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members with their labels. The label that most of them have takes the hub's place."""
+    labelled = members.join(labels, "set_no", "left").withColumn(
+        "label", F.coalesce("label", "set_no")
     )
+    sizes = labelled.groupBy("hub", "label").count()
+    main = sizes.groupBy("hub").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
+    regrouped = labelled.join(main, "hub").selectExpr("main AS hub", "label", "set_no", "size")
+    return regrouped.distinct()
 
 
 def _grid(members: DataFrame) -> DataFrame:
@@ -160,18 +156,28 @@ def _links(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
 
 
 def _spanning_links(members: list[_Member], similarity: Similarity) -> Iterator[tuple[int, int]]:
-    """Compare each open member with those after it, and give the links that join two labels."""
-    shingles = cache(lambda place: similarity.shingles(members[place].text))
+    """Compare each open member with those after it, and give the links that join two labels.
+
+    Each set is kept as its difference from the smallest. Two sets differ just where these
+    differences do, and among near copies they are far smaller than the sets.
+    """
+    base = similarity.shingles(min(members, key=lambda member: member.size).text)
+    changes = cache(lambda place: base ^ similarity.shingles(members[place].text))
+
+    def difference(place: int, other_place: int) -> int:
+        ours, theirs = changes(place), changes(other_place)
+        return len(ours) + len(theirs) - 2 * len(ours & theirs)
+
     connected = {member.label: {member.label} for member in members}
     for place, one in enumerate(members):
         if not one.is_open:
             return
-        for other_place, other in enumerate(members[place + 1 :], place + 1):
+        for later, other in enumerate(members[place + 1 :], place + 1):
             if (
                 other.size <= one.reach
                 and one.size <= other.reach
                 and other.label not in connected[one.label]
-                and similarity.links(shingles(place), shingles(other_place))
+                and difference(place, later) <= similarity.max_difference(one.size, other.size)
             ):
                 smaller, larger = sorted((connected[one.label], connected[other.label]), key=len)
                 larger |= smaller
