@@ -58,7 +58,8 @@ def fit_toxicity_model(
     At most ``max_examples`` ids are used, chosen by hash, and ``max_terms`` terms. That bounds the
     broadcast of the labels and the counts from which the regression is solved. Rows with a null
     id, label or text are left out. An id counts once, as toxic if any of its labels says so, and
-    with the greatest of its texts. Without examples, every text scores below one half.
+    with the greatest of its texts. Copies of a text count once, as toxic if half of them are.
+    Without examples, every text scores below one half.
     """
     chosen = materialize(
         labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("toxic"))
@@ -69,8 +70,14 @@ def fit_toxicity_model(
         .limit(max_examples)
     )
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"))
-    sample = texts.dropna().join(F.broadcast(chosen), "id")
-    sample = sample.groupBy("id", "toxic").agg(F.max("text").alias("text"))
+    sample = (
+        texts.dropna()
+        .join(F.broadcast(chosen), "id")
+        .groupBy("id", "toxic")
+        .agg(F.max("text").alias("text"))
+        .groupBy("text")
+        .agg(F.min("id").alias("id"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
+    )
     examples = materialize(restore_texts(sample, characters).select("id", "toxic", "restored"))
     terms = _telling_terms(examples, max_terms)
     features = in_blocks(lambda block: _features(block, terms), _FEATURES, F.col("restored"))

@@ -97,6 +97,12 @@ def test_empty_and_long_texts(spark, model):
     assert [predicted for _, _, predicted in rows] == [0, 0, 0, 0, 1]
 
 
+def test_many_copies_of_one_text_teach_no_more_than_one(spark):
+    docs = documents(spark, ["hello idiot"] * 100 + [f"friend {n}" for n in range(100)])
+    labels = docs.selectExpr("doc_id", "int(doc_id < 100) AS toxic")
+    assert len(fit_toxicity_model(docs, labels, fit_character_model(docs)).terms) == 0
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     docs = documents(spark, ["hello"] * len(labels))
