@@ -68,12 +68,14 @@ _OPTION_KINDS = {
 
 
 def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
-    """By name, every function of the job modules that starts with a session and an input folder."""
+    """By name, the modules' public functions that start with a session and an input folder."""
     return {
         name: function
         for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
     }
 
