@@ -8,6 +8,8 @@ from permitloom.operators.batches import BATCH_SIZE, with_batch_position
 from permitloom.operators.segments import with_segment
 from permitloom.operators.skew import lookup_join
 from permitloom.operators.territories import match_areas
+from permitloom.sources.outputs import materialize
+from permitloom.sources.sizes import is_small
 
 
 def route_permits(
@@ -30,13 +32,14 @@ def route_permits(
     assigned = with_segment(assigned).withColumns(
         {"disposition": F.lit("assigned"), "sales_person": F.col("owner")}
     )
-    set_aside_as = F.when(~F.col("eligible"), "ineligible").when(F.isnull("territory"), "unmatched")
-    rejected = F.when(F.isnull("upload_valid"), "rejected") if keep_rejected else F.lit(None)
-    looked_up = match_areas(with_segment(permits), lookup)
-    how = "left" if keep_rejected else "inner"
+    set_aside_as = (
+        F.when(~F.col("upload_valid"), "rejected" if keep_rejected else None)
+        .when(~F.col("eligible"), "ineligible")
+        .when(F.isnull("territory"), "unmatched")
+    )
     others = (
-        lookup_join(looked_up, valid, ["upload_id"], row_id=["record_id"], how=how, probed=permits)
-        .withColumn("disposition", F.coalesce(rejected, set_aside_as))
+        match_areas(with_segment(_with_validity(permits, valid)), lookup)
+        .withColumn("disposition", set_aside_as)
         .where(F.isnotnull("disposition"))
         .drop("territory")
     )
@@ -47,3 +50,14 @@ def route_permits(
 def having_disposition(routed: DataFrame, *dispositions: str) -> DataFrame:
     """The routed permits with one of the dispositions."""
     return routed.where(F.col("disposition").isin(*dispositions))
+
+
+def _with_validity(permits: DataFrame, valid_uploads: DataFrame) -> DataFrame:
+    """Add ``upload_valid``. Where valid uploads are too many to broadcast, the rest may not be."""
+    if is_small(valid_uploads):
+        marks, unmarked = valid_uploads.select("upload_id", "upload_valid"), False
+    else:
+        rejected = permits.select("upload_id").distinct().join(valid_uploads, "upload_id", "anti")
+        marks, unmarked = materialize(rejected.withColumn("upload_valid", F.lit(False))), True
+    marked = lookup_join(permits, marks, ["upload_id"], row_id=["record_id"])
+    return marked.fillna(unmarked, "upload_valid")
