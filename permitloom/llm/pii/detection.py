@@ -1,7 +1,7 @@
 """Finding mentions of personal data in a text, and saying which of them mean the same thing."""
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ _SECRETS = [
     rf"{_SECRET_PREFIX}(?P<{SECRET}>(?=[a-z_-]{{0,99}}+[0-9A-Z])[\w-]{{16,}}(?:\.[\w-]{{8,}})*)",
     rf"{_KEY_BLOCK}\s++(?P<{SECRET}>[\w+/=\s]++)-----END",
 ]
+# A domain name has at most 127 labels.
+_EMAIL = r"[\w.+%-]++@(?:[\w-]++\.){1,126}\p{L}{2,}"
 _IBAN = r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9][A-Z0-9]{0,2})?\b"
 _HEX = "[0-9a-fA-F]{1,4}"
 _IPV6 = rf"{_HEX}(?::{_HEX}){{7}}|[0-9a-fA-F]{{4}}(?::{_HEX}){{0,5}}:(?::{_HEX}){{1,6}}"
@@ -44,21 +46,21 @@ _NUMBERS = rf"""(?x) (?=[0-9(+]) (?<!\w) (?<![0-9][.-]) (?:
 _RULES = [
     (f"{_SECRET_LABEL}|{_SECRET_PREFIX}|{_KEY_BLOCK}", regex.compile("|".join(_SECRETS))),
     (f"{_IBAN}|{_IPV6}", regex.compile(rf"(?P<{IBAN}>{_IBAN})|\b(?P<{IPV6_ADDRESS}>{_IPV6})\b")),
-    ("@", regex.compile(rf"(?<![\w.+%-])(?P<{EMAIL}>[\w.+%-]++@(?:[\w-]++\.)+\p{{L}}{{2,}})")),
+    ("@", regex.compile(rf"(?<![\w.+%-])(?P<{EMAIL}>{_EMAIL})")),
     (r"[0-9](?:[ .()-]{0,2}[0-9]){3}", regex.compile(_NUMBERS)),
 ]
 
 _TITLE = "|".join(title.capitalize() for title in GENDER_OF_TITLE)
 _NAME_TEST = rf"(?:\p{{Lu}}\p{{Ll}}+|(?:{_TITLE})\.) \p{{Lu}}"
-_NAME_WORD = regex.compile(r"\b(?:\p{Lu}['’])?(?:\p{Lu}[\p{Ll}\p{M}]++-?)++(?<!-)\b")
+_NAME_PART = r"(?:\p{Lu}[\p{Ll}\p{M}]++)++\b"
+_NAME_WORD = regex.compile(rf"\b(?:\p{{Lu}}['’])?{_NAME_PART}(?:-{_NAME_PART})*+")
 _NAME_GAP = regex.compile(r" (?:\p{Lu}\. )?")
 _TITLE_GAP = regex.compile(r"\.? (?:\p{Lu}\. )?")
 _CAPITALISED = regex.compile(rf"{_NAME_WORD.pattern}|\b\p{{Lu}}{{3,}}\b")
 _FAMILY_ENDING = regex.compile(f"(?<=...)(?:{'|'.join(FAMILY_ENDINGS)})$", regex.IGNORECASE)
 
 
-@dataclass(frozen=True, order=True)
-class Mention:
+class Mention(NamedTuple):
     """Characters that name an entity. All spellings of one entity have the same ``identity``."""
 
     start: int

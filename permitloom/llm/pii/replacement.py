@@ -7,7 +7,6 @@ distinct entities, and just the few that needed another attempt are joined back
 
 import warnings
 from collections.abc import Mapping
-from dataclasses import astuple
 from functools import partial
 from itertools import count
 
@@ -21,7 +20,7 @@ from permitloom.llm.pii.names import GENDER_OF_GIVEN_NAME
 from permitloom.llm.pii.surrogates import draw_surrogate, written_like
 from permitloom.llm.tables import store_step
 from permitloom.llm.texts import valid_texts
-from permitloom.operators.skew import broadcast_if_small
+from permitloom.operators.skew import lookup_join
 
 # Spark hides a setting with "secret" in its name from its logs.
 KEY_SETTING = "spark.permitloom.surrogateSecret"
@@ -44,6 +43,7 @@ def replace_personal_data(
     docs: DataFrame,
     key: bytes,
     *,
+    doc_id: str = "doc_id",
     text: str = "text",
     given_names: Mapping[str, str] = GENDER_OF_GIVEN_NAME,
 ) -> DataFrame:
@@ -59,35 +59,37 @@ def replace_personal_data(
     one that sorts first keeps it.
 
     A text without entities stays exactly as it is, null and empty ones too. Long texts are
-    rewritten whole, and repeated texts alike. The entities are stored in the checkpoint folder on
-    the way, so it needs the same protection as the input.
+    rewritten whole, and repeated texts alike; ``doc_id`` only spreads a large group of copies over
+    several tasks. The entities are stored in the checkpoint folder on the way, so it needs the
+    same protection as the input.
     """
     if not key:
         raise ValueError("The key must not be empty")
     content = F.col(text).cast("string")
-    text_hash, attempts, new = (unused_name(docs, name) for name in ("hash", "attempts", "new"))
+    text_hash, new = F.xxhash64(content).alias("text_hash"), unused_name(docs, "new")
     entity_type = "array<struct<kind:string, identity:string>>"
     entities = in_blocks(partial(_entities, given_names), entity_type, content, 4 * MIB)
     mentions = store_step(
-        docs.select(F.xxhash64(content).alias(text_hash), entities.alias("entities"))
-        .select(text_hash, F.inline("entities"))
+        docs.select(text_hash, entities.alias("entities"))
+        .select("text_hash", F.inline("entities"))
         .distinct()
     )
+    later = _later_attempts(mentions, key)
     per_text = store_step(
-        mentions.join(_later_attempts(mentions, key), ["kind", "identity"])
-        .groupBy(text_hash)
-        .agg(F.collect_list(F.struct("kind", "identity", "attempt")).alias(attempts))
+        lookup_join(mentions, later, ["kind", "identity"], row_id=["text_hash"], how="inner")
+        .groupBy("text_hash")
+        .agg(F.collect_list(F.struct("kind", "identity", "attempt")).alias("attempts"))
     )
-    arguments = F.struct(content.alias("text"), F.col(attempts).alias("attempts"))
+    packed = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), text_hash)
+    arguments = F.struct(F.col(f"row.{text}").cast("string").alias("text"), "attempts")
     rewrite = in_blocks(partial(_rewrite, key, given_names), _REWRITTEN, arguments, 4 * MIB)
     rewritten = (
-        docs.withColumn(text_hash, F.xxhash64(content))
-        .join(broadcast_if_small(per_text), text_hash, "left")
-        .withColumn(new, rewrite)
+        lookup_join(packed, per_text, ["text_hash"], row_id=["id"])
+        .select("row.*", rewrite.alias(new))
         .withColumn(text, F.coalesce(F.col(new).text, content))
     )
     spans = F.struct(F.col(new).spans.alias("surrogates"))
-    return with_fields(rewritten, spans).drop(text_hash, attempts, new)
+    return with_fields(rewritten, spans).drop(new)
 
 
 def _later_attempts(mentions: DataFrame, key: bytes) -> DataFrame:
@@ -116,7 +118,7 @@ def _later_attempts(mentions: DataFrame, key: bytes) -> DataFrame:
         waiting = store_step(waiting.join(winners, ["kind", "identity"], "left_anti"))
         if waiting.isEmpty():
             break
-    return later
+    return store_step(later)
 
 
 def _entities(given_names: Mapping[str, str], texts: pa.Array) -> pa.Array:
@@ -139,10 +141,11 @@ def _rewrite(key: bytes, given_names: Mapping[str, str], rows: pa.Array) -> pa.A
 def _rewrite_text(
     key: bytes, text: str, mentions: list[Mention], attempts: dict[tuple[str, str], int]
 ) -> tuple[str, list[tuple[str, int, int]]]:
+    entities = {(mention.kind, mention.identity) for mention in mentions}
+    surrogates = {one: draw_surrogate(key, *one, attempts.get(one, 0)) for one in entities}
     pieces, spans, copied, growth = [], [], 0, 0
-    for start, end, kind, identity in map(astuple, mentions):
-        surrogate = draw_surrogate(key, kind, identity, attempts.get((kind, identity), 0))
-        written = written_like(text[start:end], kind, surrogate)
+    for start, end, kind, identity in mentions:
+        written = written_like(text[start:end], kind, surrogates[kind, identity])
         pieces += [text[copied:start], written]
         spans.append((kind, start + growth, start + growth + len(written)))
         copied, growth = end, growth + len(written) - (end - start)

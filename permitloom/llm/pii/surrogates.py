@@ -3,6 +3,7 @@
 import hmac
 import string
 import unicodedata
+from functools import cache
 from itertools import chain, repeat
 from random import Random
 
@@ -92,12 +93,18 @@ def _scrambled(random: Random, text: str) -> str:
     def alike(character: str) -> str:
         if character.isascii() or not character.isalnum():
             return next((members for members in classes if character in members), character)
-        page = map(chr, range(ord(character) & ~0x7F, (ord(character) | 0x7F) + 1))
-        return "".join(other for other in page if _style(other) == _style(character))
+        return _alphabet(ord(character) & ~0x7F, _style(character))
 
     return "".join(random.choice(alike(character)) for character in text)
 
 
+@cache
+def _alphabet(page_start: int, style: tuple[str, str]) -> str:
+    """The characters of one script and case among 128 consecutive code points."""
+    page = map(chr, range(page_start, page_start + 0x80))
+    return "".join(character for character in page if _style(character) == style)
+
+
 def _script(character: str) -> str:
     return unicodedata.name(character, "").partition(" ")[0]
 
