@@ -53,14 +53,17 @@ def fit_character_model(
             yield pa.record_batch(words.to_strings().value_counts().flatten(), ["word", "n"])
 
     spelt = F.concat(F.lit(WORD_EDGE), "word", F.lit(WORD_EDGE))
+    # One pass over the word. A substring at each place would take quadratic time on a long one.
+    windows = F.regexp_extract_all(spelt, F.lit(f"(?=(.{{1,{ORDER}}}))."), 1)
     grams = (
         docs.select(F.col(text).cast("string"))
         .mapInArrow(count_words, "word string, n bigint")
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
-        .withColumn("last", F.explode(F.sequence(F.lit(2), F.length(spelt))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least("last", F.lit(ORDER)))))
-        .groupBy(F.substr(spelt, F.col("last") - F.col("length") + 1, "length").alias("gram"))
+        .select("n", F.posexplode(windows).alias("place", "window"))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("window"))))
+        .where(F.col("place") + F.col("length") > len(WORD_EDGE))
+        .groupBy(F.left("window", "length").alias("gram"))
         .agg(F.sum("n").alias("n"))
         .orderBy(F.desc("n"), F.length("gram"), "gram")
         .limit(max_grams)

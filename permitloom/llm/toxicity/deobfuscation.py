@@ -53,6 +53,7 @@ _SEPARATOR_COST = 1.0
 _LITERAL_COST = 3.0
 
 _MAX_REMEMBERED = 200_000
+_LONGEST_REMEMBERED = 64
 _PLAIN_START = re.compile(r"(?:([^\W\d_])(?!\1))*+")
 _BETWEEN_LONE_CHARACTERS = re.compile(r"([ .*_-])(?=.\1|.$)")
 _LETTER, _SIGN, _SEPARATOR, _SPACE = 1, 2, 4, 8
@@ -65,7 +66,7 @@ def restore_texts(docs: DataFrame, model: CharacterModel, *, text: str = "text")
 
 
 class Restorer:
-    """Decodes suspicious stretches, and remembers a bounded number of them."""
+    """Decodes suspicious stretches, and remembers a bounded number of the short ones."""
 
     def __init__(self, model: CharacterModel):
         self.model = model
@@ -88,6 +89,8 @@ class Restorer:
         """The likeliest reading. Letters before the first doubt only set the starting state."""
         plain = _PLAIN_START.match(stretch)[0]
         rest = (WORD_EDGE + plain)[1 - ORDER :], stretch[len(plain) :]
+        if len(stretch) > _LONGEST_REMEMBERED:
+            return plain + self._viterbi(*rest)
         if rest not in self.readings:
             if len(self.readings) + len(self.steps) > _MAX_REMEMBERED:
                 self.readings, self.steps = {}, {}

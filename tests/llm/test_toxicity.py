@@ -41,6 +41,18 @@ def test_the_character_model_counts_every_word(spark):
     assert counts == within_ab | {"b": 3, " ": 3, "b ": 3, " b": 1, " b ": 1, "": 8}
 
 
+def test_the_character_model_counts_a_huge_word_and_letters_of_four_bytes(spark):
+    counts = fit_character_model(documents(spark, ["ab" * 250_000, "𠀀𠀁"])).counts
+    assert [counts[gram] for gram in (" aba", "abab", "bab ")] == [1, 249_999, 1]
+    assert [counts[gram] for gram in (" 𠀀𠀁 ", "𠀁", "")] == [1, 1, 500_004]
+
+
+def test_a_long_stretch_is_restored_but_not_remembered(model):
+    restorer = Restorer(model.characters)
+    assert restorer.restore("st" + "u" * 5000 + "pid") == "stupid"
+    assert not restorer.readings
+
+
 def test_disguises_are_undone_and_the_rest_is_left(spark, model):
     readings = {
         "You 1d10t!": "you idiot!",
