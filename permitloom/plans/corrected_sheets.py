@@ -1,5 +1,7 @@
 """Importing sheets that are corrected and saved again under the same path."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from permitloom.plans.loading import SheetLoader
 from permitloom.sources.inputs import Inputs
 from permitloom.sources.landed_files import LandedFiles
 from permitloom.sources.outputs import Outputs, materialize, side_by_side
-from permitloom.sources.sheet_files import RECORD_IDS_PER_UPLOAD
+from permitloom.sources.schemas import AREA_HEADER
+from permitloom.sources.sheet_files import NULL_TOKENS, RECORD_IDS_PER_UPLOAD
 
 
 class VersionedImport:
@@ -30,11 +33,13 @@ class VersionedImport:
     of ``ResumableExport``, so ``crm_delivery`` sends these payloads and exports nothing again.
     """
 
-    def __init__(self, inputs: Inputs, outputs: Outputs, batch_size: int, run_stamp: str):
+    def __init__(
+        self, inputs: Inputs, outputs: Outputs, loader: SheetLoader, batch_size: int, run_stamp: str
+    ):
         self.inputs = inputs
         self.batch_size = batch_size
         self.run_stamp = run_stamp
-        self._loader = SheetLoader(outputs)
+        self._loader = loader
         self._finished = outputs.table("finished_uploads")
         together = {"committed_by": self._finished.name}
         self.rows = outputs.table("version_rows", partition_by=["disposition"], **together)
@@ -77,6 +82,9 @@ def corrected_sheet_import(
     output_dir: str | None = None,
     *,
     landing_dir: str | None = None,
+    sheet_name: str | None = None,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    area_header: str = AREA_HEADER,
     split_day: str = "2024-01-01",
     batch_size: int = BATCH_SIZE,
     run_stamp: str = DEFAULT_RUN_STAMP,
@@ -87,8 +95,9 @@ def corrected_sheet_import(
     runs: the saves before ``split_day``, then all. See ``VersionedImport`` for what is stored.
     Returns what became of each row of every version so far.
     """
-    inputs = Inputs(spark, input_dir)
-    versioned = VersionedImport(inputs, Outputs(spark, output_dir), batch_size, run_stamp)
+    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    loader = SheetLoader(outputs, sheet_name, null_tokens, area_header)
+    versioned = VersionedImport(inputs, outputs, loader, batch_size, run_stamp)
     if landing_dir:
         versioned.run(LandedFiles.of_folder(spark, landing_dir))
     else:

@@ -23,7 +23,7 @@ from permitloom.sources import sheet_files
 from permitloom.sources.inputs import Inputs
 from permitloom.sources.landed_files import LandedFiles
 from permitloom.sources.outputs import Outputs, materialize, side_by_side
-from permitloom.sources.schemas import EXTRA_CELLS, REQUIRED_COLUMNS
+from permitloom.sources.schemas import AREA_HEADER, EXTRA_CELLS, REQUIRED_COLUMNS
 
 ROWS_PER_WORKBOOK = 10_000
 
@@ -66,6 +66,7 @@ def sheet_file_import(
     landing_dir: str | None = None,
     sheet_name: str | None = None,
     null_tokens: Sequence[str] = sheet_files.NULL_TOKENS,
+    area_header: str = AREA_HEADER,
     batch_size: int = BATCH_SIZE,
     run_stamp: str = DEFAULT_RUN_STAMP,
 ) -> DataFrame:
@@ -80,7 +81,7 @@ def sheet_file_import(
     as_uploads = landed.rows.join(broadcast_if_small(ids), "file_id").withColumn(
         "file_id", F.col("upload_id")
     )
-    mapped = materialize(sheet_files.read_sheets(as_uploads, sheet_name, null_tokens))
+    mapped = materialize(sheet_files.read_sheets(as_uploads, sheet_name, null_tokens, area_header))
 
     verdicts = sheet_files.file_verdicts(mapped).withColumnRenamed("file_id", "upload_id")
     checked = verdicts.withColumnRenamed("file_name", "file_path")

@@ -11,7 +11,7 @@ from permitloom.sources import sheet_files
 from permitloom.sources.inputs import Inputs
 from permitloom.sources.landed_files import LandedFiles
 from permitloom.sources.outputs import Outputs, cached, side_by_side
-from permitloom.sources.schemas import SHEET_ROWS_SCHEMA
+from permitloom.sources.schemas import AREA_HEADER, SHEET_ROWS_SCHEMA
 from permitloom.sources.sheet_files import CSV, NULL_TOKENS, WORKBOOK
 
 
@@ -39,13 +39,14 @@ def workbook_ingest(
     *,
     sheet_name: str | None = None,
     null_tokens: Sequence[str] = NULL_TOKENS,
+    area_header: str = AREA_HEADER,
 ) -> DataFrame:
     """Load the named or first sheet of every landed workbook into one table.
 
     Stores ``workbook_rows``, and the unusable files with their reason in ``workbook_quarantine``.
     """
     workbooks = sheet_files.with_extension(Inputs(spark, input_dir).read("sheet_files"), WORKBOOK)
-    grid = sheet_files.workbook_grid(workbooks, sheet_name)
+    grid = sheet_files.workbook_grid(workbooks, sheet_name, area_header)
     return _store_sheets(grid, null_tokens, Outputs(spark, output_dir), "workbook")
 
 
@@ -55,13 +56,14 @@ def csv_sheet_ingest(
     output_dir: str | None = None,
     *,
     null_tokens: Sequence[str] = NULL_TOKENS,
+    area_header: str = AREA_HEADER,
 ) -> DataFrame:
     """Load every landed CSV export, each by its own header row, into one table.
 
     Stores ``csv_rows``, and the unusable files with their reason in ``csv_quarantine``.
     """
     exports = sheet_files.with_extension(Inputs(spark, input_dir).read("sheet_files"), CSV)
-    grid = sheet_files.csv_grid(exports)
+    grid = sheet_files.csv_grid(exports, area_header)
     return _store_sheets(grid, null_tokens, Outputs(spark, output_dir), "csv")
 
 
@@ -73,6 +75,7 @@ def load_sheet_files(
     landing_dir: str | None = None,
     sheet_name: str | None = None,
     null_tokens: Sequence[str] = NULL_TOKENS,
+    area_header: str = AREA_HEADER,
     probe_status: int | None = None,
 ) -> DataFrame:
     """Add the workbooks and CSV exports that are new or changed to ``uploads`` and ``permits``.
@@ -82,7 +85,7 @@ def load_sheet_files(
     ``probe_status``, the connection check is left to the job that sends. Returns the new uploads
     with their number of permits.
     """
-    loader = SheetLoader(Outputs(spark, output_dir), sheet_name, null_tokens)
+    loader = SheetLoader(Outputs(spark, output_dir), sheet_name, null_tokens, area_header)
     loader.load(LandedFiles.of(Inputs(spark, input_dir), landing_dir), probe_status)
     counts = loader.permits.read_last_step().groupBy("upload_id").agg(F.count("*").alias("permits"))
     return (

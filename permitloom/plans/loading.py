@@ -10,6 +10,7 @@ from permitloom.operators.skew import broadcast_if_small, lookup_join
 from permitloom.sources import sheet_files
 from permitloom.sources.landed_files import LandedFiles
 from permitloom.sources.outputs import Outputs, materialize, side_by_side
+from permitloom.sources.schemas import AREA_HEADER
 from permitloom.sources.sheet_files import NULL_TOKENS
 
 
@@ -26,9 +27,9 @@ class SheetLoader:
         outputs: Outputs,
         sheet_name: str | None = None,
         null_tokens: Sequence[str] = NULL_TOKENS,
+        area_header: str = AREA_HEADER,
     ):
-        self.sheet_name = sheet_name
-        self.null_tokens = null_tokens
+        self._read_options = sheet_name, null_tokens, area_header
         self.uploads = outputs.table("uploads")
         self.permits = outputs.table("permits", committed_by=self.uploads.name)
         self._seen = outputs.table("seen_files", committed_by=self.uploads.name)
@@ -47,7 +48,7 @@ class SheetLoader:
         to_read = arrived.join(broadcast_if_small(new), "file_id").select(
             F.col("upload_id").alias("file_id"), "file_name", "content"
         )
-        mapped = materialize(sheet_files.read_sheets(to_read, self.sheet_name, self.null_tokens))
+        mapped = materialize(sheet_files.read_sheets(to_read, *self._read_options))
         is_unreadable = F.col("outcome") == "unreadable"
         checks = sheet_files.file_verdicts(mapped).select(
             F.col("file_id").alias("upload_id"),

@@ -31,6 +31,7 @@ SHEET_HEADERS = {
     "sales_person": "Sales Person",
 }
 SHEET_COLUMNS = tuple(SHEET_HEADERS)
+AREA_HEADER = SHEET_HEADERS["area_name"]
 # Without these a sheet can be neither segmented nor assigned. They are checked in this order.
 REQUIRED_COLUMNS = ("dwelling_info", "nature", "area_name")
 REQUIRED_HEADERS = tuple(SHEET_HEADERS[column] for column in REQUIRED_COLUMNS)

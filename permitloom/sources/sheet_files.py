@@ -4,6 +4,10 @@ Both formats are first read into *grid rows*: ``file_id``, ``file_name``, ``row_
 ``cells``, with the file's ``outcome``, the ``places`` of the sheet columns among its cells, its
 other columns as ``extras`` and, if it cannot be read, its ``fault``. Every file, even an empty one,
 has a row 1 with its ``headers``.
+
+Areas are read from the column with the chosen ``area_header``, or from the usual one in a sheet
+without it. In a sheet without the usual one, ``headers`` lists the chosen column in its stead, so
+later jobs need not know the choice.
 """
 
 import operator
@@ -21,6 +25,7 @@ from pyspark.sql.types import StructType
 from permitloom import settings
 from permitloom.sources import xlsx, xlsx_writer
 from permitloom.sources.schemas import (
+    AREA_HEADER,
     SHEET_COLUMNS,
     SHEET_HEADERS,
     first_missing_header,
@@ -56,15 +61,17 @@ def with_extension(sheet_files: DataFrame, *extensions: str) -> DataFrame:
 
 
 def read_sheets(
-    sheet_files: DataFrame, sheet_name: str | None, null_tokens: Sequence[str]
+    sheet_files: DataFrame, sheet_name: str | None, null_tokens: Sequence[str], area_header: str
 ) -> DataFrame:
     """The rows of all workbooks and CSV files, as ``map_to_sheet_columns`` gives them."""
-    workbooks = workbook_grid(with_extension(sheet_files, WORKBOOK), sheet_name)
-    exports = csv_grid(with_extension(sheet_files, CSV))
+    workbooks = workbook_grid(with_extension(sheet_files, WORKBOOK), sheet_name, area_header)
+    exports = csv_grid(with_extension(sheet_files, CSV), area_header)
     return map_to_sheet_columns(workbooks.unionByName(exports), null_tokens)
 
 
-def workbook_grid(workbooks: DataFrame, sheet_name: str | None = None) -> DataFrame:
+def workbook_grid(
+    workbooks: DataFrame, sheet_name: str | None = None, area_header: str = AREA_HEADER
+) -> DataFrame:
     """The grid rows of each workbook's named or first sheet, up to its last non-empty row."""
     schema = StructType.fromDDL(_CHUNK_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
@@ -89,10 +96,10 @@ def workbook_grid(workbooks: DataFrame, sheet_name: str | None = None) -> DataFr
     # Unpacking costs far more than moving the packed bytes, so the files are dealt out evenly.
     tasks = settings.shuffle_partitions(workbooks.sparkSession)
     dealt = workbooks.select("file_id", "file_name", "content").repartition(tasks, "file_id")
-    return _grid_rows(dealt.mapInArrow(unpack, schema))
+    return _grid_rows(dealt.mapInArrow(unpack, schema), area_header)
 
 
-def csv_grid(exports: DataFrame) -> DataFrame:
+def csv_grid(exports: DataFrame, area_header: str = AREA_HEADER) -> DataFrame:
     """The grid rows of each UTF-8 CSV file: one per record, empty lines skipped.
 
     Spark's CSV source would take one header for all files and mend broken ones silently.
@@ -118,7 +125,7 @@ def csv_grid(exports: DataFrame) -> DataFrame:
         .withColumn("records", F.slice("records", F.col("first_row_no"), _ROWS_PER_CHUNK))
         .repartition("file_id", "first_row_no")
     )
-    return _grid_rows(chunks.withColumn("rows", F.transform("records", _csv_cells)))
+    return _grid_rows(chunks.withColumn("rows", F.transform("records", _csv_cells)), area_header)
 
 
 def _csv_cells(record: Column) -> Column:
@@ -132,23 +139,32 @@ def _csv_cells(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(record, F.lit(rf"\G({_FIELD})(?:,|\r?\n)"), 1), unquote)
 
 
-def _grid_rows(chunks: DataFrame) -> DataFrame:
+def _with_places(chunks: DataFrame, area_header: str) -> DataFrame:
+    """Add ``places``, and let ``headers`` show that there is a column of areas."""
+    headers = F.col("headers")
+    area = F.when(F.array_contains(headers, area_header), area_header).otherwise(AREA_HEADER)
+    wanted = F.array(*map(F.lit, (SHEET_HEADERS | {"area_name": area}).values()))
+    places = F.transform(wanted, lambda header: (F.array_position(headers, header) - 1).cast("int"))
+    renamed = F.transform(
+        headers, lambda header: F.when(header == area_header, AREA_HEADER).otherwise(header)
+    )
+    listed = F.when(F.array_contains(headers, AREA_HEADER), headers).otherwise(renamed)
+    return chunks.withColumn("places", places).withColumn("headers", listed)
+
+
+def _grid_rows(chunks: DataFrame, area_header: str) -> DataFrame:
     headers = F.col("headers")
     first_fault = F.when(F.isnotnull("fault"), "unreadable").when(
         first_missing_header(headers).isNotNull(), "missing_column"
     )
-    places = F.transform(
-        F.lit(list(SHEET_HEADERS.values())),
-        lambda header: (F.array_position(headers, header) - 1).cast("int"),
-    )
     columns = F.transform(
         headers, lambda header, place: F.struct(header.alias("header"), place.alias("place"))
     )
     extras = F.filter(columns, lambda column: ~F.array_contains("places", column["place"]))
     row_no = F.col("first_row_no").cast("bigint") + F.coalesce("index", F.lit(0))
     return (
-        chunks.withColumns({"outcome": first_fault.otherwise("valid"), "places": places})
-        .withColumn("extras", extras)
+        _with_places(chunks, area_header)
+        .withColumns({"outcome": first_fault.otherwise("valid"), "extras": extras})
         .select("*", F.posexplode_outer("rows").alias("index", "cells"))
         .withColumns({"row_no": row_no, "headers": F.when(row_no == 1, headers)})
         .select(*_GRID_COLUMNS)

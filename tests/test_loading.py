@@ -3,8 +3,9 @@
 import pytest
 
 from permitloom.plans.answers import owner_mismatch, push_summary
+from permitloom.plans.corrected_sheets import corrected_sheet_import
 from permitloom.plans.delivery import crm_delivery
-from permitloom.plans.imports import import_notices, review_workbooks
+from permitloom.plans.imports import import_notices, review_workbooks, sheet_file_import
 from permitloom.plans.intake import csv_sheet_ingest, load_sheet_files, workbook_ingest
 from permitloom.sources import xlsx
 from permitloom.sources.inputs import Inputs
@@ -124,6 +125,39 @@ def test_a_sheet_comes_back_with_its_extra_columns_in_the_files_that_notices_nam
     ]
 
 
+def test_areas_come_from_the_chosen_column_or_else_the_usual_one(spark, tmp_path):
+    others = ["Dwelling Unit Info", "Nature of Development"]
+    files = {
+        "chosen.xlsx": workbook(Permits=[[*others, None, "Ward"], [2, "", "x", "Oakfield"]]),
+        "both.csv": csv_file([[*others, "Area Name", "Ward"], [2, "", "Elm", "Oakfield"]]),
+        "usual.csv": csv_file([[*others, "Area Name"], [2, "", "Oakfield"]]),
+        "neither.csv": csv_file([others, [2, ""]]),
+    }
+    rows = [dict(file_id=n, file_name=name, content=files[name]) for n, name in enumerate(files)]
+    territories = territory_rows(("Oakfield", "Ann"))
+    folder = add_rows(tmp_path, sheet_files=rows, territories=territories, owner_ids=[])
+    outcomes = list(enumerate(["valid", "valid", "valid", "missing_column"]))
+    for job, table in [(load_sheet_files, "permits"), (sheet_file_import, "routed_permits")]:
+        loaded = job(spark, folder, tmp_path / "work", area_header="Ward")
+        assert tuples(loaded, "file_id", "outcome") == outcomes
+        assert tuples(stored(spark, tmp_path / "work", table), "area_name") == [("Oakfield",)] * 3
+    both = stored(spark, tmp_path / "work", "permits").where("upload_id = 1")
+    assert tuples(both, "extra_cells") == [([{"header": "Area Name", "value": "Elm"}],)]
+    for job, count in [(workbook_ingest, 1), (csv_sheet_ingest, 2)]:
+        ingested = job(spark, folder, area_header="Ward")
+        assert tuples(ingested, "area_name") == [("Oakfield",)] * count
+
+
+def test_versions_are_read_from_the_chosen_sheet_and_area_column(spark, tmp_path):
+    rows = [["Dwelling Unit Info", "Nature of Development", "Ward"], [2, "", "Oakfield"]]
+    (tmp_path / "a.xlsx").write_bytes(workbook(Cover=[["Title"]], Permits=rows))
+    team = add_rows(tmp_path, territories=territory_rows(("Oakfield", "Ann")), owner_ids=[])
+    imported = corrected_sheet_import(
+        spark, team, landing_dir=f"{tmp_path}/a.xlsx", sheet_name="Permits", area_header="Ward"
+    )
+    assert tuples(imported, "disposition", "owner") == [("exported", "Ann")]
+
+
 def test_no_files_load_as_empty_tables(spark, empty_dir, tmp_path):
     assert load_sheet_files(spark, empty_dir, tmp_path).isEmpty()
     assert Inputs(spark, tmp_path).read("permits").isEmpty()
