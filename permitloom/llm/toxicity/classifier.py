@@ -12,6 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import DenseMatrix, SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from permitloom.llm.blocks import MIB, each_block, in_blocks, struct_of, with_fi
 from permitloom.llm.texts import Words
 from permitloom.llm.toxicity.character_model import NOT_LETTERS, CharacterModel
 from permitloom.llm.toxicity.deobfuscation import Restorer, restore_texts
-from permitloom.sources.outputs import materialize
+from permitloom.sources.outputs import cached, materialize
 
 STEM_LETTERS = 5
 # The G statistic from which a term is used; chance gives it to about one term in 20,000.
@@ -28,6 +30,9 @@ MIN_EVIDENCE = 15.0
 
 _RIDGE = 0.1
 _SWEEPS = 60
+# A regression with more terms or more feature values than these is solved on the executors.
+_DRIVER_TERMS = 1_000
+_DRIVER_VALUES = 4_000_000
 _FEATURES = "length double, terms array<bigint>, values array<double>"
 
 
@@ -51,12 +56,11 @@ def fit_toxicity_model(
     text: str = "text",
     label: str = "toxic",
     max_examples: int = 30_000,
-    max_terms: int = 1_000,
 ) -> ToxicityModel:
     """Learn from the documents whose id has a ``label`` of 0 or 1 in ``labels``.
 
-    At most ``max_examples`` ids are used, chosen by hash, and ``max_terms`` terms. That bounds the
-    broadcast of the labels and the counts from which the regression is solved. Rows with a null
+    At most ``max_examples`` ids are used, chosen by hash, which bounds the broadcast of the labels.
+    Every term that reaches ``MIN_EVIDENCE`` in their texts gets a weight. Rows with a null
     id, label or text are left out. An id counts once, as toxic if any of its labels says so, and
     with the greatest of its texts. Copies of a text count once, as toxic if half of them are.
     Without examples, every text scores below one half.
@@ -79,10 +83,14 @@ def fit_toxicity_model(
         .agg(F.min("id").alias("id"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
     )
     examples = materialize(restore_texts(sample, characters).select("id", "toxic", "restored"))
-    terms = _telling_terms(examples, max_terms)
+    terms, n_values = _telling_terms(examples)
     features = in_blocks(lambda block: _features(block, terms), _FEATURES, F.col("restored"))
-    table = with_fields(examples, features).drop("restored").toArrow().sort_by("id")
-    return ToxicityModel(characters, terms, *_logistic_regression(table, len(terms)))
+    if len(terms) <= _DRIVER_TERMS and n_values <= _DRIVER_VALUES:
+        table = with_fields(examples, features).drop("restored").toArrow().sort_by("id")
+        return ToxicityModel(characters, terms, *_logistic_regression(table, len(terms)))
+    spread = examples.repartition(docs.sparkSession.sparkContext.defaultParallelism)
+    with cached(with_fields(spread, features).drop("restored")) as rows:
+        return ToxicityModel(characters, terms, *_distributed_regression(rows, len(terms)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text") -> DataFrame:
@@ -134,7 +142,9 @@ def _features(restored: pa.Array, terms: pa.Array) -> pa.StructArray:
     )
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
+def _telling_terms(examples: DataFrame) -> tuple[pa.Array, int]:
+    """All significant terms, strongest first, and the number of feature values that they give."""
+
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in each_block(batches, 4 * MIB):
             terms, present, _ = _term_counts(Words.split(block["restored"], NOT_LETTERS))
@@ -149,16 +159,17 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
         + _log_likelihood(n_toxic - toxic_with, n - n_with)
         - _log_likelihood(n_toxic, n)
     )
-    best = (
+    telling = (
         examples.select("toxic", "restored")
         .mapInArrow(count_texts, "term string, toxic bigint, n bigint")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
         .where((toxic_with * n > n_toxic * n_with) & (evidence >= MIN_EVIDENCE))
-        .orderBy(evidence.desc(), "term")
-        .limit(max_terms)
+        .select("term", "n", evidence.alias("evidence"))
+        .toArrow()
+        .sort_by([("evidence", "descending"), ("term", "ascending")])
     )
-    return pa.array([row.term for row in best.collect()], pa.string())
+    return telling["term"].combine_chunks().cast(pa.string()), int(telling["n"].to_numpy().sum())
 
 
 def _log_likelihood(toxic: Column, n: Column) -> Column:
@@ -195,5 +206,25 @@ def _logistic_regression(examples: pa.Table, n_terms: int) -> tuple[np.ndarray,
     return weights[:n_terms], weights[-2], weights[-1] - weights[-2] * length.mean()
 
 
+def _distributed_regression(examples: DataFrame, n_terms: int) -> tuple[np.ndarray, float, float]:
+    """The same regression by MLlib, which only leaves the intercept out of the penalty."""
+
+    @F.udf(VectorUDT(), useArrow=False)
+    def as_vector(terms, values, length):
+        return SparseVector(n_terms + 1, [*terms, n_terms], [*values, length])
+
+    fitted = LogisticRegression(
+        labelCol="toxic",
+        family="binomial",
+        regParam=_RIDGE / examples.count(),
+        standardization=False,
+        maxIter=1_000,
+        lowerBoundsOnCoefficients=DenseMatrix(1, n_terms + 1, [0] * n_terms + [-np.inf]),
+        upperBoundsOnCoefficients=DenseMatrix(1, n_terms + 1, [np.inf] * n_terms + [0]),
+    ).fit(examples.select("toxic", as_vector("terms", "values", "length").alias("features")))
+    weights = fitted.coefficients.toArray()
+    return weights[:-1], weights[-1], fitted.intercept
+
+
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)

@@ -115,6 +115,19 @@ def test_many_copies_of_one_text_teach_no_more_than_one(spark):
     assert len(fit_toxicity_model(docs, labels, fit_character_model(docs)).terms) == 0
 
 
+def test_near_copies_of_a_long_toxic_text_push_no_insult_out(spark):
+    random = Random(2)
+    toxic = [int(number % 5 == 0) for number in range(400)]
+    texts = [" ".join(random.choices(PLAIN, k=20) + random.sample(INSULTS, bad)) for bad in toxic]
+    long_text = list(map("".join, product("bcdfgh", "aeiou", "klmnprstvw", "aeiou")))
+    copies = [" ".join([*long_text[:gap], "idiot", *long_text[gap + 1 :]]) for gap in range(150)]
+    docs = documents(spark, texts + copies, toxic=toxic + [1] * len(copies))
+    model = fit_toxicity_model(docs, docs, fit_character_model(docs))
+    *rude, friendly = scores(spark, model, [f"you are so {word}" for word in [*INSULTS, "good"]])
+    assert friendly < 0.1 and min(rude) > 0.9
+    assert {*long_text, *INSULTS} <= set(model.terms.to_pylist())
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     docs = documents(spark, ["hello"] * len(labels))
