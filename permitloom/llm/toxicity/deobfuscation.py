@@ -2,8 +2,8 @@
 
 Each character of a suspicious stretch can be read in a few ways, each with a cost, which makes a
 lattice. The Viterbi algorithm finds the reading whose channel cost and cost under the character
-model are least together. A stretch in which every character can only stand for itself has a
-lattice of one path, and is copied.
+model are least together. A stretch is suspicious if it repeats a letter, even once, has a sign or
+separator next to a letter, or is spaced out. All other text is copied.
 """
 
 import re
@@ -176,12 +176,11 @@ def _suspicious_stretches(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     spaced_out = gap & (np.roll(gap, 2) | np.roll(gap, -2))
     split_up = (roles == _SEPARATOR) & np.roll(solid, 1) & np.roll(solid, -1)
     doubled = letter & (points == np.roll(points, 1))
-    stretched = doubled & (np.roll(doubled, 1) | np.roll(doubled, 2))
     doubtful = sign | spaced_out | split_up
     by_letter = np.roll(letter, -1) | np.roll(letter, 1) & (points != ord("!"))
 
     in_run = solid | spaced_out | split_up
     edges = np.flatnonzero(in_run[1:] != in_run[:-1]) + 1
-    traces = np.flatnonzero(stretched | doubtful & by_letter)
+    traces = np.flatnonzero(doubled | doubtful & by_letter)
     runs = np.unique(np.searchsorted(edges, traces, "right") - 1)
     return edges[runs], edges[runs + 1]

@@ -100,6 +100,13 @@ def test_a_disguised_insult_scores_like_the_plain_one(spark, model):
     assert friendly < 0.1 and rude[0] > 0.9
 
 
+def test_single_doubled_letters_are_undone_unless_they_belong_to_the_word(spark, model):
+    words = ["stuupid", "sttupiid", "idioot", "iidiot", "loserr", "worthhless", "good", "little"]
+    plain = ["stupid", "stupid", "idiot", "idiot", "loser", "worthless", "good", "little"]
+    assert column(restore_texts(documents(spark, words), model.characters), "restored") == plain
+    assert scores(spark, model, words) == scores(spark, model, plain)
+
+
 def test_empty_and_long_texts(spark, model):
     filler = "a good book " * 200_000
     texts = [None, "", "?!", filler, filler + "w0rthl3ss stupid l0ser"]
