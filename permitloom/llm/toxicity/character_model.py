@@ -3,6 +3,7 @@
 import math
 import unicodedata
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from permitloom.llm.arrays import Ragged
 from permitloom.llm.blocks import MIB, each_block
 from permitloom.llm.texts import SPACE, CharacterMap, Words, code_points, padded
+from permitloom.sources.outputs import materialize
 
 ORDER = 4
 WORD_EDGE = " "
@@ -38,13 +40,37 @@ class CharacterModel:
         return -math.log(probability)
 
 
+@dataclass(frozen=True)
+class StoredCharacterModel:
+    """A model too large to send to tasks: single characters' counts, and a table of the rest."""
+
+    alphabet: dict[str, int]
+    grams: DataFrame
+
+
+AnyCharacterModel = CharacterModel | StoredCharacterModel
+
+
+class GramRecorder(CharacterModel):
+    """Notes the n-grams beyond single characters whose counts ``cost`` would look up."""
+
+    def __init__(self):
+        self.grams: set[str] = set()
+
+    def cost(self, history: str, character: str) -> float:
+        """Always 0."""
+        for window in (history, history + character):
+            self.grams.update(window[start:] for start in range(len(window) - 1))
+        return 0.0
+
+
 def fit_character_model(
     docs: DataFrame, *, text: str = "text", max_grams: int = 500_000
-) -> CharacterModel:
+) -> AnyCharacterModel:
     """Count the character n-grams of every word of every text; nulls have none.
 
-    The ``max_grams`` most frequent make the model, which bounds what is sent to the tasks. Any
-    other is estimated from its shorter ends.
+    All of them make the model. One of up to ``max_grams`` is sent to the tasks, and a larger one
+    stays a table that is joined in, which is slower and restores every text alike.
     """
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +81,7 @@ def fit_character_model(
     spelt = F.concat(F.lit(WORD_EDGE), "word", F.lit(WORD_EDGE))
     # One pass over the word. A substring at each place would take quadratic time on a long one.
     windows = F.regexp_extract_all(spelt, F.lit(f"(?=(.{{1,{ORDER}}}))."), 1)
-    grams = (
+    grams = materialize(
         docs.select(F.col(text).cast("string"))
         .mapInArrow(count_words, "word string, n bigint")
         .groupBy("word")
@@ -65,11 +91,17 @@ def fit_character_model(
         .where(F.col("place") + F.col("length") > len(WORD_EDGE))
         .groupBy(F.left("window", "length").alias("gram"))
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), F.length("gram"), "gram")
-        .limit(max_grams)
-        .toArrow()
     )
-    return CharacterModel(dict(zip(grams["gram"].to_pylist(), grams["n"].to_pylist())))
+    if grams.count() <= max_grams:
+        return CharacterModel(as_dict(*grams.toArrow().columns))
+    single = F.length("gram") == 1
+    alphabet = as_dict(*grams.where(single).toArrow().columns)
+    return StoredCharacterModel(alphabet, grams.where(~single))
+
+
+def as_dict(keys: pa.Array, values: pa.Array) -> dict:
+    """Two equally long Arrow arrays as a dictionary."""
+    return dict(zip(keys.to_pylist(), values.to_pylist()))
 
 
 def folded(texts: pa.Array) -> Ragged:

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from permitloom.llm.arrays import Ragged, row_of, run_starts
 from permitloom.llm.blocks import MIB, each_block, in_blocks, struct_of, with_fields
 from permitloom.llm.texts import Words
-from permitloom.llm.toxicity.character_model import NOT_LETTERS, CharacterModel
-from permitloom.llm.toxicity.deobfuscation import Restorer, restore_texts
+from permitloom.llm.toxicity.character_model import NOT_LETTERS, AnyCharacterModel
+from permitloom.llm.toxicity.deobfuscation import from_restored, restore_texts
 from permitloom.sources.outputs import cached, materialize
 
 STEM_LETTERS = 5
@@ -40,7 +40,7 @@ _FEATURES = "length double, terms array<bigint>, values array<double>"
 class ToxicityModel:
     """The model that restores texts, and the regression on what it restores."""
 
-    characters: CharacterModel
+    characters: AnyCharacterModel
     terms: pa.Array
     term_weights: np.ndarray
     length_weight: float
@@ -50,7 +50,7 @@ class ToxicityModel:
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    characters: CharacterModel,
+    characters: AnyCharacterModel,
     *,
     doc_id: str = "doc_id",
     text: str = "text",
@@ -99,18 +99,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text")
     ``predicted`` is 1 from a score of one half on, else 0. Only the text is looked at, and all of
     it, so repeated texts score alike. A text that is null or has no words scores 0.
     """
-    restorer = Restorer(model.characters)
+    # Tasks get only these parts, as the character model may hold a DataFrame.
+    known, weights = model.terms, model.term_weights
+    length_weight, intercept = model.length_weight, model.intercept
 
-    def score(texts: pa.Array) -> pa.Array:
-        length, terms, values = _features(restorer.restore_block(texts), model.terms).flatten()
+    def score(restored: pa.Array) -> pa.Array:
+        length, terms, values = _features(restored, known).flatten()
         terms, length = Ragged.of_lists(terms), length.to_numpy()
-        evidence = model.term_weights[terms.values] * values.flatten().to_numpy()
-        margin = np.bincount(terms.rows(), evidence, len(terms)) + model.length_weight * length
-        scores = np.where(length > 0, _sigmoid(margin + model.intercept), 0).round(6)
+        evidence = weights[terms.values] * values.flatten().to_numpy()
+        margin = np.bincount(terms.rows(), evidence, len(terms)) + length_weight * length
+        scores = np.where(length > 0, _sigmoid(margin + intercept), 0).round(6)
         return struct_of(score=scores, predicted=(scores >= 0.5).astype(np.int32))
 
-    content = F.col(text).cast("string")
-    return with_fields(docs, in_blocks(score, "score double, predicted int", content))
+    return from_restored(docs, model.characters, text, score, "score double, predicted int")
 
 
 def _term_counts(

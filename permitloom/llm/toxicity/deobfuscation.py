@@ -7,23 +7,28 @@ separator next to a letter, or is spaced out. All other text is copied.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitloom.llm.arrays import offsets_of
-from permitloom.llm.blocks import in_blocks
+from permitloom.llm.blocks import Kernel, in_blocks, struct_of, unused_name, with_fields
 from permitloom.llm.toxicity.character_model import (
     ORDER,
     WORD_EDGE,
+    AnyCharacterModel,
     CharacterModel,
+    GramRecorder,
+    StoredCharacterModel,
+    as_dict,
     as_text,
     folded,
 )
+from permitloom.sources.outputs import materialize
 
 # The letters that a digit or sign is written for.
 LOOK_ALIKES = {
@@ -59,10 +64,29 @@ _BETWEEN_LONE_CHARACTERS = re.compile(r"([ .*_-])(?=.\1|.$)")
 _LETTER, _SIGN, _SEPARATOR, _SPACE = 1, 2, 4, 8
 
 
-def restore_texts(docs: DataFrame, model: CharacterModel, *, text: str = "text") -> DataFrame:
+def restore_texts(docs: DataFrame, model: AnyCharacterModel, *, text: str = "text") -> DataFrame:
     """Add ``restored``: the likeliest original of each whole text, in lower case; null is empty."""
-    restored = in_blocks(Restorer(model).restore_block, "string", F.col(text).cast("string"))
-    return docs.withColumn("restored", restored)
+    return from_restored(docs, model, text, lambda got: struct_of(restored=got), "restored string")
+
+
+def from_restored(
+    docs: DataFrame, model: AnyCharacterModel, text: str, kernel: Kernel, fields: str
+) -> DataFrame:
+    """Add the ``fields`` that ``kernel`` computes from each block of restored texts."""
+    content = F.col(text).cast("string")
+    if isinstance(model, CharacterModel):
+        restore = Restorer(model).restore_block
+        return with_fields(docs, in_blocks(lambda texts: kernel(restore(texts)), fields, content))
+
+    def substitute(block: pa.StructArray) -> pa.Array:
+        texts, pairs = block.flatten()
+        return kernel(_replace_stretches(texts, as_dict(*pairs.flatten().flatten()).__getitem__))
+
+    key, readings = unused_name(docs, "text_key"), unused_name(docs, "readings")
+    by_text = _readings_by_text(docs.select(content.alias("text")), model).toDF(key, readings)
+    joined = docs.join(by_text, _digest(content) == F.col(key), "left")
+    computed = in_blocks(substitute, fields, F.struct(content.alias("text"), readings))
+    return with_fields(joined, computed).drop(key, readings)
 
 
 class Restorer:
@@ -75,15 +99,7 @@ class Restorer:
 
     def restore_block(self, texts: pa.Array) -> pa.Array:
         """The restored texts of a block."""
-        points = folded(texts)
-        joined, (starts, ends) = as_text(points.values), _suspicious_stretches(points.values)
-        edges = [0, *np.column_stack([starts, ends]).ravel().tolist(), len(joined)]
-        pieces = [joined[start:end] for start, end in pairwise(edges)]
-        pieces[1::2] = readings = list(map(self.restore, pieces[1::2]))
-        lost = offsets_of(ends - starts - np.fromiter(map(len, readings), np.int64))
-        offsets = points.offsets - lost[np.searchsorted(starts, points.offsets)]
-        joined = "".join(pieces)
-        return pa.array([joined[start + 1 : end - 1] for start, end in pairwise(offsets.tolist())])
+        return _replace_stretches(texts, self.restore)
 
     def restore(self, stretch: str) -> str:
         """The likeliest reading. Letters before the first doubt only set the starting state."""
@@ -147,6 +163,79 @@ def lattice(observed: str) -> Iterator[list[tuple[str, float, bool]]]:
     yield [(WORD_EDGE, 0.0, False)]
 
 
+def _replace_stretches(texts: pa.Array, read: Callable[[str], str]) -> pa.Array:
+    points = folded(texts)
+    joined, (starts, ends) = as_text(points.values), _suspicious_stretches(points.values)
+    edges = [0, *np.column_stack([starts, ends]).ravel().tolist(), len(joined)]
+    pieces = [joined[start:end] for start, end in pairwise(edges)]
+    pieces[1::2] = readings = list(map(read, pieces[1::2]))
+    lost = offsets_of(ends - starts - np.fromiter(map(len, readings), np.int64))
+    offsets = points.offsets - lost[np.searchsorted(starts, points.offsets)]
+    joined = "".join(pieces)
+    return pa.array([joined[start + 1 : end - 1] for start, end in pairwise(offsets.tolist())])
+
+
+def _readings_by_text(texts: DataFrame, model: StoredCharacterModel) -> DataFrame:
+    """The digest of each text that has suspicious stretches, and those with their readings."""
+    stretches = in_blocks(_list_stretches, "array<string>", F.col("text"))
+    found = materialize(
+        texts.select(_digest("text").alias("key"), stretches.alias("stretches"))
+        .select("key", F.explode("stretches").alias("stretch"))
+        .distinct()
+    )
+    return materialize(
+        found.join(_readings(found.select("stretch").distinct(), model), "stretch")
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("stretch", "reading")).alias("readings"))
+    )
+
+
+def _readings(stretches: DataFrame, model: StoredCharacterModel) -> DataFrame:
+    """Decode each distinct stretch with the counts that its lattice needs joined to it."""
+    alphabet = model.alphabet
+
+    def decode(block: pa.StructArray) -> pa.Array:
+        observed, counts = block.flatten()
+        restorer = Restorer(CharacterModel(alphabet | as_dict(*counts.flatten().flatten())))
+        return pa.array(map(restorer.restore, observed.to_pylist()), pa.string())
+
+    spread = stretches.repartition(stretches.sparkSession.sparkContext.defaultParallelism)
+    keyed = materialize(spread.withColumn("key", _digest("stretch")))
+    needed = in_blocks(_list_needed_grams, "array<string>", F.col("stretch"))
+    counts = (
+        keyed.select("key", needed.alias("grams"))
+        .select("key", F.explode("grams").alias("gram"))
+        .join(model.grams, "gram")
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("gram", "n")).alias("counts"))
+    )
+    reading = in_blocks(decode, "string", F.struct("stretch", "counts")).alias("reading")
+    return materialize(keyed.join(counts, "key", "left").select("stretch", reading))
+
+
+def _list_stretches(texts: pa.Array) -> pa.Array:
+    points = folded(texts)
+    joined, (starts, ends) = as_text(points.values), _suspicious_stretches(points.values)
+    stretches = [joined[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+    offsets = pa.array(np.searchsorted(starts, points.offsets), pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.array(stretches, pa.string()))
+
+
+def _list_needed_grams(stretches: pa.Array) -> pa.Array:
+    """The decoder prunes no state, so it asks for the same n-grams whatever they cost."""
+
+    def needed(stretch: str) -> list[str]:
+        recorder = GramRecorder()
+        Restorer(recorder).restore(stretch)
+        return sorted(recorder.grams)
+
+    return pa.array(map(needed, stretches.to_pylist()), pa.list_(pa.string()))
+
+
+def _digest(text: Column | str) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
 def _is_letter(character: str) -> bool:
     return character.isalpha() or not character.isascii()
 

@@ -1,5 +1,6 @@
 """Restoring disguised words and scoring them. The rude and garbled texts are made up."""
 
+from dataclasses import replace
 from itertools import product
 from random import Random
 
@@ -47,6 +48,20 @@ def test_the_character_model_counts_a_huge_word_and_letters_of_four_bytes(spark)
     assert [counts[gram] for gram in (" 𠀀𠀁 ", "𠀁", "")] == [1, 1, 500_004]
 
 
+def test_a_character_model_too_large_to_send_loses_no_count(spark, model):
+    disguised = ["You 1d10t!", "so s t u p i d", "st*pid loserr, goood", "谢谢 𠀀𠀀", "", None] * 2
+    texts = [*disguised, " ".join((PLAIN + INSULTS) * 50)]
+    docs = with_clashing_columns(documents(spark, texts), "text_key", "readings")
+    sent, kept = fit_character_model(docs), fit_character_model(docs, max_grams=5)
+    restored = restore_texts(docs, kept)
+    assert restored.columns == [*docs.columns, "restored"]
+    readings = column(restored, "restored")
+    assert readings[:3] == ["you idiot!", "so stupid", "stupid loser, good"]
+    assert readings == column(restore_texts(docs, sent), "restored")
+    one, other = (replace(model, characters=characters) for characters in (sent, kept))
+    assert scores(spark, one, texts) == scores(spark, other, texts)
+
+
 def test_a_long_stretch_is_restored_but_not_remembered(model):
     restorer = Restorer(model.characters)
     assert restorer.restore("st" + "u" * 5000 + "pid") == "stupid"
