@@ -22,7 +22,11 @@ LOOKUP_SCHEMA = """struct<data: array<struct<
 
 # Answers that say nothing about the call, and that all further calls would get as well.
 STOP_STATUSES = (401, 403, 429)
+# About how much of its calls, and of their answers, a connection should hold at a time.
+BUFFER_BYTES = 4 * 1024 * 1024
 
+# About what a log row takes in Python besides its body.
+_LOG_ROW_BYTES = 500
 _ANSWER_COLUMNS = "sent_at timestamp, http_status int, body string"
 # Spark's row ids take 33 bits plus those of the partition; the wave's number goes above them.
 _WAVE_SHIFT = 43
@@ -109,6 +113,8 @@ def make_calls(
     An error of the transport is logged as a call without an answer. A connection that is turned
     away with one of ``STOP_STATUSES`` leaves its other calls unmade. A task that Spark repeats
     does not know how far it got, so it posts nothing and logs its posts as in doubt.
+
+    Calls are read and answers handed on as the sending goes, so a longer wave takes no more memory.
     """
     transport, backoff, tries = crm.transport, crm.backoff_seconds, crm.throttled_tries
     schema = StructType([*calls.select(*keys).schema, *StructType.fromDDL(_ANSWER_COLUMNS)])
@@ -123,23 +129,29 @@ def make_calls(
             return None, f"The call failed with {type(error).__name__}."
 
     def try_until_not_throttled(call: dict) -> Iterator[dict]:
+        about = {key: call[key] for key in keys}
         for try_no in range(tries):
             if try_no:
                 time.sleep(backoff * 2 ** (try_no - 1))
             sent_at, (status, body) = time.time_ns() // 1000, answer_to(call)
-            yield call | {"sent_at": sent_at, "http_status": status, "body": body}
+            yield about | {"sent_at": sent_at, "http_status": status, "body": body}
             if status != HTTPStatus.TOO_MANY_REQUESTS:
                 return
 
-    def call_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logged = []
-        for call in (call for batch in list(batches) for call in batch.to_pylist()):
-            if logged and pause:
+    def call_until_turned_away(due: Iterator[dict]) -> Iterator[dict]:
+        for call_no, call in enumerate(due):
+            if call_no and pause:
                 time.sleep(pause)
-            logged += try_until_not_throttled(call)
+            logged = list(try_until_not_throttled(call))
+            yield from logged
             if logged[-1]["http_status"] in STOP_STATUSES:
-                break
-        yield pa.RecordBatch.from_pylist(logged, arrow_schema)
+                return
+
+    def call_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _log_batches(call_until_turned_away(_rows(batches)), arrow_schema)
+        # A worker that leaves input unread is closed, which could lose the answers on their way.
+        for _ in batches:
+            pass
 
     call_key = F.sha2(F.concat_ws("/", "path", *keys, "payload"), 256)
     # Without a shuffle before it, the stage is never started a second time.
@@ -158,6 +170,24 @@ def lost_answers(calls: DataFrame, keys: Sequence[str], wave_no: int) -> DataFra
     return _numbered(unknown, wave_no)
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        names = batch.schema.names
+        for values in zip(*batch.columns):
+            yield {name: value.as_py() for name, value in zip(names, values)}
+
+
+def _log_batches(logged: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    held, n_bytes = [], 0
+    for row in logged:
+        held.append(row)
+        n_bytes += _LOG_ROW_BYTES + len(row["body"] or "")
+        if n_bytes >= BUFFER_BYTES:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, n_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)
+
+
 def _numbered(answers: DataFrame, wave_no: int) -> DataFrame:
     call_id = F.monotonically_increasing_id() + (wave_no << _WAVE_SHIFT)
     return answers.select(call_id.alias("call_id"), "*")

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from permitloom import settings
 from permitloom.operators import delivery
 from permitloom.operators.delivery import STOP_STATUSES, Crm
 from permitloom.sources.outputs import Outputs, Table, materialize
@@ -86,7 +87,8 @@ class CallLog:
         begun = self._waves.replace(stamped.sortWithinPartitions(self._keys), wave_no)
         try:
             answers = delivery.make_calls(begun, self._keys, self._crm, wave_no, pause)
-            answers = self.answers.append(answers)
+            with settings.arrow_batches_of(calls.sparkSession, delivery.BUFFER_BYTES):
+                answers = self.answers.append(answers)
         finally:
             self._log_lost_wave()
         stop_status = F.max(F.when(F.col("http_status").isin(*STOP_STATUSES), F.col("http_status")))

@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 SMALL_INPUT_BYTES = "spark.permitloom.smallInputBytes"
 HOT_GROUP_ROWS = "spark.permitloom.hotGroupRows"
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def small_input_bytes(spark: SparkSession) -> int:
@@ -25,6 +28,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def arrow_batches_of(spark: SparkSession, n_bytes: int) -> Iterator[None]:
+    """Within the block, rows reach Python in batches of this size, unless the session sets one."""
+    if spark.conf.get(ARROW_BATCH_LIMIT, None):
+        yield
+        return
+    spark.conf.set(ARROW_BATCH_LIMIT, n_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.unset(ARROW_BATCH_LIMIT)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new path below the cluster's shared checkpoint folder.
 

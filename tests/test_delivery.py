@@ -1,18 +1,22 @@
 """Sending to the CRM. The answers and the token are made up, and no test uses the network."""
 
+import gc
 import io
 import json
+import tracemalloc
 import urllib.error
 import urllib.request
 from datetime import timedelta
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 
 from permitloom.operators import delivery
-from permitloom.plans.call_logs import CallLog
+from permitloom.plans.call_logs import Bookmark, CallLog
 from permitloom.plans.delivery import crm_delivery, lead_request_delivery
 from permitloom.sources.crm_transport import IN_DOUBT, http_transport
+from permitloom.sources.outputs import Outputs
 from tests.helpers import add_rows, at, frame, permit, stored, territory_rows, tuples, upload
 from tests.stand_in_crm import accepted, stand_in_crm
 
@@ -183,6 +187,46 @@ def test_a_connection_sends_its_batches_in_order_with_pauses(spark, folder):
     assert len(pauses) == 2 and min(pauses) >= timedelta(seconds=0.2)
 
 
+def send_long_wave(spark, folder, transport) -> None:
+    """Posts 1,000 made-up payloads, each its number padded to 100 kB, on one connection."""
+    payloads = spark.range(1000).selectExpr("id", "rpad(string(id), 100000, ' ') AS payload")
+    outputs, crm = Outputs(spark, folder), delivery.Crm(transport, connections=1)
+    log = CallLog(outputs, "answers", ["id"], crm, resend_in_doubt=False)
+    log.send(delivery.as_posts(payloads, "Leads"), Bookmark(outputs, "bookmark"))
+
+
+def test_a_connection_holds_little_of_a_long_wave(spark, tmp_path):
+    def echo_and_weigh(path, payload, call_key):
+        if int(payload) == 0:
+            # Arrow imports pandas on first use, which is no part of the wave.
+            pa.array([payload])
+            gc.collect()
+            tracemalloc.start()
+        if int(payload) == 999:
+            _, in_python = tracemalloc.get_traced_memory()
+            tracemalloc.stop()
+            in_arrow = sum(held.nbytes for held in gc.get_objects() if type(held) is pa.RecordBatch)
+            (tmp_path / "held_bytes").write_text(str(max(in_python, in_arrow)))
+        return 201, payload
+
+    session_settings = spark.conf.getAll
+    send_long_wave(spark, tmp_path, echo_and_weigh)
+    assert int((tmp_path / "held_bytes").read_text()) < 30_000_000
+    echoed = stored(spark, tmp_path, "answers").where("body = rpad(string(id), 100000, ' ')")
+    assert tuples(echoed, "call_id", "id") == [(number, number) for number in range(1000)]
+    assert spark.conf.getAll == session_settings
+
+
+def test_being_turned_away_early_in_a_long_wave_loses_no_answer(spark, tmp_path):
+    def take_fifty(path, payload, call_key):
+        return (201 if int(payload) < 50 else 401), payload
+
+    with pytest.raises(ConnectionError, match="status 401"):
+        send_long_wave(spark, tmp_path, take_fifty)
+    statuses = tuples(stored(spark, tmp_path, "answers"), "id", "http_status")
+    assert statuses == list(enumerate([201] * 50 + [401]))
+
+
 def test_the_http_transport_reports_answers_refusals_and_silence(monkeypatch):
     requests = []
 
